@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 
 from hearthstat.plans import audits, housing, incremental, population
 from hearthstat.sources import workbooks
+from hearthstat.sources.filesystem import Folder
 from hearthstat.sources.stored import OutputFolder
 from hearthstat.sources.tables import on_every_core, read_table, read_workbooks
 from hearthstat.sources.workspace import materialize
 
 
-def workbook_scan(spark: SparkSession, data_dir: str, xlsx_files: bool = False, series: str | None = None) -> DataFrame:
+def workbook_scan(spark: SparkSession, data_dir: str, series: str | None = None) -> DataFrame:
     """Every non-empty data cell of every usable workbook, with its position and heading.
 
-    With ``xlsx_files``, ``data_dir`` is a folder of ``.xlsx`` files instead of input tables.
-    Their series is then ``series``, or else the one that each file's name mentions.
+    ``data_dir`` holds the workbooks table, or else ``.xlsx`` files. The series of such files is
+    the one that their name mentions, or ``series`` if it is given.
     """
-    files = workbooks.read_workbook_folder(spark, data_dir, series) if xlsx_files else read_workbooks(spark, data_dir)
+    if "workbooks.parquet" in Folder(spark, data_dir):
+        files = read_workbooks(spark, data_dir)
+    else:
+        files = workbooks.read_workbook_folder(spark, data_dir, series)
     return workbooks.filled_cells(workbooks.open_workbooks(files))
 
 

@@ -84,7 +84,9 @@ def forecast_dwellings(
 def backtest(facts: DataFrame, parcels: DataFrame, housing: DataFrame, held_out_years: int = 3) -> DataFrame:
     """Forecast the last year without the last ``held_out_years``, and score each level against what happened.
 
-    ``no_change_error`` is the error of assuming that nothing is built, the figure to beat.
+    The ``no_change_`` errors are those of assuming that nothing is built. Forecasts that add up are
+    expected values, which the root mean squared error judges. Most tracts build nothing in a few
+    years, so at their level no change is hard to beat on the mean absolute error.
     """
     years = _years_with_facts(facts)
     last_year = max(years, default=0)
@@ -92,13 +94,14 @@ def backtest(facts: DataFrame, parcels: DataFrame, housing: DataFrame, held_out_
     forecasts = forecast_dwellings(past, parcels, housing, held_out_years).where(F.col("year") == last_year)
     actual = _summed_to_all_levels(_area_history(facts, parcels, years, PLANNED_STATION_AREAS), ["stock"])
     happened = F.zeroifnull("stock")
+    errors = {"": F.col("forecast") - happened, "no_change_": F.col("last_units") - happened}
     return (
         null_safe_left_join(forecasts, actual, NODE)
         .groupBy("geo_level", "year")
         .agg(
             F.count("*").alias("forecasts"),
-            F.avg(F.abs(F.col("forecast") - happened)).alias("mean_error"),
-            F.avg(F.abs(F.col("last_units") - happened)).alias("no_change_error"),
+            *(F.sqrt(F.avg(error * error)).alias(f"{prefix}rmse") for prefix, error in errors.items()),
+            *(F.avg(F.abs(error)).alias(f"{prefix}mae") for prefix, error in errors.items()),
             F.avg(happened.between(F.col("lower"), F.col("upper")).cast("double")).alias("share_in_range"),
         )
     )

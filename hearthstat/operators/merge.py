@@ -13,15 +13,18 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[Colum
     return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
 
 
-def upsert(stored: DataFrame | None, incoming: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+def upsert(stored: DataFrame | None, incoming: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """``stored`` with new keys inserted, and others replaced unless their stored ``version`` is greater.
 
-    The outcome is the same in whatever order, and however often, batches are merged.
+    ``incoming`` has one row per key and integer version. The outcome is the same in whatever
+    order, and however often, batches are merged. A plain number as the precedence, unlike the
+    struct of `newest_per_key`, lets Spark aggregate by hashing instead of sorting.
     """
-    if stored is None:
-        return newest_per_key(incoming, keys, version)
-    both = stored.withColumn("_incoming", F.lit(False)).unionByName(incoming.withColumn("_incoming", F.lit(True)))
-    return newest_per_key(both, keys, [*version, "_incoming"]).drop("_incoming")
+    candidates = incoming.withColumn("_precedence", F.col(version) + 0.5)
+    if stored is not None:
+        candidates = candidates.unionByName(stored.withColumn("_precedence", F.col(version)))
+    newest = [F.max_by(name, "_precedence").alias(name) for name in incoming.columns if name not in keys]
+    return candidates.groupBy(*keys).agg(*newest)
 
 
 def accumulate(

@@ -28,7 +28,7 @@ def merge_releases(table: StoredTable, facts: DataFrame) -> None:
     if table.exists():
         years = facts.agg(F.collect_set("estimate_year")).first()[0]
         stored = table.read().where(F.col("estimate_year").isin(years))
-    table.replace_partitions(upsert(stored, releases.parcel_estimates(facts), releases.PARCEL_YEAR, ["ofm_vintage"]))
+    table.replace_partitions(upsert(stored, releases.parcel_estimates(facts), releases.PARCEL_YEAR, "ofm_vintage"))
 
 
 def _offered_estimates(files: DataFrame, series: str) -> DataFrame:

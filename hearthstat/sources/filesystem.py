@@ -13,6 +13,9 @@ class Folder:
         self._path = self._hadoop_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def __contains__(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(self._path, name))
+
     def names(self) -> list[str]:
         """The sorted entries, without those that Spark treats as hidden; none if the folder is absent."""
         if not self._files.exists(self._path):

@@ -5,6 +5,7 @@ Measures are multiples of 0.25, so sums are exact in any order and rounding ties
 """
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 from random import Random
 
 import pyarrow as pa
@@ -86,7 +87,10 @@ def write_table(path, name: str, rows: list) -> None:
     """Write tuples or dicts as one Parquet file with the schema of the input table ``name``."""
     schema = SCHEMAS[name]
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    # A running stream ignores hidden files, and so never sees this one half-written.
+    draft = Path(path).with_name("_draft")
+    pq.write_table(pa.Table.from_pylist(records, schema), draft)
+    draft.rename(path)
 
 
 def tables(seed: int) -> dict[str, list]:
