@@ -22,7 +22,20 @@ from hearthstat.jobs import (
 )
 from hearthstat.streaming import jobs as streams
 
-_MODULES = (reports, workbooks, loads, updates, streams, places, transit, parcels, quality, estimates, sheet_steps, parcel_steps)
+_MODULES = (
+    reports,
+    workbooks,
+    loads,
+    updates,
+    streams,
+    places,
+    transit,
+    parcels,
+    quality,
+    estimates,
+    sheet_steps,
+    parcel_steps,
+)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

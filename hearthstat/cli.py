@@ -20,7 +20,7 @@ def _parsing_of(annotation: object) -> dict:
         return {"type": typing.get_args(annotation)[0], "nargs": "+"}
     if typing.get_origin(annotation) is Mapping:
         return {"type": json.loads, "metavar": "JSON"}
-    return {"action": "store_true"} if annotation is bool else {"type": annotation}
+    return {"type": annotation}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -34,7 +34,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(source.name)
         for option in options:
             flag = "--" + option.name.replace("_", "-")
-            command.add_argument(flag, default=option.default, help="default: %(default)s", **_parsing_of(option.annotation))
+            parsing = _parsing_of(option.annotation)
+            command.add_argument(flag, default=option.default, help="default: %(default)s", **parsing)
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder")
         command.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet", help="for --save")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print without --save")

@@ -54,6 +54,9 @@ def sum_or_zero(value: ColumnOrName, where: Column | None = None) -> Column:
 def rounded(value: ColumnOrName, decimals: int | None = 0) -> Column:
     """Round with ties going to the even digit. ``decimals=None`` leaves the value as it is."""
     value = as_column(value)
+    if decimals == 0:
+        # Much cheaper than bround, which goes through BigDecimal; adding zero drops the sign of -0.
+        return F.rint(value) + 0.0
     return value if decimals is None else F.bround(value, decimals)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.models import county_forecast, households, parcel_growth, small_area, structure_types, tract_clusters
 from hearthstat.plans.sheets import county_population
-from hearthstat.sources.tables import read_housing_sheet, read_parcel_tables, read_population_sheets
+from hearthstat.sources.tables import read_parcel_tables, read_population_sheets, read_whole_sheet
 
 
 def county_population_forecast(spark: SparkSession, data_dir: str, horizon: int = 5) -> DataFrame:
@@ -13,22 +13,30 @@ def county_population_forecast(spark: SparkSession, data_dir: str, horizon: int
     return county_forecast.project_population(population, horizon=horizon)
 
 
-def small_area_housing_forecast(spark: SparkSession, data_dir: str, horizon: int = 5, coverage: float = 0.9) -> DataFrame:
+def county_forecast_backtest(spark: SparkSession, data_dir: str, fitted_through: int = 2019) -> DataFrame:
+    """How far the straight-line population projection would have been off in each later year."""
+    return county_forecast.backtest(county_population(*read_population_sheets(spark, data_dir)), fitted_through)
+
+
+def small_area_housing_forecast(
+    spark: SparkSession, data_dir: str, horizon: int = 5, coverage: float = 0.9
+) -> DataFrame:
     """Dwelling forecasts with ranges for every tract and zone, adding up to counties and the Region."""
     facts, parcels = read_parcel_tables(spark, data_dir)
-    return small_area.forecast_dwellings(facts, parcels, read_housing_sheet(spark, data_dir), horizon, coverage)
+    published = read_whole_sheet(spark, data_dir, "housing")
+    return small_area.forecast_dwellings(facts, parcels, published, horizon, coverage)
 
 
 def small_area_forecast_backtest(spark: SparkSession, data_dir: str, held_out_years: int = 3) -> DataFrame:
     """How well the dwelling forecast would have done over the latest years, at each level."""
     facts, parcels = read_parcel_tables(spark, data_dir)
-    return small_area.backtest(facts, parcels, read_housing_sheet(spark, data_dir), held_out_years)
+    return small_area.backtest(facts, parcels, read_whole_sheet(spark, data_dir, "housing"), held_out_years)
 
 
 def tract_housing_type_raking(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
     """Each tract's dwellings by structure type, fitted to its county's published mix."""
     facts, parcels = read_parcel_tables(spark, data_dir)
-    return structure_types.rake_tract_types(facts, parcels, read_housing_sheet(spark, data_dir), year)
+    return structure_types.rake_tract_types(facts, parcels, read_whole_sheet(spark, data_dir, "housing"), year)
 
 
 def parcel_growth_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ from hearthstat.sources.workspace import materialize
 def period_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of the report's years, from every release."""
     facts = read_table(spark, data_dir, "parcel_facts")
-    return facts.where(F.col("estimate_year").isin(*REPORT_YEARS.years)).select("fact_id", "ofm_vintage", "estimate_year")
+    in_report = F.col("estimate_year").isin(*REPORT_YEARS.years)
+    return facts.where(in_report).select("fact_id", "ofm_vintage", "estimate_year")
 
 
 def vintage_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,8 @@ def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
 def derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact with the release and the snapshot that its year prescribes."""
     facts = panel.dated_facts(read_table(spark, data_dir, "parcel_facts"))
-    return facts.select("fact_id", "year", "ofm_vintage", RELEASES.version("year").alias("prescribed_vintage"), "base_year")
+    prescribed = RELEASES.version("year").alias("prescribed_vintage")
+    return facts.select("fact_id", "year", "ofm_vintage", prescribed, "base_year")
 
 
 def dimension_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.plans import lineage, parcels
-from hearthstat.sources.tables import read_parcel_tables, read_table, read_tables
+from hearthstat.sources.tables import read_parcel_tables, read_table, read_tables, read_whole_sheet
 
 
 def parcel_annual_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def gross_housing_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parcel_control_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parcel populations scaled to add up to each county's published total."""
-    published = read_table(spark, data_dir, "postcensal_sheet")
+    published = read_whole_sheet(spark, data_dir, "postcensal")
     return parcels.scale_to_controls(*read_parcel_tables(spark, data_dir), published)
 
 
@@ -32,6 +32,12 @@ def parcel_lineage_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.families(*read_tables(spark, data_dir, "parcel_links", "parcel_dim"))
 
 
+def lineage_family_change(spark: SparkSession, data_dir: str, before: int = 2017, after: int = 2018) -> DataFrame:
+    """Dwellings gained or lost on land that was split or merged, which no single parcel's history shows."""
+    links = read_table(spark, data_dir, "parcel_links")
+    return lineage.family_change(*read_parcel_tables(spark, data_dir), links, before, after)
+
+
 def parcel_lineage_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dwellings of 2017 carried through all splits and merges onto the parcels that end up with the land."""
     return lineage.carried_dwellings(*read_tables(spark, data_dir, "parcel_facts", "parcel_dim", "parcel_links"))

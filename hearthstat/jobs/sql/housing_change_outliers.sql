@@ -9,4 +9,6 @@ places AS (
     GROUP BY ALL
     HAVING count(*) >= 10
 )
-SELECT * FROM changes JOIN places USING (county, jurisdiction) WHERE abs(total_chg - median_chg) > 5 * greatest(spread, 1)
+SELECT *
+FROM changes JOIN places USING (county, jurisdiction)
+WHERE abs(total_chg - median_chg) > 5 * greatest(spread, 1)

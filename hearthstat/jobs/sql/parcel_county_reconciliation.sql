@@ -1,6 +1,7 @@
 -- Parcel sums beside the published county totals.
 WITH sums AS (
-    SELECT year, county, if(bool_or(pop IS NULL), NULL, sum(pop)) AS parcel_pop, if(bool_or(hu IS NULL), NULL, sum(hu)) AS parcel_hu
+    SELECT year, county, if(bool_or(pop IS NULL), NULL, sum(pop)) AS parcel_pop,
+           if(bool_or(hu IS NULL), NULL, sum(hu)) AS parcel_hu
     FROM listed_facts
     WHERE year >= 2020 AND county IS NOT NULL
     GROUP BY ALL

@@ -11,6 +11,7 @@ WITH present AS (
 )
 SELECT * FROM present
 UNION ALL
-SELECT CASE WHEN year < 2020 THEN 2020 WHEN year < 2023 THEN 2022 ELSE year END::INT, year::INT, true, 0, 0, 0, 0, 0, NULL, NULL
+SELECT CASE WHEN year < 2020 THEN 2020 WHEN year < 2023 THEN 2022 ELSE year END::INT, year::INT,
+       true, 0, 0, 0, 0, 0, NULL, NULL
 FROM range(2010, 2024) AS years(year)
 WHERE year NOT IN (SELECT estimate_year FROM present WHERE is_prescribed)

@@ -10,5 +10,6 @@ WITH states AS (
 )
 SELECT coalesce(n.county, o.county) AS county, coalesce(o.state, 'absent') AS state_2014,
        coalesce(n.state, 'absent') AS state_2018, count(*) AS parcel_count
-FROM (SELECT * FROM states WHERE base_year = 2014) o FULL JOIN (SELECT * FROM states WHERE base_year = 2018) n USING (parcel_id)
+FROM (SELECT * FROM states WHERE base_year = 2014) o
+FULL JOIN (SELECT * FROM states WHERE base_year = 2018) n USING (parcel_id)
 GROUP BY ALL

@@ -3,7 +3,8 @@ SELECT heading, cell_count, try_cast(regexp_extract(heading, '^[0-9]{4}') AS INT
        substr(heading, 5) AS raw,
        replace(raw, '.', ' ') AS spaced,
        replace(replace(replace(replace(spaced,
-           ' Census Count of ', ''), ' Postcensal Estimate of ', ''), ' Census-Based Estimate of ', ''), '¹', '') AS stripped,
+           ' Census Count of ', ''), ' Postcensal Estimate of ', ''),
+           ' Census-Based Estimate of ', ''), '¹', '') AS stripped,
        replace(replace(replace(replace(stripped,
            'One Unit Housing Units', 'sf'), 'Two or More Housing Units', 'mf'),
            'Mobile Home and Special Housing Units', 'mh'), 'Total Housing Units', 'total') AS coded

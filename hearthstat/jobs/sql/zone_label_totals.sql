@@ -7,6 +7,10 @@ WITH per_label AS (
     FROM report_facts
     GROUP BY ALL
 ),
-per_county AS (SELECT year, county, round_even(if(bool_or(pop IS NULL), NULL, sum(pop)), 0) AS county_pop FROM report_facts GROUP BY ALL)
+per_county AS (
+    SELECT year, county, round_even(if(bool_or(pop IS NULL), NULL, sum(pop)), 0) AS county_pop
+    FROM report_facts
+    GROUP BY ALL
+)
 SELECT l.*, county_pop, pop / nullif(county_pop, 0) AS pop_share
 FROM per_label l JOIN per_county c ON l.year = c.year AND l.county IS NOT DISTINCT FROM c.county

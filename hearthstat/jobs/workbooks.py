@@ -5,11 +5,12 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthstat.plans import audits, housing, incremental, population
+from hearthstat.operators.sizes import on_every_core
+from hearthstat.plans import audits, editions, housing, incremental, population
 from hearthstat.sources import workbooks
 from hearthstat.sources.filesystem import Folder
 from hearthstat.sources.stored import OutputFolder
-from hearthstat.sources.tables import on_every_core, read_table, read_workbooks
+from hearthstat.sources.tables import read_table, read_workbooks
 from hearthstat.sources.workspace import materialize
 
 
@@ -34,21 +35,21 @@ def workbook_intake_check(spark: SparkSession, data_dir: str, output_dir: str |
     return audits.workbook_intake(inventory)
 
 
-def _current_sheets(spark: SparkSession, data_dir: str, output_dir: str | None, *series: str) -> list[DataFrame]:
-    """For each series, the rows of every region's current edition. Each file is decoded once."""
+def _decoded(spark: SparkSession, data_dir: str, output_dir: str | None, *series: str) -> DataFrame:
+    """The stored blocks of all files of the given series, each decoded once."""
     files = read_workbooks(spark, data_dir).where(F.col("series").isin(*series))
     blocks = materialize(workbooks.open_workbooks(files), "workbook-blocks")
     output = OutputFolder(spark, output_dir, "workbook-reports")
     output.set_aside("unusable_workbooks", workbooks.unusable_files(blocks))
-    current = workbooks.current_editions(blocks)
-    return [workbooks.as_sheet(current, name) for name in series]
+    return blocks
 
 
 def population_trend_from_workbooks(
     spark: SparkSession, data_dir: str, decimals: int = 0, output_dir: str | None = None
 ) -> DataFrame:
     """The population report for every region, from the newest usable editions that it downloaded."""
-    intercensal, postcensal = _current_sheets(spark, data_dir, output_dir, "intercensal", "postcensal")
+    current = workbooks.current_editions(_decoded(spark, data_dir, output_dir, "intercensal", "postcensal"))
+    intercensal, postcensal = (workbooks.as_sheet(current, series) for series in ("intercensal", "postcensal"))
     regions = read_table(spark, data_dir, "region_counties")
     return population.trend_from_regional_sheets(intercensal, postcensal, regions, decimals)
 
@@ -57,11 +58,16 @@ def housing_stock_trend_from_workbooks(
     spark: SparkSession, data_dir: str, decimals: int = 0, output_dir: str | None = None
 ) -> DataFrame:
     """The housing report for every region, from the newest usable edition that it downloaded."""
-    (sheet,) = _current_sheets(spark, data_dir, output_dir, "housing")
+    sheet = workbooks.as_sheet(workbooks.current_editions(_decoded(spark, data_dir, output_dir, "housing")), "housing")
     stock = housing.stock_by_region(sheet, read_table(spark, data_dir, "region_counties"))
     return housing.trend_with_total(stock, ["region_id"], decimals)
 
 
+def workbook_edition_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The published figures that a region's newest edition changed, and so the history that its reports restate."""
+    return editions.revisions(_decoded(spark, data_dir, output_dir, *editions.PLACE_SERIES))
+
+
 def workbook_edition_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
@@ -69,7 +75,7 @@ def workbook_edition_upsert(
 
     The files are taken in ``batches`` of about equal size, each committed before the next begins.
     """
-    files = read_table(spark, data_dir, "workbooks").where(F.col("series").isin(*incremental.PLACE_SERIES))
+    files = read_table(spark, data_dir, "workbooks").where(F.col("series").isin(*editions.PLACE_SERIES))
     arrival = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("received_at"))
     quantiles = files.agg(F.percentile_approx(arrival, [step / batches for step in range(batches)])).first()[0]
     cuts = sorted(set((quantiles or [])[1:]))

@@ -26,3 +26,18 @@ def project_population(population: DataFrame, first_year: int = 2010, horizon: i
     ahead = lines.withColumn("year", F.explode(F.sequence(F.col("last_year") + 1, F.col("last_year") + horizon)))
     on_the_line = F.col("mean_population") + F.col("slope") * (F.col("year") - F.col("mean_year"))
     return ahead.select("county", "year", "fitted_years", F.greatest(on_the_line, F.lit(0.0)).alias("forecast"))
+
+
+def backtest(population: DataFrame, fitted_through: int = 2019, horizon: int = 5) -> DataFrame:
+    """Project from the years up to ``fitted_through`` alone, and score each later year over all counties.
+
+    Errors are fractions of the true population; a negative ``bias`` means the projections fell short.
+    """
+    projected = project_population(population.where(F.col("year") <= fitted_through), horizon=horizon)
+    actual = population.where((F.col("year") > fitted_through) & (F.col("population") > 0))
+    error = (F.col("forecast") - F.col("population")) / F.col("population")
+    return (
+        projected.join(actual, ["county", "year"])
+        .groupBy("year")
+        .agg(F.count("*").alias("counties"), F.avg(error).alias("bias"), F.avg(F.abs(error)).alias("mean_error"))
+    )

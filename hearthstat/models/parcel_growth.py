@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.functions.zones import zones_of
-from hearthstat.operators.joins import salted_join
+from hearthstat.operators.joins import HotKeys, salted_join
 from hearthstat.plans import panel
 from hearthstat.sources.workspace import materialize
 
@@ -31,9 +31,11 @@ def growth_scores(facts: DataFrame, parcels: DataFrame, first_year: int = 2018,
     for group in ("land_use", "tract_id"):
         described = _with_peer_rate(described, examples, group, overall_rate)
     described = described.withColumns(features)
-    training = VectorAssembler(inputCols=list(features), outputCol="features").transform(described.where("NOT is_holdout"))
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    training = assembler.transform(described.where("NOT is_holdout"))
     model = LogisticRegression(regParam=1e-4, tol=1e-4, maxIter=50).fit(training)
-    log_odds = sum(F.col(name) * float(weight) for name, weight in zip(features, model.coefficients.toArray())) + model.intercept
+    weights = zip(features, model.coefficients.toArray().tolist())
+    log_odds = sum(F.col(name) * weight for name, weight in weights) + model.intercept
     return described.select(*outcome, (1 / (1 + F.exp(-log_odds))).alias("score"))
 
 
@@ -44,7 +46,10 @@ def _examples(facts: DataFrame, parcels: DataFrame, first_year: int, last_year:
     described = (
         parcels.where(timeline.selects_listing())
         .groupBy(*panel.LISTING_KEY)
-        .agg(*(F.max(name).alias(name) for name in ("land_use", "lot_sqft", "tract_id")), F.max(zones_covering).alias("zones"))
+        .agg(
+            *(F.max(name).alias(name) for name in ("land_use", "lot_sqft", "tract_id")),
+            F.max(zones_covering).alias("zones"),
+        )
     )
     before, after = F.col(f"hu_{first_year}"), F.col(f"hu_{last_year}")
     gained = after - before >= SMALLEST_GAIN
@@ -64,12 +69,13 @@ def _log_size(name: str) -> Column:
 
 
 def _with_peer_rate(rows: DataFrame, examples: DataFrame, group: str, overall_rate: float) -> DataFrame:
-    """Add ``<group>_rate``: how often the group's other parcels gained. Counting the parcel itself would leak its label."""
+    """Add ``<group>_rate``: how often the group's other parcels gained. Its own label must not leak into it."""
     groups = examples.groupBy(group).agg(F.sum("label").alias("gains"), F.count("label").alias("parcels"))
     peer_gains = F.col("gains") - F.zeroifnull("label")
     peers = F.col("parcels") - F.col("label").isNotNull().cast("int")
     rate = F.coalesce((peer_gains + PRIOR_PARCELS * overall_rate) / (peers + PRIOR_PARCELS), F.lit(overall_rate))
-    return salted_join(rows, materialize(groups, "peer-rates"), [group], "left").select(*rows.columns, rate.alias(f"{group}_rate"))
+    joined = salted_join(rows, materialize(groups, "peer-rates"), [group], "left", hot_left=HotKeys(examples, [group]))
+    return joined.select(*rows.columns, rate.alias(f"{group}_rate"))
 
 
 def _features() -> dict[str, Column]:

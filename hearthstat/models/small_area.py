@@ -85,7 +85,7 @@ def backtest(facts: DataFrame, parcels: DataFrame, housing: DataFrame, held_out_
     """Forecast the last year without the last ``held_out_years``, and score each level against what happened.
 
     The ``no_change_`` errors are those of assuming that nothing is built. Forecasts that add up are
-    expected values, which the root mean squared error judges. Most tracts build nothing in a few
+    expected values, which the root mean squared error measures. Most tracts build nothing in a few
     years, so at their level no change is hard to beat on the mean absolute error.
     """
     years = _years_with_facts(facts)
@@ -135,7 +135,8 @@ def _area_history(facts: DataFrame, parcels: DataFrame, years: Sequence[int], zo
     steps = (
         panel.yearly_sums(facts, timeline, "hu")
         .where("hu IS NOT NULL")
-        .withColumns({"change": F.col("hu") - F.lag("hu").over(parcel), "is_latest": F.lead("year").over(parcel).isNull()})
+        .withColumn("change", F.col("hu") - F.lag("hu").over(parcel))
+        .withColumn("is_latest", F.lead("year").over(parcel).isNull())
         .join(locations, LISTING_KEY, "left")
     )
     is_listed_now = F.col("zone_class").isNotNull() & (F.col("base_year") == timeline.snapshots.version_of(last_year))

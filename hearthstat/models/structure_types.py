@@ -38,7 +38,11 @@ def rake_tract_types(
     with_start = tracts.withColumns({f"{kind}_start": F.col(kind) for kind in STRUCTURE_TYPES})
     fitted = rake(with_start, published_mix, "county", STRUCTURE_TYPES, iterations)
     types = [
-        F.struct(F.lit(kind).alias("land_use"), F.col(f"{kind}_start").alias("start_units"), F.col(kind).alias("fitted_units"))
+        F.struct(
+            F.lit(kind).alias("land_use"),
+            F.col(f"{kind}_start").alias("start_units"),
+            F.col(kind).alias("fitted_units"),
+        )
         for kind in STRUCTURE_TYPES
     ]
     return fitted.select("county", "tract_id", F.inline(F.array(*types))).where("start_units IS NOT NULL")

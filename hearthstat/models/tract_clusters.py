@@ -14,7 +14,11 @@ FEATURES = ("growth_ratio", "household_size", "transit_share")
 
 
 def tract_features(
-    facts: DataFrame, parcels: DataFrame, first_year: int = 2018, last_year: int = 2023, zone: Zone = PLANNED_STATION_AREAS
+    facts: DataFrame,
+    parcels: DataFrame,
+    first_year: int = 2018,
+    last_year: int = 2023,
+    zone: Zone = PLANNED_STATION_AREAS,
 ) -> DataFrame:
     """The three features of every tract that has dwellings in both years and households in the last."""
     attributes = {"tract_id": F.col("tract_id"), "inside": zone.is_inside()}

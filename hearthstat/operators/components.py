@@ -6,7 +6,7 @@ After Bögeholz, Brand and Todor, "In-database connected component analysis" (IC
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.operators.joins import salted_join
+from hearthstat.operators.joins import HotKeys, salted_join
 from hearthstat.sources.workspace import materialize
 
 
@@ -22,14 +22,15 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
         for start, end in [(one_end, other_end), (other_end, one_end)]
     ]
     edges = links.select(F.inline(F.array(*both_ways)))
-    merges = []
-    while not merges or not edges.isEmpty():
-        merges.append(_merge_into_neighbour(edges, seed=len(merges)))
-        edges = materialize(_contract(edges, merges[-1]), "components")
-
-    components = merges.pop()
-    for merge in reversed(merges):
-        joined = salted_join(merge, components.toDF("component", "later"), ["component"], "left")
+    passes = []
+    while not passes or not edges.isEmpty():
+        merge, hubs = _merge_into_neighbour(edges, seed=len(passes)), HotKeys(edges, ["node"])
+        edges = materialize(_contract(edges, merge, hubs), "components")
+        passes.append((merge, hubs))
+
+    components, _ = passes.pop()
+    for merge, hubs in reversed(passes):
+        joined = salted_join(merge, components.toDF("component", "later"), ["component"], "left", hot_left=hubs)
         components = joined.select("node", F.coalesce("later", "component").alias("component"))
     return components
 
@@ -40,7 +41,7 @@ def _merge_into_neighbour(edges: DataFrame, seed: int) -> DataFrame:
     return edges.groupBy("node").agg(F.min_by(lesser_end, F.least(own, other)).alias("component"))
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    edges = salted_join(edges, merge.toDF("node", "start"), ["node"])
-    edges = salted_join(edges, merge.toDF("neighbour", "end"), ["neighbour"])
+def _contract(edges: DataFrame, merge: DataFrame, hubs: HotKeys) -> DataFrame:
+    edges = salted_join(edges, merge.toDF("node", "start"), ["node"], hot_left=hubs)
+    edges = salted_join(edges, merge.toDF("neighbour", "end"), ["neighbour"], hot_left=hubs)
     return edges.where(F.col("start") != F.col("end")).select("start", "end").distinct().toDF("node", "neighbour")

@@ -9,7 +9,7 @@ with every pass.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthstat.operators.joins import salted_join
+from hearthstat.operators.joins import HotKeys, salted_join
 from hearthstat.sources.workspace import materialize
 
 STOP = ("holder", "day")
@@ -49,7 +49,8 @@ def _routes(transfers: DataFrame) -> DataFrame:
     next_day = F.min(F.when(F.col("given").isNotNull(), F.col("day"))).over(later_days)
     arrivals = days.select(F.col("holder").alias("receiver"), "day", next_day.alias("next_day"))
 
-    routed = salted_join(salted_join(transfers, days, STOP), arrivals, ["receiver", "day"])
+    arrival = ["receiver", "day"]
+    routed = salted_join(salted_join(transfers, days, STOP), arrivals, arrival, hot_left=HotKeys(transfers, arrival))
     return routed.select(*STOP, *NEXT_STOP, (F.col("weight") / F.col("given")).alias("share"))
 
 

@@ -1,75 +1,92 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-import operator
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from hearthstat.operators.sizes import is_small
+
+# Only this many keys are salted. Any further one is far lighter, and adaptive execution splits its task.
 HOTTEST_KEYS = 64
-SKETCH_SIZE = 4096
-PIECES_PER_CORE = 4
+SKETCH_COUNTERS = 4096
+PIECES_PER_CORE = 8
+
+
+class HotKeys:
+    """The values of ``keys`` that hold more of ``rows`` than one task should get.
+
+    They are found by a frequent-items sketch, in one pass without a shuffle of rows, when first needed.
+    """
 
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._hashes = rows.select(F.xxhash64(*keys).alias("key"))
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    @cached_property
+    def _pieces(self) -> dict[int, int]:
+        hottest = F.expr(f"approx_top_k(key, {HOTTEST_KEYS}, {SKETCH_COUNTERS})")
+        total, counts = self._hashes.agg(F.count("*"), hottest).first()
+        cores = self._hashes.sparkSession.sparkContext.defaultParallelism
+        rows_per_piece = max(total / (cores * PIECES_PER_CORE), 1)
+        return {key: math.ceil(count / rows_per_piece) for key, count in counts if count > rows_per_piece}
+
+    def __bool__(self) -> bool:
+        return bool(self._pieces)
+
+    def pieces(self, keys: Sequence[str]) -> Column:
+        """Into how many pieces a row's key is split: in proportion to its share, and 1 unless it is hot."""
+        lookup = F.create_map(*(F.lit(number) for entry in self._pieces.items() for number in entry))
+        return F.coalesce(F.try_element_at(lookup, F.xxhash64(*keys)), F.lit(1))
 
 
 def salted_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    how: Literal["inner", "left"] = "inner",
+    how: Literal["inner", "left", "left_semi"] = "inner",
     *,
+    hot_left: HotKeys | None = None,
     right_repeats: bool = False,
 ) -> DataFrame:
     """``left.join(right, keys, how)``, with every hot key of ``left`` split over many tasks.
 
-    A side that is small enough is left to Spark's broadcast join. Otherwise one sketching pass
-    over the key columns finds the hot keys. Their rows get a salt and only their partners are
-    copied, so all other keys are shuffled once, as in a plain join. Pass ``right_repeats`` if
-    ``right`` can have hot keys as well.
+    A side that is small enough is left to Spark's broadcast join. Otherwise the rows of hot keys
+    get a salt and only their partners are copied, so all other keys are shuffled once, as in a
+    plain join. ``hot_left`` lets several joins share one sketch. ``right_repeats`` splits the hot
+    keys of ``right`` too, in an inner or left join.
     """
     if is_small(right) or (not right_repeats and is_small(left)):
         return left.join(right, list(keys), how)
 
-    right = right.where(reduce(operator.and_, (F.col(key).isNotNull() for key in keys)))
-    left_pieces = _pieces(left, keys)
-    right_pieces = _pieces(right, keys) if right_repeats else None
+    hot_left = HotKeys(left, keys) if hot_left is None else hot_left
+    # Equal keys only hash alike if their types agree. One that is null, or doesn't fit, matches nothing.
+    right = right.withColumns({key: F.col(key).try_cast(left.schema[key].dataType) for key in keys})
+    right = right.dropna(subset=list(keys))
+    hot_right = right_repeats and HotKeys(right, keys)
+
     salts = []
-    if left_pieces is not None:
-        left, right = _split(left, right, left_pieces, "_left_salt")
+    if hot_left:
+        left, right = _split(left, right, hot_left.pieces(keys), "_left_salt")
         salts.append("_left_salt")
-    if right_pieces is None:
+    if not hot_right:
         return left.join(right, [*keys, *salts], how).drop(*salts)
 
-    right, left = _split(right.withColumn("_matched", F.lit(True)), left, right_pieces, "_right_salt")
+    pieces = hot_right.pieces(keys)
+    right, left = _split(right.withColumn("_matched", F.lit(True)), left, pieces, "_right_salt")
     joined = left.join(right, [*keys, *salts, "_right_salt"], how)
     # A key that is hot on the right has partners, so a copy that met an empty piece is no orphan.
-    return joined.where(F.col("_matched") | (right_pieces == 1)).drop(*salts, "_right_salt", "_matched")
-
-
-def _pieces(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Into how many pieces each row's key is split, in proportion to its share; None if no key is hot."""
-    key_hash = F.xxhash64(*keys)
-    hottest = F.call_function("approx_top_k", key_hash, F.lit(HOTTEST_KEYS), F.lit(SKETCH_SIZE))
-    total, counts = rows.agg(F.count("*"), hottest).first()
-    rows_per_piece = max(total / (rows.sparkSession.sparkContext.defaultParallelism * PIECES_PER_CORE), 1)
-    pieces = {hashed: math.ceil(count / rows_per_piece) for hashed, count in counts if count > rows_per_piece}
-    if not pieces:
-        return None
-    return F.coalesce(*(F.when(key_hash == hashed, count) for hashed, count in pieces.items()), F.lit(1))
+    return joined.where(F.col("_matched") | (pieces == 1)).drop(*salts, "_right_salt", "_matched")
 
 
 def _split(hot: DataFrame, partners: DataFrame, pieces: Column, salt: str) -> tuple[DataFrame, DataFrame]:
-    """Salt by input partition: that separates identical rows too, and a retried task repeats it exactly."""
+    """Salt by a row's ids and input partition. That separates identical rows too, and a retried task repeats it."""
+    ids = [field.name for field in hot.schema if isinstance(field.dataType, IntegralType)]
     return (
-        hot.withColumn(salt, F.pmod(F.spark_partition_id(), pieces)),
+        hot.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *ids), pieces)),
         partners.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),
     )
 

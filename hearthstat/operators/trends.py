@@ -46,14 +46,21 @@ def with_previous(
     """Add ``previous``: ``value`` in the series' preceding row, ordered by ``block``, then ``order``.
 
     This is ``lag`` for series that may be too long for one task. Each block is sorted on its own,
-    behind an opening row that carries over the last value of the block before it.
+    which settles all of its rows but the first. Only the first and last rows of the blocks then
+    meet in one partition per series, where each first row finds the last one before it.
     """
-    ends = rows.groupBy(*series, *block).agg(F.max_by(value, F.struct(*order)).alias(value))
-    carried = F.lag(value).over(Window.partitionBy(*series).orderBy(*block))
-    openers = ends.withColumns({value: carried, "_opens": F.lit(True)})
-    within_block = Window.partitionBy(*series, *block).orderBy(F.asc_nulls_last("_opens"), *order)
-    opened = rows.unionByName(openers, allowMissingColumns=True)
-    return opened.withColumn("previous", F.lag(value).over(within_block)).where("_opens IS NULL").drop("_opens")
+    within_block = Window.partitionBy(*series, *block).orderBy(*order)
+    is_first, is_last = (beside(F.lit(True)).over(within_block).isNull() for beside in (F.lag, F.lead))
+    sorted_blocks = rows.withColumns(
+        {
+            "previous": F.lag(value).over(within_block),
+            "_is_first": is_first,
+            "_inside_of": F.when(~(is_first | is_last), F.hash(*block)),
+        }
+    )
+    across_blocks = Window.partitionBy(*series, "_inside_of").orderBy(*block, *order)
+    previous = F.when(F.col("_is_first"), F.lag(value).over(across_blocks)).otherwise(F.col("previous"))
+    return sorted_blocks.withColumn("previous", previous).drop("_is_first", "_inside_of")
 
 
 def fill_missing_years(known: DataFrame, series: Sequence[str], measure: str) -> DataFrame:

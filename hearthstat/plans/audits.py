@@ -13,6 +13,7 @@ from hearthstat.operators.reshape import explode_cells, first_in_sheet, one_colu
 from hearthstat.plans import panel, sheets
 from hearthstat.plans.housing import STRUCTURE_TYPES, TYPES_AND_TOTAL
 from hearthstat.plans.panel import LISTING_KEY
+from hearthstat.plans.releases import lacks_measure
 from hearthstat.sources.workbooks import is_usable
 
 # Published figures are whole numbers, so a smaller gap is only rounding.
@@ -44,7 +45,7 @@ def types_against_total(housing: DataFrame) -> DataFrame:
     """The sheet rows and years whose structure types miss the total, read as the housing report reads them."""
     cells = valid_cells(housing, HOUSING_HEADINGS).withColumn("units", parse_whole_count("cell_text"))
     years = cells.groupBy("row_id", "year", "jurisdiction").agg(
-        *one_column_per("measure", TYPES_AND_TOTAL, lambda is_type: F.min_by("units", F.when(is_type, F.col("cell_no"))))
+        *one_column_per("measure", TYPES_AND_TOTAL, lambda kind: F.min_by("units", F.when(kind, F.col("cell_no"))))
     )
     total = F.zeroifnull("total")
     type_sum = sum(F.zeroifnull(kind) for kind in STRUCTURE_TYPES)
@@ -77,7 +78,9 @@ def places_against_county(postcensal: DataFrame) -> DataFrame:
     )
     gap = F.col("county_pop") - F.col("place_pop")
     status = F.when(gap.isNull(), "no_total").when(F.abs(gap) < SMALLEST_GAP, "ok").otherwise("mismatch")
-    return sums.select("county", "year", "county_pop", "place_pop", gap.alias("gap"), "missing_cells", status.alias("status"))
+    return sums.select(
+        "county", "year", "county_pop", "place_pop", gap.alias("gap"), "missing_cells", status.alias("status")
+    )
 
 
 def overlap_gaps(intercensal: DataFrame, postcensal: DataFrame, overlap_year: int = sheets.OVERLAP_YEAR) -> DataFrame:
@@ -149,6 +152,21 @@ def orphan_keys(facts: DataFrame, parcels: DataFrame, timeline: Timeline = REPOR
     return explained.where("reason IS NOT NULL")
 
 
+def blanking_facts(
+    facts: DataFrame, parcels: DataFrame, timeline: Timeline = REPORT_YEARS, zone: Zone = PLANNED_STATION_AREAS
+) -> DataFrame:
+    """Each fact with a missing ``measure``, under the county and zone class whose total it leaves blank."""
+    incomplete = panel.prescribed_facts(facts.where(lacks_measure()), timeline)
+    listed = panel.listed_facts(
+        panel.once_per_fact(incomplete, *LISTING_KEY, "year", *panel.MEASURES),
+        parcels.where(timeline.selects_listing()),
+        panel.county_and_zone(parcels, zone),
+    )
+    columns = ["year", "county", "zone_class", "parcel_dim_id", "fact_id"]
+    values = listed.fillna({"zone_class": "other"}).unpivot(columns, list(panel.MEASURES), "measure", "value")
+    return values.where("value IS NULL").drop("value").distinct()
+
+
 def repeated_listings(
     facts: DataFrame, parcels: DataFrame, timeline: Timeline = REPORT_YEARS, zone: Zone = PLANNED_STATION_AREAS
 ) -> DataFrame:

@@ -34,8 +34,8 @@ def stock_by_type(housing: DataFrame, place: Sequence[str], *, keep_decimals: bo
 
     Of repeated cells the first counts; ``<type>_cells`` says how many there were.
     """
-    cells = valid_cells(housing, HOUSING_HEADINGS).select(
-        *place, "year", "measure", "row_id", "cell_no", number_or_zero("cell_text", keep_decimals=keep_decimals).alias("units")
+    cells = valid_cells(housing, HOUSING_HEADINGS).withColumn(
+        "units", number_or_zero("cell_text", keep_decimals=keep_decimals)
     )
     return cells.groupBy(*place, "year").agg(
         *one_column_per("measure", TYPES_AND_TOTAL, partial(first_in_sheet, "units")),
@@ -43,21 +43,26 @@ def stock_by_type(housing: DataFrame, place: Sequence[str], *, keep_decimals: bo
     )
 
 
-def county_stock(housing: DataFrame, counties: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
+def county_stock(housing: DataFrame, counties: Sequence[str] | None = None) -> DataFrame:
     """The `stock_by_type` of the rows named ``<county> County``, for the given counties or for all."""
     if counties is not None:
         housing = housing.where(F.col("jurisdiction").isin([county + COUNTY_SUFFIX for county in counties]))
-    named = housing.withColumn("county", county_of("jurisdiction")).where("county IS NOT NULL")
-    return stock_by_type(named, [*by, "county"])
+    return stock_by_type(_named_like_counties(housing), ["county"])
 
 
 def stock_by_region(housing: DataFrame, region_counties: DataFrame) -> DataFrame:
-    """The `county_stock` of every region's counties.
+    """The `county_stock` of every region's counties. A county's cells are read once, however many regions list it.
 
     Sheet rows that carry a ``region_id``, as those from workbooks do, serve that region only.
     """
-    by = ["region_id"] if "region_id" in housing.columns else []
-    return salted_join(sheets.region_members(region_counties), county_stock(housing, by=by), [*by, "county"])
+    place = ["region_id", "county"] if "region_id" in housing.columns else ["county"]
+    members = sheets.region_members(region_counties)
+    listed = salted_join(_named_like_counties(housing), members.select(*place).distinct(), place, "left_semi")
+    return salted_join(members, stock_by_type(listed, place), place)
+
+
+def _named_like_counties(housing: DataFrame) -> DataFrame:
+    return housing.withColumn("county", county_of("jurisdiction")).where("county IS NOT NULL")
 
 
 def repeated_cells(stock: DataFrame, by: Sequence[str] = ()) -> DataFrame:

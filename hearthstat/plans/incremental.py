@@ -5,19 +5,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.functions.numeric import parse_number, strict_sum
+from hearthstat.functions.numeric import strict_sum
 from hearthstat.functions.versions import ALL_YEARS, REPORT_YEARS, Timeline
 from hearthstat.operators.joins import null_safe_left_join
 from hearthstat.operators.merge import accumulate, newest_per_key, upsert
-from hearthstat.operators.reshape import valid_cells
 from hearthstat.operators.trends import with_changes
-from hearthstat.plans import panel, releases, sheets, transit
+from hearthstat.plans import panel, releases, transit
+from hearthstat.plans.editions import ESTIMATE_KEY, PLACE_SERIES, place_estimates
 from hearthstat.sources import workbooks
 from hearthstat.sources.stored import StoredTable
 
-ESTIMATE_KEY = ["region_id", "county", "jurisdiction", "year", "measure"]
-PLACE_SERIES = ("postcensal", "housing")
-
 
 def merge_releases(table: StoredTable, facts: DataFrame) -> None:
     """Merge whole releases into a table, divided by ``estimate_year``, of each parcel's newest estimates.
@@ -31,20 +28,14 @@ def merge_releases(table: StoredTable, facts: DataFrame) -> None:
     table.replace_partitions(upsert(stored, releases.parcel_estimates(facts), releases.PARCEL_YEAR, "ofm_vintage"))
 
 
-def _offered_estimates(files: DataFrame, series: str) -> DataFrame:
-    sheet = workbooks.as_sheet(workbooks.open_workbooks(files.where(F.col("series") == series)), series)
-    return valid_cells(sheet.where(sheets.is_named_place()), workbooks.LAYOUTS[series].forms).select(
-        *ESTIMATE_KEY, parse_number("cell_text").alias("estimate"), "edition_year", "workbook_id", "row_id", "cell_no"
-    )
-
-
 def merge_editions(table: StoredTable, files: DataFrame) -> None:
     """Merge workbooks into a table of the current estimate per place, year and measure.
 
     The greatest edition wins, then the greatest workbook id, then the topmost and leftmost cell,
     so the order of arrival never matters. A winning cell without a number clears an older one.
     """
-    offers = reduce(DataFrame.unionByName, (_offered_estimates(files, series) for series in PLACE_SERIES))
+    blocks = {series: workbooks.open_workbooks(files.where(F.col("series") == series)) for series in PLACE_SERIES}
+    offers = reduce(DataFrame.unionByName, (place_estimates(blocks[series], series) for series in PLACE_SERIES))
     if table.exists():
         offers = offers.unionByName(table.read(), allowMissingColumns=True)
     precedence = ["edition_year", "workbook_id", -F.col("row_id"), -F.col("cell_no")]
@@ -77,16 +68,18 @@ def backfill_yearly_totals(
 
 
 def refresh_zone_totals(table: StoredTable, facts: DataFrame, parcels: DataFrame) -> None:
-    """Add the facts loaded since the last refresh to stored, unrounded dwellings per year, county and zone class.
+    """Add the facts loaded since the last run to stored, unrounded dwellings per year, county and zone class.
 
-    The latest ``loaded_at`` is committed with the sums, so no fact is added twice, and a refresh
-    without new facts changes nothing. The sums as they stood before are kept, marked ``is_earlier``.
+    The first run builds the table; later ones also keep the sums they found, marked ``is_earlier``.
+    The latest ``loaded_at`` is committed with the sums, so no fact is added twice and repeating a
+    refresh changes nothing. ``facts`` must therefore be complete up to its own latest ``loaded_at``.
     """
-    loaded_through = table.progress().get("loaded_through")
+    progress = table.progress()
+    loaded_through = progress.get("loaded_through")
     if loaded_through:
         facts = facts.where(F.col("loaded_at") > F.lit(loaded_through).cast("timestamp_ntz"))
     latest = facts.agg(F.max("loaded_at").cast("string")).first()[0]
-    if latest is None and table.exists():
+    if latest is None and progress.get("refreshed"):
         return
 
     arrived = facts.where(F.col("loaded_at") <= F.lit(latest).cast("timestamp_ntz"))
@@ -95,7 +88,7 @@ def refresh_zone_totals(table: StoredTable, facts: DataFrame, parcels: DataFrame
     totals = accumulate(earlier, added, {"hu": strict_sum}).withColumn("is_earlier", F.lit(False))
     if earlier is not None:
         totals = totals.unionByName(earlier.withColumn("is_earlier", F.lit(True)))
-    table.replace(totals, loaded_through=latest)
+    table.replace(totals, loaded_through=latest or loaded_through, refreshed=earlier is not None)
 
 
 def refreshed_report(totals: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthstat.functions.numeric import sum_or_zero
 from hearthstat.functions.versions import ALL_YEARS
 from hearthstat.operators.components import connected_components
 from hearthstat.operators.flows import carry_forward
@@ -13,6 +14,10 @@ from hearthstat.plans import panel
 from hearthstat.sources.workspace import materialize
 
 
+def _linked_parcels(links: DataFrame) -> DataFrame:
+    return connected_components(links, "parent_parcel_id", "child_parcel_id").withColumnRenamed("node", "parcel_id")
+
+
 def families(links: DataFrame, parcels: DataFrame, snapshots: Sequence[int] = (2014, 2018)) -> DataFrame:
     """Every linked parcel with its family: all parcels that any chain of splits and merges joins it to.
 
@@ -23,8 +28,7 @@ def families(links: DataFrame, parcels: DataFrame, snapshots: Sequence[int] = (2
         .groupBy("parcel_id")
         .agg(*(F.bool_or(F.col("base_year") == year).alias(f"in_{year}") for year in snapshots))
     )
-    components = connected_components(links, "parent_parcel_id", "child_parcel_id")
-    members = materialize(components.withColumnRenamed("node", "parcel_id"), "family-members")
+    members = materialize(_linked_parcels(links), "family-members")
     summaries = (
         members.join(listed, "parcel_id", "left")
         .groupBy("component")
@@ -50,8 +54,23 @@ def dwellings_by_parcel(facts: DataFrame, parcels: DataFrame, year: int) -> Data
     return per_key.join(identities, "parcel_dim_id").groupBy("parcel_id").agg(F.sum("hu").alias("hu"))
 
 
+def family_change(
+    facts: DataFrame, parcels: DataFrame, links: DataFrame, before: int = 2017, after: int = 2018
+) -> DataFrame:
+    """Each family's dwellings in two years. Its parcels can't be compared one by one, but its land can."""
+    members = _linked_parcels(links)
+    for name, year in (("hu_before", before), ("hu_after", after)):
+        members = members.join(dwellings_by_parcel(facts, parcels, year).toDF("parcel_id", name), "parcel_id", "left")
+    totals = members.groupBy("component").agg(
+        F.min("parcel_id").alias("family_id"),
+        F.count("*").alias("family_size"),
+        *(sum_or_zero(name).alias(name) for name in ("hu_before", "hu_after")),
+    )
+    return totals.drop("component").withColumn("hu_chg", F.col("hu_after") - F.col("hu_before"))
+
+
 def carried_dwellings(facts: DataFrame, parcels: DataFrame, links: DataFrame, year: int = 2017) -> DataFrame:
-    """The dwellings of ``year``, moved by area share through all dated links onto the parcels that end up with the land."""
+    """The dwellings of ``year``, moved by area share through all dated links to the parcels that get the land."""
     start = materialize(dwellings_by_parcel(facts, parcels, year), "starting-dwellings")
     transfers = links.where("recorded_on IS NOT NULL AND area_share > 0").select(
         F.col("parent_parcel_id").alias("holder"),

@@ -92,4 +92,5 @@ def scale_to_controls(facts: DataFrame, parcels: DataFrame, postcensal: DataFram
         "control-factors",
     )
     scaled_pop = (F.col("pop") * F.col("factor")).alias("scaled_pop")
-    return salted_join(populations, factors, ["county", "year"], "left").select(*populations.columns, "factor", scaled_pop)
+    with_factors = salted_join(populations, factors, ["county", "year"], "left")
+    return with_factors.select(*populations.columns, "factor", scaled_pop)

@@ -14,7 +14,7 @@ from hearthstat.plans import sheets
 from hearthstat.plans.sheets import OVERLAP_YEAR
 
 # A county that is listed very many times is sorted in runs of this many sheet rows.
-ROWS_PER_BLOCK = 1 << 20
+ROWS_PER_RUN = 1 << 20
 
 
 def trend_with_total(
@@ -24,16 +24,18 @@ def trend_with_total(
 
     Repeated listings stay as rows of their own, in sheet order, and all count toward the total.
     """
-    blocked = estimates.withColumn("block", F.expr(f"row_id DIV {ROWS_PER_BLOCK}"))
-    counties = trends.with_previous(
-        blocked, "population", [*by, "county"], block=["year", "series", "block"], order=["row_id", "cell_no"]
+    totals = estimates.groupBy(*by, "series", "year").agg(
+        strict_sum("population").alias("population"), F.lit(total_label).alias("county")
     )
-    totals = (
-        estimates.groupBy(*by, F.lit(total_label).alias("county"), "year", "series")
-        .agg(strict_sum("population").alias("population"))
-        .withColumn("previous", F.lag("population").over(Window.partitionBy(*by, "county").orderBy("year", "series")))
+    rows = estimates.unionByName(totals, allowMissingColumns=True)
+    lagged = trends.with_previous(
+        rows.withColumn("run", F.expr(f"row_id DIV {ROWS_PER_RUN}")),
+        "population",
+        series=[*by, "county"],
+        block=["year", "series", "run"],
+        order=["row_id", "cell_no"],
     )
-    changes = totals.unionByName(counties.select(*totals.columns)).select(
+    changes = lagged.select(
         *by,
         "year",
         F.col("county").alias("geography"),
@@ -74,7 +76,7 @@ def trend_from_regional_sheets(
 ) -> DataFrame:
     """The population report of every region, from sheet rows that each belong to one ``region_id``."""
     members = sheets.region_members(region_counties)
-    own_rows = (salted_join(sheet, members, members.columns) for sheet in (intercensal, postcensal))
+    own_rows = (salted_join(sheet, members, members.columns, "left_semi") for sheet in (intercensal, postcensal))
     return trend_with_total(sheets.spliced_population(*own_rows, keep=["region_id"]), ["region_id"], decimals)
 
 
@@ -96,7 +98,7 @@ def share_of_regional_growth(intercensal: DataFrame, postcensal: DataFrame, regi
     changes = sheets.county_population(intercensal, postcensal).select(
         "county", "year", trends.change_over_one_year(["county"], "population").alias("population_chg")
     )
-    members = salted_join(sheets.region_members(region_counties), changes.where("population_chg IS NOT NULL"), ["county"])
+    members = salted_join(sheets.region_members(region_counties), changes.dropna(), ["county"])
     region_year = Window.partitionBy("region_id", "year")
     region_chg = F.sum("population_chg").over(region_year)
     return members.select(

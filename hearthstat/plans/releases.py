@@ -28,7 +28,10 @@ def with_deliveries(facts: DataFrame) -> DataFrame:
 
 
 def validated(facts: DataFrame) -> DataFrame:
-    """Each fact once, with its ``deliveries`` and the first rule it breaks as its ``status``, or ``accepted``."""
+    """Each fact once, with its ``deliveries`` and the first rule it breaks as its ``status``, or ``accepted``.
+
+    A filter on the status takes effect before the shuffle, so writing each side shuffles every row once.
+    """
     status = (
         F.when(lacks_key(), "missing_key")
         .when(lacks_measure(), "missing_measure")
@@ -51,7 +54,9 @@ def load_summary(validated_facts: DataFrame) -> DataFrame:
 def parcel_estimates(facts: DataFrame) -> DataFrame:
     """Each release's estimate per parcel and year: the number of distinct facts and their sums."""
     counted = panel.once_per_fact(facts.where(~lacks_key()), *PARCEL_YEAR, "ofm_vintage", *SHORT_NAMES)
-    return counted.groupBy(*PARCEL_YEAR, "ofm_vintage").agg(F.count("*").alias("fact_count"), *strict_sums(*SHORT_NAMES))
+    return counted.groupBy(*PARCEL_YEAR, "ofm_vintage").agg(
+        F.count("*").alias("fact_count"), *strict_sums(*SHORT_NAMES)
+    )
 
 
 def coverage(facts: DataFrame, timeline: Timeline = REPORT_YEARS) -> DataFrame:
@@ -80,7 +85,8 @@ def coverage(facts: DataFrame, timeline: Timeline = REPORT_YEARS) -> DataFrame:
 def county_revisions(facts: DataFrame, parcels: DataFrame) -> DataFrame:
     """Every release's county totals, and by how much they revise the release before for the same year."""
     per_parcel = panel.dated_facts(facts).groupBy(*LISTING_KEY, "year", "ofm_vintage").agg(*strict_sums("pop", "hu"))
-    listed = panel.with_listings(per_parcel, parcels.where(ALL_YEARS.selects_listing()), {"county": F.col("county_name")})
+    in_use = parcels.where(ALL_YEARS.selects_listing())
+    listed = panel.with_listings(per_parcel, in_use, {"county": F.col("county_name")})
     totals = listed.groupBy("county", "year", "ofm_vintage").agg(*strict_sums("pop", "hu", decimals=0))
     releases = Window.partitionBy("county", "year").orderBy("ofm_vintage")
     return totals.select(

@@ -52,17 +52,21 @@ def region_members(region_counties: DataFrame) -> DataFrame:
     return region_counties.select("region_id", "county").distinct()
 
 
-def intercensal_cells(intercensal: DataFrame) -> DataFrame:
-    """One row per county row and year of the closed series, with its ``population``.
+def require_year_columns(intercensal: DataFrame) -> list[str]:
+    """The year columns of the wide closed series. They are recognized by name, so a new one needs no change here."""
+    names = [name for name in intercensal.columns if _YEAR_COLUMN.fullmatch(name)]
+    if not names:
+        raise ValueError("the intercensal sheet has no year columns")
+    return names
 
-    Year columns are recognised by name, so a sheet that gains one needs no change here.
-    """
+
+def intercensal_cells(intercensal: DataFrame) -> DataFrame:
+    """One row per county row and year of the closed series, wide or with ``cells``, and its ``population``."""
     if "cells" in intercensal.columns:
         cells = valid_cells(intercensal, INTERCENSAL_HEADINGS)
     else:
-        year_columns = [name for name in intercensal.columns if _YEAR_COLUMN.fullmatch(name)]
         year = F.right("heading", F.lit(4)).cast("int")
-        cells = explode_cells(pack_cells(intercensal, year_columns)).withColumn("year", year)
+        cells = explode_cells(pack_cells(intercensal, require_year_columns(intercensal))).withColumn("year", year)
     return cells.withColumn("population", parse_number("cell_text"))
 
 

@@ -16,6 +16,10 @@ class Folder:
     def __contains__(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self._path, name))
 
+    def has_file(self, name: str) -> bool:
+        """Whether the entry ``name`` exists and is a file rather than a folder."""
+        return self._files.isFile(self._hadoop_path(self._path, name))
+
     def names(self) -> list[str]:
         """The sorted entries, without those that Spark treats as hidden; none if the folder is absent."""
         if not self._files.exists(self._path):

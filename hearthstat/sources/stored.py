@@ -24,6 +24,10 @@ from hearthstat.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
+# Every task writes a file into each partition that it has rows for. With many cores, a further
+# shuffle that gathers the partitions (and splits large ones) is cheaper than all those small files.
+MAX_CORES_WITHOUT_REBALANCE = 32
+
 
 class StoredTable:
     """A table under ``path``. Its first ``partition_by`` column, an integer, is the unit of replacement.
@@ -94,6 +98,8 @@ class StoredTable:
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*schema.names)
 
     def _write(self, rows: DataFrame) -> list[str]:
+        if self.partition_by and self.spark.sparkContext.defaultParallelism > MAX_CORES_WITHOUT_REBALANCE:
+            rows = rows.hint("rebalance", *self.partition_by)
         folder = f"write={uuid.uuid4()}"
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
         if not self.partition_by:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from hearthstat.operators.sizes import on_every_core
+
 FACTS_SCHEMA = (
     T.StructType()
     .add("fact_id", T.LongType())
@@ -42,13 +44,13 @@ def read_parcel_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def read_population_sheets(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The closed and the current population sheet."""
-    return read_tables(spark, data_dir, "intercensal_sheet", "postcensal_sheet")
+    """The closed and the current population sheet, ready for work on all of their cells."""
+    return [read_whole_sheet(spark, data_dir, series) for series in ("intercensal", "postcensal")]
 
 
-def read_housing_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The housing sheet, ready for work on all of its cells."""
-    return on_every_core(read_table(spark, data_dir, "housing_sheet"), "row_id")
+def read_whole_sheet(spark: SparkSession, data_dir: str, series: str) -> DataFrame:
+    """The sheet of one series, ready for work on all of its cells."""
+    return on_every_core(read_table(spark, data_dir, f"{series}_sheet"), "row_id")
 
 
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,20 +58,15 @@ def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_every_core(read_table(spark, data_dir, "workbooks"), "workbook_id")
 
 
-def on_every_core(scan: DataFrame, unique_key: str) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores; leave any larger one unshuffled.
+def require_schema(rows: DataFrame, declared: T.StructType, table: str) -> None:
+    """Raise a ``ValueError`` that lists every missing, extra or differently typed column.
 
-    Spark sizes splits by compressed bytes, which understates the work in rows that unfold into
-    hundreds of cells.
+    Both timestamp types count as one, since a session setting decides which of them a file is read as.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, unique_key)
-
-
-def require_schema(rows: DataFrame, declared: T.StructType, table: str) -> None:
-    """Raise a ``ValueError`` that lists every missing, extra or differently typed column."""
-    found = dict(rows.dtypes)
-    wanted = {field.name: field.dataType.simpleString() for field in declared}
+    found, wanted = (
+        {field.name: field.dataType.simpleString().removesuffix("_ntz") for field in schema}
+        for schema in (rows.schema, declared)
+    )
     differences = [
         f"{name} is {found.get(name, 'absent')} but must be {wanted.get(name, 'absent')}"
         for name in wanted | found

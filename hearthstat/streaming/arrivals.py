@@ -9,7 +9,6 @@ Batches are merged with the batch operators, which aggregate before they shuffle
 join or ``dropDuplicates`` on the stream would send all rows of a hot key to one task.
 """
 
-import re
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from hearthstat.sources.filesystem import Folder
 from hearthstat.sources.stored import OutputFolder, StoredTable
 
 
@@ -37,12 +37,17 @@ def arriving_files(
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source insists on a folder unless the path is a pattern, so make it one that matches itself.
-    return reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", location))
+    parent, _, name = location.rpartition("/")
+    if name and parent and Folder(spark, parent).has_file(name):
+        # The file source takes a folder or a pattern, so name a single file by a pattern that matches only it.
+        location = f"{parent}/{{{name}}}"
+    return reader.parquet(location)
 
 
 def start(stream: DataFrame, sink: Sink, every: str | None = None) -> StreamingQuery:
     """Feed ``sink`` from where its last run stopped: at an interval such as ``"5 minutes"``, or until caught up."""
+    if sink.table.exists() and "checkpoint" not in Folder(stream.sparkSession, sink.output.path):
+        raise RuntimeError(f"{sink.output.path} has tables but no checkpoint, so it is unknown which files they hold")
     writer = stream.writeStream.foreachBatch(sink.merge).option("checkpointLocation", f"{sink.output.path}/checkpoint")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
@@ -57,10 +62,7 @@ def catch_up(stream: DataFrame, sink: Sink) -> DataFrame:
 
 def holds(table: StoredTable, batch_id: int) -> bool:
     """Whether ``table`` has already taken in this batch."""
-    last = table.progress().get("batch_id")
-    if last is not None and batch_id < last:
-        raise RuntimeError(f"{table.path} is at batch {last}, ahead of its checkpoint; was the checkpoint lost?")
-    return last == batch_id
+    return table.progress().get("batch_id") == batch_id
 
 
 def first_deliveries(ledger: StoredTable, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -78,5 +80,6 @@ def _unknown_to(ledger: StoredTable, batch: DataFrame) -> DataFrame:
     values, lowest, highest = batch.agg(F.collect_set(partition), F.min("fact_id"), F.max("fact_id")).first()
     nearby = ledger.read().where(F.col(partition).isin(values) & F.col("fact_id").between(lowest, highest))
     # Spark would move an anti join below the deduplication, and shuffle every copy of a fact to one task.
-    marked = batch.dropDuplicates(["fact_id"]).join(nearby.select("fact_id", F.lit(1).alias("known")), "fact_id", "left")
+    known = nearby.select("fact_id", F.lit(True).alias("known"))
+    marked = batch.dropDuplicates(["fact_id"]).join(known, "fact_id", "left")
     return marked.where("known IS NULL").select(*batch.columns)

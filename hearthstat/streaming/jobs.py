@@ -22,7 +22,8 @@ def stream_zone_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep county and zone totals current while parcel facts arrive."""
-    facts = _arriving_facts(spark, data_dir, files_per_batch).where(ALL_YEARS.selects_fact()).drop("fact_id", "loaded_at")
+    arriving = _arriving_facts(spark, data_dir, files_per_batch)
+    facts = arriving.where(ALL_YEARS.selects_fact()).drop("fact_id", "loaded_at")
     sink = sinks.ZoneTotals(OutputFolder(spark, output_dir, "zone-totals"), read_table(spark, data_dir, "parcel_dim"))
     return catch_up(facts, sink).withColumns({name: rounded(name) for name in MEASURES})
 

@@ -8,11 +8,11 @@ from hearthstat.functions.versions import ALL_YEARS
 from hearthstat.functions.zones import PLANNED_STATION_AREAS, Zone
 from hearthstat.operators.joins import salted_join
 from hearthstat.operators.merge import accumulate
+from hearthstat.operators.sizes import on_every_core
 from hearthstat.plans import panel, releases
 from hearthstat.plans.releases import PARCEL_YEAR
 from hearthstat.sources import workbooks
 from hearthstat.sources.stored import OutputFolder
-from hearthstat.sources.tables import on_every_core
 from hearthstat.streaming.arrivals import first_deliveries, holds
 
 
@@ -62,7 +62,7 @@ class ParcelRevisions:
         self.table = output.table("parcel_revisions", ["estimate_year"])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Judge anew the parcels and years that a batch brings new facts for; all other rows stand."""
+        """Recompute the parcels and years that a batch brings new facts for; all other rows stand."""
         if holds(self.table, batch_id):
             return
         keyed = batch.where(~releases.lacks_key()).select("fact_id", *PARCEL_YEAR, "ofm_vintage", "housing_units")
@@ -74,9 +74,10 @@ class ParcelRevisions:
         years = fresh.agg(F.collect_set("estimate_year")).first()[0]
         in_years = F.col("estimate_year").isin(years)
         touched = fresh.select(*PARCEL_YEAR).distinct()
-        judged = releases.latest_revisions(salted_join(self.ledger.read().where(in_years), touched, PARCEL_YEAR))
+        history = salted_join(self.ledger.read().where(in_years), touched, PARCEL_YEAR, "left_semi")
+        recomputed = releases.latest_revisions(history)
         standing = self.table.read().where(in_years).join(touched, PARCEL_YEAR, "left_anti")
-        self.table.replace_partitions(judged.unionByName(standing), years, batch_id=batch_id)
+        self.table.replace_partitions(recomputed.unionByName(standing), years, batch_id=batch_id)
 
 
 class WorkbookIngest:

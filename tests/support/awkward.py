@@ -15,7 +15,8 @@ from tests.support import xlsx_files
 
 ZONE_COLUMNS = ["hct_station_area_vision_2050", "hct_station_area_current", "hct_frequent_bus_area"]
 YEAR_COLUMNS = [
-    f"{'intercensal_estimate' if year % 10 else 'census_count'}_of_total_population_{year}" for year in range(1960, 2021)
+    f"{'intercensal_estimate' if year % 10 else 'census_count'}_of_total_population_{year}"
+    for year in range(1960, 2021)
 ]
 
 
@@ -48,7 +49,9 @@ SCHEMAS = {
         lot_sqft="double",
         **dict.fromkeys(["legal_text", *ZONE_COLUMNS], "string"),
     ),
-    "parcel_links": _schema(parent_parcel_id="int64", child_parcel_id="int64", area_share="double", recorded_on="date32"),
+    "parcel_links": _schema(
+        parent_parcel_id="int64", child_parcel_id="int64", area_share="double", recorded_on="date32"
+    ),
     "intercensal_sheet": _schema(row_id="int64", **dict.fromkeys(["county", *YEAR_COLUMNS, "remarks"], "string")),
     "postcensal_sheet": _SHEET,
     "housing_sheet": _SHEET,
@@ -66,8 +69,10 @@ SCHEMAS = {
 
 COUNTIES = ["King", "King", "Kitsap", "Pierce", "Snohomish", "Ashby", "Ærø", "Lone County", "KING", "King ", "", None]
 CITIES = ["Elm", "Elm (part)", "Oak (part)", "Oak (part) (part)", " (part)Fir", "Fir (Part)", None]
-LABELS = ["in station area"] * 4 + ["not in station area"] * 4 + ["In Station Area", "in station area ", "unknown", None]
-ODD_CELLS = [".", " . ", "..", "", "  ", None, "12.5", "12.", ".5", "2.5", " 7 ", "+3", "-4", "-0", "0", "1.25e+02", "1E1"]
+LABELS = ["in station area"] * 4 + ["not in station area"] * 4
+LABELS += ["In Station Area", "in station area ", "unknown", None]
+ODD_CELLS = [".", " . ", "..", "", "  ", None]
+ODD_CELLS += ["12.5", "12.", ".5", "2.5", " 7 ", "+3", "-4", "-0", "0", "1.25e+02", "1E1"]
 ODD_CELLS += ["1,234", "1 5", "12*", "n/a", "NaN", "Infinity", "12f", "0x1A", "12\n", "\t5", "١٢", "1e", "-", "-.5"]
 HOUSING_TYPES = ["One Unit", "Two or More", "Mobile Home and Special", "Total"]
 ODD_HEADINGS = [None, "", "2021", "Land Area", "2023 POPULATION ESTIMATE", "2021 Population Census¹", "populatİon"]
@@ -114,7 +119,13 @@ def _maybe(rng, value, chance_of_null=0.08):
 
 
 def _facts(rng):
-    covered = {2020: range(2009, 2021), 2021: [2020, 2021], 2022: range(2019, 2023), 2023: range(2021, 2024), 2024: [2023, 2024]}
+    covered = {
+        2020: range(2009, 2021),
+        2021: range(2020, 2022),
+        2022: range(2019, 2023),
+        2023: range(2021, 2024),
+        2024: range(2023, 2025),
+    }
     release_years = [(release, year) for release, years in covered.items() for year in years if year != 2013]
     rows = []
     for fact_id in range(-100, 1900):
@@ -170,13 +181,15 @@ def _closed_headings(rng):
 
 
 def _population_headings(rng):
-    return _garble(rng, [f"{year} Population {rng.choice(['Census', 'Estimate', 'Estimate¹'])}" for year in range(2019, 2025)])
+    methods = ["Census", "Estimate", "Estimate¹"]
+    return _garble(rng, [f"{year} Population {rng.choice(methods)}" for year in range(2019, 2025)])
 
 
 def _housing_headings(rng):
     methods = ["Census Count", "Postcensal Estimate", "Census-Based Estimate"]
     cells = [(year, kind) for year in (1980, *range(2005, 2025)) for kind in HOUSING_TYPES]
-    return _garble(rng, [f"{y} {rng.choice(methods)} of {kind} Housing Units{rng.choice(['', '¹'])}" for y, kind in cells])
+    headings = [f"{year} {rng.choice(methods)} of {kind} Housing Units{rng.choice(['', '¹'])}" for year, kind in cells]
+    return _garble(rng, headings)
 
 
 def _place(rng):
@@ -201,7 +214,8 @@ def _workbook(rng, series):
     headings = headings_of(rng)
     rows = [["Line", "Filter", "County", "Jurisdiction", *headings, "County"]]
     for line in range(rng.choice([0, 12, 12, 12, 20])):
-        figures = [int(text) if text in ("100", "101") else text for text in _texts(rng, len(headings) + rng.randint(-2, 2))]
+        texts = _texts(rng, len(headings) + rng.randint(-2, 2))
+        figures = [int(text) if text in ("100", "101") else text for text in texts]
         rows.append([] if rng.random() < 0.1 else [line, *_place(rng), *figures])
     good = xlsx_files.workbook(sheet_name, header_row, rows)
     misplaced = [xlsx_files.workbook(sheet_name.lower(), header_row, rows), xlsx_files.workbook(sheet_name, 7, rows)]
@@ -216,5 +230,6 @@ def _workbooks(rng):
         if rows and rng.random() < 0.2:
             _, _, series, _, _, _, content = rng.choice(rows)
         received = datetime(2023, 1, 1) + timedelta(days=rng.randint(0, 20))
-        rows.append((workbook_id, rng.randint(1, 5), series, rng.randint(2022, 2024), "download.xlsx", received, content))
+        region_id, edition_year = rng.randint(1, 5), rng.randint(2022, 2024)
+        rows.append((workbook_id, region_id, series, edition_year, "download.xlsx", received, content))
     return rows

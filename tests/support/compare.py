@@ -26,7 +26,10 @@ def assert_rows(result, expected, *, ordered=False):
     is_double = [kind == "double" for _, kind in result.dtypes]
     actual = list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
     expected = [
-        tuple(float(value) if double and value is not None else value for value, double in zip(row, is_double, strict=True))
+        tuple(
+            float(value) if double and value is not None else value
+            for value, double in zip(row, is_double, strict=True)
+        )
         for row in expected
     ]
     if not ordered:

@@ -32,7 +32,8 @@ def package(sheets: dict[str, str], shared: str = "", **replaced_parts: str) ->
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{shared}</sst>',
     }
     for n, name in numbered:
-        parts[f"xl/worksheets/sheet{9 - n}.xml"] = f'<worksheet xmlns="{MAIN}"><sheetData>{sheets[name]}</sheetData></worksheet>'
+        sheet = f'<worksheet xmlns="{MAIN}"><sheetData>{sheets[name]}</sheetData></worksheet>'
+        parts[f"xl/worksheets/sheet{9 - n}.xml"] = sheet
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, text in (parts | replaced_parts).items():

@@ -35,13 +35,19 @@ def test_numbers_are_read_as_python_reads_them(spark, texts):
 
 
 def test_placeholders_and_decimals_count_as_zero_unless_decimals_are_kept(spark):
-    assert_maps(spark, numeric.number_or_zero("x"), {"12": 12, ".": 0, None: 0, "12.5": 0, "12.": 12, ".5": 5, "1,234": 0})
+    as_reported = {"12": 12, ".": 0, None: 0, "12.5": 0, "12.": 12, ".5": 5, "1,234": 0}
+    assert_maps(spark, numeric.number_or_zero("x"), as_reported)
     assert_maps(spark, numeric.number_or_zero("x", keep_decimals=True), {"12.5": 12.5, ".5": 0.5, ".": 0, None: 0})
 
 
 @pytest.mark.parametrize(
     "decimals, cases",
-    [(0, {2.5: 2, 3.5: 4, -2.5: -2, None: None}), (1, {0.25: 0.2, 0.75: 0.8}), (-2, {1250.0: 1200}), (None, {2.5: 2.5})],
+    [
+        (0, {2.5: 2, 3.5: 4, -2.5: -2, None: None}),
+        (1, {0.25: 0.2, 0.75: 0.8}),
+        (-2, {1250.0: 1200}),
+        (None, {2.5: 2.5}),
+    ],
 )
 def test_ties_go_to_the_even_digit(spark, decimals, cases):
     assert_maps(spark, numeric.rounded("x", decimals), cases, "double")
@@ -85,7 +91,8 @@ def test_housing_headings_give_a_type_and_unfamiliar_ones_pass_through(spark):
 
 
 def test_place_names_lose_one_suffix(spark):
-    assert_maps(spark, places.whole_place_name("x"), {"Elm (part)": "Elm", "Elm (part) (part)": "Elm (part)", None: None})
+    cities = {"Elm (part)": "Elm", "Elm (part) (part)": "Elm (part)", None: None}
+    assert_maps(spark, places.whole_place_name("x"), cities)
     assert_maps(spark, places.county_of("x"), {"King County": "King", "Lone County County": "Lone County", "Elm": None})
 
 

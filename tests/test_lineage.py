@@ -1,12 +1,14 @@
 """Families and carried dwellings, against a day-by-day replay and on shapes that defeat naive iteration."""
 
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from hearthstat.jobs.parcels import parcel_lineage_carry_forward
 from hearthstat.operators import components, flows
+from hearthstat.sources.workspace import materialize
 from tests.support.compare import assert_rows, duck
 
 TRANSFERS = "holder long, receiver long, day int, weight double"
@@ -27,11 +29,10 @@ def replay(amounts, transfers):
 
 @pytest.fixture
 def writes(monkeypatch):
-    """The intermediate tables that the iterative operators write."""
-    written = []
+    """Counts the intermediate tables that the iterative operators write."""
+    written = Mock(wraps=materialize)
     for module in (components, flows):
-        materialize = module.materialize
-        monkeypatch.setattr(module, "materialize", lambda rows, name, store=materialize: written.append(name) or store(rows, name))
+        monkeypatch.setattr(module, "materialize", written)
     return written
 
 
@@ -59,16 +60,17 @@ def test_carried_dwellings_match_a_replay(spark, data_dir):
 
 def test_long_chains_and_hubs_take_few_passes(spark, writes):
     chain = [(n, n + 1, n, 1.0) for n in range(500)]
-    shedding = [(1000 + n, receiver + n, n, weight) for n in range(60) for receiver, weight in [(1001, 9.0), (2000, 1.0)]]
+    shedding = [(1000 + n, to + n, n, weight) for n in range(60) for to, weight in [(1001, 9.0), (2000, 1.0)]]
     hub = [(3000 + n, 3999, 1, 1.0) for n in range(40)] + [(3999, 4000 + n, 2, 1.0 + n) for n in range(40)]
     same_day_cycle = [(5000, 5001, 1, 1.0), (5001, 5000, 1, 1.0), (5001, 5001, 1, 3.0)]
     transfers = chain + shedding + hub + same_day_cycle
     amounts = {holder: 1.0 + holder % 3 for holder, *_ in transfers} | {9999: 5.0}
     result = flows.carry_forward(
-        spark.createDataFrame(amounts.items(), "holder long, amount double"), spark.createDataFrame(transfers, TRANSFERS)
+        spark.createDataFrame(amounts.items(), "holder long, amount double"),
+        spark.createDataFrame(transfers, TRANSFERS),
     )
     assert_rows(result, replay(amounts, transfers).items())
-    assert len(writes) <= 22
+    assert writes.call_count <= 22
 
 
 def test_components_of_long_chains_and_stars_take_few_passes(spark, writes):
@@ -81,4 +83,4 @@ def test_components_of_long_chains_and_stars_take_few_passes(spark, writes):
     found = components.connected_components(links, "a", "b")
     extents = found.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
     assert_rows(extents, [(0, 3000, 3001), (10000, 13000, 3001), (20000, 20000, 1), (30000, 30001, 2)])
-    assert len(writes) <= 16
+    assert writes.call_count <= 16

@@ -63,9 +63,10 @@ def test_raking_matches_scaling_by_hand(spark, data_dir):
         if min(weights.values()) > 0:
             raked_counties += 1
             targets = cells.land_use.map(weights) / sum(weights.values()) * cells.units.sum()
+            tract_totals = cells.units.groupby(cells.tract_id).transform("sum")
             for _ in range(20):
                 fitted *= targets / fitted.groupby(cells.land_use).transform("sum")
-                fitted *= cells.units.groupby(cells.tract_id).transform("sum") / fitted.groupby(cells.tract_id).transform("sum")
+                fitted *= tract_totals / fitted.groupby(cells.tract_id).transform("sum")
         expected += cells.assign(fitted=fitted).itertuples(index=False)
     assert raked_counties
     assert_rows(estimates.tract_housing_type_raking(spark, data_dir), expected)
@@ -111,7 +112,8 @@ def test_imputation_beats_the_overall_rate_without_seeing_the_holdout(spark, sam
     error = (held_out.predicted_households - held_out.occupied_housing_units).abs().mean()
     assert error < 0.5 * (held_out.housing_units * overall_rate - held_out.occupied_housing_units).abs().mean()
 
-    rewritten = facts.withColumn("occupied_housing_units", F.expr("occupied_housing_units * if(fact_id % 20 = 0, 0, 1)"))
+    emptied = F.expr("occupied_housing_units * if(fact_id % 20 = 0, 0, 1)")
+    rewritten = facts.withColumn("occupied_housing_units", emptied)
     assert_rows(households.impute_households(rewritten, parcels), imputed.collect())
 
 
@@ -141,7 +143,8 @@ def test_fewer_distinct_tracts_than_clusters(spark, growth, expected):
 
 
 def test_forecasts_add_up_and_their_ranges_widen(spark, data_dir):
-    rows = estimates.small_area_housing_forecast(spark, data_dir).fillna({"county": "(none)", "tract_id": -1}).toPandas()
+    forecasts = estimates.small_area_housing_forecast(spark, data_dir)
+    rows = forecasts.fillna({"county": "(none)", "tract_id": -1}).toPandas()
     assert not rows.duplicated([*small_area.NODE, "year"]).any()
     assert sorted(set(rows.year)) == list(range(2025, 2030))
     assert ((rows["lower"] >= 0) & rows.forecast.between(rows["lower"], rows["upper"])).all()
@@ -166,7 +169,8 @@ def test_steady_growth_continues_and_missing_years_are_not_demolitions(spark, tm
     parcels = [{"parcel_dim_id": key, "base_year": 2018, "county_name": "King", "tract_id": 1} for key in (1, 2)]
     folder = awkward.write_tables(tmp_path, {"parcel_facts": growing * 2 + patchy, "parcel_dim": parcels})
     tract = estimates.small_area_housing_forecast(spark, folder, horizon=2).where("tract_id = 1 AND zone_class = 'all'")
-    assert_rows(tract.select("year", "last_units", "forecast", "lower", "upper"), [(2024, 70, 72, 72, 72), (2025, 70, 74, 74, 74)])
+    expected = [(2024, 70, 72, 72, 72), (2025, 70, 74, 74, 74)]
+    assert_rows(tract.select("year", "last_units", "forecast", "lower", "upper"), expected)
 
 
 def test_forecasts_beat_no_change_on_held_out_years(spark, large_sample_dir):

@@ -15,6 +15,8 @@ from hearthstat.operators.reshape import explode_cells, first_in_sheet, one_colu
 from hearthstat.operators.rollup import with_region_total
 from tests.support.compare import assert_rows
 
+DIGITS = st.integers(0, 9)
+
 
 def keyed(spark, rows, key, name):
     return spark.range(0, rows, 1, 16).select(F.expr(key).alias("key"), F.col("id").alias(name))
@@ -55,9 +57,10 @@ def test_a_null_member_is_not_mistaken_for_the_total(spark):
 
 
 @settings(max_examples=4, deadline=None, database=None)
-@given(st.lists(st.tuples(st.sampled_from([None, "a", "b"]), st.integers(0, 5), st.none() | st.integers(0, 9)), min_size=30))
+@given(st.lists(st.tuples(st.sampled_from([None, "a", "b"]), DIGITS, st.none() | DIGITS), min_size=60))
 def test_lag_in_blocks_equals_lag(spark, values):
-    rows = spark.createDataFrame([(*row, n) for n, row in enumerate(values)], "series string, block int, value int, n int")
+    numbered = [(*row, n) for n, row in enumerate(values)]
+    rows = spark.createDataFrame(numbered, "series string, block int, value int, n int")
     plain = F.lag("value").over(Window.partitionBy("series").orderBy("block", "n"))
     assert_rows(trends.with_previous(rows, "value", ["series"], ["block"], ["n"]), rows.select("*", plain).collect())
 

@@ -17,7 +17,13 @@ _ = None
 @pytest.fixture(scope="module")
 def population_sheets(spark):
     closed = spark.createDataFrame(
-        [("King", 1000, 1100.0), ("Kitsap", 200, 200.0), ("Pierce", 500, 480.0), ("Snohomish", 300, 320.0), ("Yakima", 90, 95.0)],
+        [
+            ("King", 1000, 1100.0),
+            ("Kitsap", 200, 200.0),
+            ("Pierce", 500, 480.0),
+            ("Snohomish", 300, 320.0),
+            ("Yakima", 90, 95.0),
+        ],
         ["County", "Intercensal.Estimate.of.Total.Population.2019", "Census Count of Total Population 2020"],
     )
     current = spark.createDataFrame(
@@ -30,7 +36,8 @@ def population_sheets(spark):
             (1.0, "Snohomish", "Snohomish County", "320", "400", "500"),
             (1.0, "Yakima", "Yakima County", "95", "96.25", "97"),
         ],
-        ["Filter", "County", "Jurisdiction", "2020 Population Census", "2021 Population Estimate¹", "2022.Population.Estimate"],
+        ["Filter", "County", "Jurisdiction"]
+        + ["2020 Population Census", "2021 Population Estimate¹", "2022.Population.Estimate"],
     )
     return sheet_from_wide(closed), sheet_from_wide(current)
 
@@ -69,7 +76,7 @@ def parcel_tables(spark):
     )
     places = [("King", "in station area"), ("King", "not in station area"), ("Kitsap", "not in station area")]
     parcels = spark.createDataFrame(
-        [(key, base_year, *place) for base_year, first in [(2014, 1), (2018, 11)] for key, place in enumerate(places, first)],
+        [(key, year, *place) for year, first in [(2014, 1), (2018, 11)] for key, place in enumerate(places, first)],
         ["parcel_dim_id", "base_year", "county_name", "hct_station_area_vision_2050"],
     )
     return facts, parcels
@@ -205,7 +212,8 @@ def test_zone_definitions_are_found_by_name(parcel_tables):
     overlap = [("Ferry.HCT", "hct_station_area_vision_2050", 20, 29, 0, 20 / 49)]
     assert_rows(boundaries.zone_definition_overlap(facts, with_ferries), overlap)
     growth = boundaries.growth_by_zone_definition(facts, with_ferries).where("county = 'King' AND year = 2023")
-    assert_rows(growth.select("zone_column", "hu_in_hct_per"), [("Ferry.HCT", 1), ("hct_station_area_vision_2050", 0.5)])
+    shares = [("Ferry.HCT", 1), ("hct_station_area_vision_2050", 0.5)]
+    assert_rows(growth.select("zone_column", "hu_in_hct_per"), shares)
 
 
 def test_reports_ignore_input_order_and_partitioning(spark, awkward_dir):

@@ -18,7 +18,8 @@ def test_inhabited_parcels_are_within_five_percent(spark, facts_dir):
         "SELECT ofm_vintage, estimate_year, count(DISTINCT parcel_dim_id) FROM parcel_facts"
         " WHERE total_pop > 0 AND parcel_dim_id IS NOT NULL GROUP BY ROLLUP (ofm_vintage, estimate_year)"
     )
-    estimates = {(release, year): count for release, year, count in quality.approx_inhabited_parcels(spark, facts_dir).collect()}
+    rows = quality.approx_inhabited_parcels(spark, facts_dir).collect()
+    estimates = {(release, year): count for release, year, count in rows}
     assert estimates == pytest.approx({(release, year): count for release, year, count in exact.fetchall()}, rel=0.05)
 
 

@@ -44,6 +44,14 @@ def test_partitions_are_replaced_emptied_and_appended_to(spark, tmp_path):
     assert table.progress() == {"step": 1, "note": "late"}
 
 
+def test_a_large_cluster_gathers_partitions_before_writing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hearthstat.sources.stored.MAX_CORES_WITHOUT_REBALANCE", 0)
+    scattered = spark.range(0, 90, 1, 10).selectExpr("id", "id % 3 AS year")
+    table = StoredTable(spark, str(tmp_path), ["year"]).replace(scattered)
+    assert len(table.read().inputFiles()) == 3
+    assert_rows(table.read(), scattered.collect())
+
+
 def test_a_stopped_write_is_never_visible(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "numbers")).replace(spark.range(2))
     with stopping_before_commit("numbers"):
@@ -163,6 +171,13 @@ def test_a_stopped_or_repeated_refresh_counts_nothing_twice(spark, awkward_dir,
         assert_matches_sql(result, specification_sql(updates.transit_report_refresh), awkward_dir)
 
 
+@pytest.mark.parametrize("first_build_before, outcome", [("2000-01-01", "inserted"), ("2100-01-01", "unchanged")])
+def test_a_refresh_that_brings_everything_or_nothing(spark, awkward_dir, first_build_before, outcome):
+    result = updates.transit_report_refresh(spark, awkward_dir, first_build_before=first_build_before)
+    expected = f"SELECT * REPLACE ('{outcome}' AS outcome) FROM ({specification_sql(updates.transit_report_refresh)})"
+    assert_matches_sql(result, expected, awkward_dir)
+
+
 def test_the_matrix_export_has_a_header_and_overwrites_nothing(spark, sample_dir, tmp_path):
     folder = str(tmp_path / "matrix")
     columns = transit.tract_year_matrix(spark, sample_dir, folder).columns

@@ -19,7 +19,7 @@ def deliver(awkward_dir, tmp_path):
     (tmp_path / "parcel_dim.parquet").symlink_to(f"{awkward_dir}/parcel_dim.parquet")
     folder = tmp_path / "parcel_facts.parquet"
     folder.mkdir()
-    return lambda start, stop: awkward.write_table(folder / f"{start}-{stop}.parquet", "parcel_facts", facts[start:stop])
+    return lambda start, end: awkward.write_table(folder / f"{start}-{end}.parquet", "parcel_facts", facts[start:end])
 
 
 @pytest.mark.parametrize(
@@ -59,8 +59,12 @@ def test_a_running_stream_follows_its_folder(spark, tmp_path, deliver):
         query.stop()
 
 
-def test_a_table_that_is_ahead_of_its_checkpoint_is_refused(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path)).replace(spark.range(1), batch_id=3)
-    assert arrivals.holds(table, 3) and not arrivals.holds(table, 4)
-    with pytest.raises(RuntimeError, match="ahead of its checkpoint"):
-        arrivals.holds(table, 0)
+def test_tables_without_their_checkpoint_are_refused(spark, awkward_dir, tmp_path):
+    StoredTable(spark, f"{tmp_path}/zone_totals").replace(spark.range(1), batch_id=0)
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        jobs.stream_zone_totals(spark, awkward_dir, str(tmp_path))
+
+
+def test_a_missing_folder_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        jobs.stream_release_progress(spark, str(tmp_path))

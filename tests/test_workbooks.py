@@ -3,6 +3,7 @@
 from collections import defaultdict
 from datetime import datetime
 from functools import cache
+from itertools import pairwise
 from types import SimpleNamespace
 from zipfile import BadZipFile
 
@@ -93,7 +94,8 @@ def test_every_kind_of_cell_is_read_as_stored(spark):
     shared = "<si><r><t>Ki</t></r><r><rPr><b/></rPr><t>ng</t></r><rPh><t>guide</t></rPh></si><si><t/></si>"
     rows = (
         '<row r="6"><c r="A6" t="s"><v>0</v></c><c r="B6"><f>1+2</f><v>3.0</v></c><c r="AA6"><v>1E-3</v></c></row>'
-        '<row><c t="inlineStr"><is><t xml:space="preserve"> A &amp; Ø_x000D__x005F_x0041_ </t></is></c><c><v>45000</v></c></row>'
+        '<row><c t="inlineStr"><is><t xml:space="preserve"> A &amp; Ø_x000D__x005F_x0041_ </t></is></c>'
+        "<c><v>45000</v></c></row>"
         '<row r="9"><c r="A9" t="s"><v>1</v></c><c r="B9"/><c r="C9"><f>A1</f></c></row>'
     )
     blocks = opened(spark, xlsx_files.package({"Population": HEADER + rows, "Other": HEADER}, shared))
@@ -120,7 +122,8 @@ def test_a_file_that_breaks_anywhere_is_unreadable_and_gives_no_rows(spark):
 
 def test_no_flipped_byte_stops_the_job(spark):
     good = xlsx_files.workbook("Population", 4, [["County"], ["King"]])
-    flipped = [good[:at] + bytes([good[at] ^ mask]) + good[at + 1 :] for at in range(len(good)) for mask in (0x06, 0xFF)]
+    flips = [(at, byte ^ mask) for at, byte in enumerate(good) for mask in (0x06, 0xFF)]
+    flipped = [good[:at] + bytes([byte]) + good[at + 1 :] for at, byte in flips]
     assert workbooks.inventory(opened(spark, *flipped)).count() == len(flipped)
 
 
@@ -196,8 +199,9 @@ def test_housing_trend(spark, data_dir, tmp_path):
                 stock[region, "Region", year][kind] = stock[region, "Region", year].get(kind, 0) + units
     expected, last = [], defaultdict(dict)
     for (region, geography, year), now in sorted(stock.items()):
-        changes = {kind: change(now.get(kind), last[region, geography].get(kind)) for kind in ("sf", "mf", "mh", "total")}
-        columns = [value for kind, chg in changes.items() for value in (now.get(kind), chg, divide(chg, changes["total"]))]
+        before = last[region, geography]
+        changes = {kind: change(now.get(kind), before.get(kind)) for kind in ("sf", "mf", "mh", "total")}
+        columns = sum(((now.get(kind), chg, divide(chg, changes["total"])) for kind, chg in changes.items()), ())
         expected.append((region, year, geography, *columns[:-1]))
         last[region, geography] = now
     assert expected
@@ -205,14 +209,34 @@ def test_housing_trend(spark, data_dir, tmp_path):
     assert_quarantined(spark, tmp_path, data_dir, ["housing"])
 
 
-def current_estimates(data_dir):
+def estimates_of(book):
     estimates = {}
+    for labels, year, measure, text in figures(book) if book.series != "intercensal" else []:
+        if labels["Filter"] in ("1", "2", "3", "4") and labels["County"] and labels["Jurisdiction"]:
+            key = (book.region_id, labels["County"], labels["Jurisdiction"], year, measure)
+            estimates.setdefault(key, number(text))
+    return estimates
+
+
+def current_estimates(data_dir):
+    winners = {key: (value, book) for book in books_in(data_dir) for key, value in estimates_of(book).items()}
+    return [(*key, value, book.edition_year, book.workbook_id) for key, (value, book) in winners.items()]
+
+
+def test_edition_revisions(spark, data_dir):
+    editions = defaultdict(dict)
     for book in books_in(data_dir):
-        for labels, year, measure, text in reversed(list(figures(book))) if book.series != "intercensal" else []:
-            if labels["Filter"] in ("1", "2", "3", "4") and labels["County"] and labels["Jurisdiction"]:
-                key = (book.region_id, labels["County"], labels["Jurisdiction"], year, measure)
-                estimates[key] = (number(text), book.edition_year, book.workbook_id)
-    return [key + value for key, value in estimates.items()]
+        if book.status == "ok":
+            editions[book.region_id, book.series][book.edition_year] = estimates_of(book)
+    expected = []
+    for by_year in editions.values():
+        for (old_year, old), (new_year, new) in list(pairwise(by_year.items()))[-1:]:
+            for key in old.keys() & new.keys():
+                if old[key] != new[key]:
+                    revision = None if None in (old[key], new[key]) else new[key] - old[key]
+                    expected.append((*key, new_year, new[key], old_year, old[key], revision))
+    assert expected
+    assert_rows(jobs.workbook_edition_revisions(spark, data_dir), expected)
 
 
 def test_edition_upsert(spark, data_dir):
@@ -243,6 +267,7 @@ def test_streamed_files_are_stored_exactly_once_across_a_stop(spark, data_dir, t
         key: (book.workbook_id, book.edition_year, len(book.rows), sum(map(len, book.rows.values())))
         for key, book in current_books(data_dir).items()
     }
-    assert_rows(result, [(*key, ok.count(True), ok.count(False), *details.get(key, [None] * 4)) for key, ok in verdicts.items()])
+    expected = [(*key, ok.count(True), ok.count(False), *details.get(key, [None] * 4)) for key, ok in verdicts.items()]
+    assert_rows(result, expected)
     assert_rows(StoredTable(spark, f"{output}/workbook_cells").read(), all_cells(data_dir))
     assert_quarantined(spark, output, data_dir)
