@@ -8,9 +8,13 @@ import typing
 from collections.abc import Iterable, Mapping, Sequence
 from types import UnionType
 
+from pyspark.errors import AnalysisException
+
 from hearthstat.catalog import all_jobs
 from hearthstat.session import build_session
 
+FORMATS = ("parquet", "csv", "json")
+
 
 def _parsing_of(annotation: object) -> dict:
     """How argparse reads a job parameter of the given type."""
@@ -37,19 +41,25 @@ def build_parser() -> argparse.ArgumentParser:
             parsing = _parsing_of(option.annotation)
             command.add_argument(flag, default=option.default, help="default: %(default)s", **parsing)
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder")
-        command.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet", help="for --save")
+        command.add_argument("--format", dest="save_format", choices=FORMATS, default="parquet", help="for --save")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print without --save")
     return parser
 
 
+def _run(job: str, save: str | None, save_format: str, show: int, **options) -> None:
+    result = all_jobs()[job](build_session(), **options)
+    if save:
+        keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        result.write.save(save, save_format, header=True, **keep_spaces)
+    else:
+        result.show(show, truncate=False)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and save or print its result."""
+    """Run one job, and save or print its result. Refused input ends the run with its reason and no traceback."""
     options = vars(build_parser().parse_args(arguments))
-    name, folder, file_format, rows = (options.pop(key) for key in ("job", "save", "format", "show"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    result = all_jobs()[name](build_session(), **options)
-    if folder:
-        keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-        result.write.save(folder, file_format, header=True, **keep_spaces)
-    else:
-        result.show(rows, truncate=False)
+    try:
+        _run(**options)
+    except (ValueError, AnalysisException) as refusal:
+        raise SystemExit(f"hearthstat: error: {refusal}") from refusal

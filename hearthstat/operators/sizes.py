@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-# Spark gives a task at least this many bytes of files, however much work they hold.
+# A Parquet scan rarely splits finer than this, however much work the bytes hold.
 SMALLEST_SPLIT = 4 << 20
 # Below this many bytes, spreading a table costs more than it saves.
 WORTH_SPREADING = 256 << 10

@@ -55,7 +55,8 @@ def population_trend(
     """The population report: both series spliced for a region's counties and their total, in report order."""
     listed = F.col("county").isin(*region.counties)
     estimates = sheets.spliced_population(intercensal.where(listed), postcensal.where(listed), overlap_year)
-    return trend_with_total(estimates, decimals=decimals, total_label=region.label).orderBy(region.report_order())
+    trend = trend_with_total(estimates, decimals=decimals, total_label=region.label)
+    return trend.orderBy(*region.report_order(), "series", "row_id", "cell_no")
 
 
 def population_by_region(intercensal: DataFrame, postcensal: DataFrame, region_counties: DataFrame) -> DataFrame:

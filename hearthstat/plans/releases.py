@@ -7,6 +7,7 @@ from hearthstat.functions.numeric import strict_sum
 from hearthstat.functions.versions import ALL_YEARS, REPORT_YEARS, Timeline
 from hearthstat.plans import panel
 from hearthstat.plans.panel import LISTING_KEY, MEASURES, SHORT_NAMES, strict_sums
+from hearthstat.sources.tables import FACTS_SCHEMA
 
 RELEASE_YEAR = ["ofm_vintage", "estimate_year"]
 PARCEL_YEAR = ["parcel_dim_id", "estimate_year"]
@@ -24,7 +25,7 @@ def lacks_measure() -> Column:
 
 def with_deliveries(facts: DataFrame) -> DataFrame:
     """Each fact once, with the number of its ``deliveries``."""
-    return facts.groupBy(*facts.columns).agg(F.count("*").alias("deliveries"))
+    return facts.groupBy(*FACTS_SCHEMA.names).agg(F.count("*").alias("deliveries"))
 
 
 def validated(facts: DataFrame) -> DataFrame:

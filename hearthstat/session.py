@@ -4,17 +4,28 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# These can only be set before the session starts.
+STARTUP_SETTINGS = {
+    # Jobs share most of their generated code, which the default cache is too small to keep.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every expression makes the wide reports slow to plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# These apply unless the cluster, spark-submit or the caller says otherwise.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Facts and listings are joined by hashing instead of sorting, where every partition is measured to fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Workbooks and sheets are small, dense files; the default of 4 MB per file leaves cores idle.
+    "spark.sql.files.openCostInBytes": "256k",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, that of ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("hearthstat").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("hearthstat").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name in DEFAULT_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, DEFAULT_SETTINGS[name])
+    return spark

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from hearthstat.operators.sizes import on_every_core
+from hearthstat.sources.filesystem import Folder
+from hearthstat.sources.stored import StoredTable
 
 FACTS_SCHEMA = (
     T.StructType()
@@ -29,7 +31,10 @@ WORKBOOKS_SCHEMA = (
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table."""
+    """One input table. Where ``<name>.parquet`` is absent, a stored table ``<name>`` from another job serves."""
+    stored = StoredTable(spark, f"{data_dir}/{name}")
+    if stored.exists() and f"{name}.parquet" not in Folder(spark, data_dir):
+        return stored.read()
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -34,6 +34,7 @@ def arriving_files(
     spark: SparkSession, location: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that are, or will be, at ``location``, which is a folder or a single file."""
+    # By default Spark skips files that are a week older than the newest, as restored or copied ones can be.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -24,3 +24,8 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, sample_dir, tmp_pa
 def test_a_result_that_is_not_saved_is_shown(spark, sample_dir, capsys):
     cli.main(["population_trend", sample_dir, "--show", "1"])
     assert "|1960|King" in capsys.readouterr().out
+
+
+def test_refused_input_ends_with_its_reason(spark, sample_dir):
+    with pytest.raises(SystemExit, match="no column 'hct_typo'"):
+        cli.main(["transit_area_growth", sample_dir, "--zone-column", "hct_typo"])

@@ -223,4 +223,4 @@ def test_reports_ignore_input_order_and_partitioning(spark, awkward_dir):
         hearthstat.transit_area_growth: read_parcel_tables(spark, awkward_dir),
     }
     for report, tables in reports.items():
-        assert_rows(report(*(table.repartition(5) for table in tables)), report(*tables).collect())
+        assert_rows(report(*(table.repartition(5) for table in tables)), report(*tables).collect(), ordered=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthstat import StoredTable
 from hearthstat.catalog import specification_sql
-from hearthstat.jobs import loads, reports, transit, updates
+from hearthstat.jobs import loads, quality, reports, transit, updates
 from hearthstat.plans import incremental
 from hearthstat.sources import workspace
 from hearthstat.sources.tables import read_parcel_tables, read_table
@@ -122,18 +122,25 @@ def test_facts_with_another_schema_are_refused(spark, sample_dir, tmp_path):
 def test_reloading_a_release_replaces_only_that_release(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "output")
     first_load = loads.parcel_facts_load(spark, awkward_dir, output).collect()
-    before = stored(spark, output, "accepted_facts")
+    before = stored(spark, output, "parcel_facts")
     corrected = before.where("ofm_vintage = 2022").first().asDict()
     delivery = awkward.write_tables(tmp_path, {"parcel_facts": [corrected]})
 
     others = [row for row in first_load if row.ofm_vintage != 2022]
     reloaded = (2022, corrected["estimate_year"], "accepted", 1, 0, corrected["housing_units"])
     assert_rows(loads.parcel_facts_load(spark, delivery, output), [*others, reloaded])
-    after = stored(spark, output, "accepted_facts")
+    after = stored(spark, output, "parcel_facts")
     assert files_outside(after, "ofm_vintage=2022") == files_outside(before, "ofm_vintage=2022")
     assert all("/estimate_year=" in path for path in after.inputFiles())
 
 
+def test_loaded_facts_are_an_input_for_other_jobs(spark, awkward_dir, tmp_path):
+    accepted = loads.parcel_facts_load(spark, awkward_dir, str(tmp_path)).where("status = 'accepted'")
+    profile = quality.release_coverage(spark, str(tmp_path))
+    totals = profile.agg(F.sum("row_count"), F.sum("repeat_count"), F.sum("null_measure_rows"))
+    assert_rows(totals, [(accepted.agg(F.sum("fact_count")).first()[0], 0, 0)])
+
+
 def test_rebuilding_a_panel_year_leaves_the_others_untouched(spark, sample_dir, tmp_path):
     before = loads.parcel_panel_build(spark, sample_dir, str(tmp_path))
     after = loads.parcel_panel_build(spark, sample_dir, str(tmp_path), years=[2019])
