@@ -1,5 +1,7 @@
 """Jobs that bring a stored table up to date instead of rebuilding it."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,12 +10,22 @@ from hearthstat.sources.stored import OutputFolder
 from hearthstat.sources.tables import read_parcel_tables, read_table
 
 
-def latest_estimate_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep a table of each parcel's newest estimate per year: merge the earlier releases, then the newest."""
-    facts = read_table(spark, data_dir, "parcel_facts")
-    is_newest = F.col("ofm_vintage") == facts.agg(F.max("ofm_vintage")).first()[0]
+def latest_estimate_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, releases: Iterable[int] | None = None
+) -> DataFrame:
+    """Keep a table of each parcel's newest estimate per year, by merging releases into it.
+
+    The given ``releases`` are merged one after another. By default all earlier releases go in as
+    one batch, which rewrites their shared years once, and the newest follows.
+    """
+    facts, release = read_table(spark, data_dir, "parcel_facts"), F.col("ofm_vintage")
+    if releases is None:
+        newest = facts.agg(F.max(release)).first()[0]
+        batches = [release < newest, release == newest]
+    else:
+        batches = [release == number for number in releases]
     table = OutputFolder(spark, output_dir, "latest-estimates").table("latest_estimates", ["estimate_year"])
-    for batch in (~is_newest, is_newest):
+    for batch in batches:
         incremental.merge_releases(table, facts.where(batch))
     return table.read()
 

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from hearthstat.operators.frequent import frequent_values
 from hearthstat.operators.sizes import is_small
 
 # Only this many keys are salted. Any further one is far lighter, and adaptive execution splits its task.
 HOTTEST_KEYS = 64
-SKETCH_COUNTERS = 4096
 PIECES_PER_CORE = 8
 
 
@@ -28,8 +28,7 @@ class HotKeys:
 
     @cached_property
     def _pieces(self) -> dict[int, int]:
-        hottest = F.expr(f"approx_top_k(key, {HOTTEST_KEYS}, {SKETCH_COUNTERS})")
-        total, counts = self._hashes.agg(F.count("*"), hottest).first()
+        total, counts = frequent_values(self._hashes, "key", HOTTEST_KEYS).first() or (0, [])
         cores = self._hashes.sparkSession.sparkContext.defaultParallelism
         rows_per_piece = max(total / (cores * PIECES_PER_CORE), 1)
         return {key: math.ceil(count / rows_per_piece) for key, count in counts if count > rows_per_piece}

@@ -2,14 +2,16 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.functions.numeric import ratio, rounded, strict_sum
 from hearthstat.functions.places import CITY, HOME_REGION, TOTAL_LABEL, Region, whole_place_name
 from hearthstat.operators import trends
 from hearthstat.operators.joins import salted_join
+from hearthstat.operators.ranking import with_total_and_rank
 from hearthstat.operators.reshape import first_in_sheet
+from hearthstat.operators.sizes import is_small
 from hearthstat.plans import sheets
 from hearthstat.plans.sheets import OVERLAP_YEAR
 
@@ -100,16 +102,17 @@ def share_of_regional_growth(intercensal: DataFrame, postcensal: DataFrame, regi
         "county", "year", trends.change_over_one_year(["county"], "population").alias("population_chg")
     )
     members = salted_join(sheets.region_members(region_counties), changes.dropna(), ["county"])
-    region_year = Window.partitionBy("region_id", "year")
-    region_chg = F.sum("population_chg").over(region_year)
-    return members.select(
+    ranked = with_total_and_rank(
+        members, ["region_id", "year"], "population_chg", groups_are_small=is_small(region_counties)
+    )
+    return ranked.select(
         "region_id",
         "county",
         "year",
         "population_chg",
-        region_chg.alias("region_chg"),
-        ratio("population_chg", region_chg).alias("growth_share"),
-        F.rank().over(region_year.orderBy(F.desc("population_chg"))).alias("growth_rank"),
+        F.col("total").alias("region_chg"),
+        ratio("population_chg", "total").alias("growth_share"),
+        F.col("rank").alias("growth_rank"),
     )
 
 

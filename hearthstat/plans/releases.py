@@ -131,11 +131,22 @@ def parcel_differences(facts: DataFrame, old: int = 2022, new: int = 2023, toler
     return pairs.select("parcel_dim_id", "year", outcome.alias("outcome"), *sums).where("outcome IS NOT NULL")
 
 
-def daily_progress(distinct_facts: DataFrame) -> DataFrame:
+def load_records(facts: DataFrame) -> DataFrame:
+    """The little that `daily_progress` needs of each fact."""
+    return facts.select(
+        "fact_id",
+        *RELEASE_YEAR,
+        "housing_units",
+        F.to_date("loaded_at").alias("load_day"),
+        (lacks_key() | lacks_measure()).alias("is_incomplete"),
+    )
+
+
+def daily_progress(distinct_records: DataFrame) -> DataFrame:
     """What each release loaded per day: facts, incomplete facts, the span of years and dwellings."""
-    return distinct_facts.groupBy("ofm_vintage", F.to_date("loaded_at").alias("load_day")).agg(
+    return distinct_records.groupBy("ofm_vintage", "load_day").agg(
         F.count("*").alias("fact_count"),
-        F.count_if(lacks_key() | lacks_measure()).alias("incomplete_count"),
+        F.count_if("is_incomplete").alias("incomplete_count"),
         F.min("estimate_year").alias("first_year"),
         F.max("estimate_year").alias("last_year"),
         F.sum("housing_units").alias("housing_units"),

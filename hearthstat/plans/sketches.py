@@ -1,10 +1,11 @@
-"""One-pass approximate profiles of the facts. Only fixed-size sketches are shuffled to build them."""
+"""One-pass approximate profiles of the facts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.functions.versions import REPORT_YEARS, Timeline
 from hearthstat.functions.zones import PLANNED_STATION_AREAS, Zone
+from hearthstat.operators.frequent import frequent_values
 from hearthstat.plans import panel
 from hearthstat.plans.releases import RELEASE_YEAR
 
@@ -13,8 +14,6 @@ HLL_LOG_REGISTERS = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
-# With this many counters a key's count is off by less than 0.05 percent of all rows.
-FREQUENT_KEY_COUNTERS = 4096
 
 
 def inhabited_parcel_sketches(facts: DataFrame) -> DataFrame:
@@ -49,13 +48,10 @@ def household_size_quantiles(
 def catch_all_keys(facts: DataFrame, share: float = 0.01) -> DataFrame:
     """Every parcel key with at least ``share`` of its release's rows, and none with less than half of that."""
     cutoff = 0.75 * share
-    most_keys = int(1 / cutoff) + 1
-    counters = max(FREQUENT_KEY_COUNTERS, 20 * most_keys)
-    frequent = F.call_function("approx_top_k", F.col("parcel_dim_id"), F.lit(most_keys), F.lit(counters))
+    keyed = facts.where("parcel_dim_id IS NOT NULL")
     return (
-        facts.where("parcel_dim_id IS NOT NULL")
-        .groupBy("ofm_vintage")
-        .agg(frequent.alias("frequent"), F.count("*").alias("release_rows"))
-        .select("ofm_vintage", F.inline("frequent").alias("parcel_dim_id", "key_rows"), "release_rows")
+        frequent_values(keyed, "parcel_dim_id", how_many=int(1 / cutoff) + 1, by=["ofm_vintage"])
+        .select("ofm_vintage", F.inline("frequent"), "row_count")
+        .toDF("ofm_vintage", "parcel_dim_id", "key_rows", "release_rows")
         .where(F.col("key_rows") >= cutoff * F.col("release_rows"))
     )

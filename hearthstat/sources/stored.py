@@ -69,7 +69,7 @@ class StoredTable:
         return self._commit(rows, self._write(rows), [], progress)
 
     def append(self, rows: DataFrame, **progress) -> "StoredTable":
-        """Add ``rows`` to the table."""
+        """Add ``rows`` to the table. After very many appends, ``replace(read())`` compacts it."""
         return self._commit(rows, self._write(rows), self._latest()["folders"], progress)
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[int] = (), **progress) -> "StoredTable":

@@ -42,7 +42,7 @@ class ReleaseProgress:
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Add the new facts of a batch to their days."""
         if not holds(self.table, batch_id):
-            added = releases.daily_progress(first_deliveries(self.ledger, batch, batch_id))
+            added = releases.daily_progress(first_deliveries(self.ledger, releases.load_records(batch), batch_id))
             combiners = {
                 "fact_count": F.sum,
                 "incomplete_count": F.sum,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hearthstat.operators import trends
 from hearthstat.operators.joins import null_safe_left_join, salted_join
 from hearthstat.operators.merge import upsert
+from hearthstat.operators.ranking import with_total_and_rank
 from hearthstat.operators.reshape import explode_cells, first_in_sheet, one_column_per, pack_cells
 from hearthstat.operators.rollup import with_region_total
 from tests.support.compare import assert_rows
@@ -75,6 +76,14 @@ def test_filled_changes_add_up_to_last_minus_first(spark, known):
     assert_rows(changes.agg(F.sum("total_chg"), F.count("*"), F.count_if("is_filled")), [expected])
 
 
+def test_rank_in_bands_equals_rank(spark, without_broadcast):
+    rng = Random(3)
+    values = [rng.choice([0.0, -0.0, 1.0, rng.uniform(-3, 3), 1e6 + rng.randint(0, 9)]) for _ in range(400)]
+    rows = spark.createDataFrame([(rng.randint(1, 3), value) for value in values], "region int, change double")
+    in_bands, plain = (with_total_and_rank(rows, ["region"], "change", groups_are_small=s) for s in (False, True))
+    assert_rows(in_bands, plain.collect())
+
+
 def test_unpivot_then_pivot_restores_the_sheet(spark):
     rows = [(1, "5", None), (2, ".", "7")]
     cells = explode_cells(pack_cells(spark.createDataFrame(rows, ["row_id", "a.b", "c d"]), ["a.b", "c d"]))

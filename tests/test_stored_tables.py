@@ -150,10 +150,8 @@ def test_rebuilding_a_panel_year_leaves_the_others_untouched(spark, sample_dir,
 
 
 def test_releases_merge_to_the_same_table_in_any_order(spark, awkward_dir, tmp_path):
-    table, facts = StoredTable(spark, str(tmp_path), ["estimate_year"]), read_table(spark, awkward_dir, "parcel_facts")
-    for batch in ([2023], [2024, 2021], [2020], [2022, 2023]):
-        incremental.merge_releases(table, facts.where(F.col("ofm_vintage").isin(batch)))
-    assert_matches_sql(table.read(), specification_sql(updates.latest_estimate_upsert), awkward_dir)
+    table = updates.latest_estimate_upsert(spark, awkward_dir, str(tmp_path), [2023, 2024, 2021, 2020, 2022, 2023])
+    assert_matches_sql(table, specification_sql(updates.latest_estimate_upsert), awkward_dir)
 
 
 def test_a_restarted_backfill_keeps_finished_years_and_discards_half_written_ones(spark, awkward_dir, tmp_path):
