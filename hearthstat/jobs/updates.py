@@ -38,6 +38,8 @@ def transit_backfill_restart(
     Every run starts afresh and learns from the stored table alone which years are left, so it
     makes no difference whether the one before it ended as planned or was killed.
     """
+    if years_per_run < 1:
+        raise ValueError("years_per_run must be at least 1")
     facts, parcels = read_parcel_tables(spark, data_dir)
     table = OutputFolder(spark, output_dir, "transit-backfill").table("yearly_totals", ["year"])
     while incremental.unfinished_years(table):

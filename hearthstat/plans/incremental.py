@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.functions.numeric import strict_sum
@@ -71,24 +71,39 @@ def refresh_zone_totals(table: StoredTable, facts: DataFrame, parcels: DataFrame
     """Add the facts loaded since the last run to stored, unrounded dwellings per year, county and zone class.
 
     The first run builds the table; later ones also keep the sums they found, marked ``is_earlier``.
-    The latest ``loaded_at`` is committed with the sums, so no fact is added twice and repeating a
-    refresh changes nothing. ``facts`` must therefore be complete up to its own latest ``loaded_at``.
+    The latest ``loaded_at`` and each year's number of facts are committed with the sums. So no
+    fact is added twice, and repeating a refresh changes nothing. If a fact turns up with an older
+    ``loaded_at``, its year's count gives it away, and that year alone is summed anew.
     """
     progress = table.progress()
-    loaded_through = progress.get("loaded_through")
-    if loaded_through:
-        facts = facts.where(F.col("loaded_at") > F.lit(loaded_through).cast("timestamp_ntz"))
-    latest = facts.agg(F.max("loaded_at").cast("string")).first()[0]
-    if latest is None and progress.get("refreshed"):
+    counted = dict(progress.get("facts_per_year", []))
+    is_new = ~_loaded_by(progress.get("loaded_through"))
+    years = (
+        facts.where(ALL_YEARS.selects_fact())
+        .groupBy("estimate_year")
+        .agg(F.count("*"), F.count_if(is_new), F.max("loaded_at").cast("string"))
+        .collect()
+    )
+    present = {year: rows for year, rows, _, _ in years}
+    older = {year: rows - new_rows for year, rows, new_rows, _ in years}
+    stale = [year for year in older | counted if older.get(year, 0) != counted.get(year, 0)]
+    if present == older and not stale and progress.get("refreshed"):
         return
 
-    arrived = facts.where(F.col("loaded_at") <= F.lit(latest).cast("timestamp_ntz"))
-    added = panel.zone_class_totals(arrived, parcels, ALL_YEARS).select("year", "county", "zone_class", "hu")
-    earlier = table.read().where("NOT is_earlier") if table.exists() else None
-    totals = accumulate(earlier, added, {"hu": strict_sum}).withColumn("is_earlier", F.lit(False))
-    if earlier is not None:
-        totals = totals.unionByName(earlier.withColumn("is_earlier", F.lit(True)))
-    table.replace(totals, loaded_through=latest or loaded_through, refreshed=earlier is not None)
+    latest = max((loaded for *_, loaded in years), default=None)
+    arrived = facts.where((is_new | F.col("estimate_year").isin(stale)) & _loaded_by(latest))
+    totals = panel.zone_class_totals(arrived, parcels, ALL_YEARS).select(
+        "year", "county", "zone_class", F.lit(False).alias("is_earlier"), "hu"
+    )
+    if table.exists():
+        earlier = table.read().where("NOT is_earlier")
+        merged = accumulate(earlier.where(~F.col("year").isin(stale)), totals, {"hu": strict_sum})
+        totals = merged.unionByName(earlier.withColumn("is_earlier", F.lit(True)))
+    table.replace(totals, loaded_through=latest, facts_per_year=sorted(present.items()), refreshed=table.exists())
+
+
+def _loaded_by(moment: str | None) -> Column:
+    return F.col("loaded_at") <= F.lit(moment).cast("timestamp_ntz") if moment else F.lit(False)
 
 
 def refreshed_report(totals: DataFrame) -> DataFrame:

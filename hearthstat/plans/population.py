@@ -147,7 +147,9 @@ def decade_growth(intercensal: DataFrame, start_years: Iterable[int] = range(196
 
 def persons_per_housing_unit(intercensal: DataFrame, postcensal: DataFrame, housing: DataFrame) -> DataFrame:
     """Persons per dwelling, and dwellings added per new resident, where a county has both figures."""
-    both = sheets.county_population(intercensal, postcensal).join(sheets.published_housing(housing), ["county", "year"])
+    # Both sides are already partitioned by these keys. Spark would rather broadcast one, underrating unpivoted sheets.
+    persons = sheets.county_population(intercensal, postcensal).hint("merge")
+    both = persons.join(sheets.published_housing(housing), ["county", "year"])
     changes = trends.with_changes(both.dropna(), ["county"], ["population", "housing_units"], None)
     return changes.select(
         "county",

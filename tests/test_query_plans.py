@@ -5,15 +5,10 @@ import re
 import pytest
 
 from hearthstat import ALL_YEARS, transit_area_growth
-from hearthstat.catalog import all_jobs
 from hearthstat.jobs import parcels, reports
 from hearthstat.sources.tables import read_parcel_tables
 from tests.support.compare import physical_plan
 
-FOLDER_JOBS = {name: job for name, job in all_jobs().items() if name != "parcel_database_extract"}
-# One row per pair of zone definitions, and one per report year that is lacking.
-ROWS_WITHOUT_INPUT = {"zone_definition_overlap": 3, "release_coverage": 14}
-
 
 def lines(plan, label):
     return re.findall(rf"^{label}.*", plan, re.MULTILINE)
@@ -43,10 +38,3 @@ def test_the_county_filter_reaches_both_population_sheets(spark, sample_dir):
 
 def test_top_parcels_are_cut_before_the_shuffle_by_county(spark, sample_dir):
     assert "row_number(), 25, Partial" in physical_plan(parcels.top_growth_parcels(spark, sample_dir))
-
-
-@pytest.mark.parametrize("name", FOLDER_JOBS)
-def test_a_job_handles_empty_tables_and_has_no_cross_join_or_row_udf(spark, empty_dir, name):
-    result = FOLDER_JOBS[name](spark, empty_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
-    assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -176,6 +176,17 @@ def test_a_stopped_or_repeated_refresh_counts_nothing_twice(spark, awkward_dir,
         assert_matches_sql(result, specification_sql(updates.transit_report_refresh), awkward_dir)
 
 
+def test_a_refresh_finds_facts_that_turn_up_with_an_old_load_time(spark, awkward_dir, tmp_path):
+    facts, parcels = read_parcel_tables(spark, awkward_dir)
+    without_stragglers = facts.where("estimate_year NOT IN (2012, 2021) OR fact_id > 900")
+    for _ in range(2):
+        incremental.refresh_zone_totals(StoredTable(spark, f"{tmp_path}/zone_dwellings"), without_stragglers, parcels)
+    result = updates.transit_report_refresh(spark, awkward_dir, str(tmp_path))
+    rebuilt = f"SELECT * EXCLUDE (outcome) FROM ({specification_sql(updates.transit_report_refresh)})"
+    assert_matches_sql(result.drop("outcome"), rebuilt, awkward_dir)
+    assert_rows(result.where("year < 2012").select("outcome").distinct(), [("unchanged",)])
+
+
 @pytest.mark.parametrize("first_build_before, outcome", [("2000-01-01", "inserted"), ("2100-01-01", "unchanged")])
 def test_a_refresh_that_brings_everything_or_nothing(spark, awkward_dir, first_build_before, outcome):
     result = updates.transit_report_refresh(spark, awkward_dir, first_build_before=first_build_before)
