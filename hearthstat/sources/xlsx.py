@@ -14,7 +14,8 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 
-ROWS_PER_BLOCK = 500
+# Spark reads and caches thousands of records at a time, so a block must stay small however wide its sheet is.
+CELLS_PER_BLOCK = 2000
 BYTES_PER_BATCH = 8 << 20
 LAST_COLUMN, LAST_ROW = 16_384, 1_048_576
 
@@ -68,15 +69,16 @@ def _blocks(content: bytes | None, sheet_name: str | None, header_row: int | Non
             sheet_part, strings_part = _find_parts(archive, sheet_name)
             if sheet_part is None:
                 return [pa.array([{"problem": "no_sheet"}], _BLOCK)]
-            blocks, header, rows = [], [], []
+            blocks, header, rows, cells = [], [], [], 0
             for row_no, texts in _sheet_rows(archive, sheet_part, strings_part):
                 if row_no == header_row:
                     header = texts
                 elif row_no > header_row and texts:
                     rows.append((row_no, texts))
-                if len(rows) == ROWS_PER_BLOCK:
+                    cells += len(texts)
+                if cells >= CELLS_PER_BLOCK:
                     blocks.append(pa.array([{"header": header, "rows": rows}], _BLOCK))
-                    rows = []
+                    rows, cells = [], 0
             return [*blocks, pa.array([{"header": header, "rows": rows}], _BLOCK)]
     except _DAMAGE:
         return [pa.array([{"problem": "unreadable"}], _BLOCK)]

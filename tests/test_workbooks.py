@@ -111,13 +111,13 @@ def test_every_kind_of_cell_is_read_as_stored(spark):
 
 
 def test_a_file_that_breaks_anywhere_is_unreadable_and_gives_no_rows(spark):
-    long_sheet = HEADER + "<row><c><v>1</v></c></row>" * (2 * xlsx.ROWS_PER_BLOCK + 1)
+    long_sheet = HEADER + "<row><c><v>1</v></c></row>" * (2 * xlsx.CELLS_PER_BLOCK + 1)
     good = xlsx_files.package({"Population": long_sheet})
     endings = ["<row>", '<row><c t="s"><v>5</v></c></row>', '<row><c r="ZZZZZZ9"><v>1</v></c></row>']
     broken = [xlsx_files.package({"Population": long_sheet + ending}) for ending in endings]
     broken.append(xlsx_files.package({"Population": HEADER}, **{"xl/workbook.xml": "<document/>"}))
     statuses = workbooks.inventory(opened(spark, good, *broken)).select("status", "data_rows")
-    assert_rows(statuses, [("ok", 2 * xlsx.ROWS_PER_BLOCK + 1)] + [("unreadable", None)] * len(broken))
+    assert_rows(statuses, [("ok", 2 * xlsx.CELLS_PER_BLOCK + 1)] + [("unreadable", None)] * len(broken))
 
 
 def test_no_flipped_byte_stops_the_job(spark):
