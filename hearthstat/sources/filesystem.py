@@ -16,6 +16,14 @@ class Folder:
     def __contains__(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self._path, name))
 
+    def uri(self) -> str:
+        """The folder's full address, with its scheme."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
+    def create(self) -> None:
+        """Make the folder and its parents, unless they exist."""
+        self._files.mkdirs(self._path)
+
     def has_file(self, name: str) -> bool:
         """Whether the entry ``name`` exists and is a file rather than a folder."""
         return self._files.isFile(self._hadoop_path(self._path, name))
@@ -35,13 +43,13 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Create a file under a hidden name and rename it, so that it never shows half-written."""
         draft = self._hadoop_path(self._path, f"_draft-{uuid.uuid4().hex}")
         target = self._hadoop_path(self._path, name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):

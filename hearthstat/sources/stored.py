@@ -115,7 +115,7 @@ class StoredTable:
             "added": added,
             "progress": latest["progress"] | progress,
         }
-        self._commits.publish_text(f"{commit['version']:08d}.json", json.dumps(commit))
+        self._commits.publish(f"{commit['version']:08d}.json", json.dumps(commit).encode())
         return self
 
 

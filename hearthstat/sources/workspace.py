@@ -1,21 +1,39 @@
 """Working folders that every executor can reach, and intermediate results kept in them."""
 
+import io
 import tempfile
 import uuid
+import zipfile
+from collections.abc import Iterator
+from functools import cache
+from importlib import resources
+from importlib.resources.abc import Traversable
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthstat.sources.filesystem import Folder
+
+_SUPPLIED_CONTEXTS = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may do without one. It gets a folder that lasts until Python exits.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hearthstat-"))
-    return context.getCheckpointDir()
+    return _folder_of_local_sessions().name
+
+
+@cache
+def _folder_of_local_sessions() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="hearthstat-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -33,3 +51,25 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     folder = new_folder(spark, purpose)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package's sources to the executors, once, so that it need not be installed there."""
+    if spark.sparkContext in _SUPPLIED_CONTEXTS:
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for name, source in _sources(resources.files("hearthstat"), "hearthstat"):
+            archive.writestr(name, source)
+    folder, name = Folder(spark, new_folder(spark, "package")), f"hearthstat-{uuid.uuid4().hex}.zip"
+    folder.publish(name, content.getvalue())
+    spark.sparkContext.addPyFile(f"{folder.uri()}/{name}")
+    _SUPPLIED_CONTEXTS.add(spark.sparkContext)
+
+
+def _sources(package: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
+    for entry in package.iterdir():
+        if entry.is_dir():
+            yield from _sources(entry, f"{path}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{path}/{entry.name}", entry.read_bytes()
