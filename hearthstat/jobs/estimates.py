@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.models import county_forecast, households, parcel_growth, small_area, structure_types, tract_clusters
 from hearthstat.plans.sheets import county_population
-from hearthstat.sources.tables import read_parcel_tables, read_population_sheets, read_whole_sheet
+from hearthstat.sources.tables import read_parcel_tables, read_population_sheets, read_table
 
 
 def county_population_forecast(spark: SparkSession, data_dir: str, horizon: int = 5) -> DataFrame:
@@ -23,20 +23,20 @@ def small_area_housing_forecast(
 ) -> DataFrame:
     """Dwelling forecasts with ranges for every tract and zone, adding up to counties and the Region."""
     facts, parcels = read_parcel_tables(spark, data_dir)
-    published = read_whole_sheet(spark, data_dir, "housing")
+    published = read_table(spark, data_dir, "housing_sheet")
     return small_area.forecast_dwellings(facts, parcels, published, horizon, coverage)
 
 
 def small_area_forecast_backtest(spark: SparkSession, data_dir: str, held_out_years: int = 3) -> DataFrame:
     """How well the dwelling forecast would have done over the latest years, at each level."""
     facts, parcels = read_parcel_tables(spark, data_dir)
-    return small_area.backtest(facts, parcels, read_whole_sheet(spark, data_dir, "housing"), held_out_years)
+    return small_area.backtest(facts, parcels, read_table(spark, data_dir, "housing_sheet"), held_out_years)
 
 
 def tract_housing_type_raking(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
     """Each tract's dwellings by structure type, fitted to its county's published mix."""
     facts, parcels = read_parcel_tables(spark, data_dir)
-    return structure_types.rake_tract_types(facts, parcels, read_whole_sheet(spark, data_dir, "housing"), year)
+    return structure_types.rake_tract_types(facts, parcels, read_table(spark, data_dir, "housing_sheet"), year)
 
 
 def parcel_growth_model(spark: SparkSession, data_dir: str) -> DataFrame:

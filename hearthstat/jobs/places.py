@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.plans import housing, population
-from hearthstat.sources.tables import read_population_sheets, read_table, read_whole_sheet
+from hearthstat.sources.tables import read_population_sheets, read_table
 
 
 def city_population_trend(spark: SparkSession, data_dir: str, decimals: int = 0) -> DataFrame:
     """Population trend of every city, putting together those that lie in several counties."""
-    return population.city_trend(read_whole_sheet(spark, data_dir, "postcensal"), decimals)
+    return population.city_trend(read_table(spark, data_dir, "postcensal_sheet"), decimals)
 
 
 def city_housing_trend(spark: SparkSession, data_dir: str, decimals: int = 0) -> DataFrame:
     """Dwellings by structure type in every city, with each type's share of change."""
-    return housing.city_trend(read_whole_sheet(spark, data_dir, "housing"), decimals)
+    return housing.city_trend(read_table(spark, data_dir, "housing_sheet"), decimals)
 
 
 def county_share_of_regional_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,20 +24,20 @@ def county_share_of_regional_growth(spark: SparkSession, data_dir: str) -> DataF
 
 def county_decade_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's growth from census to census, with its annual rate and its strongest year."""
-    return population.decade_growth(read_whole_sheet(spark, data_dir, "intercensal"))
+    return population.decade_growth(read_table(spark, data_dir, "intercensal_sheet"))
 
 
 def persons_per_housing_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each county's housing keeps pace: persons per dwelling, and dwellings added per new resident."""
-    dwellings = read_whole_sheet(spark, data_dir, "housing")
+    dwellings = read_table(spark, data_dir, "housing_sheet")
     return population.persons_per_housing_unit(*read_population_sheets(spark, data_dir), dwellings)
 
 
 def housing_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place's housing total for every year, with missing years interpolated."""
-    return housing.annual_totals(read_whole_sheet(spark, data_dir, "housing"))
+    return housing.annual_totals(read_table(spark, data_dir, "housing_sheet"))
 
 
 def housing_change_outliers(spark: SparkSession, data_dir: str, spreads: float = 5.0) -> DataFrame:
     """Years in which a place's housing total jumps far more than usual, as annexations and typing errors cause."""
-    return housing.change_outliers(read_whole_sheet(spark, data_dir, "housing"), spreads=spreads)
+    return housing.change_outliers(read_table(spark, data_dir, "housing_sheet"), spreads=spreads)

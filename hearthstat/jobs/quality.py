@@ -4,23 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.plans import audits, releases, sketches
 from hearthstat.sources.stored import OutputFolder
-from hearthstat.sources.tables import read_parcel_tables, read_population_sheets, read_table, read_whole_sheet
+from hearthstat.sources.tables import read_parcel_tables, read_population_sheets, read_table, read_tables
 
 
 def parcel_county_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parcel sums checked against the published county totals of persons and dwellings."""
-    published = read_whole_sheet(spark, data_dir, "postcensal"), read_whole_sheet(spark, data_dir, "housing")
+    published = read_table(spark, data_dir, "postcensal_sheet"), read_table(spark, data_dir, "housing_sheet")
     return audits.parcels_against_counties(*read_parcel_tables(spark, data_dir), *published)
 
 
 def housing_type_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places and years whose three structure types don't add up to the published total."""
-    return audits.types_against_total(read_whole_sheet(spark, data_dir, "housing"))
+    return audits.types_against_total(read_table(spark, data_dir, "housing_sheet"))
 
 
 def place_county_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each county's cities and unincorporated area add up to its published population."""
-    return audits.places_against_county(read_whole_sheet(spark, data_dir, "postcensal"))
+    return audits.places_against_county(read_table(spark, data_dir, "postcensal_sheet"))
 
 
 def splice_overlap_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def splice_overlap_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_heading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sheet heading with the year read from it and the state of its cells."""
-    return audits.heading_profile(*(read_whole_sheet(spark, data_dir, series) for series in ("postcensal", "housing")))
+    return audits.heading_profile(*read_tables(spark, data_dir, "postcensal_sheet", "housing_sheet"))
 
 
 def release_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,13 @@ from hearthstat.operators.joins import salted_join
 from hearthstat.operators.reshape import explode_cells, pack_cells
 from hearthstat.operators.rollup import geography_label, with_region_total
 from hearthstat.plans import housing, population, sheets
-from hearthstat.sources.tables import read_population_sheets, read_table, read_whole_sheet
+from hearthstat.sources.tables import read_population_sheets, read_table
 
 CELL = ["row_id", "cell_no"]
 
 
 def _population_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explode_cells(read_whole_sheet(spark, data_dir, "postcensal"))
+    return explode_cells(read_table(spark, data_dir, "postcensal_sheet"))
 
 
 def _housing_headings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_level_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the current population sheet that hold the total of a county that some region lists."""
-    totals = sheets.county_rows(read_whole_sheet(spark, data_dir, "postcensal"))
+    totals = sheets.county_rows(read_table(spark, data_dir, "postcensal_sheet"))
     listed = read_table(spark, data_dir, "region_counties").select("county").distinct()
     return salted_join(totals, listed, ["county"], "left_semi").select("row_id", "county", "jurisdiction")
 
@@ -59,7 +59,7 @@ def place_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpivot_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed population sheet with one row per cell, empty cells included."""
-    wide = read_whole_sheet(spark, data_dir, "intercensal")
+    wide = read_table(spark, data_dir, "intercensal_sheet")
     cells = explode_cells(pack_cells(wide, columns_containing(wide, "population")))
     return cells.select("row_id", "county", "heading", "cell_text")
 
@@ -98,7 +98,7 @@ def lenient_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def placeholder_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text in the housing cells with the count that the report reads from it, and with its decimals kept."""
-    cells = explode_cells(read_whole_sheet(spark, data_dir, "housing"))
+    cells = explode_cells(read_table(spark, data_dir, "housing_sheet"))
     texts = cells.groupBy("cell_text").agg(F.count("*").alias("cell_count"))
     return texts.withColumns(
         {"estimate": number_or_zero("cell_text"), "with_decimals": number_or_zero("cell_text", keep_decimals=True)}
@@ -107,7 +107,7 @@ def placeholder_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current population figures of all rows, without the year that the closed series owns."""
-    cells = sheets.postcensal_cells(read_whole_sheet(spark, data_dir, "postcensal"))
+    cells = sheets.postcensal_cells(read_table(spark, data_dir, "postcensal_sheet"))
     return cells.where(F.col("year") != sheets.OVERLAP_YEAR).select(*CELL, "jurisdiction", "year", "population")
 
 
@@ -142,7 +142,7 @@ def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every county's dwellings per year, with a column per structure type."""
-    stock = housing.county_stock(read_whole_sheet(spark, data_dir, "housing"))
+    stock = housing.county_stock(read_table(spark, data_dir, "housing_sheet"))
     return stock.select("county", "year", *housing.TYPES_AND_TOTAL)
 
 
@@ -155,6 +155,6 @@ def component_share(spark: SparkSession, data_dir: str, decimals: int = 0) -> Da
 def period_category_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's dwellings per year and structure type."""
     regions = read_table(spark, data_dir, "region_counties")
-    stock = housing.stock_by_region(read_whole_sheet(spark, data_dir, "housing"), regions)
+    stock = housing.stock_by_region(read_table(spark, data_dir, "housing_sheet"), regions)
     types = stock.unpivot(["region_id", "year"], list(housing.TYPES_AND_TOTAL), "variable", "estimate").dropna()
     return types.groupBy("region_id", "year", "variable").agg(F.sum("estimate").alias("estimate"))

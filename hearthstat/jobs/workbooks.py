@@ -5,12 +5,11 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthstat.operators.sizes import on_every_core
 from hearthstat.plans import audits, editions, housing, incremental, population
 from hearthstat.sources import workbooks
 from hearthstat.sources.filesystem import Folder
 from hearthstat.sources.stored import OutputFolder
-from hearthstat.sources.tables import read_table, read_workbooks
+from hearthstat.sources.tables import read_table
 from hearthstat.sources.workspace import materialize
 
 
@@ -21,7 +20,7 @@ def workbook_scan(spark: SparkSession, data_dir: str, series: str | None = None)
     the one that their name mentions, or ``series`` if it is given.
     """
     if "workbooks.parquet" in Folder(spark, data_dir):
-        files = read_workbooks(spark, data_dir)
+        files = read_table(spark, data_dir, "workbooks")
     else:
         files = workbooks.read_workbook_folder(spark, data_dir, series)
     return workbooks.filled_cells(workbooks.open_workbooks(files))
@@ -29,7 +28,7 @@ def workbook_scan(spark: SparkSession, data_dir: str, series: str | None = None)
 
 def workbook_intake_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every workbook before use: its status, its rows and years, and whether it was fetched twice."""
-    inventory = materialize(workbooks.inventory(workbooks.open_workbooks(read_workbooks(spark, data_dir))), "inventory")
+    inventory = materialize(workbooks.inventory(workbooks.open_workbooks(read_table(spark, data_dir, "workbooks"))), "inventory")
     output = OutputFolder(spark, output_dir, "workbook-intake")
     output.set_aside("unusable_workbooks", workbooks.unusable_files(inventory))
     return audits.workbook_intake(inventory)
@@ -37,7 +36,7 @@ def workbook_intake_check(spark: SparkSession, data_dir: str, output_dir: str |
 
 def _decoded(spark: SparkSession, data_dir: str, output_dir: str | None, *series: str) -> DataFrame:
     """The stored blocks of all files of the given series, each decoded once."""
-    files = read_workbooks(spark, data_dir).where(F.col("series").isin(*series))
+    files = read_table(spark, data_dir, "workbooks").where(F.col("series").isin(*series))
     blocks = materialize(workbooks.open_workbooks(files), "workbook-blocks")
     output = OutputFolder(spark, output_dir, "workbook-reports")
     output.set_aside("unusable_workbooks", workbooks.unusable_files(blocks))
@@ -82,6 +81,6 @@ def workbook_edition_upsert(
 
     table = OutputFolder(spark, output_dir, "workbook-editions").table("current_estimates")
     for after, through in pairwise([float("-inf"), *cuts, float("inf")]):
-        batch = on_every_core(files.where((arrival > after) & (arrival <= through)), "workbook_id")
+        batch = files.where((arrival > after) & (arrival <= through))
         incremental.merge_editions(table, batch)
     return table.read()

@@ -37,7 +37,8 @@ def backtest(population: DataFrame, fitted_through: int = 2019, horizon: int = 5
     actual = population.where((F.col("year") > fitted_through) & (F.col("population") > 0))
     error = (F.col("forecast") - F.col("population")) / F.col("population")
     return (
-        projected.join(actual, ["county", "year"])
+        # Spark would rather broadcast a side, since its estimate ignores how far sheets grow when unpivoted.
+        projected.join(actual.hint("merge"), ["county", "year"])
         .groupBy("year")
         .agg(F.count("*").alias("counties"), F.avg(error).alias("bias"), F.avg(F.abs(error)).alias("mean_error"))
     )

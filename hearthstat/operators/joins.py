@@ -5,22 +5,20 @@ from collections.abc import Sequence
 from functools import cached_property
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from hearthstat.operators.frequent import frequent_values
-from hearthstat.operators.sizes import is_small
-
-# Only this many keys are salted. Any further one is far lighter, and adaptive execution splits its task.
-HOTTEST_KEYS = 64
-PIECES_PER_CORE = 8
+from hearthstat.operators.sizes import is_known_small, tasks_per_stage
 
 
 class HotKeys:
     """The values of ``keys`` that hold more of ``rows`` than one task should get.
 
-    They are found by a frequent-items sketch, in one pass without a shuffle of rows, when first needed.
+    There are fewer of them than `tasks_per_stage`. They are found by a frequent-items sketch, in
+    one pass without a shuffle of rows, when first needed.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
@@ -28,18 +26,20 @@ class HotKeys:
 
     @cached_property
     def _pieces(self) -> dict[int, int]:
-        total, counts = frequent_values(self._hashes, "key", HOTTEST_KEYS).first() or (0, [])
-        cores = self._hashes.sparkSession.sparkContext.defaultParallelism
-        rows_per_piece = max(total / (cores * PIECES_PER_CORE), 1)
+        tasks = tasks_per_stage(self._hashes.sparkSession)
+        total, counts = frequent_values(self._hashes, "key", tasks).first() or (0, [])
+        rows_per_piece = max(total / tasks, 1)
         return {key: math.ceil(count / rows_per_piece) for key, count in counts if count > rows_per_piece}
 
     def __bool__(self) -> bool:
         return bool(self._pieces)
 
-    def pieces(self, keys: Sequence[str]) -> Column:
-        """Into how many pieces a row's key is split: in proportion to its share, and 1 unless it is hot."""
-        lookup = F.create_map(*(F.lit(number) for entry in self._pieces.items() for number in entry))
-        return F.coalesce(F.try_element_at(lookup, F.xxhash64(*keys)), F.lit(1))
+    def with_pieces(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add into how many ``_pieces`` a row's key is split: in proportion to its share, and 1 unless it is hot."""
+        hot = pa.table({"_hot_key": list(self._pieces), "_pieces": list(self._pieces.values())})
+        lookup = F.broadcast(rows.sparkSession.createDataFrame(hot))
+        marked = rows.join(lookup, F.xxhash64(*keys) == F.col("_hot_key"), "left")
+        return marked.withColumn("_pieces", F.coalesce("_pieces", F.lit(1))).drop("_hot_key")
 
 
 def salted_join(
@@ -53,12 +53,12 @@ def salted_join(
 ) -> DataFrame:
     """``left.join(right, keys, how)``, with every hot key of ``left`` split over many tasks.
 
-    A side that is small enough is left to Spark's broadcast join. Otherwise the rows of hot keys
+    A side whose files are small is left to Spark's broadcast join. Otherwise the rows of hot keys
     get a salt and only their partners are copied, so all other keys are shuffled once, as in a
     plain join. ``hot_left`` lets several joins share one sketch. ``right_repeats`` splits the hot
     keys of ``right`` too, in an inner or left join.
     """
-    if is_small(right) or (not right_repeats and is_small(left)):
+    if is_known_small(right) or (not right_repeats and is_known_small(left)):
         return left.join(right, list(keys), how)
 
     hot_left = HotKeys(left, keys) if hot_left is None else hot_left
@@ -69,24 +69,27 @@ def salted_join(
 
     salts = []
     if hot_left:
-        left, right = _split(left, right, hot_left.pieces(keys), "_left_salt")
+        left, right = _split(left, right, hot_left, keys, "_left_salt")
+        right = right.drop("_pieces")
         salts.append("_left_salt")
     if not hot_right:
         return left.join(right, [*keys, *salts], how).drop(*salts)
 
-    pieces = hot_right.pieces(keys)
-    right, left = _split(right.withColumn("_matched", F.lit(True)), left, pieces, "_right_salt")
+    right, left = _split(right.withColumn("_matched", F.lit(True)), left, hot_right, keys, "_right_salt")
     joined = left.join(right, [*keys, *salts, "_right_salt"], how)
     # A key that is hot on the right has partners, so a copy that met an empty piece is no orphan.
-    return joined.where(F.col("_matched") | (pieces == 1)).drop(*salts, "_right_salt", "_matched")
+    return joined.where("_matched OR _pieces = 1").drop(*salts, "_right_salt", "_matched", "_pieces")
 
 
-def _split(hot: DataFrame, partners: DataFrame, pieces: Column, salt: str) -> tuple[DataFrame, DataFrame]:
+def _split(
+    hot: DataFrame, partners: DataFrame, hot_keys: HotKeys, keys: Sequence[str], salt: str
+) -> tuple[DataFrame, DataFrame]:
     """Salt by a row's ids and input partition. That separates identical rows too, and a retried task repeats it."""
     ids = [field.name for field in hot.schema if isinstance(field.dataType, IntegralType)]
+    hot, partners = (hot_keys.with_pieces(side, keys) for side in (hot, partners))
     return (
-        hot.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *ids), pieces)),
-        partners.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),
+        hot.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *ids), F.col("_pieces"))).drop("_pieces"),
+        partners.withColumn(salt, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))),
     )
 
 

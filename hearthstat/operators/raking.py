@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.operators.joins import HotKeys, salted_join
-from hearthstat.operators.sizes import is_small
 from hearthstat.sources.workspace import materialize
 
 
@@ -30,12 +29,9 @@ def rake(table: DataFrame, weights: DataFrame, group: str, categories: Sequence[
 
     factors = targets.withColumns({f"{name}_factor": F.lit(1.0) for name in categories})
     large_groups = HotKeys(table, [group])
-    # Stored factors have a known size, so Spark can broadcast them instead of shuffling a large table.
-    store_every = 5 if is_small(table) else 1
-    for done in range(iterations):
-        if done % store_every == 0:
-            factors = materialize(factors, "raking")
-        scaled = salted_join(table, factors, [group], hot_left=large_groups)
+    for _ in range(iterations):
+        # Stored factors have a known size, so Spark can broadcast them instead of shuffling a large table.
+        scaled = salted_join(table, materialize(factors, "raking"), [group], hot_left=large_groups)
         factors = scaled.groupBy(*targets.columns).agg(*next_factors)
 
     fitted = {name: F.coalesce(F.col(name) * F.col(f"{name}_factor") * row_scale, name) for name in categories}

@@ -12,25 +12,25 @@ from hearthstat.sources.workspace import materialize
 BANDS_PER_DOUBLING = 64
 
 
-def with_total_and_rank(rows: DataFrame, group: Sequence[str], value: str, *, groups_are_small: bool) -> DataFrame:
+def with_total_and_rank(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Add the group's ``total`` of ``value``, and ``rank``: one more than the rows with a greater value.
 
-    Neither the group nor the value may be null. Unless the caller knows the groups to be small,
-    none is brought together: equal values are counted once, ranked within their band of values,
-    and offset by the number of rows in higher bands.
+    Neither the group nor the value may be null. No group is brought together: equal values are
+    counted once, ranked within their band of values, and offset by the number of rows in higher
+    bands. Fractions are summed as decimals of nine places, so that the total doesn't depend on the
+    order of the rows, and figures that cancel give exactly zero.
     """
     whole_group = Window.partitionBy(*group)
-    if groups_are_small:
-        rank = F.rank().over(whole_group.orderBy(F.desc(value)))
-        return rows.withColumns({"total": F.sum(value).over(whole_group), "rank": rank})
-
     rows = materialize(rows, "ranked-rows")
     band = F.rint(F.signum(value) * F.log2(1 + F.abs(value)) * BANDS_PER_DOUBLING)
     ties = rows.groupBy(*group, value).agg(F.count("*").alias("size")).withColumn("band", band)
+    whole, size = F.rint(value), F.col("size")
+    fraction = (F.col(value) - whole).cast("decimal(9, 9)")
+    total = F.sum("whole").over(whole_group) + F.sum("fraction").over(whole_group)
     bands = (
         ties.groupBy(*group, "band")
-        .agg(F.sum("size").alias("size"), F.sum(F.col(value) * F.col("size")).alias("total"))
-        .withColumns({"total": F.sum("total").over(whole_group), "offset": _rows_above(whole_group, "band")})
+        .agg(F.sum(size).alias("size"), F.sum(whole * size).alias("whole"), F.sum(fraction * size).alias("fraction"))
+        .withColumns({"total": total, "offset": _rows_above(whole_group, "band")})
     )
     rank = (F.col("offset") + _rows_above(Window.partitionBy(*group, "band"), value) + 1).cast("int")
     ranks = ties.join(bands.drop("size"), [*group, "band"]).select(*group, value, "total", rank.alias("rank"))

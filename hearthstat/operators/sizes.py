@@ -1,30 +1,25 @@
-"""Decisions that depend on how large a table is. They use Spark's own estimate and read no data."""
+"""What can be told about a table's size, and the cluster's, without reading data."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-# A Parquet scan rarely splits finer than this, however much work the bytes hold.
-SMALLEST_SPLIT = 4 << 20
-# Below this many bytes, spreading a table costs more than it saves.
-WORTH_SPREADING = 256 << 10
+TASKS_PER_CORE = 8
+# Spark's estimate is an upper bound only through these steps. It ignores what explode and Python add.
+_NEVER_GROWING = {"LogicalRelation", "LocalRelation", "Project", "Filter", "Aggregate", "Union"}
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size on which Spark bases its choice of join. It is generous wherever Spark cannot tell."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def is_known_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``, judging by the size of its files."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(plan.stats().sizeInBytes()) <= limit and _never_grows(plan)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def _never_grows(plan) -> bool:
+    inputs = plan.children()
+    return plan.nodeName() in _NEVER_GROWING and all(_never_grows(inputs.apply(at)) for at in range(inputs.size()))
 
 
-def on_every_core(scan: DataFrame, unique_key: str) -> DataFrame:
-    """Spread a scan whose few splits would leave most cores idle; leave any larger one unshuffled.
-
-    Spark sizes splits by compressed bytes, which understates the work in rows that unfold into
-    hundreds of cells.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if WORTH_SPREADING < estimated_bytes(scan) < cores * SMALLEST_SPLIT // 2:
-        return scan.repartition(cores, unique_key)
-    return scan
+def tasks_per_stage(spark: SparkSession) -> int:
+    """Over how many tasks work is spread. A key is hot if it holds more than one such task's share of the rows."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism * TASKS_PER_CORE)

@@ -11,7 +11,6 @@ from hearthstat.operators import trends
 from hearthstat.operators.joins import salted_join
 from hearthstat.operators.ranking import with_total_and_rank
 from hearthstat.operators.reshape import first_in_sheet
-from hearthstat.operators.sizes import is_small
 from hearthstat.plans import sheets
 from hearthstat.plans.sheets import OVERLAP_YEAR
 
@@ -102,10 +101,7 @@ def share_of_regional_growth(intercensal: DataFrame, postcensal: DataFrame, regi
         "county", "year", trends.change_over_one_year(["county"], "population").alias("population_chg")
     )
     members = salted_join(sheets.region_members(region_counties), changes.dropna(), ["county"])
-    ranked = with_total_and_rank(
-        members, ["region_id", "year"], "population_chg", groups_are_small=is_small(region_counties)
-    )
-    return ranked.select(
+    return with_total_and_rank(members, ["region_id", "year"], "population_chg").select(
         "region_id",
         "county",
         "year",

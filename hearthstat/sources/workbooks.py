@@ -72,9 +72,11 @@ def open_workbooks(files: DataFrame) -> DataFrame:
     """Decode every file into blocks. A damaged file gets a status and stops nothing.
 
     The status is the first that applies of ``unreadable``, ``no_sheet``, ``bad_header`` and ``ok``.
+    Decoding a file costs a hundred times more than moving it, so the files are first dealt out evenly.
     """
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     carried = [*FILE_COLUMNS, F.sha2("xlsx_bytes", 256).alias("digest")]
-    requests = files.select(
+    requests = files.repartition(tasks, "workbook_id").select(
         *carried,
         "xlsx_bytes",
         _by_series(lambda layout: layout.sheet_name).alias("sheet_name"),

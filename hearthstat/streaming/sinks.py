@@ -8,7 +8,6 @@ from hearthstat.functions.versions import ALL_YEARS
 from hearthstat.functions.zones import PLANNED_STATION_AREAS, Zone
 from hearthstat.operators.joins import salted_join
 from hearthstat.operators.merge import accumulate
-from hearthstat.operators.sizes import on_every_core
 from hearthstat.plans import panel, releases
 from hearthstat.plans.releases import PARCEL_YEAR
 from hearthstat.sources import workbooks
@@ -93,7 +92,7 @@ class WorkbookIngest:
         """Decode a batch of files once and bring all three tables up to date."""
         if holds(self.table, batch_id):
             return
-        blocks = workbooks.open_workbooks(on_every_core(batch, "workbook_id")).persist()
+        blocks = workbooks.open_workbooks(batch).persist()
         try:
             if not holds(self.cells, batch_id):
                 self.cells.append(workbooks.filled_cells(blocks), batch_id=batch_id)

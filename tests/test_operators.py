@@ -9,11 +9,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hearthstat.operators import trends
-from hearthstat.operators.joins import null_safe_left_join, salted_join
+from hearthstat.operators.joins import HotKeys, null_safe_left_join, salted_join
 from hearthstat.operators.merge import upsert
 from hearthstat.operators.ranking import with_total_and_rank
 from hearthstat.operators.reshape import explode_cells, first_in_sheet, one_column_per, pack_cells
 from hearthstat.operators.rollup import with_region_total
+from hearthstat.operators.sizes import is_known_small
 from tests.support.compare import assert_rows
 
 DIGITS = st.integers(0, 9)
@@ -80,8 +81,23 @@ def test_rank_in_bands_equals_rank(spark, without_broadcast):
     rng = Random(3)
     values = [rng.choice([0.0, -0.0, 1.0, rng.uniform(-3, 3), 1e6 + rng.randint(0, 9)]) for _ in range(400)]
     rows = spark.createDataFrame([(rng.randint(1, 3), value) for value in values], "region int, change double")
-    in_bands, plain = (with_total_and_rank(rows, ["region"], "change", groups_are_small=s) for s in (False, True))
-    assert_rows(in_bands, plain.collect())
+    region = Window.partitionBy("region")
+    plain = rows.select("*", F.sum("change").over(region), F.rank().over(region.orderBy(F.desc("change"))))
+    assert_rows(with_total_and_rank(rows, ["region"], "change"), plain.collect())
+
+
+def test_every_key_above_a_task_share_is_salted(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1000)
+    rows = keyed(session, 40_000, "if(id % 2 = 0, id % 400, id)", "a")
+    hot = HotKeys(rows, ["key"]).with_pieces(rows, ["key"]).where("_pieces > 1")
+    assert_rows(hot.select("key").distinct(), [(key,) for key in range(0, 400, 2)])
+
+
+def test_only_the_size_of_files_counts_as_known(spark, sample_dir):
+    sheet = spark.read.parquet(f"{sample_dir}/housing_sheet.parquet")
+    assert is_known_small(sheet.where("row_id > 5").select("county").distinct())
+    assert not is_known_small(sheet.select(F.explode("cells")))
 
 
 def test_unpivot_then_pivot_restores_the_sheet(spark):
