@@ -1,24 +1,48 @@
-"""Small files and listings on whatever file system Spark is configured for."""
+"""Small files, listings and moves on whatever file system Spark is configured for."""
 
 import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# Spark's readers pass over files and folders whose names start like this.
+HIDDEN = ("_", ".")
+
+
+class File(NamedTuple):
+    """A file's full path, its bytes, and when it was last changed, in milliseconds since 1970."""
+
+    path: str
+    size: int
+    changed_at: int
+
 
 class Folder:
-    """A folder reached through Hadoop's file system API, so local, HDFS and object store paths all work."""
+    """A folder reached through Hadoop's file system API, so local, HDFS and object store paths all work.
+
+    A ``name`` may lead through subfolders, or be a full path on the same file system.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._hadoop_path(path)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._package = spark._jvm.org.apache.hadoop.fs
+        self._hadoop_path = self._package.Path
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._hadoop_path(path).getFileSystem(self._settings)
+        self._path = self._files.makeQualified(self._hadoop_path(path))
+
+    def _at(self, name: str):
+        return self._hadoop_path(self._path, name)
 
     def __contains__(self, name: str) -> bool:
-        return self._files.exists(self._hadoop_path(self._path, name))
+        return self._files.exists(self._at(name))
+
+    def __str__(self) -> str:
+        return self._path.toString()
 
     def uri(self) -> str:
-        """The folder's full address, with its scheme."""
-        return self._files.makeQualified(self._path).toUri().toASCIIString()
+        """The folder's full address, percent-encoded."""
+        return self._path.toUri().toASCIIString()
 
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
@@ -26,18 +50,27 @@ class Folder:
 
     def has_file(self, name: str) -> bool:
         """Whether the entry ``name`` exists and is a file rather than a folder."""
-        return self._files.isFile(self._hadoop_path(self._path, name))
+        return self._files.isFile(self._at(name))
 
-    def names(self) -> list[str]:
-        """The sorted entries, without those that Spark treats as hidden; none if the folder is absent."""
-        if not self._files.exists(self._path):
+    def names(self, subfolder: str = ".") -> list[str]:
+        """The sorted entries, without hidden ones; none if the folder is absent."""
+        if subfolder not in self:
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        names = (status.getPath().getName() for status in self._files.listStatus(self._at(subfolder)))
+        return sorted(name for name in names if not name.startswith(HIDDEN))
+
+    def files(self, subfolder: str = ".") -> Iterator[File]:
+        """Every file at any depth, hidden and empty ones included."""
+        for status in self._files.listStatus(self._at(subfolder)):
+            path = status.getPath().toString()
+            if status.isDirectory():
+                yield from self.files(path)
+            else:
+                yield File(path, status.getLen(), status.getModificationTime())
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
-        stream = self._files.open(self._hadoop_path(self._path, name))
+        stream = self._files.open(self._at(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -45,8 +78,8 @@ class Folder:
 
     def publish(self, name: str, content: bytes) -> None:
         """Create a file under a hidden name and rename it, so that it never shows half-written."""
-        draft = self._hadoop_path(self._path, f"_draft-{uuid.uuid4().hex}")
-        target = self._hadoop_path(self._path, name)
+        target = self._at(name)
+        draft = self._hadoop_path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(content)
@@ -54,3 +87,16 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was written by another job")
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder. Nothing happens if the new name is taken, so a move can be repeated."""
+        target = self._at(new_name)
+        if not self._files.exists(target):
+            self._files.mkdirs(target.getParent())
+            if not self._files.rename(self._at(name), target) and not self._files.exists(target):
+                raise OSError(f"{name} could not be moved to {target.toString()}")
+
+    def copy_in(self, path: str, name: str) -> None:
+        """Copy the file at ``path``, which may be on another file system."""
+        source, settings = self._hadoop_path(path), self._settings
+        self._package.FileUtil.copy(source.getFileSystem(settings), source, self._files, self._at(name), False, settings)

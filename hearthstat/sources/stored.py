@@ -1,14 +1,15 @@
-"""Parquet tables that jobs keep up to date, where a change is visible whole or not at all.
+"""Plain Parquet tables that jobs keep up to date, and that never show doubled or half-written rows.
 
-Overwriting Parquet in place destroys the old rows before the new ones are safe, and cannot
-read the table that it replaces. So each write goes to a folder of its own, and a small commit
-file, added last, lists the folders that now make up the table::
+Overwriting Parquet in place destroys the old rows before the new ones are safe, and cannot read
+the table that it replaces. So rows are written beside the table first. A small commit file then
+records the renames that take the old folders out and the new ones in::
 
-    totals/write=5f0c.../year=2010/part-....parquet
-    totals/_commits/00000003.json
+    reports/totals/year=2010/part-....parquet     the table, for any Parquet reader
+    reports/_history/totals/commit/00000003.json
+    reports/_history/totals/write-5f0c.../        new files until they move in, then those they replaced
 
-A run that stops early leaves a folder that no commit lists, which readers never see. Nothing
-is ever deleted here. A table has one writer at a time.
+If a run stops between two renames, the next use of the table finishes them. Nothing is ever
+deleted here. A table has one writer at a time.
 """
 
 import json
@@ -16,7 +17,8 @@ import logging
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthstat.sources.filesystem import Folder
@@ -24,13 +26,9 @@ from hearthstat.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
-# Every task writes a file into each partition that it has rows for. With many cores, a further
-# shuffle that gathers the partitions (and splits large ones) is cheaper than all those small files.
-MAX_CORES_WITHOUT_REBALANCE = 32
-
 
 class StoredTable:
-    """A table under ``path``. Its first ``partition_by`` column, an integer, is the unit of replacement.
+    """A table at ``path``. Its first ``partition_by`` column, an integer, is the unit of replacement.
 
     Each write takes keyword ``progress`` values, such as the last batch merged. They are committed
     together with the rows, so a restarted job knows exactly what the table already holds.
@@ -40,87 +38,146 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.partition_by = tuple(partition_by)
-        self._commits = Folder(spark, f"{path}/_commits")
+        self._parent = Folder(spark, f"{path}/..")
+        self._name = path.rstrip("/").rpartition("/")[2]
+        self._history = f"_history/{self._name}"
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return bool(self._commits.names())
+        return bool(self._parent.names(f"{self._history}/commit"))
 
     def progress(self) -> dict:
         """The progress values committed so far."""
         return self._latest()["progress"]
 
     def read(self) -> DataFrame:
-        """The committed rows. The result stays valid while the table is written again."""
-        commit = self._latest()
-        return self._scan(commit, commit["folders"])
+        """The committed rows. They can feed the table's next write, after which they must be read anew."""
+        if not (stored_schema := self._latest()["schema"]):
+            raise FileNotFoundError(f"no table has been committed at {self.path}")
+        schema = StructType.fromJson(stored_schema)
+        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
 
     def read_if_exists(self) -> DataFrame | None:
         """The committed rows, or None before the first write."""
         return self.read() if self.exists() else None
 
-    def read_last_write(self) -> DataFrame:
-        """Only the rows that the latest write brought."""
-        commit = self._latest()
-        return self._scan(commit, commit["added"])
-
     def replace(self, rows: DataFrame, **progress) -> "StoredTable":
         """Make ``rows`` the whole table."""
-        return self._commit(rows, self._write(rows), [], progress)
+        return self._commit(self._stage(rows, progress))
 
     def append(self, rows: DataFrame, **progress) -> "StoredTable":
-        """Add ``rows`` to the table. After very many appends, ``replace(read())`` compacts it."""
-        return self._commit(rows, self._write(rows), self._latest()["folders"], progress)
+        """Add ``rows`` to a table without partitions. After very many appends, ``replace(read())`` compacts it."""
+        if self.partition_by:
+            raise ValueError("partitions are replaced, not appended to")
+        return self._commit(self._stage(rows, progress, emptied=[]))
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[int] = (), **progress) -> "StoredTable":
         """Replace the partitions ``values``, and any other that ``rows`` fills. The rest keep their files."""
-        added = self._write(rows)
-        replaced = {f"{self.partition_by[0]}={value}" for value in values} | set(map(_partition_of, added))
-        kept = [folder for folder in self._latest()["folders"] if _partition_of(folder) not in replaced]
-        return self._commit(rows, added, kept, progress)
+        return self._commit(self._stage(rows, progress, emptied=values))
 
     def unused_folders(self) -> list[str]:
-        """Superseded and half-written folders, which a retention policy may clear between runs."""
-        used = {folder.split("/")[0] for folder in self._latest()["folders"]}
-        return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name not in used]
-
-    def _latest(self) -> dict:
-        names = self._commits.names()
-        if not names:
-            return {"version": 0, "schema": None, "folders": [], "added": [], "progress": {}}
-        return json.loads(self._commits.read_text(names[-1]))
-
-    def _scan(self, commit: dict, folders: list[str]) -> DataFrame:
-        if commit["schema"] is None:
-            raise FileNotFoundError(f"no table has been committed at {self.path}")
-        schema = StructType.fromJson(commit["schema"])
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*schema.names)
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        if self.partition_by and self.spark.sparkContext.defaultParallelism > MAX_CORES_WITHOUT_REBALANCE:
-            rows = rows.hint("rebalance", *self.partition_by)
-        folder = f"write={uuid.uuid4()}"
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
-        if not self.partition_by:
-            return [folder]
-        return [f"{folder}/{name}" for name in Folder(self.spark, f"{self.path}/{folder}").names()]
-
-    def _commit(self, rows: DataFrame, added: list[str], kept: list[str], progress: dict) -> "StoredTable":
-        latest = self._latest()
-        commit = {
+        """The folders of superseded and half-written files, which a retention policy may clear between runs."""
+        in_use = ("commit", self._latest()["write"])
+        return [f"{self._parent}/{self._history}/{n}" for n in self._parent.names(self._history) if n not in in_use]
+
+    def _stage(self, rows: DataFrame, progress: dict, emptied: Iterable[int] | None = None) -> dict:
+        """Write the files of a commit and return it. Without ``emptied``, it exchanges the table's whole folder."""
+        latest, write = self._latest(), f"write-{uuid.uuid4().hex}"
+        new, old = (f"{self._history}/{write}/{age}" for age in ("new", "old"))
+        # Otherwise every task would write a small file into each partition.
+        gathered = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        gathered.write.partitionBy(*self.partition_by).parquet(f"{self._parent}/{new}")
+
+        if not latest["version"] and self._parent.names(self._name):
+            raise FileExistsError(f"{self.path} holds files that are not those of a stored table")
+        if emptied is None or not latest["version"]:
+            moves = [(self._name, old)] * (self._name in self._parent) + [(new, self._name)]
+        else:
+            added, moves = set(self._parent.names(new)), []
+            for name in sorted(added.union(f"{self.partition_by[0]}={value}" for value in emptied)):
+                if (live := f"{self._name}/{name}") in self._parent:
+                    moves.append((live, f"{old}/{name}"))
+                if name in added:
+                    moves.append((f"{new}/{name}", live))
+        if latest["version"]:
+            moves.append((self._file_of(latest), f"{old}.json"))
+        return {
             "version": latest["version"] + 1,
             "schema": rows.schema.jsonValue(),
-            "folders": kept + added,
-            "added": added,
+            "write": write,
+            "moves": moves,
             "progress": latest["progress"] | progress,
         }
-        self._commits.publish(f"{commit['version']:08d}.json", json.dumps(commit).encode())
+
+    def _commit(self, commit: dict) -> "StoredTable":
+        self._parent.publish(self._file_of(commit), json.dumps(commit).encode())
+        self._finish(commit)
         return self
 
+    def _finish(self, commit: dict) -> None:
+        (last_to_go, _) = commit["moves"][-1]
+        if last_to_go in self._parent:
+            for name, new_name in commit["moves"]:
+                self._parent.move(name, new_name)
+
+    def _latest(self) -> dict:
+        names = self._parent.names(f"{self._history}/commit")
+        if not names:
+            return {"version": 0, "schema": None, "write": None, "progress": {}}
+        commit = json.loads(self._parent.read_text(f"{self._history}/commit/{names[-1]}"))
+        self._finish(commit)
+        return commit
+
+    def _file_of(self, commit: dict) -> str:
+        return f"{self._history}/commit/{commit['version']:08d}.json"
+
+    @staticmethod
+    def replace_partitions_together(new_rows: dict["StoredTable", DataFrame], values: Sequence[int]) -> None:
+        """`replace_partitions` for several tables of one folder, such that a stop leaves all replaced or none."""
+        (first, commit), *others = [(table, table._stage(rows, {}, values)) for table, rows in new_rows.items()]
+        for table, own in others:
+            # The first table's commit starts by moving this one into place.
+            waiting = f"{table._history}/{own['write']}/commit.json"
+            table._parent.publish(waiting, json.dumps(own).encode())
+            commit["moves"].insert(0, (waiting, table._file_of(own)))
+        first._commit(commit)
+        for table, own in others:
+            table._finish(own)
+
+
+class BucketedTable(StoredTable):
+    """A table divided by an integer ``key``, so that a merge reads and rewrites only the buckets that it touches.
+
+    Runs of ``keys_per_run`` neighbouring keys are dealt to the ``buckets`` in turn, so a delivery
+    of neighbours touches few. A table keeps the two numbers with which it was first written.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, keys_per_run: int, buckets: int = 4096):
+        super().__init__(spark, path, ["bucket"])
+        self._key = key
+        self._dealing = self.progress().get("dealing", [keys_per_run, buckets])
+
+    def _bucket(self) -> Column:
+        keys_per_run, buckets = self._dealing
+        return F.zeroifnull(F.pmod(F.floor(F.col(self._key) / keys_per_run), buckets)).cast("int")
 
-def _partition_of(folder: str) -> str:
-    return folder.split("/")[-1]
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The committed rows of the given buckets, or of all."""
+        rows = super().read()
+        return (rows if buckets is None else rows.where(F.col("bucket").isin(buckets))).drop("bucket")
+
+    def read_if_exists(self, buckets: Sequence[int] | None = None) -> DataFrame | None:
+        """The committed rows of the given buckets, or None before the first write."""
+        return self.read(buckets) if self.exists() else None
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that hold, or would hold, the keys of ``rows``."""
+        return rows.agg(F.collect_set(self._bucket())).first()[0]
+
+    def replace_buckets(self, rows: DataFrame, buckets: Sequence[int] = (), **progress) -> "BucketedTable":
+        """Replace the given buckets, and any other that ``rows`` fills."""
+        self.replace_partitions(rows.withColumn("bucket", self._bucket()), buckets, dealing=self._dealing, **progress)
+        return self
 
 
 class OutputFolder:
@@ -134,6 +191,10 @@ class OutputFolder:
         """The table ``name`` in this folder, whether or not it has been written yet."""
         return StoredTable(self.spark, f"{self.path}/{name}", partition_by)
 
+    def bucketed_table(self, name: str, key: str, keys_per_run: int) -> BucketedTable:
+        """The bucketed table ``name`` in this folder, whether or not it has been written yet."""
+        return BucketedTable(self.spark, f"{self.path}/{name}", key, keys_per_run)
+
     def set_aside(self, name: str, rows: DataFrame) -> None:
         """Store rows that need someone's attention as the table ``name``, and log a warning if there are any."""
         table = self.table(name).replace(rows)

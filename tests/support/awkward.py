@@ -52,6 +52,9 @@ SCHEMAS = {
     "parcel_links": _schema(
         parent_parcel_id="int64", child_parcel_id="int64", area_share="double", recorded_on="date32"
     ),
+    "building_permits": _schema(
+        permit_id="int64", parcel_id="int64", permit_type="string", dwellings="int32", issued_on="date32"
+    ),
     "intercensal_sheet": _schema(row_id="int64", **dict.fromkeys(["county", *YEAR_COLUMNS, "remarks"], "string")),
     "postcensal_sheet": _SHEET,
     "housing_sheet": _SHEET,
@@ -110,6 +113,7 @@ def tables(seed: int) -> dict[str, list]:
         "housing_sheet": _sheet(rng, _housing_headings),
         "region_counties": [(rng.randint(1, 4), None, rng.choice([*COUNTIES[:-1], "Nowhere"])) for _ in range(24)],
         "workbooks": _workbooks(rng),
+        "building_permits": _permits(Random(seed)),
     }
     return {name: rng.sample(rows, len(rows)) for name, rows in made.items()}
 
@@ -161,6 +165,17 @@ def _links(rng):
     return [*tangle, *tangle[:6], *scattered, *subdivision, (16, 15, 1.0, date(2015, 1, 1)), link(200, 17)]
 
 
+def _permits(rng):
+    rows = []
+    for permit_id in range(300):
+        parcel_id = 7 if rng.random() < 0.3 else rng.randint(-3, 50)
+        issued_on = date(rng.randint(2008, 2025), 3, 31) + timedelta(days=rng.choice([0, 1, 2, -89, 275]))
+        kind = rng.choice(["new"] * 6 + ["New", "new ", "demolition"])
+        details = (_maybe(rng, value) for value in (parcel_id, kind, rng.randint(-1, 12), issued_on))
+        rows += [(permit_id, *details)] * rng.choice([1, 1, 2])
+    return rows
+
+
 def _row_ids(rng, count):
     return [rng.choice([-(2**62), 0, 0, 2**40, 2**62]) + number for number in range(count)]
 

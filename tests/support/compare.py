@@ -62,6 +62,11 @@ def records(data_dir, table):
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def files_under(*folders) -> set[Path]:
+    """The Parquet files at any depth of local folders."""
+    return {path for folder in folders for path in Path(str(folder).removeprefix("file:")).rglob("*.parquet")}
+
+
 def physical_plan(result) -> str:
     """The plan that Spark starts from, with nothing abbreviated."""
     return result._jdf.queryExecution().explainString(

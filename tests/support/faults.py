@@ -1,11 +1,13 @@
 """Stopping a job at its most awkward moment."""
 
 from contextlib import contextmanager
+from itertools import count
 from unittest.mock import patch
 
 import pytest
 
 from hearthstat import StoredTable
+from hearthstat.sources.filesystem import Folder
 
 
 @contextmanager
@@ -20,3 +22,17 @@ def stopping_before_commit(table_name: str):
 
     with patch.object(StoredTable, "_commit", commit_or_stop), pytest.raises(Exception, match="stopped by the test"):
         yield
+
+
+@contextmanager
+def stopping_after_moves(moves: int):
+    """The enclosed job must die after a commit is recorded and so many of its renames are done."""
+    move, calls = Folder.move, count()
+
+    def move_or_stop(*arguments):
+        if next(calls) == moves:
+            raise RuntimeError("stopped by the test")
+        move(*arguments)
+
+    with patch.object(Folder, "move", move_or_stop), pytest.raises(RuntimeError, match="stopped by the test"):
+        yield
