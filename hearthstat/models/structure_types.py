@@ -22,7 +22,7 @@ def rake_tract_types(
     residential = parcels.where(F.col("land_use").isin(*STRUCTURE_TYPES)).dropna(subset=["county_name", "tract_id"])
     attributes = {"county": F.col("county_name"), "tract_id": F.col("tract_id"), "land_use": F.col("land_use")}
     tracts = materialize(
-        panel.parcel_years(facts.where("housing_units > 0"), residential, attributes, ALL_YEARS.only([year]))
+        panel.parcel_years(facts.where("housing_units > 0"), residential, attributes, ALL_YEARS.only([year]), ["hu"])
         .where("land_use IS NOT NULL")
         .groupBy("county", "tract_id")
         .agg(*one_column_per("land_use", STRUCTURE_TYPES, partial(strict_sum, "hu"))),

@@ -22,9 +22,9 @@ def tract_features(
 ) -> DataFrame:
     """The three features of every tract that has dwellings in both years and households in the last."""
     attributes = {"tract_id": F.col("tract_id"), "inside": zone.is_inside()}
-    is_last = F.col("year") == last_year
+    timeline, is_last = panel.within_one_snapshot(first_year, last_year), F.col("year") == last_year
     sums = (
-        panel.parcel_years(facts, parcels, attributes, panel.within_one_snapshot(first_year, last_year), total=F.sum)
+        panel.parcel_years(facts, parcels, attributes, timeline, total=sum_or_zero)
         .where("tract_id IS NOT NULL")
         .groupBy("tract_id")
         .agg(

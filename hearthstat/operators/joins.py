@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from hearthstat.operators.frequent import frequent_values
-from hearthstat.operators.sizes import is_known_small, tasks_per_stage
+from hearthstat.operators.sizes import is_known_small, is_underrated, tasks_per_stage
 
 
 class HotKeys:
@@ -53,13 +53,15 @@ def salted_join(
 ) -> DataFrame:
     """``left.join(right, keys, how)``, with every hot key of ``left`` split over many tasks.
 
-    A side whose files are small is left to Spark's broadcast join. Otherwise the rows of hot keys
-    get a salt and only their partners are copied, so all other keys are shuffled once, as in a
-    plain join. ``hot_left`` lets several joins share one sketch. ``right_repeats`` splits the hot
-    keys of ``right`` too, in an inner or left join.
+    A side whose files are small enough is broadcast. Otherwise the rows of hot keys get a salt and
+    only their partners are copied, so all other keys are shuffled once, as in a plain join.
+    ``hot_left`` lets several joins share one sketch. ``right_repeats`` splits the hot keys of
+    ``right`` too, in an inner or left join.
     """
-    if is_known_small(right) or (not right_repeats and is_known_small(left)):
-        return left.join(right, list(keys), how)
+    if is_known_small(right):
+        return left.join(F.broadcast(right), list(keys), how)
+    if not right_repeats and is_known_small(left):
+        return left.hint("broadcast" if how == "inner" else "merge").join(right, list(keys), how)
 
     hot_left = HotKeys(left, keys) if hot_left is None else hot_left
     # Equal keys only hash alike if their types agree. One that is null, or doesn't fit, matches nothing.
@@ -73,14 +75,19 @@ def salted_join(
         right = right.drop("_pieces")
         salts.append("_left_salt")
     if not hot_right:
-        return left.join(right, [*keys, *salts], how).drop(*salts)
+        return _shuffled_join(left, right, [*keys, *salts], how).drop(*salts)
 
     right, left = _split(right.withColumn("_matched", F.lit(True)), left, hot_right, keys, "_right_salt")
-    joined = left.join(right, [*keys, *salts, "_right_salt"], how)
+    joined = _shuffled_join(left, right, [*keys, *salts, "_right_salt"], how)
     # A key that is hot on the right has partners, so a copy that met an empty piece is no orphan.
     return joined.where("_matched OR _pieces = 1").drop(*salts, "_right_salt", "_matched", "_pieces")
 
 
+def _shuffled_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Keep Spark from broadcasting a side on an estimate that may be far too low."""
+    return (left.hint("merge") if is_underrated(left) or is_underrated(right) else left).join(right, keys, how)
+
+
 def _split(
     hot: DataFrame, partners: DataFrame, hot_keys: HotKeys, keys: Sequence[str], salt: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -93,6 +100,19 @@ def _split(
     )
 
 
+def count_hot_repeats(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Make ``rows`` fit for a join on ``keys`` by merging the equal rows of hot keys; ``name`` counts the copies.
+
+    All other rows are not shuffled, and count 1.
+    """
+    hot = not is_known_small(rows) and HotKeys(rows, keys)
+    if not hot:
+        return rows.withColumn(name, F.lit(1))
+    marked = hot.with_pieces(rows, keys)
+    merged = marked.where("_pieces > 1").groupBy(*rows.columns).agg(F.count("*").alias(name))
+    return merged.union(marked.where("_pieces = 1"))
+
+
 def null_safe_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join in which null keys match each other, so that a null group keeps its total."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -10,8 +10,17 @@ _NEVER_GROWING = {"LogicalRelation", "LocalRelation", "Project", "Filter", "Aggr
 def is_known_small(rows: DataFrame) -> bool:
     """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``, judging by the size of its files."""
     plan = rows._jdf.queryExecution().optimizedPlan()
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(plan.stats().sizeInBytes()) <= limit and _never_grows(plan)
+    return _looks_small(plan, rows.sparkSession) and _never_grows(plan)
+
+
+def is_underrated(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast ``rows``, although they may be much larger than their files."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return _looks_small(plan, rows.sparkSession) and not _never_grows(plan)
+
+
+def _looks_small(plan, spark: SparkSession) -> bool:
+    return int(plan.stats().sizeInBytes()) <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def _never_grows(plan) -> bool:

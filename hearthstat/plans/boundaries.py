@@ -22,29 +22,34 @@ def _rows(structs: list[Column], fields: str) -> Column:
     return F.array(*structs).cast(f"array<struct<{fields}>>").alias("rows")
 
 
-def growth_by_zone_definition(facts: DataFrame, parcels: DataFrame, timeline: Timeline = REPORT_YEARS) -> DataFrame:
+def growth_by_zone_definition(
+    facts: DataFrame, parcels: DataFrame, timeline: Timeline = REPORT_YEARS, decimals: int = 0
+) -> DataFrame:
     """Each county's share of housing growth near transit under every zone definition.
 
     All definitions are summed side by side in one pass; only the totals are then made long.
     """
     flags = _inside_flags(zones_of(parcels))
     attributes = {"county": F.col("county_name"), **{flag: zone.is_inside() for zone, flag in flags.items()}}
-    inside = [F.struct(F.lit(zone.column), rounded(strict_sum("hu", F.col(flag)))) for zone, flag in flags.items()]
+    inside = [
+        F.struct(F.lit(zone.column), rounded(strict_sum("hu", F.col(flag)), decimals)) for zone, flag in flags.items()
+    ]
     totals = (
-        parcel_years(facts, parcels, attributes, timeline)
+        parcel_years(facts, parcels, attributes, timeline, ["hu"])
         .groupBy("year", "county")
-        .agg(rounded(strict_sum("hu")).alias("hu"), _rows(inside, "zone_column: string, hu_in_hct: double"))
+        .agg(rounded(strict_sum("hu"), decimals).alias("hu"), _rows(inside, "zone_column: string, hu_in_hct: double"))
         .select("year", "county", "hu", F.inline("rows"))
         .select("zone_column", "year", "county", "hu", "hu_in_hct")
     )
-    return with_shares(with_changes(totals, ["zone_column", "county"], ["hu", "hu_in_hct"], 0), {"hu_in_hct": "hu"})
+    changes = with_changes(totals, ["zone_column", "county"], ["hu", "hu_in_hct"], decimals)
+    return with_shares(changes, {"hu_in_hct": "hu"})
 
 
 def zone_definition_overlap(facts: DataFrame, parcels: DataFrame, year: int = 2023) -> DataFrame:
     """For every two zone definitions, the residents that both cover and those that only one does."""
     flags = _inside_flags(zones_of(parcels))
     attributes = {flag: zone.is_inside() for zone, flag in flags.items()}
-    panel = parcel_years(facts, parcels, attributes, ALL_YEARS.only([year]), total=F.sum)
+    panel = parcel_years(facts, parcels, attributes, ALL_YEARS.only([year]), ["pop"], sum_or_zero)
 
     def residents(zone_a: Zone, zone_b: Zone) -> Column:
         in_a, in_b = F.col(flags[zone_a]), F.col(flags[zone_b])
@@ -101,7 +106,8 @@ def constant_boundary_growth(
         "reported": F.col("reported"),
         "restated": F.coalesce(F.when(~is_chosen, F.col("redrawn")), "reported"),
     }
-    panel = parcel_years(facts, salted_join(listings, redrawn, ["parcel_id"], "left"), attributes, timeline, F.sum)
+    with_both_states = salted_join(listings, redrawn, ["parcel_id"], "left")
+    panel = parcel_years(facts, with_both_states, attributes, timeline, ["hu"], sum_or_zero)
     totals = panel.groupBy("year", "county").agg(
         *(sum_or_zero("hu", F.col(state)).alias(f"hu_{state}") for state in ("reported", "restated"))
     )

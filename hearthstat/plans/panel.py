@@ -1,11 +1,14 @@
 """Parcel facts matched with the parcel snapshots: the base of all parcel analyses.
 
 A catch-all parcel key can hold a large share of all facts, and a snapshot can list a key many
-times. Analyses that only need sums therefore reduce both tables to a row per key *before* the
-join and multiply instead of fanning out, which leaves no hot key to shuffle.
+times. Analyses that only need sums therefore reduce the facts to a row per key *before* the join,
+and multiply by the count of a hot key's listings instead of fanning out. That leaves no hot key to
+shuffle, and each side is shuffled once.
 """
 
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +17,17 @@ from hearthstat.functions.columns import require_columns
 from hearthstat.functions.numeric import rounded, strict_sum
 from hearthstat.functions.versions import ALL_YEARS, REPORT_YEARS, Timeline
 from hearthstat.functions.zones import PLANNED_STATION_AREAS, Zone
-from hearthstat.operators.joins import salted_join
+from hearthstat.operators.joins import count_hot_repeats, salted_join
 
 # The fact columns for persons, dwellings and households, and their short names in reports.
 SHORT_NAMES = {"total_pop": "pop", "housing_units": "hu", "occupied_housing_units": "hh"}
 MEASURES = tuple(SHORT_NAMES.values())
+COUNTED = ("fact_rows", *MEASURES)
 LISTING_KEY = ["parcel_dim_id", "base_year"]
 
+# An aggregate of a column and an optional condition, such as `strict_sum`.
+Total = Callable[..., Column]
+
 
 def dated_facts(facts: DataFrame, timeline: Timeline = ALL_YEARS) -> DataFrame:
     """Facts under the names that reports use, with the ``base_year`` of the snapshot that lists them."""
@@ -43,10 +50,44 @@ def strict_sums(*names: str, decimals: int | None = None) -> list[Column]:
     return [rounded(strict_sum(name), decimals).alias(name) for name in names]
 
 
-def yearly_sums(facts: DataFrame, timeline: Timeline, *measures: str) -> DataFrame:
-    """The strict sums of ``measures`` per parcel key and year, each fact counted once."""
+def fold_years(
+    rows: DataFrame, keys: Sequence[str], timeline: Timeline, measures: Sequence[str], total: Total = strict_sum
+) -> DataFrame:
+    """The ``total`` of ``measures`` per ``keys`` and year, packed into a column ``years`` for `unfold_years`.
+
+    Listed years are summed side by side in one row per key, so that a following join or window on
+    the keys needs no second shuffle. A timeline without listed years gives a row per key and year.
+    """
+    if not timeline.years:
+        sums = F.struct("year", *(total(name).alias(name) for name in measures))
+        return rows.groupBy(*keys, "year").agg(F.array(sums).alias("years")).drop("year")
+
+    by_snapshot = defaultdict(list)
+    for year in timeline.years:
+        # The years of different snapshots never meet under a key that includes the snapshot, so they share places.
+        by_snapshot["base_year" in keys and timeline.snapshots.version_of(year)].append(year)
+    places = []
+    for sharing in zip_longest(*by_snapshot.values()):
+        belongs = F.col("year").isin([year for year in sharing if year is not None])
+        year = F.max(F.when(belongs, F.col("year"))).alias("year")
+        places.append(F.struct(year, *(total(name, belongs).alias(name) for name in measures)))
+    return rows.groupBy(*keys).agg(F.array(*places).alias("years"))
+
+
+def unfold_years(folded: DataFrame) -> DataFrame:
+    """A row for each year that `fold_years` found."""
+    return folded.select("*", F.inline("years")).drop("years").where("year IS NOT NULL")
+
+
+def folded_distinct_facts(facts: DataFrame, timeline: Timeline, *measures: str) -> DataFrame:
+    """The strict sums of the prescribed facts, each counted once, folded per parcel key."""
     counted = once_per_fact(prescribed_facts(facts, timeline), *LISTING_KEY, "year", *measures)
-    return counted.groupBy(*LISTING_KEY, "year").agg(*strict_sums(*measures))
+    return fold_years(counted, LISTING_KEY, timeline, measures)
+
+
+def yearly_sums(facts: DataFrame, timeline: Timeline, *measures: str) -> DataFrame:
+    """The `folded_distinct_facts` with a row per parcel key and year."""
+    return unfold_years(folded_distinct_facts(facts, timeline, *measures))
 
 
 def county_and_zone(parcels: DataFrame, zone: Zone) -> dict[str, Column]:
@@ -55,16 +96,32 @@ def county_and_zone(parcels: DataFrame, zone: Zone) -> dict[str, Column]:
     return {"county": F.col("county_name"), "zone_class": zone.classify()}
 
 
-def with_listings(totals: DataFrame, parcels: DataFrame, attributes: Mapping[str, Column]) -> DataFrame:
-    """Give per-parcel ``totals`` the parcel's ``attributes``, counting them once per listing.
+def _described(parcels: DataFrame, attributes: Mapping[str, Column]) -> DataFrame:
+    return parcels.select(*LISTING_KEY, *(value.alias(name) for name, value in attributes.items()))
+
+
+def reduced_listings(parcels: DataFrame, attributes: Mapping[str, Column]) -> DataFrame:
+    """One row per key and ``attributes``, with the number of such ``listings``."""
+    return _described(parcels, attributes).groupBy(*LISTING_KEY, *attributes).agg(F.count("*").alias("listings"))
+
+
+def with_listings(totals: DataFrame, listings: DataFrame) -> DataFrame:
+    """Give per-parcel ``totals``, folded or not, the attributes of counted ``listings``, once per listing.
 
     A parcel that its snapshot doesn't list counts once, with null attributes.
     """
-    described = parcels.select(*LISTING_KEY, *(value.alias(name) for name, value in attributes.items()))
-    listings = described.groupBy(*described.columns).agg(F.count("*").alias("listings"))
+    joined = totals.join(listings, LISTING_KEY, "left")
+    rows = unfold_years(joined) if "years" in totals.columns else joined
     times = F.coalesce("listings", F.lit(1))
-    weighted = {name: F.col(name) * times for name in totals.columns if name in ("fact_rows", *MEASURES)}
-    return totals.join(listings, LISTING_KEY, "left").withColumns(weighted).drop("listings")
+    return rows.withColumns({name: F.col(name) * times for name in rows.columns if name in COUNTED}).drop("listings")
+
+
+def folded_facts(
+    facts: DataFrame, timeline: Timeline, measures: Sequence[str] = MEASURES, total: Total = strict_sum
+) -> DataFrame:
+    """The prescribed facts, repeats included, folded per parcel key. ``measures`` are any of `COUNTED`."""
+    counted = prescribed_facts(facts, timeline).withColumn("fact_rows", F.lit(1))
+    return fold_years(counted, LISTING_KEY, timeline, measures, total)
 
 
 def parcel_years(
@@ -72,31 +129,31 @@ def parcel_years(
     parcels: DataFrame,
     attributes: Mapping[str, Column],
     timeline: Timeline = REPORT_YEARS,
-    total: Callable[[str], Column] = strict_sum,
+    measures: Sequence[str] = MEASURES,
+    total: Total = strict_sum,
 ) -> DataFrame:
-    """``fact_rows``, ``pop``, ``hu`` and ``hh`` per parcel, year and ``attributes``, ready to be summed."""
-    per_parcel = (
-        prescribed_facts(facts, timeline)
-        .groupBy(*LISTING_KEY, "year")
-        .agg(F.count("*").alias("fact_rows"), *(total(name).alias(name) for name in MEASURES))
-    )
-    return with_listings(per_parcel, parcels.where(timeline.selects_listing()), attributes)
+    """Each parcel's ``measures`` per year under the ``attributes`` of its listings, ready to be summed."""
+    described = _described(parcels.where(timeline.selects_listing()), attributes)
+    listings = count_hot_repeats(described, LISTING_KEY, "listings")
+    return with_listings(folded_facts(facts, timeline, measures, total), listings)
+
+
+def sum_by_zone_class(panel: DataFrame) -> DataFrame:
+    """Unrounded totals of `parcel_years` per year, county and zone class (``in``, ``out`` or ``other``)."""
+    sums = strict_sums(*(name for name in COUNTED if name in panel.columns))
+    return panel.fillna({"zone_class": "other"}).groupBy("year", "county", "zone_class").agg(*sums)
 
 
 def zone_class_totals(
     facts: DataFrame, parcels: DataFrame, timeline: Timeline = REPORT_YEARS, zone: Zone = PLANNED_STATION_AREAS
 ) -> DataFrame:
-    """Unrounded totals per year, county and zone class (``in``, ``out`` or ``other``)."""
-    panel = parcel_years(facts, parcels, county_and_zone(parcels, zone), timeline).fillna({"zone_class": "other"})
-    return panel.groupBy("year", "county", "zone_class").agg(
-        F.sum("fact_rows").alias("fact_rows"), *strict_sums(*MEASURES)
-    )
+    """The `sum_by_zone_class` of all prescribed facts."""
+    return sum_by_zone_class(parcel_years(facts, parcels, county_and_zone(parcels, zone), timeline))
 
 
 def listed_facts(facts: DataFrame, parcels: DataFrame, attributes: Mapping[str, Column]) -> DataFrame:
     """Each of the dated ``facts`` once per listing of its parcel, or once with null ``attributes``."""
-    listings = parcels.select(*LISTING_KEY, *(value.alias(name) for name, value in attributes.items()))
-    return salted_join(facts, listings, LISTING_KEY, "left", right_repeats=True)
+    return salted_join(facts, _described(parcels, attributes), LISTING_KEY, "left", right_repeats=True)
 
 
 def parcel_panel(

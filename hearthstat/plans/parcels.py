@@ -7,21 +7,24 @@ from hearthstat.functions.numeric import ratio, sum_or_zero
 from hearthstat.functions.versions import ALL_YEARS, REPORT_YEARS, Timeline
 from hearthstat.functions.zones import PLANNED_STATION_AREAS, Zone
 from hearthstat.operators import trends
-from hearthstat.operators.joins import salted_join
+from hearthstat.operators.joins import HotKeys, salted_join
 from hearthstat.plans import panel, sheets
 from hearthstat.plans.panel import LISTING_KEY, MEASURES, strict_sums
 from hearthstat.sources.workspace import materialize
 
 
+def sums_by_parcel(facts: DataFrame, parcels: DataFrame, timeline: Timeline, *measures: str) -> DataFrame:
+    """The strict sums of ``measures`` per ``parcel_id`` and year. A fact counts once for each id that its key has."""
+    identities = parcels.where(timeline.selects_listing()).select(*LISTING_KEY, "parcel_id").dropna()
+    per_key = panel.folded_distinct_facts(facts, timeline, *measures)
+    identified = salted_join(identities.distinct(), per_key, LISTING_KEY, hot_left=HotKeys(identities, LISTING_KEY))
+    return panel.unfold_years(panel.fold_years(panel.unfold_years(identified), ["parcel_id"], timeline, measures))
+
+
 def annual_change(facts: DataFrame, parcels: DataFrame, timeline: Timeline = REPORT_YEARS) -> DataFrame:
     """Persons, dwellings and households per ``parcel_id`` and year, with changes across gaps and snapshots."""
-    identities = parcels.where(timeline.selects_listing()).select(*LISTING_KEY, "parcel_id").dropna().distinct()
-    yearly = (
-        salted_join(identities, panel.yearly_sums(facts, timeline, *MEASURES), LISTING_KEY)
-        .groupBy("parcel_id", "year")
-        .agg(*strict_sums(*MEASURES))
-        .select("parcel_id", "year", F.lag("year").over(trends.by_year("parcel_id")).alias("previous_year"), *MEASURES)
-    )
+    previous_year = F.lag("year").over(trends.by_year("parcel_id")).alias("previous_year")
+    yearly = sums_by_parcel(facts, parcels, timeline, *MEASURES).select("parcel_id", "year", previous_year, *MEASURES)
     return trends.with_changes(yearly, ["parcel_id"], MEASURES, None)
 
 

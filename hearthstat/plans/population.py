@@ -11,6 +11,7 @@ from hearthstat.operators import trends
 from hearthstat.operators.joins import salted_join
 from hearthstat.operators.ranking import with_total_and_rank
 from hearthstat.operators.reshape import first_in_sheet
+from hearthstat.operators.rollup import geography_label
 from hearthstat.plans import sheets
 from hearthstat.plans.sheets import OVERLAP_YEAR
 
@@ -25,25 +26,28 @@ def trend_with_total(
 
     Repeated listings stay as rows of their own, in sheet order, and all count toward the total.
     """
-    totals = estimates.groupBy(*by, "series", "year").agg(
-        strict_sum("population").alias("population"), F.lit(total_label).alias("county")
+    yearly = [*by, "series", "year"]
+    cell = [*yearly, "county", "row_id", "cell_no"]
+    rows = estimates.groupingSets([cell, yearly], *cell).agg(
+        (F.grouping("county") == 1).alias("is_region"), strict_sum("population").alias("population")
     )
-    rows = estimates.unionByName(totals, allowMissingColumns=True)
+    labelled = rows.withColumn("county", geography_label("county", total_label))
+    return with_change_and_growth(labelled, by, decimals).select(
+        *by, "year", F.col("county").alias("geography"), "population", "population_chg", "population_per"
+    )
+
+
+def with_change_and_growth(estimates: DataFrame, by: Sequence[str] = (), decimals: int = 0) -> DataFrame:
+    """Add to each row of `sheets.spliced_population` its change from the county's row before, and its growth fraction."""
     lagged = trends.with_previous(
-        rows.withColumn("run", F.expr(f"row_id DIV {ROWS_PER_RUN}")),
+        estimates.withColumn("run", F.expr(f"row_id DIV {ROWS_PER_RUN}")),
         "population",
         series=[*by, "county"],
         block=["year", "series", "run"],
         order=["row_id", "cell_no"],
     )
-    changes = lagged.select(
-        *by,
-        "year",
-        F.col("county").alias("geography"),
-        "population",
-        rounded(F.col("population") - F.col("previous"), decimals).alias("population_chg"),
-    )
-    return trends.with_growth_fraction(changes, "population")
+    changes = lagged.withColumn("population_chg", rounded(F.col("population") - F.col("previous"), decimals))
+    return trends.with_growth_fraction(changes.drop("run", "previous"), "population")
 
 
 def population_trend(

@@ -87,7 +87,7 @@ def county_revisions(facts: DataFrame, parcels: DataFrame) -> DataFrame:
     """Every release's county totals, and by how much they revise the release before for the same year."""
     per_parcel = panel.dated_facts(facts).groupBy(*LISTING_KEY, "year", "ofm_vintage").agg(*strict_sums("pop", "hu"))
     in_use = parcels.where(ALL_YEARS.selects_listing())
-    listed = panel.with_listings(per_parcel, in_use, {"county": F.col("county_name")})
+    listed = panel.with_listings(per_parcel, panel.reduced_listings(in_use, {"county": F.col("county_name")}))
     totals = listed.groupBy("county", "year", "ofm_vintage").agg(*strict_sums("pop", "hu", decimals=0))
     releases = Window.partitionBy("county", "year").orderBy("ofm_vintage")
     return totals.select(
@@ -153,9 +153,13 @@ def daily_progress(distinct_records: DataFrame) -> DataFrame:
     )
 
 
-def latest_revisions(distinct_facts: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The parcels and years whose two newest releases differ by at least ``threshold`` dwellings."""
-    stocks = distinct_facts.groupBy(*PARCEL_YEAR, "ofm_vintage").agg(strict_sum("housing_units").alias("hu"))
+def release_stocks(distinct_facts: DataFrame) -> DataFrame:
+    """Each release's dwellings ``hu`` per parcel and year."""
+    return distinct_facts.groupBy(*PARCEL_YEAR, "ofm_vintage").agg(strict_sum("housing_units").alias("hu"))
+
+
+def latest_revisions(stocks: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The parcels and years whose two newest `release_stocks` differ by at least ``threshold`` dwellings."""
     releases = Window.partitionBy(*PARCEL_YEAR).orderBy("ofm_vintage")
     compared = stocks.select(
         *PARCEL_YEAR,

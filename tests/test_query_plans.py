@@ -1,12 +1,14 @@
 """The properties of the plans that large inputs depend on."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from hearthstat import ALL_YEARS, transit_area_growth
-from hearthstat.jobs import parcels, reports
+from hearthstat.jobs import parcels, reports, workbooks
 from hearthstat.sources.tables import read_parcel_tables
+from hearthstat.sources.workbooks import open_workbooks
 from tests.support.compare import physical_plan
 
 
@@ -36,5 +38,36 @@ def test_the_county_filter_reaches_both_population_sheets(spark, sample_dir):
     assert filters and all("In(county, [King,Kitsap,Pierce,Snohomish])" in pushed for pushed in filters)
 
 
+def shuffles_by(plan, key):
+    return [line for line in lines(plan, "Arguments: hashpartitioning") if re.search(key, line)]
+
+
+def test_the_transit_report_shuffles_each_parcel_table_once(spark, sample_dir, without_broadcast):
+    assert len(shuffles_by(physical_plan(reports.transit_area_growth(spark, sample_dir)), "parcel_dim_id")) == 2
+
+
+def test_annual_change_shuffles_the_facts_three_times(spark, sample_dir, without_broadcast):
+    exchanges = re.findall(r"\) Exchange\n(.*)", physical_plan(parcels.parcel_annual_change(spark, sample_dir)))
+    assert sum(bool(re.search("pop#|sum#", columns)) for columns in exchanges) == 3
+
+
+def test_the_population_report_reads_each_sheet_once(spark, sample_dir):
+    assert len(lines(physical_plan(reports.population_trend(spark, sample_dir)), "Location")) == 2
+
+
+@pytest.mark.parametrize("job", [workbooks.population_trend_from_workbooks, workbooks.housing_stock_trend_from_workbooks])
+def test_a_workbook_report_does_not_choose_editions_again(spark, sample_dir, without_broadcast, job):
+    assert "max_by(workbook_id" not in physical_plan(job(spark, sample_dir))
+
+
+def test_each_batch_of_editions_is_decoded_once_from_a_pruned_scan(spark, sample_dir, monkeypatch):
+    decode = Mock(wraps=open_workbooks)
+    monkeypatch.setattr("hearthstat.sources.workbooks.open_workbooks", decode)
+    workbooks.workbook_edition_upsert(spark, sample_dir, batches=2)
+    pushed = [lines(physical_plan(call.args[0]), "PushedFilters") for call in decode.call_args_list]
+    assert len(pushed) == 2
+    assert all(re.search(r"(LessThanOrEqual|GreaterThan)\(received_at", filters) for (filters,) in pushed)
+
+
 def test_top_parcels_are_cut_before_the_shuffle_by_county(spark, sample_dir):
     assert "row_number(), 25, Partial" in physical_plan(parcels.top_growth_parcels(spark, sample_dir))
