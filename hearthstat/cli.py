@@ -35,7 +35,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _, source, *options = inspect.signature(job).parameters.values()
-        command.add_argument(source.name)
+        command.add_argument(source.name, **_parsing_of(source.annotation))
         for option in options:
             flag = "--" + option.name.replace("_", "-")
             parsing = _parsing_of(option.annotation)

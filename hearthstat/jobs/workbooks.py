@@ -1,86 +1,189 @@
-"""Jobs on downloaded XLSX workbooks. Files that cannot be used are listed in the table ``unusable_workbooks``."""
+"""Jobs on downloaded XLSX workbooks. Files that cannot be used go to the table ``unusable_workbooks``.
 
+``data_dir`` holds the tables ``workbooks`` and ``region_counties``, or else is itself a folder of
+files, under any names. Those are taken as the downloads of one region with the given ``counties``.
+"""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthstat.functions.places import HOME_REGION
 from hearthstat.plans import audits, editions, housing, incremental, population
 from hearthstat.sources import workbooks
+from hearthstat.sources.downloads import read_download_folders
 from hearthstat.sources.filesystem import Folder
 from hearthstat.sources.stored import OutputFolder
 from hearthstat.sources.tables import read_table
 from hearthstat.sources.workspace import materialize
 
+REGIONS_PER_RUN = 16
+
+
+def _has_table(spark: SparkSession, data_dir: str) -> bool:
+    return "workbooks.parquet" in Folder(spark, data_dir)
+
+
+def _files(spark: SparkSession, data_dir: str, region_id: int = 0, series: Sequence[str] = ()) -> DataFrame:
+    if not _has_table(spark, data_dir):
+        return read_download_folders(spark, [(data_dir, region_id)])
+    files = read_table(spark, data_dir, "workbooks")
+    return files.where(F.col("series").isin(*series)) if series else files
+
+
+def _decoded(files: DataFrame, output: OutputFolder) -> DataFrame:
+    """The stored blocks of all files, each decoded once. Unusable files are set aside with their bytes."""
+    blocks = materialize(workbooks.open_workbooks(files), "workbook-blocks")
+    output.set_aside("unusable_workbooks", workbooks.unusable_files(blocks, files))
+    return blocks
+
+
+def _same_counties(spark: SparkSession, regions: Iterable[int], counties: Iterable[str]) -> DataFrame:
+    each_region = spark.sql("SELECT 1").select(F.explode(F.lit(list(regions)).cast("array<long>")).alias("region_id"))
+    return each_region.withColumn("county", F.explode(F.lit(list(counties)).cast("array<string>")))
+
+
+def _members(spark: SparkSession, data_dir: str, region_id: int, counties: Iterable[str]) -> DataFrame:
+    if _has_table(spark, data_dir):
+        return read_table(spark, data_dir, "region_counties")
+    return _same_counties(spark, [region_id], counties)
+
+
+def _population_report(current: DataFrame, members: DataFrame, decimals: int) -> DataFrame:
+    intercensal, postcensal = (workbooks.as_sheet(current, series) for series in ("intercensal", "postcensal"))
+    return population.trend_from_regional_sheets(intercensal, postcensal, members, decimals)
+
 
-def workbook_scan(spark: SparkSession, data_dir: str, series: str | None = None) -> DataFrame:
+def _housing_report(current: DataFrame, members: DataFrame, decimals: int) -> DataFrame:
+    stock = housing.stock_by_region(workbooks.as_sheet(current, "housing"), members)
+    return housing.trend_with_total(stock, ["region_id"], decimals)
+
+
+def workbook_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every non-empty data cell of every usable workbook, with its position and heading.
 
-    ``data_dir`` holds the workbooks table, or else ``.xlsx`` files. The series of such files is
-    the one that their name mentions, or ``series`` if it is given.
+    The other files of a folder are set aside in ``output_dir``.
     """
-    if "workbooks.parquet" in Folder(spark, data_dir):
-        files = read_table(spark, data_dir, "workbooks")
-    else:
-        files = workbooks.read_workbook_folder(spark, data_dir, series)
-    return workbooks.filled_cells(workbooks.open_workbooks(files))
+    files = _files(spark, data_dir)
+    if _has_table(spark, data_dir):
+        return workbooks.filled_cells(workbooks.open_workbooks(files))
+    return workbooks.filled_cells(_decoded(files, OutputFolder(spark, output_dir, "workbook-scan")))
 
 
 def workbook_intake_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check every workbook before use: its status, its rows and years, and whether it was fetched twice."""
-    inventory = materialize(workbooks.inventory(workbooks.open_workbooks(read_table(spark, data_dir, "workbooks"))), "inventory")
+    """Check every workbook before use: its status, its rows and years, and whether it was fetched twice.
+
+    The table ``downloaded_files`` gives the name, series and edition behind each id.
+    """
+    files = _files(spark, data_dir)
+    inventory = materialize(workbooks.inventory(workbooks.open_workbooks(files)), "inventory")
     output = OutputFolder(spark, output_dir, "workbook-intake")
-    output.set_aside("unusable_workbooks", workbooks.unusable_files(inventory))
+    output.table("downloaded_files").replace(workbooks.file_list(inventory))
+    output.set_aside("unusable_workbooks", workbooks.unusable_files(inventory, files))
     return audits.workbook_intake(inventory)
 
 
-def _decoded(spark: SparkSession, data_dir: str, output_dir: str | None, *series: str) -> DataFrame:
-    """The stored blocks of all files of the given series, each decoded once."""
-    files = read_table(spark, data_dir, "workbooks").where(F.col("series").isin(*series))
-    blocks = materialize(workbooks.open_workbooks(files), "workbook-blocks")
-    output = OutputFolder(spark, output_dir, "workbook-reports")
-    output.set_aside("unusable_workbooks", workbooks.unusable_files(blocks))
-    return blocks
-
-
 def population_trend_from_workbooks(
-    spark: SparkSession, data_dir: str, decimals: int = 0, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    decimals: int = 0,
+    output_dir: str | None = None,
+    region_id: int = 0,
+    counties: Iterable[str] = HOME_REGION.counties,
 ) -> DataFrame:
     """The population report for every region, from the newest usable editions that it downloaded."""
-    current = workbooks.current_editions(_decoded(spark, data_dir, output_dir, "intercensal", "postcensal"))
-    intercensal, postcensal = (workbooks.as_sheet(current, series) for series in ("intercensal", "postcensal"))
-    regions = read_table(spark, data_dir, "region_counties")
-    return population.trend_from_regional_sheets(intercensal, postcensal, regions, decimals)
+    files = _files(spark, data_dir, region_id, ["intercensal", "postcensal"])
+    current = workbooks.current_editions(_decoded(files, OutputFolder(spark, output_dir, "workbook-reports")))
+    return _population_report(current, _members(spark, data_dir, region_id, counties), decimals)
 
 
 def housing_stock_trend_from_workbooks(
-    spark: SparkSession, data_dir: str, decimals: int = 0, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    decimals: int = 0,
+    output_dir: str | None = None,
+    region_id: int = 0,
+    counties: Iterable[str] = HOME_REGION.counties,
 ) -> DataFrame:
     """The housing report for every region, from the newest usable edition that it downloaded."""
-    sheet = workbooks.as_sheet(workbooks.current_editions(_decoded(spark, data_dir, output_dir, "housing")), "housing")
-    stock = housing.stock_by_region(sheet, read_table(spark, data_dir, "region_counties"))
-    return housing.trend_with_total(stock, ["region_id"], decimals)
-
+    files = _files(spark, data_dir, region_id, ["housing"])
+    current = workbooks.current_editions(_decoded(files, OutputFolder(spark, output_dir, "workbook-reports")))
+    return _housing_report(current, _members(spark, data_dir, region_id, counties), decimals)
+
+
+def folder_reports_publish(
+    spark: SparkSession,
+    folders: Iterable[str],
+    regions: Iterable[int] | None = None,
+    region_counties: str | None = None,
+    counties: Iterable[str] = HOME_REGION.counties,
+    decimals: int = 0,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish the population and housing reports from folders of downloaded files, and return both in long form.
 
-def workbook_edition_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    ``regions`` gives each folder's region, 0 by default. ``region_counties`` is the path of that
+    table; without it every region has the same ``counties``. The table ``downloaded_files`` accounts
+    for every file, with its series, its edition and why it was left out.
+    """
+    folders = list(folders)
+    regions = [0] * len(folders) if regions is None else list(regions)
+    if len(regions) != len(folders):
+        raise ValueError(f"there are {len(folders)} folders but {len(regions)} regions")
+    members = spark.read.parquet(region_counties) if region_counties else _same_counties(spark, set(regions), counties)
+
+    output = OutputFolder(spark, output_dir, "folder-reports")
+    blocks = _decoded(read_download_folders(spark, zip(folders, regions)), output)
+    output.table("downloaded_files").replace(workbooks.file_list(blocks))
+    current = workbooks.current_editions(blocks)
+    persons = output.table("population_trend").replace(_population_report(current, members, decimals))
+    dwellings = output.table("housing_stock_trend").replace(_housing_report(current, members, decimals))
+    return _long_form(persons.read(), ["population"]).union(_long_form(dwellings.read(), housing.TYPES_AND_TOTAL))
+
+
+def _long_form(report: DataFrame, measures: Sequence[str]) -> DataFrame:
+    suffixes = ("", "_chg", "_per")
+    rows = [
+        F.struct(F.lit(name).alias("measure"), *(F.col(name + suffix).alias("estimate" + suffix) for suffix in suffixes))
+        for name in measures
+    ]
+    with_total_share = report.withColumn("total_per", F.lit(None).cast("double"))
+    return with_total_share.select("region_id", "year", "geography", F.inline(F.array(*rows)))
+
+
+def workbook_edition_revisions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, region_id: int = 0
+) -> DataFrame:
     """The published figures that a region's newest edition changed, and so the history that its reports restate."""
-    return editions.revisions(_decoded(spark, data_dir, output_dir, *editions.PLACE_SERIES))
+    files = _files(spark, data_dir, region_id, editions.PLACE_SERIES)
+    return editions.revisions(_decoded(files, OutputFolder(spark, output_dir, "workbook-revisions")))
 
 
 def workbook_edition_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, region_id: int = 0
 ) -> DataFrame:
     """Merge the workbooks, in order of arrival, into a table of current estimates per place, year and measure.
 
     The files are taken in ``batches`` of about equal size, each committed before the next begins.
     """
-    files = read_table(spark, data_dir, "workbooks").where(F.col("series").isin(*editions.PLACE_SERIES))
-    arrival = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("received_at"))
-    quantiles = files.agg(F.percentile_approx(arrival, [step / batches for step in range(batches)])).first()[0]
-    cuts = sorted(set((quantiles or [])[1:]))
-
-    table = OutputFolder(spark, output_dir, "workbook-editions").table("current_estimates")
-    for after, through in pairwise([float("-inf"), *cuts, float("inf")]):
-        batch = files.where((arrival > after) & (arrival <= through))
-        incremental.merge_editions(table, batch)
+    files = _files(spark, data_dir, region_id, editions.PLACE_SERIES)
+    output = OutputFolder(spark, output_dir, "workbook-editions")
+    table = output.bucketed_table("current_estimates", "region_id", REGIONS_PER_RUN)
+    decoded = []
+    for batch in _in_order_of_arrival(files, batches):
+        decoded.append(materialize(workbooks.open_workbooks(batch), "workbook-blocks"))
+        incremental.merge_editions(table, decoded[-1])
+    output.set_aside("unusable_workbooks", workbooks.unusable_files(reduce(DataFrame.unionByName, decoded), files))
     return table.read()
+
+
+def _in_order_of_arrival(files: DataFrame, batches: int) -> list[DataFrame]:
+    """Batches that are bounded by ``received_at`` itself, so that Parquet can skip the bytes of other files."""
+    arrival = F.col("received_at")
+    quantiles = F.percentile_approx(arrival, [step / batches for step in range(batches)]).cast("array<string>")
+    cuts = sorted(set((files.agg(quantiles).first()[0] or [])[1:]))
+    arrived_by = [F.lit(False), *(arrival <= F.lit(cut).cast(files.schema["received_at"].dataType) for cut in cuts)]
+    return [files.where(~earlier & now) for earlier, now in pairwise([*arrived_by, F.lit(True)])]

@@ -14,7 +14,7 @@ from hearthstat.plans import panel, sheets
 from hearthstat.plans.housing import STRUCTURE_TYPES, TYPES_AND_TOTAL
 from hearthstat.plans.panel import LISTING_KEY
 from hearthstat.plans.releases import lacks_measure
-from hearthstat.sources.workbooks import is_usable
+from hearthstat.sources.workbooks import best_status, is_usable
 
 # Published figures are whole numbers, so a smaller gap is only rounding.
 SMALLEST_GAP = 0.5
@@ -26,7 +26,7 @@ def parcels_against_counties(
     """Each county's parcel sums of persons and dwellings beside its published totals."""
     recent = facts.where(F.col("estimate_year") >= first_year)
     compared = (
-        panel.parcel_years(recent, parcels, {"county": F.col("county_name")}, ALL_YEARS)
+        panel.parcel_years(recent, parcels, {"county": F.col("county_name")}, ALL_YEARS, ["pop", "hu"])
         .where("county IS NOT NULL")
         .groupBy("county", "year")
         .agg(*panel.strict_sums("pop", "hu"))
@@ -189,6 +189,12 @@ def workbook_intake(inventory: DataFrame) -> DataFrame:
     """Each workbook's status and extent. ``duplicate_of`` names the first usable file with the same bytes."""
     originals = inventory.where(is_usable()).groupBy("digest").agg(F.min("workbook_id").alias("original"))
     duplicate_of = F.when(is_usable() & (F.col("original") < F.col("workbook_id")), F.col("original"))
-    return salted_join(inventory, originals, ["digest"], "left").select(
+    files = inventory.groupBy("workbook_id", "digest").agg(
+        best_status(),
+        F.sum("data_rows").alias("data_rows"),
+        F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"),
+    )
+    return salted_join(files, originals, ["digest"], "left").select(
         "workbook_id", "status", "data_rows", "first_year", "last_year", duplicate_of.alias("duplicate_of")
     )

@@ -33,10 +33,10 @@ def revisions(blocks: DataFrame) -> DataFrame:
         blocks.where(workbooks.is_usable())
         .groupBy("region_id", "series", "edition_year")
         .agg(F.max("workbook_id").alias("workbook_id"))
-        .select("workbook_id", F.row_number().over(newest_first).alias("recency"))
+        .withColumn("recency", F.row_number().over(newest_first))
         .where("recency <= 2")
     )
-    compared = blocks.join(last_two, "workbook_id", "left_semi")
+    compared = workbooks.blocks_of(blocks, last_two)
     figures = (
         reduce(DataFrame.unionByName, (place_estimates(compared, series) for series in PLACE_SERIES))
         .groupBy(*ESTIMATE_KEY, "edition_year")

@@ -13,13 +13,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthstat.functions import headings
+from hearthstat.operators.joins import salted_join
 from hearthstat.sources import xlsx
+from hearthstat.sources.downloads import read_download_folders
 from hearthstat.sources.workspace import materialize
 
 # Send the decoder with each task, so that executors don't need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
 FILE_COLUMNS = ("workbook_id", "region_id", "series", "edition_year", "file_name", "received_at")
+FILE_KEY = ("workbook_id", "region_id")
+SHEET_KEY = [*FILE_KEY, "series"]
+STATUSES = ("unreadable", "no_sheet", "bad_header", "no_years", "ok")
 LABEL_COLUMNS = {"Line": "line_no", "Filter": "filter_code", "County": "county", "Jurisdiction": "jurisdiction"}
 
 
@@ -47,61 +52,63 @@ def _by_series(choose: Callable[[Layout], object]) -> Column:
     return F.coalesce(*(F.when(series == name, choose(layout)) for name, layout in LAYOUTS.items()))
 
 
-def read_workbook_folder(spark: SparkSession, folder: str, series: str | None = None, region_id: int = 0) -> DataFrame:
-    """The ``.xlsx`` files under ``folder``, with the columns of the workbooks table.
-
-    Unless ``series`` is given it is taken from each file's name. The edition is the last year in
-    the name, or else the year of the last change. The id is a hash of the path.
-    """
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True)
-    name = F.substring_index("path", "/", -1)
-    named_series = F.regexp_extract(F.lower(name), f"^.*({'|'.join(LAYOUTS)})", 1)
-    named_year = F.regexp_extract(name, "^.*(?<![0-9])([0-9]{4})(?![0-9])", 1).try_cast("int")
-    return files.select(
-        F.xxhash64("path").alias("workbook_id"),
-        F.lit(region_id).cast("bigint").alias("region_id"),
-        (named_series if series is None else F.lit(series)).alias("series"),
-        F.coalesce(named_year, F.year("modificationTime")).alias("edition_year"),
-        name.alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.col("content").alias("xlsx_bytes"),
-    )
+def _header_years() -> Column:
+    return F.transform("header", lambda heading: _by_series(lambda layout: layout.forms.year(heading)))
 
 
 def open_workbooks(files: DataFrame) -> DataFrame:
-    """Decode every file into blocks. A damaged file gets a status and stops nothing.
+    """Decode every file into blocks, with the first of `STATUSES` that applies. A damaged file stops nothing.
 
-    The status is the first that applies of ``unreadable``, ``no_sheet``, ``bad_header`` and ``ok``.
-    Decoding a file costs a hundred times more than moving it, so the files are first dealt out evenly.
+    A file without a series is opened as each of them. One without an edition gets the latest year
+    in its headings, or else the status ``no_years``.
     """
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Decoding a file costs a hundred times more than moving it, so the files are first dealt out evenly.
+    dealt = files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), *FILE_KEY)
+    to_try = F.when(F.col("series").isNull(), F.lit(list(LAYOUTS))).otherwise(F.array("series"))
     carried = [*FILE_COLUMNS, F.sha2("xlsx_bytes", 256).alias("digest")]
-    requests = files.repartition(tasks, "workbook_id").select(
+    requests = dealt.withColumn("series", F.explode(to_try)).select(
         *carried,
         "xlsx_bytes",
         _by_series(lambda layout: layout.sheet_name).alias("sheet_name"),
         _by_series(lambda layout: layout.header_row).alias("header_row"),
     )
     blocks = requests.mapInArrow(xlsx.decode_batches, f"{files.select(*carried).schema.toDDL()}, {xlsx.BLOCK_COLUMNS}")
+    dated = blocks.withColumn("edition_year", F.coalesce("edition_year", F.array_max(_header_years())))
     missing_labels = F.array_except(_by_series(lambda layout: F.lit(list(layout.labels))), "header")
-    status = F.coalesce("problem", F.when(F.size(missing_labels) > 0, "bad_header"), F.lit("ok"))
-    return blocks.select(*FILE_COLUMNS, "digest", status.alias("status"), "header", "rows")
+    flaw = F.when(F.size(missing_labels) > 0, "bad_header").when(F.col("edition_year").isNull(), "no_years")
+    status = F.coalesce("problem", flaw, F.lit("ok"))
+    return dated.select(*FILE_COLUMNS, "digest", status.alias("status"), "header", "header_columns", "rows")
 
 
 def is_usable() -> Column:
-    """Filter on blocks or on the inventory: the file can be read."""
+    """Filter on blocks or on the inventory: the file can be read as this series."""
     return F.col("status") == "ok"
 
 
-def unusable_files(blocks: DataFrame) -> DataFrame:
-    """One row per file that cannot be read, with its status."""
-    return blocks.where(~is_usable()).select(*FILE_COLUMNS, "status").distinct()
+def best_status() -> Column:
+    """Aggregate over a file's blocks or inventory rows: how far it got as any series."""
+    statuses = F.lit(list(STATUSES))
+    return F.element_at(statuses, F.max(F.array_position(statuses, F.col("status"))).cast("int")).alias("status")
+
+
+def unusable_files(blocks: DataFrame, files: DataFrame) -> DataFrame:
+    """Those of ``files``, bytes and all, that could be read as no series, with their status."""
+    return files.join(blocks.groupBy(*FILE_KEY).agg(best_status()).where(~is_usable()), list(FILE_KEY))
+
+
+def file_list(blocks: DataFrame) -> DataFrame:
+    """Every file, once for each series that it belongs to or else once, and why reports leave it out, if they do."""
+    edition = F.when(is_usable(), F.struct("series", "edition_year"))
+    listed = blocks.groupBy(*FILE_KEY, "file_name").agg(best_status(), F.collect_set(edition).alias("editions"))
+    in_series = listed.select(*FILE_KEY, "file_name", "status", F.inline_outer("editions"))
+    reason = F.when(~is_usable(), F.col("status")).when(F.col("is_current").isNull(), "superseded")
+    marked = in_series.join(_current_files(blocks).withColumn("is_current", F.lit(True)), SHEET_KEY, "left")
+    return marked.select(*FILE_KEY, "file_name", "series", "edition_year", reason.alias("left_out"))
 
 
 def inventory(blocks: DataFrame) -> DataFrame:
-    """One row per file. For usable files: data rows, non-empty cells and the years of the header."""
-    years = F.transform("header", lambda heading: _by_series(lambda layout: layout.forms.year(heading)))
-    usable = is_usable()
+    """One row per file and series it was opened as. If usable: data rows, non-empty cells and the header's years."""
+    years, usable = _header_years(), is_usable()
     return blocks.groupBy(*FILE_COLUMNS, "digest", "status").agg(
         F.sum(F.when(usable, F.size("rows"))).alias("data_rows"),
         F.sum(F.when(usable, F.size(F.array_compact(F.flatten("rows.texts"))))).alias("cell_count"),
@@ -110,25 +117,36 @@ def inventory(blocks: DataFrame) -> DataFrame:
     )
 
 
+def _current_files(blocks: DataFrame) -> DataFrame:
+    newest = F.max_by("workbook_id", F.struct("edition_year", "workbook_id"))
+    return blocks.where(is_usable()).groupBy("region_id", "series").agg(newest.alias("workbook_id"))
+
+
 def current_editions(blocks: DataFrame) -> DataFrame:
     """The blocks of the usable file with the greatest edition, then id, of each region and series."""
-    usable = blocks.where(is_usable())
-    newest = F.max_by("workbook_id", F.struct("edition_year", "workbook_id"))
-    current = usable.groupBy("region_id", "series").agg(newest.alias("workbook_id"))
-    return usable.join(current.select("workbook_id"), "workbook_id", "left_semi")
+    return blocks_of(blocks, _current_files(blocks))
+
+
+def blocks_of(blocks: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The blocks of the ``chosen`` `SHEET_KEY` rows. The choice is made once, however often the result is read."""
+    # Salts come from a row's numbers, so this one lets the blocks of a very large file go to several tasks.
+    numbered = blocks.withColumn("first_row", F.get("rows.row_no", 0))
+    return salted_join(numbered, materialize(chosen.select(SHEET_KEY), "chosen-workbooks"), SHEET_KEY, "left_semi")
 
 
 def _data_rows(blocks: DataFrame) -> DataFrame:
-    return blocks.where(is_usable()).select(*FILE_COLUMNS, "header", F.inline("rows"))
+    has_header = F.col("status").isin("no_years", "ok")
+    return blocks.where(has_header).select(*FILE_COLUMNS, "header", "header_columns", F.inline("rows"))
 
 
 def filled_cells(blocks: DataFrame) -> DataFrame:
     """One row per non-empty cell below the header, with its position and its dotted heading."""
     cells = _data_rows(blocks).select("*", F.posexplode("texts").alias("offset", "cell_text"))
+    other_column = F.get("other_columns", F.col("offset") - F.size("header"))
     return cells.where(F.col("cell_text").isNotNull()).select(
         "workbook_id",
         "row_no",
-        (F.col("offset") + 1).alias("column_no"),
+        F.coalesce(F.get("header_columns", "offset"), other_column).alias("column_no"),
         headings.spaces_to_dots(F.get("header", "offset")).alias("heading"),
         "cell_text",
     )
@@ -147,7 +165,8 @@ def as_sheet(blocks: DataFrame, series: str) -> DataFrame:
 
 def read_sheet(spark: SparkSession, path: str, series: str) -> DataFrame:
     """The sheet table of one XLSX file, or of the newest usable edition in a folder, for the reports to read."""
-    blocks = materialize(open_workbooks(read_workbook_folder(spark, path, series)), "workbook-blocks")
+    files = read_download_folders(spark, [(path, 0)]).withColumn("series", F.lit(series))
+    blocks = materialize(open_workbooks(files), "workbook-blocks")
     statuses = blocks.agg(F.collect_set("status")).first()[0]
     if "ok" not in statuses:
         raise ValueError(f"no usable {series} workbook at {path}: {', '.join(sorted(statuses)) or 'no files'}")

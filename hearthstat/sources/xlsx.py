@@ -9,7 +9,7 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -19,10 +19,14 @@ CELLS_PER_BLOCK = 2000
 BYTES_PER_BATCH = 8 << 20
 LAST_COLUMN, LAST_ROW = 16_384, 1_048_576
 
-_TEXTS = pa.list_(pa.string())
-_ROWS = pa.list_(pa.struct([("row_no", pa.int32()), ("texts", _TEXTS)]))
-_BLOCK = pa.struct([("problem", pa.string()), ("header", _TEXTS), ("rows", _ROWS)])
-BLOCK_COLUMNS = "problem string, header array<string>, rows array<struct<row_no: int, texts: array<string>>>"
+_TEXTS, _COLUMNS = pa.list_(pa.string()), pa.list_(pa.int32())
+_ROWS = pa.list_(pa.struct([("row_no", pa.int32()), ("texts", _TEXTS), ("other_columns", _COLUMNS)]))
+_BLOCK = pa.struct([("problem", pa.string()), ("header", _TEXTS), ("header_columns", _COLUMNS), ("rows", _ROWS)])
+# A row has a text or null under each heading, followed by its texts in columns that have no heading.
+BLOCK_COLUMNS = (
+    "problem string, header array<string>, header_columns array<int>,"
+    " rows array<struct<row_no: int, texts: array<string>, other_columns: array<int>>>"
+)
 
 # What the standard library raises on archives and XML that are cut off, garbled or encrypted.
 _DAMAGE = (
@@ -62,26 +66,43 @@ def _beside(carried: pa.RecordBatch, blocks: list[pa.Array]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, [*carried.schema.names, *_BLOCK.names])
 
 
-def _blocks(content: bytes | None, sheet_name: str | None, header_row: int | None) -> list[pa.Array]:
-    """At least one block per file. A file that breaks anywhere gives none of its rows."""
+def _blocks(content: bytes | None, sheet_name: str | None, header_row: int | None) -> Iterable[pa.Array]:
+    """At least one block per file. A file that breaks anywhere gives none of its rows.
+
+    So a sheet is read to its end first. One that is too large to keep meanwhile is then read again.
+    """
+    kept, size = [], 0
     try:
-        with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
-            sheet_part, strings_part = _find_parts(archive, sheet_name)
-            if sheet_part is None:
-                return [pa.array([{"problem": "no_sheet"}], _BLOCK)]
-            blocks, header, rows, cells = [], [], [], 0
-            for row_no, texts in _sheet_rows(archive, sheet_part, strings_part):
-                if row_no == header_row:
-                    header = texts
-                elif row_no > header_row and texts:
-                    rows.append((row_no, texts))
-                    cells += len(texts)
-                if cells >= CELLS_PER_BLOCK:
-                    blocks.append(pa.array([{"header": header, "rows": rows}], _BLOCK))
-                    rows, cells = [], 0
-            return [*blocks, pa.array([{"header": header, "rows": rows}], _BLOCK)]
+        for block in _read_blocks(content, sheet_name, header_row):
+            size += block.nbytes
+            if size <= BYTES_PER_BATCH:
+                kept.append(block)
     except _DAMAGE:
         return [pa.array([{"problem": "unreadable"}], _BLOCK)]
+    return kept if size <= BYTES_PER_BATCH else _read_blocks(content, sheet_name, header_row)
+
+
+def _read_blocks(content: bytes | None, sheet_name: str | None, header_row: int | None) -> Iterator[pa.Array]:
+    def block() -> pa.Array:
+        return pa.array([{"header": list(header.values()), "header_columns": list(header), "rows": rows}], _BLOCK)
+
+    with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
+        sheet_part, strings_part = _find_parts(archive, sheet_name)
+        if sheet_part is None:
+            yield pa.array([{"problem": "no_sheet"}], _BLOCK)
+            return
+        header, rows, cells = {}, [], 0
+        for row_no, texts in _sheet_rows(archive, sheet_part, strings_part):
+            if row_no == header_row:
+                header = dict(sorted(texts.items()))
+            elif row_no > header_row and texts:
+                under_headings = [texts.pop(column_no, None) for column_no in header]
+                rows.append((row_no, [*under_headings, *texts.values()], list(texts)))
+                cells += len(header) + len(texts)
+            if cells >= CELLS_PER_BLOCK:
+                yield block()
+                rows, cells = [], 0
+        yield block()
 
 
 def _find_parts(archive: zipfile.ZipFile, sheet_name: str | None) -> tuple[str | None, str | None]:
@@ -115,8 +136,8 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[tuple[E
                 element.clear()
 
 
-def _sheet_rows(archive: zipfile.ZipFile, sheet_part: str, strings_part: str | None) -> Iterator[tuple[int, list]]:
-    """Each row's number and its texts by column, up to the last that is not empty."""
+def _sheet_rows(archive: zipfile.ZipFile, sheet_part: str, strings_part: str | None) -> Iterator[tuple[int, dict]]:
+    """Each row's number and its non-empty texts by column number."""
     shared = [_string(*item) for item in _elements(archive, strings_part, "si")] if strings_part else []
     row_no = 0
     for row, namespace in _elements(archive, sheet_part, "row"):
@@ -128,7 +149,7 @@ def _sheet_rows(archive: zipfile.ZipFile, sheet_part: str, strings_part: str | N
                 raise ValueError("a cell lies outside the sheet")
             if text := _cell_text(cell, namespace, shared):
                 texts[column_no] = text
-        yield row_no, [texts.get(number) for number in range(1, max(texts, default=0) + 1)]
+        yield row_no, texts
 
 
 def _column_number(address: str) -> int:
@@ -143,7 +164,11 @@ def _cell_text(cell: ElementTree.Element, namespace: str, shared: list[str]) ->
     if kind == "inlineStr":
         return "".join(_string(item, namespace) for item in cell.findall(namespace + "is"))
     stored = cell.findtext(namespace + "v")
-    return shared[int(stored)] if stored and kind == "s" else stored
+    if not stored or kind != "s":
+        return stored
+    if int(stored) < 0:
+        raise IndexError("a shared string has a negative number")
+    return shared[int(stored)]
 
 
 def _string(item: ElementTree.Element, namespace: str) -> str:

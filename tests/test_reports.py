@@ -6,12 +6,47 @@ import pytest
 from pyspark.sql import functions as F
 
 import hearthstat
-from hearthstat import ALL_YEARS, Region, Timeline, YearRule, Zone, sheet_from_wide
+from hearthstat import ALL_YEARS, Region, Timeline, YearRule, Zone, cli, sheet_from_wide
 from hearthstat.plans import boundaries, housing
 from hearthstat.sources.tables import read_parcel_tables, read_population_sheets, read_table
+from hearthstat.sources.workbooks import LABEL_COLUMNS
+from tests.support import xlsx_files
 from tests.support.compare import assert_rows
 
 _ = None
+POPULATION_REPORT = [
+    (2019, "King", 1000, _, _),
+    (2020, "King", 1100, 100, 100 / 1100),
+    (2021, "King", 1250, 150, 0.12),
+    (2022, "King", 1280, 30, 30 / 1280),
+    (2019, "Kitsap", 200, _, _),
+    (2020, "Kitsap", 200, 0, 0),
+    (2021, "Kitsap", 250, 50, 0.2),
+    (2022, "Kitsap", _, _, _),
+    (2019, "Pierce", 500, _, _),
+    (2020, "Pierce", 480, -20, -20 / 480),
+    (2021, "Pierce", 500, 20, 0.04),
+    (2022, "Pierce", 500, 0, 0),
+    (2019, "Snohomish", 300, _, _),
+    (2020, "Snohomish", 320, 20, 0.0625),
+    (2021, "Snohomish", 400, 80, 0.2),
+    (2022, "Snohomish", 500, 100, 0.2),
+    (2019, "Region", 2000, _, _),
+    (2020, "Region", 2100, 100, 100 / 2100),
+    (2021, "Region", 2400, 300, 0.125),
+    (2022, "Region", _, _, _),
+]
+HOUSING_REPORT = [
+    (1980, "King", 70, _, _, 25, _, _, 5, _, _, 100, _),
+    (1990, "King", 120, 50, 0.5, 70, 45, 0.45, 10, 5, 0.05, 200, 100),
+    (1991, "King", 124, 4, 0.4, 76, 6, 0.6, 10, 0, 0, 210, 10),
+    (1980, "Kitsap", 30, _, _, 10, _, _, 0, _, _, 40, _),
+    (1990, "Kitsap", 40, 10, 0.5, 15, 5, 0.25, 5, 5, 0.25, 60, 20),
+    (1991, "Kitsap", 45, 5, inf, 15, 0, nan, 0, -5, -inf, 60, 0),
+    (1980, "Region", 100, _, _, 35, _, _, 5, _, _, 140, _),
+    (1990, "Region", 160, 60, 0.5, 85, 50, 50 / 120, 15, 10, 10 / 120, 260, 120),
+    (1991, "Region", 169, 9, 0.9, 91, 6, 0.6, 10, -5, -0.5, 270, 10),
+]
 
 
 @pytest.fixture(scope="module")
@@ -83,29 +118,7 @@ def parcel_tables(spark):
 
 
 def test_population_report(population_sheets):
-    expected = [
-        (2019, "King", 1000, _, _),
-        (2020, "King", 1100, 100, 100 / 1100),
-        (2021, "King", 1250, 150, 0.12),
-        (2022, "King", 1280, 30, 30 / 1280),
-        (2019, "Kitsap", 200, _, _),
-        (2020, "Kitsap", 200, 0, 0),
-        (2021, "Kitsap", 250, 50, 0.2),
-        (2022, "Kitsap", _, _, _),
-        (2019, "Pierce", 500, _, _),
-        (2020, "Pierce", 480, -20, -20 / 480),
-        (2021, "Pierce", 500, 20, 0.04),
-        (2022, "Pierce", 500, 0, 0),
-        (2019, "Snohomish", 300, _, _),
-        (2020, "Snohomish", 320, 20, 0.0625),
-        (2021, "Snohomish", 400, 80, 0.2),
-        (2022, "Snohomish", 500, 100, 0.2),
-        (2019, "Region", 2000, _, _),
-        (2020, "Region", 2100, 100, 100 / 2100),
-        (2021, "Region", 2400, 300, 0.125),
-        (2022, "Region", _, _, _),
-    ]
-    assert_rows(hearthstat.population_trend(*population_sheets), expected, ordered=True)
+    assert_rows(hearthstat.population_trend(*population_sheets), POPULATION_REPORT, ordered=True)
 
 
 def test_population_report_for_another_region_overlap_and_precision(population_sheets):
@@ -122,18 +135,25 @@ def test_a_new_year_column_needs_no_change(spark, sample_dir):
 
 
 def test_housing_report(housing_sheet):
-    expected = [
-        (1980, "King", 70, _, _, 25, _, _, 5, _, _, 100, _),
-        (1990, "King", 120, 50, 0.5, 70, 45, 0.45, 10, 5, 0.05, 200, 100),
-        (1991, "King", 124, 4, 0.4, 76, 6, 0.6, 10, 0, 0, 210, 10),
-        (1980, "Kitsap", 30, _, _, 10, _, _, 0, _, _, 40, _),
-        (1990, "Kitsap", 40, 10, 0.5, 15, 5, 0.25, 5, 5, 0.25, 60, 20),
-        (1991, "Kitsap", 45, 5, inf, 15, 0, nan, 0, -5, -inf, 60, 0),
-        (1980, "Region", 100, _, _, 35, _, _, 5, _, _, 140, _),
-        (1990, "Region", 160, 60, 0.5, 85, 50, 50 / 120, 15, 10, 10 / 120, 260, 120),
-        (1991, "Region", 169, 9, 0.9, 91, 6, 0.6, 10, -5, -0.5, 270, 10),
-    ]
-    assert_rows(hearthstat.housing_stock_trend(housing_sheet), expected, ordered=True)
+    assert_rows(hearthstat.housing_stock_trend(housing_sheet), HOUSING_REPORT, ordered=True)
+
+
+def test_both_reports_come_from_three_neutrally_named_files(spark, population_sheets, housing_sheet, tmp_path):
+    downloads = tmp_path / "downloads"
+    downloads.mkdir()
+    layouts = [("Population", 4), ("Population", 5), ("Housing Units", 4)]
+    for name, layout, sheet in zip("abc", layouts, [*population_sheets, housing_sheet]):
+        rows = [row.asDict() for row in sheet.collect()]
+        header = [*LABEL_COLUMNS, *(cell.heading for cell in rows[0]["cells"])]
+        lines = [[*map(row.get, LABEL_COLUMNS.values()), *(cell.cell_text for cell in row["cells"])] for row in rows]
+        (downloads / f"{name}.xlsx").write_bytes(xlsx_files.workbook(*layout, [header, *lines]))
+
+    for _run in range(2):
+        cli.main(["folder_reports_publish", str(downloads), "--regions", "7", "--output-dir", f"{tmp_path}/reports"])
+    for report, rows in [("population_trend", POPULATION_REPORT), ("housing_stock_trend", HOUSING_REPORT)]:
+        cli.main([f"{report}_from_workbooks", str(downloads), "--region-id", "7", "--save", f"{tmp_path}/{report}"])
+        for folder in (tmp_path, tmp_path / "reports"):
+            assert_rows(spark.read.parquet(f"{folder}/{report}"), [(7, *row) for row in rows])
 
 
 def test_a_second_listing_is_reported_and_not_counted(housing_sheet):

@@ -15,11 +15,13 @@ from hearthstat import StoredTable
 from hearthstat.jobs import workbooks as jobs
 from hearthstat.plans.incremental import merge_editions
 from hearthstat.sources import workbooks, xlsx
+from hearthstat.sources.stored import BucketedTable
 from hearthstat.sources.tables import WORKBOOKS_SCHEMA, read_table
+from hearthstat.sources.workspace import materialize
 from hearthstat.streaming.jobs import stream_workbook_ingest
 from tests.support import awkward, xlsx_files
 from tests.support.by_hand import change, divide, meaning, number
-from tests.support.compare import assert_rows, records
+from tests.support.compare import assert_rows, files_under, records
 from tests.support.faults import stopping_before_commit
 
 LAYOUTS = {
@@ -82,7 +84,8 @@ def all_cells(data_dir):
 def assert_quarantined(spark, output_dir, data_dir, series=None):
     books = [book for book in books_in(data_dir) if book.status != "ok" and (not series or book.series in series)]
     quarantine = StoredTable(spark, f"{output_dir}/unusable_workbooks").read()
-    assert_rows(quarantine.select("workbook_id", "status"), [(book.workbook_id, book.status) for book in books])
+    expected = [(book.workbook_id, book.status, book.xlsx_bytes) for book in books]
+    assert_rows(quarantine.select("workbook_id", "status", "xlsx_bytes"), expected)
 
 
 def opened(spark, *contents):
@@ -113,13 +116,22 @@ def test_every_kind_of_cell_is_read_as_stored(spark):
 def test_a_file_that_breaks_anywhere_is_unreadable_and_gives_no_rows(spark):
     long_sheet = HEADER + "<row><c><v>1</v></c></row>" * (2 * xlsx.CELLS_PER_BLOCK + 1)
     good = xlsx_files.package({"Population": long_sheet})
-    endings = ["<row>", '<row><c t="s"><v>5</v></c></row>', '<row><c r="ZZZZZZ9"><v>1</v></c></row>']
-    broken = [xlsx_files.package({"Population": long_sheet + ending}) for ending in endings]
+    endings = ["<row>", '<row><c r="ZZZZZZ9"><v>1</v></c></row>']
+    endings += [f'<row><c t="s"><v>{number}</v></c></row>' for number in (5, -1)]
+    broken = [xlsx_files.package({"Population": long_sheet + ending}, "<si><t>a</t></si>") for ending in endings]
     broken.append(xlsx_files.package({"Population": HEADER}, **{"xl/workbook.xml": "<document/>"}))
     statuses = workbooks.inventory(opened(spark, good, *broken)).select("status", "data_rows")
     assert_rows(statuses, [("ok", 2 * xlsx.CELLS_PER_BLOCK + 1)] + [("unreadable", None)] * len(broken))
 
 
+def test_a_sheet_too_large_to_keep_is_read_again_and_far_columns_are_not_padded(spark, monkeypatch):
+    monkeypatch.setattr(xlsx, "BYTES_PER_BATCH", 20_000)
+    sheet = HEADER + '<row><c r="XFD"><v>1</v></c></row>' * 5000
+    blocks = opened(spark, xlsx_files.package({"Population": sheet}), xlsx_files.package({"Population": sheet + "<"}))
+    assert_rows(workbooks.filled_cells(blocks), [(0, row_no, 16_384, None, "1") for row_no in range(5, 5005)])
+    assert_rows(blocks.select(F.inline("rows")).select(F.size("texts")).distinct(), [(3,)])
+
+
 def test_no_flipped_byte_stops_the_job(spark):
     good = xlsx_files.workbook("Population", 4, [["County"], ["King"]])
     flips = [(at, byte ^ mask) for at, byte in enumerate(good) for mask in (0x06, 0xFF)]
@@ -127,21 +139,28 @@ def test_no_flipped_byte_stops_the_job(spark):
     assert workbooks.inventory(opened(spark, *flipped)).count() == len(flipped)
 
 
-def test_a_folder_of_files_is_scanned_and_feeds_the_reports(spark, tmp_path):
+def test_files_in_a_folder_are_recognized_by_content_and_feed_the_reports(spark, tmp_path, tmp_path_factory):
     labels, place = ["Line", "Filter", "County", "Jurisdiction"], [1, 1, "King", "King County"]
     files = {
-        "intercensal.xlsx": ("Population", 4, "Census Count of Total Population 2020", 100),
-        "postcensal_2023.xlsx": ("Population", 5, "2021 Population Estimate", 110),
-        "Postcensal_2024.XLSX": ("Population", 5, "2021 Population Estimate", 125),
+        "housing.xlsx": ("Population", 4, "Census Count of Total Population 2020", 100),
+        "final_2030.XLSX": ("Population", 5, "2020 Population Census", 110),
+        "april1 [1980_1990-present]": ("Population", 5, "2021 Population Estimate", 125),
+        "_no years.xlsx": ("Population", 5, "Land Area", 7),
         "postcensal_housing_2024.xlsx": ("Housing Units", 4, "2020 Census Count of Total Housing Units", 40),
     }
     for name, (sheet, header_row, heading, figure) in files.items():
         (tmp_path / name).write_bytes(xlsx_files.workbook(sheet, header_row, [[*labels, heading], [*place, figure]]))
     (tmp_path / "postcensal_2025.xlsx").write_text("cut off")
     (tmp_path / "notes.txt").write_text("not a workbook")
-
-    cells = jobs.workbook_scan(spark, str(tmp_path))
-    assert_rows(cells.where("column_no = 5").select("cell_text"), [("100",), ("110",), ("125",), ("40",)])
+    no_years = (tmp_path / "_no years.xlsx").read_bytes()
+
+    output = tmp_path_factory.mktemp("output")
+    cells = jobs.workbook_scan(spark, str(tmp_path), str(output))
+    left_out = spark.read.parquet(f"{output}/unusable_workbooks").select("xlsx_bytes", "status")
+    assert_rows(left_out, [(b"cut off", "unreadable"), (b"not a workbook", "unreadable"), (no_years, "no_years")])
+    statuses = jobs.workbook_intake_check(spark, str(tmp_path)).groupBy("status").count()
+    assert_rows(statuses, [("ok", 4), ("no_years", 1), ("unreadable", 2)])
+    assert_rows(cells.where("column_no = 5").select("cell_text"), [("100",), ("110",), ("125",), ("40",), ("7",)])
     closed, current = (hearthstat.read_sheet(spark, str(tmp_path), series) for series in ("intercensal", "postcensal"))
     report = hearthstat.population_trend(closed, current).where("geography = 'King'")
     assert_rows(report, [(2020, "King", 100, None, None), (2021, "King", 125, 25, 0.2)])
@@ -167,9 +186,9 @@ def test_intake_check(spark, data_dir, tmp_path):
     assert_quarantined(spark, tmp_path, data_dir)
 
 
-def test_population_trend(spark, data_dir, tmp_path):
+def population_report(data_dir, current):
     listed, series_of = listed_counties(data_dir), defaultdict(list)
-    for (region, series), book in sorted(current_books(data_dir).items()):
+    for (region, series), book in sorted(current.items()):
         years = defaultdict(list)
         for labels, year, _, text in figures(book):
             is_kept = series == "intercensal" or (series == "postcensal" and labels["Filter"] == "1" and year != 2020)
@@ -184,14 +203,19 @@ def test_population_trend(spark, data_dir, tmp_path):
             expected.append((region, year, geography, now, change(now, before), divide(change(now, before), now)))
             before = now
     assert expected
+    return expected
+
+
+def test_population_trend(spark, data_dir, tmp_path):
+    expected = population_report(data_dir, current_books(data_dir))
     assert_rows(jobs.population_trend_from_workbooks(spark, data_dir, output_dir=str(tmp_path)), expected)
     assert_quarantined(spark, tmp_path, data_dir, ["intercensal", "postcensal"])
 
 
-def test_housing_trend(spark, data_dir, tmp_path):
+def housing_report(data_dir, current):
     counties = {(region, f"{county} County"): county for region, county in listed_counties(data_dir)}
     stock = defaultdict(dict)
-    for (region, series), book in current_books(data_dir).items():
+    for (region, series), book in current.items():
         for labels, year, kind, text in figures(book) if series == "housing" else []:
             county = counties.get((region, labels["Jurisdiction"]))
             if county is not None and kind not in stock[region, county, year]:
@@ -205,10 +229,44 @@ def test_housing_trend(spark, data_dir, tmp_path):
         expected.append((region, year, geography, *columns[:-1]))
         last[region, geography] = now
     assert expected
+    return expected
+
+
+def test_housing_trend(spark, data_dir, tmp_path):
+    expected = housing_report(data_dir, current_books(data_dir))
     assert_rows(jobs.housing_stock_trend_from_workbooks(spark, data_dir, output_dir=str(tmp_path)), expected)
     assert_quarantined(spark, tmp_path, data_dir, ["housing"])
 
 
+def test_reports_are_published_from_folders_and_every_file_is_accounted_for(spark, data_dir, tmp_path):
+    files = [record for record in records(data_dir, "workbooks") if record["xlsx_bytes"] is not None]
+    members = []
+    for record in files:
+        (tmp_path / str(record["region_id"])).mkdir(exist_ok=True)
+        (tmp_path / str(record["region_id"]) / str(record["workbook_id"])).write_bytes(record["xlsx_bytes"])
+        for book in (open_by_hand(record | {"series": series}) for series in LAYOUTS):
+            if years := [valid[0] for heading in book.header.values() if (valid := meaning(book.series, heading))]:
+                members.append((max(years), book.workbook_id, book.series, book))
+    current = {(book.region_id, series): book for *_, series, book in sorted(members)}
+    expected = [(*row[:3], "population", *row[3:]) for row in population_report(data_dir, current)]
+    for row in housing_report(data_dir, current):
+        kinds = enumerate(["sf", "mf", "mh", "total"], 1)
+        expected += [(*row[:3], kind, *(*row, None)[3 * at : 3 * at + 3]) for at, kind in kinds]
+
+    regions, output = {record["region_id"] for record in files}, f"{tmp_path}/output"
+    folders = [f"{tmp_path}/{region}" for region in regions]
+    result = jobs.folder_reports_publish(spark, folders, regions, f"{data_dir}/region_counties.parquet", output_dir=output)
+    assert_rows(result, expected)
+
+    listed = spark.read.parquet(f"{output}/downloaded_files").select("edition_year", "workbook_id", "series", "left_out")
+    in_series = [(*details, None if book in current.values() else "superseded") for *details, book in members]
+    assert_rows(listed.where("series IS NOT NULL"), in_series)
+    others = [record for record in files if record["workbook_id"] not in {member[1] for member in members}]
+    assert listed.where("series IS NULL AND left_out IS NOT NULL").count() == len(others)
+    quarantine = spark.read.parquet(f"{output}/unusable_workbooks").select("workbook_id", "xlsx_bytes")
+    assert_rows(quarantine, [(record["workbook_id"], record["xlsx_bytes"]) for record in others])
+
+
 def estimates_of(book):
     estimates = {}
     for labels, year, measure, text in figures(book) if book.series != "intercensal" else []:
@@ -239,14 +297,20 @@ def test_edition_revisions(spark, data_dir):
     assert_rows(jobs.workbook_edition_revisions(spark, data_dir), expected)
 
 
-def test_edition_upsert(spark, data_dir):
-    assert_rows(jobs.workbook_edition_upsert(spark, data_dir), current_estimates(data_dir))
+def test_edition_upsert(spark, data_dir, tmp_path):
+    assert_rows(jobs.workbook_edition_upsert(spark, data_dir, str(tmp_path)), current_estimates(data_dir))
+    assert_quarantined(spark, tmp_path, data_dir, ["postcensal", "housing"])
 
 
-def test_late_and_replayed_editions_change_nothing(spark, awkward_dir, tmp_path):
-    table, files = StoredTable(spark, str(tmp_path)), read_table(spark, awkward_dir, "workbooks")
+def test_late_and_replayed_editions_change_nothing_and_touch_only_their_bucket(spark, awkward_dir, tmp_path):
+    table = BucketedTable(spark, f"{tmp_path}/estimates", "region_id", keys_per_run=1)
+    blocks = materialize(workbooks.open_workbooks(read_table(spark, awkward_dir, "workbooks")), "blocks")
     for editions in ([2024], [2022, 2023], [2023, 2024]):
-        merge_editions(table, files.where(F.col("edition_year").isin(editions)))
+        merge_editions(table, blocks.where(F.col("edition_year").isin(editions)))
+    before, (region_id, *_, workbook_id) = files_under(table.path), current_estimates(awkward_dir)[0]
+    merge_editions(table, blocks.where(F.col("workbook_id") == workbook_id))
+    assert len(before) > 1
+    assert {path.parent.name for path in before ^ files_under(table.path)} == {f"bucket={region_id}"}
     assert_rows(table.read(), current_estimates(awkward_dir))
 
 
