@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 
 from hearthstat.sources.filesystem import Folder
 from hearthstat.sources.stored import OutputFolder, StoredTable
+from hearthstat.sources.workspace import materialize
+
+FACT_IDS_PER_RUN = 1 << 16
 
 
 class Sink(Protocol):
@@ -66,21 +69,27 @@ def holds(table: StoredTable, batch_id: int) -> bool:
     return table.progress().get("batch_id") == batch_id
 
 
-def first_deliveries(ledger: StoredTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Record the facts of ``batch`` that never came before in ``ledger``, and return them.
+class Ledger:
+    """The ids of all facts taken in so far. A batch reads and rewrites only the buckets of its own ids.
 
-    A repeat is an exact copy, so only the ledger's partitions and id range that the batch touches are read.
+    `record` must be the last step of a batch. Until then, a replay finds the same facts to be new.
     """
-    if not holds(ledger, batch_id):
-        ledger.append(_unknown_to(ledger, batch) if ledger.exists() else batch.distinct(), batch_id=batch_id)
-    return ledger.read_last_write()
-
-
-def _unknown_to(ledger: StoredTable, batch: DataFrame) -> DataFrame:
-    partition = ledger.partition_by[0]
-    values, lowest, highest = batch.agg(F.collect_set(partition), F.min("fact_id"), F.max("fact_id")).first()
-    nearby = ledger.read().where(F.col(partition).isin(values) & F.col("fact_id").between(lowest, highest))
-    # Spark would move an anti join below the deduplication, and shuffle every copy of a fact to one task.
-    known = nearby.select("fact_id", F.lit(True).alias("known"))
-    marked = batch.dropDuplicates(["fact_id"]).join(known, "fact_id", "left")
-    return marked.where("known IS NULL").select(*batch.columns)
+
+    def __init__(self, output: OutputFolder):
+        self.table = output.bucketed_table("delivered_facts", "fact_id", FACT_IDS_PER_RUN)
+
+    def first_deliveries(self, batch: DataFrame) -> DataFrame:
+        """The facts of ``batch`` that never came before, once each."""
+        fresh = batch.dropDuplicates(["fact_id"])
+        if self.table.exists():
+            # Spark would move an anti join below the deduplication, and shuffle every copy of a fact to one task.
+            known = self.table.read(self.table.buckets_of(batch)).withColumn("known", F.lit(True))
+            fresh = fresh.join(known, "fact_id", "left").where("known IS NULL").drop("known")
+        return materialize(fresh, "first-deliveries")
+
+    def record(self, fresh: DataFrame, batch_id: int) -> None:
+        """Add the `first_deliveries` of a batch. Their buckets are written whole, which keeps the files few."""
+        ids = fresh.select("fact_id")
+        if self.table.exists():
+            ids = ids.union(self.table.read(self.table.buckets_of(ids)))
+        self.table.replace_buckets(ids, batch_id=batch_id)

@@ -6,28 +6,42 @@ from pyspark.sql import functions as F
 from hearthstat.functions.numeric import strict_sum
 from hearthstat.functions.versions import ALL_YEARS
 from hearthstat.functions.zones import PLANNED_STATION_AREAS, Zone
-from hearthstat.operators.joins import salted_join
 from hearthstat.operators.merge import accumulate
 from hearthstat.plans import panel, releases
 from hearthstat.plans.releases import PARCEL_YEAR
 from hearthstat.sources import workbooks
 from hearthstat.sources.stored import OutputFolder
-from hearthstat.streaming.arrivals import first_deliveries, holds
+from hearthstat.sources.workspace import materialize
+from hearthstat.streaming.arrivals import Ledger, holds
+
+PARCEL_KEYS_PER_RUN = 1 << 12
 
 
 class ZoneTotals:
-    """Unrounded totals per year, county and zone class, against fixed parcel snapshots."""
+    """Unrounded totals per year, county and zone class, against fixed parcel snapshots.
+
+    The snapshots are reduced and stored once, and a batch reads only the buckets of its own parcels.
+    """
 
     def __init__(self, output: OutputFolder, parcels: DataFrame, zone: Zone = PLANNED_STATION_AREAS):
         self.output, self.parcels, self.zone = output, parcels, zone
+        self.listings = output.bucketed_table("parcel_listings", "parcel_dim_id", PARCEL_KEYS_PER_RUN)
         self.table = output.table("zone_totals")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch of facts to the totals."""
-        if not holds(self.table, batch_id):
-            added = panel.zone_class_totals(batch, self.parcels, ALL_YEARS, self.zone)
-            combiners = {"fact_rows": F.sum, **dict.fromkeys(panel.MEASURES, strict_sum)}
-            self.table.replace(accumulate(self.table.read_if_exists(), added, combiners), batch_id=batch_id)
+        if holds(self.table, batch_id):
+            return
+        if self.listings.exists():
+            listings = self.listings.read(self.listings.buckets_of(batch))
+        else:
+            in_use = self.parcels.where(ALL_YEARS.selects_listing())
+            reduced = panel.reduced_listings(in_use, panel.county_and_zone(in_use, self.zone))
+            listings = self.listings.replace_buckets(reduced).read()
+        listed = panel.with_listings(panel.folded_facts(batch, ALL_YEARS, panel.COUNTED), listings)
+        combiners = dict.fromkeys(panel.COUNTED, strict_sum)
+        totals = accumulate(self.table.read_if_exists(), panel.sum_by_zone_class(listed), combiners)
+        self.table.replace(totals, batch_id=batch_id)
 
 
 class ReleaseProgress:
@@ -35,13 +49,15 @@ class ReleaseProgress:
 
     def __init__(self, output: OutputFolder):
         self.output = output
-        self.ledger = output.table("delivered_facts", ["ofm_vintage"])
+        self.ledger = Ledger(output)
         self.table = output.table("release_progress")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Add the new facts of a batch to their days."""
+        if holds(self.ledger.table, batch_id):
+            return
+        fresh = self.ledger.first_deliveries(releases.load_records(batch))
         if not holds(self.table, batch_id):
-            added = releases.daily_progress(first_deliveries(self.ledger, releases.load_records(batch), batch_id))
             combiners = {
                 "fact_count": F.sum,
                 "incomplete_count": F.sum,
@@ -49,7 +65,9 @@ class ReleaseProgress:
                 "last_year": F.max,
                 "housing_units": F.sum,
             }
-            self.table.replace(accumulate(self.table.read_if_exists(), added, combiners), batch_id=batch_id)
+            days = accumulate(self.table.read_if_exists(), releases.daily_progress(fresh), combiners)
+            self.table.replace(days, batch_id=batch_id)
+        self.ledger.record(fresh, batch_id)
 
 
 class ParcelRevisions:
@@ -57,26 +75,22 @@ class ParcelRevisions:
 
     def __init__(self, output: OutputFolder):
         self.output = output
-        self.ledger = output.table("delivered_facts", ["estimate_year"])
-        self.table = output.table("parcel_revisions", ["estimate_year"])
+        self.ledger = Ledger(output)
+        self.stocks = output.bucketed_table("release_stocks", "parcel_dim_id", PARCEL_KEYS_PER_RUN)
+        self.table = output.bucketed_table("parcel_revisions", "parcel_dim_id", PARCEL_KEYS_PER_RUN)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Recompute the parcels and years that a batch brings new facts for; all other rows stand."""
-        if holds(self.table, batch_id):
+        """Add the new facts of a batch to the stocks of their buckets, and list the revisions in those buckets anew."""
+        if holds(self.ledger.table, batch_id):
             return
         keyed = batch.where(~releases.lacks_key()).select("fact_id", *PARCEL_YEAR, "ofm_vintage", "housing_units")
-        fresh = first_deliveries(self.ledger, keyed, batch_id)
-        if not self.table.exists():
-            self.table.replace(releases.latest_revisions(fresh), batch_id=batch_id)
-            return
-
-        years = fresh.agg(F.collect_set("estimate_year")).first()[0]
-        in_years = F.col("estimate_year").isin(years)
-        touched = fresh.select(*PARCEL_YEAR).distinct()
-        history = salted_join(self.ledger.read().where(in_years), touched, PARCEL_YEAR, "left_semi")
-        recomputed = releases.latest_revisions(history)
-        standing = self.table.read().where(in_years).join(touched, PARCEL_YEAR, "left_anti")
-        self.table.replace_partitions(recomputed.unionByName(standing), years, batch_id=batch_id)
+        fresh = self.ledger.first_deliveries(keyed)
+        touched = self.stocks.buckets_of(fresh)
+        if not holds(self.stocks, batch_id):
+            stocks = accumulate(self.stocks.read_if_exists(touched), releases.release_stocks(fresh), {"hu": strict_sum})
+            self.stocks.replace_buckets(stocks, batch_id=batch_id)
+        self.table.replace_buckets(releases.latest_revisions(self.stocks.read(touched)), touched, batch_id=batch_id)
+        self.ledger.record(fresh, batch_id)
 
 
 class WorkbookIngest:
@@ -92,15 +106,12 @@ class WorkbookIngest:
         """Decode a batch of files once and bring all three tables up to date."""
         if holds(self.table, batch_id):
             return
-        blocks = workbooks.open_workbooks(batch).persist()
-        try:
-            if not holds(self.cells, batch_id):
-                self.cells.append(workbooks.filled_cells(blocks), batch_id=batch_id)
-            if not holds(self.quarantine, batch_id):
-                self.quarantine.append(workbooks.unusable_files(blocks), batch_id=batch_id)
-            self.table.replace(self._editions_with(workbooks.inventory(blocks)), batch_id=batch_id)
-        finally:
-            blocks.unpersist()
+        blocks = materialize(workbooks.open_workbooks(batch), "workbook-blocks")
+        if not holds(self.cells, batch_id):
+            self.cells.append(workbooks.filled_cells(blocks), batch_id=batch_id)
+        if not holds(self.quarantine, batch_id):
+            self.quarantine.append(workbooks.unusable_files(blocks, batch), batch_id=batch_id)
+        self.table.replace(self._editions_with(workbooks.inventory(blocks)), batch_id=batch_id)
 
     def _editions_with(self, files: DataFrame) -> DataFrame:
         usable = workbooks.is_usable()

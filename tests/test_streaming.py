@@ -1,5 +1,7 @@
 """Streams of facts give the batch result whatever the arrival order, the batch sizes and the stops."""
 
+from datetime import datetime
+
 import pytest
 
 from hearthstat import StoredTable
@@ -8,7 +10,7 @@ from hearthstat.sources.stored import OutputFolder
 from hearthstat.sources.tables import FACTS_SCHEMA
 from hearthstat.streaming import arrivals, jobs, sinks
 from tests.support import awkward
-from tests.support.compare import assert_matches_sql, records
+from tests.support.compare import assert_matches_sql, files_under, records
 from tests.support.faults import stopping_before_commit
 
 
@@ -29,6 +31,7 @@ def deliver(awkward_dir, tmp_path):
         (jobs.stream_release_progress, "release_progress"),
         (jobs.stream_release_progress, "delivered_facts"),
         (jobs.stream_parcel_revisions, "parcel_revisions"),
+        (jobs.stream_parcel_revisions, "delivered_facts"),
     ],
 )
 def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, deliver, job, stop_at):
@@ -46,6 +49,38 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, deliv
     assert_matches_sql(run(), specification_sql(job), tmp_path)
 
 
+@pytest.mark.parametrize(
+    "job, tables",
+    [
+        (jobs.stream_release_progress, ["delivered_facts"]),
+        (jobs.stream_parcel_revisions, ["delivered_facts", "release_stocks", "parcel_revisions"]),
+    ],
+)
+def test_a_batch_about_one_parcel_rewrites_one_bucket(spark, tmp_path, job, tables):
+    def fact(parcel, release):
+        return parcel * 10**6 + release, parcel * 10**4, release, 2020, 1.0, release - 2000.0, 1.0, datetime(2025, 1, 1)
+
+    arriving, output = tmp_path / "parcel_facts.parquet", tmp_path / "output"
+    arriving.mkdir()
+    awkward.write_table(arriving / "a.parquet", "parcel_facts", [fact(n, r) for n in range(5) for r in (2020, 2021)])
+    job(spark, str(tmp_path), str(output))
+    before = {table: files_under(output / table) for table in tables}
+    awkward.write_table(arriving / "b.parquet", "parcel_facts", [fact(2, 2024), fact(0, 2020), fact(4, 2021)])
+    assert_matches_sql(job(spark, str(tmp_path), str(output)), specification_sql(job), tmp_path)
+    for table in tables:
+        after = files_under(output / table)
+        assert (len(after), len(after & before[table])) == (5, 4)
+
+
+def test_listings_are_reduced_once_per_stream(spark, tmp_path, deliver):
+    deliver(0, 1000)
+    jobs.stream_zone_totals(spark, str(tmp_path), f"{tmp_path}/output")
+    listings = files_under(tmp_path / "output" / "parcel_listings")
+    deliver(1000, None)
+    jobs.stream_zone_totals(spark, str(tmp_path), f"{tmp_path}/output")
+    assert listings and listings == files_under(tmp_path / "output" / "parcel_listings")
+
+
 def test_a_running_stream_follows_its_folder(spark, tmp_path, deliver):
     sink = sinks.ReleaseProgress(OutputFolder(spark, str(tmp_path / "output"), "progress"))
     stream = arrivals.arriving_files(spark, f"{tmp_path}/parcel_facts.parquet/", FACTS_SCHEMA)
