@@ -1,12 +1,15 @@
 """Carrying amounts through dated transfers between holders.
 
-Going date by date would take one pass per calendar day. Instead each day on which a holder
-gives something away is a *stop*, and each transfer leads to the receiver's next stop, or to
-rest (a null day). Amounts everywhere then move at once, along routes that double in length
-with every pass.
+Going date by date would take one pass per calendar day. Instead each day on which a holder gives
+something away is a *stop*, and each transfer is a route to the receiver's next stop, or to rest (a
+null day). Every pass moves all amounts along their routes, and joins routes end to end as if the
+calendar were halved again and again: first those within two days, then within four, and so on.
+So passes grow with the logarithm of the calendar, however the chains branch and merge.
 """
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthstat.operators.joins import HotKeys, salted_join
@@ -14,29 +17,30 @@ from hearthstat.sources.workspace import materialize
 
 STOP = ("holder", "day")
 NEXT_STOP = ("receiver", "next_day")
-
-# Routes are joined end to end only at stops with this few exits, which bounds the route table.
-# Amounts still pass through wider stops exactly, at one pass each.
-MAX_EXITS_TO_JOIN = 16
+ENDLESS = 1 << 40
 
 
-def carry_forward(amounts: DataFrame, transfers: DataFrame) -> DataFrame:
+def carry_forward(amounts: DataFrame, transfers: DataFrame, max_growth: float = 32.0) -> DataFrame:
     """Where ``amounts`` (holder, amount) end up after ``transfers`` (holder, receiver, day, weight).
 
-    On each of its days a holder gives all it had that morning to that day's receivers, in
-    proportion to the positive weights. What arrives moves on only at a later date. A holder has
-    one row in ``amounts``, and at most one in the result.
+    On each of its days, which are whole numbers, a holder gives all it had that morning to that
+    day's receivers, in proportion to the positive weights. What arrives moves on only at a later
+    date. A holder has one row in ``amounts``, and at most one in the result.
+
+    There are never more than ``max_growth`` routes per transfer. Where a stop has so many entries and
+    exits that their product finds no room, amounts pass through it instead, at a further pass.
     """
     routes = materialize(_routes(transfers), "routes")
     first_stops = routes.groupBy("holder").agg(F.min("day").alias("day"))
-    placed = materialize(amounts.join(first_stops, "holder", "left"), "amounts")
-
-    moved = materialize(_advance(placed.where("day IS NOT NULL"), routes), "amounts")
-    while not moved.where("day IS NOT NULL").isEmpty():
-        routes = materialize(_lengthen(routes), "routes")
-        moved = materialize(_advance(moved, routes), "amounts")
-
-    at_rest = placed.where("day IS NULL").unionByName(moved)
+    held = [amounts.join(first_stops, "holder", "left").select(*STOP, "amount")]
+    room = max_growth * routes.count()
+    while remaining := routes.count():
+        stops = materialize(_stops(routes, held[-1], room / remaining), "stops")
+        both = materialize(_advance(routes, stops), "routes")
+        routes = both.where("day IS NOT NULL")
+        held.append(both.where("day IS NULL").select(*NEXT_STOP, "share").toDF(*STOP, "amount"))
+
+    at_rest = reduce(lambda one, other: one.union(other), held).where("day IS NULL")
     return at_rest.groupBy("holder").agg(F.sum("amount").alias("amount"))
 
 
@@ -54,28 +58,45 @@ def _routes(transfers: DataFrame) -> DataFrame:
     return routed.select(*STOP, *NEXT_STOP, (F.col("weight") / F.col("given")).alias("share"))
 
 
-def _advance(amounts: DataFrame, routes: DataFrame) -> DataFrame:
-    """Send every amount that waits at a stop along that stop's routes."""
-    sent = salted_join(routes, amounts, STOP).select(*NEXT_STOP, F.col("amount") * F.col("share"))
-    resting = amounts.where("day IS NULL").select(*STOP, "amount")
-    return resting.union(sent).groupBy(*STOP).agg(F.sum("amount").alias("amount"))
+def _span() -> Column:
+    """Orders routes by the size of the smallest halved range of days that holds them. Routes to rest are endless."""
+    differing_bits = F.col("day").cast("long").bitwiseXOR(F.col("next_day")).bitwiseAND(ENDLESS - 1)
+    return F.coalesce(differing_bits, F.lit(ENDLESS))
 
 
-def _lengthen(routes: DataFrame) -> DataFrame:
-    """Drop the stops that nothing leads to any more, and join the routes of narrow stops end to end."""
-    ends = routes.select(*STOP, F.lit(True).alias("is_exit")).union(routes.select(*NEXT_STOP, F.lit(False)))
-    stops = ends.groupBy(*STOP).agg(
-        (F.count_if("is_exit") <= MAX_EXITS_TO_JOIN).alias("is_narrow"),
-        (~F.bool_and("is_exit")).alias("is_reached"),
-    )
-    live = salted_join(routes, stops.where("is_reached"), STOP)
-    narrow, wide = (live.where(kind).select(*routes.columns) for kind in ("is_narrow", "NOT is_narrow"))
-
-    onward = narrow.toDF(*NEXT_STOP, "far_receiver", "far_day", "far_share")
-    continues = F.col("far_share").isNotNull()
-    joined = salted_join(narrow, onward, NEXT_STOP, "left").groupBy(
-        *STOP,
-        F.when(continues, F.col("far_receiver")).otherwise(F.col("receiver")).alias("receiver"),
-        F.when(continues, F.col("far_day")).otherwise(F.col("next_day")).alias("next_day"),
+def _stops(routes: DataFrame, amounts: DataFrame, growth: float) -> DataFrame:
+    """Every stop with its waiting ``amount``, and whether it ``is_reached`` by any route.
+
+    Entries with a span below its ``limit`` are to be joined to its exits: those shorter than all of
+    the exits, or none if the routes could then grow more than ``growth`` times.
+    """
+    exits = routes.select(*STOP, _span().alias("span"))
+    entries = routes.select(*NEXT_STOP, F.lit(True)).toDF(*STOP, "is_entry")
+    ends = exits.unionByName(entries, allowMissingColumns=True).unionByName(amounts, allowMissingColumns=True)
+    ways_in, ways_out = F.count("is_entry").cast("double"), F.count("span")
+    has_room = ways_in * (ways_out - 1) <= (growth - 1) * (ways_in + ways_out) / 2
+    limit = F.when(has_room, F.min("span")).otherwise(0)
+    return (
+        ends.where("day IS NOT NULL")
+        .groupBy(*STOP)
+        .agg(F.sum("amount").alias("amount"), (ways_in > 0).alias("is_reached"), limit.alias("limit"))
     )
-    return joined.agg(F.sum(F.col("share") * F.coalesce("far_share", F.lit(1.0))).alias("share")).unionByName(wide)
+
+
+def _advance(routes: DataFrame, stops: DataFrame) -> DataFrame:
+    """The longer routes of the stops that are still reached, and each amount as a route from nowhere to its new place."""
+    forks, hubs = HotKeys(routes, STOP), HotKeys(routes, NEXT_STOP)
+    leaving = salted_join(routes, stops.drop("limit"), STOP, hot_left=forks)
+    limits = stops.select(*STOP, "limit").toDF(*NEXT_STOP, "limit")
+    marked = salted_join(leaving, limits, NEXT_STOP, "left", hot_left=hubs)
+    is_short, origin = _span() < F.zeroifnull("limit"), [*STOP, "amount", "is_reached"]
+
+    onward = routes.toDF(*NEXT_STOP, "far_receiver", "far_day", "far_share")
+    joined = salted_join(marked.where(is_short), onward, NEXT_STOP, hot_left=hubs, right_repeats=True)
+    longer = joined.select(*origin, "far_receiver", "far_day", F.col("share") * F.col("far_share"))
+    all_routes = marked.where(~is_short).select(*origin, *NEXT_STOP, "share").union(longer)
+
+    route = F.when(F.col("is_reached"), F.struct(*STOP, "share"))
+    sent = F.struct(*(F.lit(None).alias(name) for name in STOP), (F.col("amount") * F.col("share")).alias("share"))
+    both = all_routes.select(*NEXT_STOP, F.inline(F.array(route, sent))).where("share IS NOT NULL")
+    return both.groupBy(*STOP, *NEXT_STOP).agg(F.sum("share").alias("share"))

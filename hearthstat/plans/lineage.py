@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.functions.numeric import sum_or_zero
-from hearthstat.functions.versions import ALL_YEARS
+from hearthstat.functions.numeric import strict_sum
+from hearthstat.functions.versions import ALL_YEARS, Timeline
 from hearthstat.operators.components import connected_components
 from hearthstat.operators.flows import carry_forward
 from hearthstat.operators.joins import salted_join
@@ -41,41 +41,52 @@ def families(links: DataFrame, parcels: DataFrame, snapshots: Sequence[int] = (2
     return salted_join(members, summaries, ["component"]).drop("component")
 
 
-def dwellings_by_parcel(facts: DataFrame, parcels: DataFrame, year: int) -> DataFrame:
-    """The positive dwellings ``hu`` of one year per ``parcel_id``; a key with several ids counts for the least."""
+def _identities(parcels: DataFrame, timeline: Timeline) -> DataFrame:
+    """The ``parcel_id`` of each key in the timeline's snapshot; of several, the least."""
+    listed = parcels.where(timeline.selects_listing() & F.col("parcel_id").isNotNull())
+    return listed.groupBy("parcel_dim_id").agg(F.min("parcel_id").alias("parcel_id"))
+
+
+def dwellings_by_parcel(facts: DataFrame, parcels: DataFrame, year: int, how: str = "left") -> DataFrame:
+    """The dwellings ``hu`` of one year per listed ``parcel_id``; null if one of its keys has no figure.
+
+    With ``how="inner"``, keys without facts are passed over instead.
+    """
     timeline = ALL_YEARS.only([year])
-    counted = panel.once_per_fact(panel.prescribed_facts(facts, timeline).where("hu > 0"), "parcel_dim_id", "hu")
-    identities = (
-        parcels.where(timeline.selects_listing() & F.col("parcel_id").isNotNull())
-        .groupBy("parcel_dim_id")
-        .agg(F.min("parcel_id").alias("parcel_id"))
-    )
-    per_key = counted.groupBy("parcel_dim_id").agg(F.sum("hu").alias("hu"))
-    return per_key.join(identities, "parcel_dim_id").groupBy("parcel_id").agg(F.sum("hu").alias("hu"))
+    counted = panel.once_per_fact(panel.prescribed_facts(facts, timeline), "parcel_dim_id", "hu")
+    per_key = counted.groupBy("parcel_dim_id").agg(*panel.strict_sums("hu"))
+    identified = _identities(parcels, timeline).join(per_key, "parcel_dim_id", how)
+    return identified.groupBy("parcel_id").agg(*panel.strict_sums("hu"))
 
 
 def family_change(
     facts: DataFrame, parcels: DataFrame, links: DataFrame, before: int = 2017, after: int = 2018
 ) -> DataFrame:
-    """Each family's dwellings in two years. Its parcels can't be compared one by one, but its land can."""
-    members = _linked_parcels(links)
-    for name, year in (("hu_before", before), ("hu_after", after)):
-        members = members.join(dwellings_by_parcel(facts, parcels, year).toDF("parcel_id", name), "parcel_id", "left")
+    """Each family's dwellings in two years. Its parcels can't be compared one by one, but its land can.
+
+    A year's total is null if its snapshot lists none of the family, or lists a member that has no
+    figure, so that a gap in the estimates never looks like demolition.
+    """
+    members, years = _linked_parcels(links), {"hu_before": before, "hu_after": after}
+    for name, year in years.items():
+        listed = dwellings_by_parcel(facts, parcels, year).select("parcel_id", F.struct("hu").alias(name))
+        members = members.join(listed, "parcel_id", "left")
     totals = members.groupBy("component").agg(
         F.min("parcel_id").alias("family_id"),
         F.count("*").alias("family_size"),
-        *(sum_or_zero(name).alias(name) for name in ("hu_before", "hu_after")),
+        *(strict_sum(F.col(name)["hu"], F.isnotnull(name)).alias(name) for name in years),
     )
     return totals.drop("component").withColumn("hu_chg", F.col("hu_after") - F.col("hu_before"))
 
 
 def carried_dwellings(facts: DataFrame, parcels: DataFrame, links: DataFrame, year: int = 2017) -> DataFrame:
     """The dwellings of ``year``, moved by area share through all dated links to the parcels that get the land."""
-    start = materialize(dwellings_by_parcel(facts, parcels, year), "starting-dwellings")
+    positive = dwellings_by_parcel(facts.where("housing_units > 0"), parcels, year, "inner")
+    start = materialize(positive, "starting-dwellings")
     transfers = links.where("recorded_on IS NOT NULL AND area_share > 0").select(
         F.col("parent_parcel_id").alias("holder"),
         F.col("child_parcel_id").alias("receiver"),
-        F.col("recorded_on").alias("day"),
+        F.unix_date("recorded_on").alias("day"),
         F.col("area_share").alias("weight"),
     )
     end = carry_forward(start.toDF("holder", "amount"), transfers.distinct()).toDF("parcel_id", "housing_units")

@@ -1,14 +1,17 @@
 """Families and carried dwellings, against a day-by-day replay and on shapes that defeat naive iteration."""
 
 from collections import Counter, defaultdict
+from random import Random
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from hearthstat.jobs.parcels import parcel_lineage_carry_forward
+from hearthstat.jobs.parcels import lineage_family_change, parcel_lineage_carry_forward
 from hearthstat.operators import components, flows
 from hearthstat.sources.workspace import materialize
+from tests.support import awkward
 from tests.support.compare import assert_rows, duck
 
 TRANSFERS = "holder long, receiver long, day int, weight double"
@@ -29,8 +32,14 @@ def replay(amounts, transfers):
 
 @pytest.fixture
 def writes(monkeypatch):
-    """Counts the intermediate tables that the iterative operators write."""
-    written = Mock(wraps=materialize)
+    """Counts the intermediate tables that the iterative operators write, and their rows."""
+
+    def write(rows, purpose):
+        stored = materialize(rows, purpose)
+        written.sizes[purpose].append(sum(pq.read_metadata(path).num_rows for path in stored.inputFiles()))
+        return stored
+
+    written = Mock(wraps=write, sizes=defaultdict(list))
     for module in (components, flows):
         monkeypatch.setattr(module, "materialize", written)
     return written
@@ -73,6 +82,44 @@ def test_long_chains_and_hubs_take_few_passes(spark, writes):
     assert writes.call_count <= 22
 
 
+def carry_and_measure(spark, writes, transfers):
+    """Check the outcome, and return the number of passes and the most rows written by one."""
+    writes.sizes.clear()
+    amounts = dict.fromkeys((holder for holder, *_ in transfers), 1.0)
+    held = spark.createDataFrame(amounts.items(), "holder long, amount double")
+    result = flows.carry_forward(held, spark.createDataFrame(transfers, TRANSFERS))
+    assert_rows(result, replay(amounts, transfers).items())
+    return len(writes.sizes["stops"]), max(writes.sizes["routes"])
+
+
+def test_doubling_a_chain_that_branches_at_every_step_adds_few_passes_and_no_quadratic_routes(spark, writes):
+    def branching(steps):
+        return [(n, to, 3 * n + 1, weight) for n in range(steps) for to, weight in [(n + 1, 99.0), (-n - 1, 1.0)]]
+
+    passes, rows = carry_and_measure(spark, writes, branching(500))
+    more_passes, more_rows = carry_and_measure(spark, writes, branching(1000))
+    assert passes <= more_passes <= passes + 2 <= 13
+    assert more_rows <= 2.1 * rows
+
+
+def test_land_that_splits_and_merges_again_on_irregular_days_takes_few_passes(spark, writes):
+    days = sorted(Random(1).sample(range(16_000, 17_500), 200))
+    braid = [(n, n + ahead, day, 1.0) for n, day in enumerate(days) for ahead in (1, 2)]
+    hub = [(1000 + n, 2000, 4, 1.0) for n in range(300)] + [(2000, 3000 + n, 5, 1.0) for n in range(300)]
+    passes, most_rows = carry_and_measure(spark, writes, braid + hub + [(4000 + n, 1000 + n, 2, 1.0) for n in range(300)])
+    assert passes <= 20
+    assert most_rows <= 3000
+
+
+def test_a_missing_year_is_no_loss_and_negative_facts_count(spark, tmp_path):
+    splits = [(family, family + child) for family in (10, 20, 30) for child in (1, 2)]
+    parcels = [(parent, parent, 2014) for parent, _ in splits] + [(child, child, 2018) for _, child in splits]
+    units = {10: 3.0, 11: 5.0, 12: -1.0, 20: 2.0, 21: 1.0, 30: None, 31: 1.0, 32: 0.0}
+    facts = [(key, key, 2020, 2018 if key % 10 else 2017, 0.0, dwellings) for key, dwellings in units.items()]
+    folder = awkward.write_tables(tmp_path, {"parcel_facts": facts, "parcel_dim": parcels, "parcel_links": splits})
+    assert_rows(lineage_family_change(spark, folder), [(10, 3, 3, 4, 1), (20, 3, 2, None, None), (30, 3, None, 1, None)])
+
+
 def test_components_of_long_chains_and_stars_take_few_passes(spark, writes):
     ids = spark.range(3000)
     links = (
