@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.models import county_forecast, households, parcel_growth, small_area, structure_types, tract_clusters
 from hearthstat.plans.sheets import county_population
+from hearthstat.sources.filesystem import Folder
 from hearthstat.sources.tables import read_parcel_tables, read_population_sheets, read_table
 
 
@@ -18,19 +19,28 @@ def county_forecast_backtest(spark: SparkSession, data_dir: str, fitted_through:
     return county_forecast.backtest(county_population(*read_population_sheets(spark, data_dir)), fitted_through)
 
 
+def _permits_if_any(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    is_given = "building_permits.parquet" in Folder(spark, data_dir)
+    return read_table(spark, data_dir, "building_permits") if is_given else None
+
+
 def small_area_housing_forecast(
     spark: SparkSession, data_dir: str, horizon: int = 5, coverage: float = 0.9
 ) -> DataFrame:
-    """Dwelling forecasts with ranges for every tract and zone, adding up to counties and the Region."""
+    """Dwelling forecasts with ranges for every tract and zone, adding up to counties and the Region.
+
+    Where ``data_dir`` has the table ``building_permits``, the forecasts follow what has been permitted.
+    """
     facts, parcels = read_parcel_tables(spark, data_dir)
-    published = read_table(spark, data_dir, "housing_sheet")
-    return small_area.forecast_dwellings(facts, parcels, published, horizon, coverage)
+    published, permits = read_table(spark, data_dir, "housing_sheet"), _permits_if_any(spark, data_dir)
+    return small_area.forecast_dwellings(facts, parcels, published, horizon, coverage, permits=permits)
 
 
 def small_area_forecast_backtest(spark: SparkSession, data_dir: str, held_out_years: int = 3) -> DataFrame:
-    """How well the dwelling forecast would have done over the latest years, at each level."""
+    """How well the dwelling forecast would have done over the latest years, per level, zone class and horizon."""
     facts, parcels = read_parcel_tables(spark, data_dir)
-    return small_area.backtest(facts, parcels, read_table(spark, data_dir, "housing_sheet"), held_out_years)
+    published, permits = read_table(spark, data_dir, "housing_sheet"), _permits_if_any(spark, data_dir)
+    return small_area.backtest(facts, parcels, published, held_out_years, permits)
 
 
 def tract_housing_type_raking(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:

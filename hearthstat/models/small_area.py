@@ -6,12 +6,13 @@ don't look like construction. The forecast is a random walk with drift:
 
 * the drift blends the area's own record with the growth rate of its county and zone class;
 * each county's drift is then moved toward the growth rate of its published housing totals;
+* if permits are given, the dwellings that they will bring replace that part of the drift;
 * tracts, counties and the region are sums of areas, so every level agrees with the one below;
 * a range comes from the yearly changes at its own level, which carries the correlation between
   areas, and widens with the horizon and with the uncertainty of the drift.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
 from statistics import NormalDist
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from hearthstat.functions.versions import ALL_YEARS
 from hearthstat.functions.zones import PLANNED_STATION_AREAS, Zone
+from hearthstat.models.permit_yield import PermitYield, permitted_by_year
 from hearthstat.operators import trends
 from hearthstat.operators.joins import null_safe_left_join, salted_join
 from hearthstat.operators.rollup import nested_totals
@@ -32,6 +34,8 @@ NODE = ["geo_level", *AREA]
 
 # An area's own record weighs as much as that of its county and zone class after this many years.
 PRIOR_YEARS = 8
+# The variance of a county and zone class weighs as much as that of the whole region at this many dwellings.
+PRIOR_DWELLINGS = 200
 # The weight of the published growth rate in a county's drift, and the years it is taken from.
 PUBLISHED_WEIGHT = 0.5
 PUBLISHED_YEARS = 10
@@ -44,33 +48,44 @@ def forecast_dwellings(
     horizon: int = 5,
     coverage: float = 0.9,
     zone: Zone = PLANNED_STATION_AREAS,
+    permits: DataFrame | None = None,
 ) -> DataFrame:
     """Forecasts for the ``horizon`` years after the last one with facts, with a range of the given ``coverage``.
 
     There is a row per year for the region, each county and each tract, per zone class and for
     ``all`` of them. Forecasts add up across levels and classes; ranges, by their nature, don't.
+    Of ``permits``, only those issued before the last estimate count.
     """
     years = _years_with_facts(facts)
     last_year = max(years, default=0)
     changes = [f"change_{year}" for year in _comparable_years(years)]
-    areas = materialize(_area_history(facts, parcels, years, zone), "area-history")
+    areas = _area_history(facts, parcels, years, zone, {"stock": last_year})
+    if permits is not None:
+        areas = _with_permits(areas, permits, parcels, [*_comparable_years(years), last_year], zone)
+    areas = materialize(areas, "area-history")
+    permitted = PermitYield() if permits is None else PermitYield.fit(areas, _comparable_years(years))
     own_weight = len(changes) / (len(changes) + PRIOR_YEARS)
 
     size = F.greatest("stock", F.lit(0.0))
     records = areas.withColumns({"size": size, "drift": _mean(changes), "variance": _variance(changes)})
     pooled = _with_pooled_rates(records, _published_rates(housing, last_year))
     drift = own_weight * F.col("drift") + size * ((1 - own_weight) * F.col("pool_rate") + F.col("county_correction"))
-    paths = {f"ahead_{step}": F.greatest(F.col("stock") + step * drift, F.lit(0.0)) for step in range(1, horizon + 1)}
+    paths, risks = {}, {}
+    for steps in range(1, horizon + 1):
+        growth = permitted.years_unaccounted(steps) * drift + permitted.due(last_year, steps)
+        paths[f"ahead_{steps}"] = F.greatest(F.col("stock") + growth, F.lit(0.0))
+        risks[f"risk_{steps}"] = permitted.risk(last_year, steps)
     nodes = _summed_to_all_levels(
-        pooled.withColumns({**paths, "pooled_variance": size * F.col("pool_variance")}),
-        ["stock", "pooled_variance", *changes, *paths],
+        pooled.withColumns({**paths, **risks, "pooled_variance": size * F.col("pool_variance")}),
+        ["stock", "pooled_variance", *changes, *paths, *risks],
     )
 
     step = F.col("offset") + 1
     yearly_variance = own_weight * _variance(changes) + (1 - own_weight) * F.col("pooled_variance")
-    variance = F.col("yearly_variance") * step * (1 + step / max(len(changes), 1))
+    uncertain = F.lit([permitted.years_uncertain(steps) for steps in range(horizon + 1)])[step]
+    variance = F.col("yearly_variance") * uncertain * (1 + step / max(len(changes), 1)) + F.col("risks")[step - 1]
     margin = NormalDist().inv_cdf(0.5 + coverage / 2) * F.sqrt(variance)
-    ahead = nodes.select(*NODE, "stock", yearly_variance.alias("yearly_variance"), F.array(*paths).alias("path"))
+    ahead = nodes.withColumns({"yearly_variance": yearly_variance, "path": F.array(*paths), "risks": F.array(*risks)})
     return ahead.select("*", F.posexplode("path").alias("offset", "forecast")).select(
         *NODE,
         (step + last_year).alias("year"),
@@ -81,23 +96,31 @@ def forecast_dwellings(
     )
 
 
-def backtest(facts: DataFrame, parcels: DataFrame, housing: DataFrame, held_out_years: int = 3) -> DataFrame:
-    """Forecast the last year without the last ``held_out_years``, and score each level against what happened.
+def backtest(
+    facts: DataFrame, parcels: DataFrame, housing: DataFrame, held_out_years: int = 3, permits: DataFrame | None = None
+) -> DataFrame:
+    """Forecast each of the last ``held_out_years`` without them, and score each level, zone class and horizon.
 
     The ``no_change_`` errors are those of assuming that nothing is built. Forecasts that add up are
     expected values, which the root mean squared error measures. Most tracts build nothing in a few
-    years, so at their level no change is hard to beat on the mean absolute error.
+    years, so without permits no change is hard to beat on their mean absolute error.
     """
-    years = _years_with_facts(facts)
-    last_year = max(years, default=0)
-    past = facts.where(F.col("estimate_year") <= last_year - held_out_years)
-    forecasts = forecast_dwellings(past, parcels, housing, held_out_years).where(F.col("year") == last_year)
-    actual = _summed_to_all_levels(_area_history(facts, parcels, years, PLANNED_STATION_AREAS), ["stock"])
+    if held_out_years < 1:
+        raise ValueError("held_out_years must be at least 1")
+    years = _years_with_facts(facts) or [0]
+    held_out = [year for year in years if year > years[-1] - held_out_years]
+    known_through = max(set(years) - set(held_out), default=held_out[0] - 1)
+    past = facts.where(F.col("estimate_year") <= known_through)
+    forecasts = forecast_dwellings(past, parcels, housing, years[-1] - known_through, permits=permits)
+
+    stocks = {str(year): year for year in held_out}
+    outcomes = _summed_to_all_levels(_area_history(facts, parcels, years, PLANNED_STATION_AREAS, stocks), list(stocks))
+    actual = outcomes.unpivot(NODE, list(stocks), "year", "stock").withColumn("year", F.col("year").cast("int"))
     happened = F.zeroifnull("stock")
     errors = {"": F.col("forecast") - happened, "no_change_": F.col("last_units") - happened}
     return (
-        null_safe_left_join(forecasts, actual, NODE)
-        .groupBy("geo_level", "year")
+        null_safe_left_join(forecasts, actual, [*NODE, "year"])
+        .groupBy("geo_level", "zone_class", (F.col("year") - known_through).alias("horizon"), "year")
         .agg(
             F.count("*").alias("forecasts"),
             *(F.sqrt(F.avg(error * error)).alias(f"{prefix}rmse") for prefix, error in errors.items()),
@@ -118,30 +141,44 @@ def _comparable_years(years: Sequence[int]) -> list[int]:
     return [year for start, end in spans for year in range(start + 1, end + 1)]
 
 
-def _area_history(facts: DataFrame, parcels: DataFrame, years: Sequence[int], zone: Zone) -> DataFrame:
-    """One row per area: its ``stock`` in the last year and a column ``change_<year>`` per comparable year.
+def _locations(parcels: DataFrame, key: Sequence[str], zone: Zone) -> DataFrame:
+    zone_class = F.when(F.bool_or(zone.is_inside()), "in").when(F.bool_or(zone.is_outside()), "out").otherwise("other")
+    return parcels.groupBy(*key).agg(F.min("county_name"), F.min("tract_id"), zone_class).toDF(*key, *AREA)
+
+
+def _with_permits(areas: DataFrame, permits: DataFrame, parcels: DataFrame, years: list[int], zone: Zone) -> DataFrame:
+    """Add the permits on each area's parcels, as the snapshot of the last of ``years`` places them."""
+    per_parcel = permits.distinct().groupBy("parcel_id").agg(*permitted_by_year(years))
+    locations = _locations(parcels.where(ALL_YEARS.only(years[-1:]).selects_listing()), ["parcel_id"], zone)
+    sums = [F.sum(name).alias(name) for name in per_parcel.columns[1:]]
+    per_area = per_parcel.join(locations, "parcel_id").groupBy(*AREA).agg(*sums)
+    return null_safe_left_join(areas, per_area, AREA).fillna(0.0, per_parcel.columns[1:])
+
 
-    A listed parcel without a usable figure for the last year keeps its last known stock.
+def _area_history(
+    facts: DataFrame, parcels: DataFrame, years: Sequence[int], zone: Zone, stocks: Mapping[str, int]
+) -> DataFrame:
+    """One row per area: its ``stocks`` in the years given by column name, and ``change_<year>`` per comparable year.
+
+    A listed parcel without a usable figure for such a year keeps its last known stock.
     """
     timeline = ALL_YEARS.only(years)
-    last_year = max(years, default=0)
-    zone_class = F.when(F.bool_or(zone.is_inside()), "in").when(F.bool_or(zone.is_outside()), "out").otherwise("other")
-    locations = (
-        parcels.where(timeline.selects_listing())
-        .groupBy(*LISTING_KEY)
-        .agg(F.min("county_name").alias("county"), F.min("tract_id").alias("tract_id"), zone_class.alias("zone_class"))
-    )
+    locations = _locations(parcels.where(timeline.selects_listing()), LISTING_KEY, zone)
     parcel = trends.by_year(*LISTING_KEY)
     steps = (
         panel.yearly_sums(facts, timeline, "hu")
         .where("hu IS NOT NULL")
         .withColumn("change", F.col("hu") - F.lag("hu").over(parcel))
-        .withColumn("is_latest", F.lead("year").over(parcel).isNull())
+        .withColumn("next_year", F.lead("year").over(parcel))
         .join(locations, LISTING_KEY, "left")
     )
-    is_listed_now = F.col("zone_class").isNotNull() & (F.col("base_year") == timeline.snapshots.version_of(last_year))
-    is_current = (F.col("year") == last_year) | (F.col("is_latest") & is_listed_now)
-    figures = {"stock": F.when(is_current, F.col("hu"))}
+
+    def stock_in(year: int) -> Column:
+        is_listed = F.col("zone_class").isNotNull() & (F.col("base_year") == timeline.snapshots.version_of(year))
+        is_last_known = (F.col("year") < year) & (F.isnull("next_year") | (F.col("next_year") > year))
+        return F.when((F.col("year") == year) | (is_last_known & is_listed), F.col("hu"))
+
+    figures = {name: stock_in(year) for name, year in stocks.items()}
     figures |= {f"change_{year}": F.when(F.col("year") == year, F.col("change")) for year in _comparable_years(years)}
     return steps.groupBy("county", "tract_id", F.coalesce("zone_class", F.lit("other")).alias("zone_class")).agg(
         *(F.zeroifnull(F.sum(value)).alias(name) for name, value in figures.items())
@@ -175,6 +212,8 @@ def _with_pooled_rates(areas: DataFrame, published_rates: DataFrame) -> DataFram
     pool = F.struct("county", "zone_class").alias("pool")
     county = Window.partitionBy("county")
     county_rate = F.try_divide(F.sum("drift").over(county), F.sum("size").over(county))
+    overall_variance = areas.agg(F.try_divide(F.sum("variance"), F.sum("size"))).scalar()
+    variance = (F.col("variance") + PRIOR_DWELLINGS * overall_variance) / (F.col("size") + PRIOR_DWELLINGS)
     pools = (
         areas.groupBy("county", "zone_class")
         .agg(*(F.sum(name).alias(name) for name in ("size", "drift", "variance")))
@@ -182,7 +221,7 @@ def _with_pooled_rates(areas: DataFrame, published_rates: DataFrame) -> DataFram
         .select(
             pool,
             F.try_divide("drift", "size").alias("pool_rate"),
-            F.try_divide("variance", "size").alias("pool_variance"),
+            variance.alias("pool_variance"),
             (PUBLISHED_WEIGHT * (F.col("published_rate") - county_rate)).alias("county_correction"),
         )
         .fillna(0.0)

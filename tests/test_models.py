@@ -1,5 +1,9 @@
 """Models, judged on held-out accuracy, on their invariants and against brute force."""
 
+from datetime import date
+from functools import cache
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -173,9 +177,44 @@ def test_steady_growth_continues_and_missing_years_are_not_demolitions(spark, tm
     assert_rows(tract.select("year", "last_units", "forecast", "lower", "upper"), expected)
 
 
+def test_permitted_dwellings_are_expected_after_the_usual_delay(spark, tmp_path):
+    built_in = {1: 2020, 2: 2022, 3: 2025}
+    facts = [
+        (key * 10_000 + year, key, 2020 if year < 2020 else max(year, 2022), year, 0.0, 8.0 * (year >= built))
+        for key, built in built_in.items()
+        for year in range(2018, 2024)
+    ]
+    parcels = [(key, key, 2018, "King", None, key) for key in built_in]
+    permits = [(key, key, "new", 10, date(built - 2, 1, 1)) for key, built in built_in.items()]
+    awkward.write_tables(tmp_path, {"parcel_facts": facts, "parcel_dim": parcels, "building_permits": permits * 2})
+    forecasts = estimates.small_area_housing_forecast(spark, str(tmp_path), horizon=2).where("zone_class = 'all'")
+    expected = [(key, year, 8 * (year >= built)) for key, built in built_in.items() for year in (2024, 2025)]
+    assert_rows(forecasts.where("geo_level = 'tract'").select("tract_id", "year", "forecast"), expected)
+
+
+@cache
+def backtest_scores(spark, folder):
+    return estimates.small_area_forecast_backtest(spark, folder).toPandas()
+
+
+def pooled(scores, level, measure, power=1):
+    own = scores[scores.geo_level == level]
+    return ((own[measure] ** power * own.forecasts).sum() / own.forecasts.sum()) ** (1 / power)
+
+
 def test_forecasts_beat_no_change_on_held_out_years(spark, large_sample_dir):
-    levels = {row.geo_level: row for row in estimates.small_area_forecast_backtest(spark, large_sample_dir).collect()}
-    assert set(levels) == {"region", "county", "tract"}
-    assert all(level.rmse < 0.9 * level.no_change_rmse for level in levels.values())
-    assert all(levels[name].mae < 0.5 * levels[name].no_change_mae for name in ("region", "county"))
-    assert 0.85 <= levels["tract"].share_in_range <= 0.98
+    scores = backtest_scores(spark, large_sample_dir).query("horizon == 3")
+    for level in ("region", "county", "tract"):
+        assert pooled(scores, level, "rmse", 2) < 0.9 * pooled(scores, level, "no_change_rmse", 2)
+    for level in ("region", "county"):
+        assert pooled(scores, level, "mae") < 0.5 * pooled(scores, level, "no_change_mae")
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "large_sample_dir"])
+def test_every_held_out_year_is_scored_and_the_ranges_cover_it(spark, request, folder):
+    scores = backtest_scores(spark, request.getfixturevalue(folder))
+    wanted = product(["county", "region", "tract"], ["all", "in", "other", "out"], [1, 2, 3])
+    assert sorted(zip(scores.geo_level, scores.zone_class, scores.horizon)) == list(wanted)
+    assert pooled(scores, "tract", "mae") < pooled(scores, "tract", "no_change_mae")
+    assert 0.85 <= pooled(scores, "tract", "share_in_range") <= 0.98
+    assert 0.80 <= pooled(scores, "county", "share_in_range")
