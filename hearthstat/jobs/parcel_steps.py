@@ -70,7 +70,8 @@ def dimension_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each parcel contributes per year, under the county and zone class of that year's snapshot."""
     facts, parcels = read_parcel_tables(spark, data_dir)
-    listed = panel.parcel_years(facts, parcels, panel.county_and_zone(parcels, PLANNED_STATION_AREAS), ALL_YEARS)
+    listings = panel.reduced_listings(parcels, panel.county_and_zone(parcels, PLANNED_STATION_AREAS))
+    listed = panel.with_listings(panel.folded_facts(facts, ALL_YEARS, panel.COUNTED), listings)
     return listed.select("parcel_dim_id", "year", "base_year", "county", "zone_class", "fact_rows", *MEASURES)
 
 
@@ -110,13 +111,13 @@ def zone_growth_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_half_even(spark: SparkSession, data_dir: str, decimals: int = 0) -> DataFrame:
     """Each parcel's yearly sums, rounded as reports round: ties go to the even digit."""
-    sums = panel.yearly_sums(read_table(spark, data_dir, "parcel_facts"), ALL_YEARS, *MEASURES)
+    sums = panel.unfold_years(panel.folded_facts(read_table(spark, data_dir, "parcel_facts"), ALL_YEARS))
     return sums.select("parcel_dim_id", "year", *(rounded(name, decimals).alias(name) for name in MEASURES))
 
 
 def ieee_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parcel's yearly persons per dwelling: NaN on empty land, infinite where people have no dwelling."""
-    sums = panel.yearly_sums(read_table(spark, data_dir, "parcel_facts"), ALL_YEARS, "pop", "hu")
+    sums = panel.unfold_years(panel.folded_facts(read_table(spark, data_dir, "parcel_facts"), ALL_YEARS, ["pop", "hu"]))
     return sums.select("parcel_dim_id", "year", "pop", "hu", ratio("pop", "hu").alias("persons_per_unit"))
 
 

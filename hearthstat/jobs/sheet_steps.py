@@ -112,18 +112,18 @@ def period_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_splice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One population figure per county and year: the closed series, continued by the current one."""
-    return sheets.county_population(*read_population_sheets(spark, data_dir))
+    """Every county figure of the closed series, continued by the current one. Repeats stay, as in the report."""
+    return sheets.spliced_population(*read_population_sheets(spark, data_dir))
 
 
 def period_change(spark: SparkSession, data_dir: str, decimals: int = 0) -> DataFrame:
-    """Each county's spliced population with its change since the previous present year."""
-    return trends.with_changes(series_splice(spark, data_dir), ["county"], ["population"], decimals)
+    """Each county's spliced population with its change since the row before."""
+    return growth_fraction(spark, data_dir, decimals).drop("population_per")
 
 
 def growth_fraction(spark: SparkSession, data_dir: str, decimals: int = 0) -> DataFrame:
     """Each county's spliced population with its change as a fraction of the current level."""
-    return trends.with_growth_fraction(period_change(spark, data_dir, decimals), "population")
+    return population.with_change_and_growth(series_splice(spark, data_dir), decimals=decimals)
 
 
 def period_total(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,2 +1,2 @@
--- One population figure per county and year.
-SELECT * FROM county_population
+-- Both county series as one, repeats included.
+SELECT * REPLACE (if(series = 'intercensal', year - 1959, cell_no)::INT AS cell_no) FROM spliced_series
