@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthstat.plans import audits, releases, sketches
+from hearthstat.plans import audits, permits, releases, sketches
 from hearthstat.sources.stored import OutputFolder
 from hearthstat.sources.tables import read_parcel_tables, read_population_sheets, read_table, read_tables
 
@@ -13,6 +13,12 @@ def parcel_county_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     return audits.parcels_against_counties(*read_parcel_tables(spark, data_dir), *published)
 
 
+def permit_estimate_reconciliation(spark: SparkSession, data_dir: str, min_share: float = 0.5) -> DataFrame:
+    """Every permit for new dwellings followed into the parcel estimates, to see whether and when they appear."""
+    issued = read_table(spark, data_dir, "building_permits")
+    return permits.permit_outcomes(issued, *read_parcel_tables(spark, data_dir), min_share)
+
+
 def housing_type_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places and years whose three structure types don't add up to the published total."""
     return audits.types_against_total(read_table(spark, data_dir, "housing_sheet"))

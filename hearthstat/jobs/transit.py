@@ -1,50 +1,80 @@
-"""Closer looks at growth near transit."""
+"""Closer looks at growth near transit. Years, zone column and decimals default to those of the transit report."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthstat.functions.columns import require_columns
+from hearthstat.functions.versions import ALL_YEARS, REPORT_YEARS
+from hearthstat.functions.zones import PLANNED_STATION_AREAS, Zone
 from hearthstat.plans import boundaries, transit
 from hearthstat.sources.tables import read_parcel_tables, read_table
 from hearthstat.sources.workspace import new_folder
 
+YEARS = REPORT_YEARS.years
+ZONE = PLANNED_STATION_AREAS.column
+
+
+def _inputs(spark: SparkSession, data_dir: str, years: Iterable[int], zone_column: str) -> dict:
+    facts, parcels = read_parcel_tables(spark, data_dir)
+    require_columns(parcels, [zone_column], "parcel_dim")
+    return {"facts": facts, "parcels": parcels, "timeline": ALL_YEARS.only(years), "zone": Zone(zone_column)}
+
 
-def transit_growth_by_tract(spark: SparkSession, data_dir: str) -> DataFrame:
+def transit_growth_by_tract(
+    spark: SparkSession, data_dir: str, years: Iterable[int] = YEARS, zone_column: str = ZONE, decimals: int = 0
+) -> DataFrame:
     """The transit report's measures for every tract."""
-    return transit.growth_by_area(*read_parcel_tables(spark, data_dir), "tract_id")
+    return transit.growth_by_area(**_inputs(spark, data_dir, years, zone_column), decimals=decimals)
 
 
-def transit_growth_all_zone_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def transit_growth_all_zone_definitions(
+    spark: SparkSession, data_dir: str, years: Iterable[int] = YEARS, decimals: int = 0
+) -> DataFrame:
     """The share of housing growth near transit under every zone definition that the parcel table offers."""
-    return boundaries.growth_by_zone_definition(*read_parcel_tables(spark, data_dir))
+    return boundaries.growth_by_zone_definition(*read_parcel_tables(spark, data_dir), ALL_YEARS.only(years), decimals)
 
 
-def zone_label_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_label_totals(
+    spark: SparkSession, data_dir: str, years: Iterable[int] = YEARS, zone_column: str = ZONE, decimals: int = 0
+) -> DataFrame:
     """Totals for every zone label beside the county's, showing what falls into neither reported zone."""
-    return transit.zone_label_totals(*read_parcel_tables(spark, data_dir))
+    return transit.zone_label_totals(**_inputs(spark, data_dir, years, zone_column), decimals=decimals)
 
 
-def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def geography_rollup(
+    spark: SparkSession, data_dir: str, years: Iterable[int] = YEARS, zone_column: str = ZONE, decimals: int = 0
+) -> DataFrame:
     """Yearly totals for the region, counties, cities and tracts in one table."""
-    return transit.geography_rollup(*read_parcel_tables(spark, data_dir))
+    return transit.geography_rollup(**_inputs(spark, data_dir, years, zone_column), decimals=decimals)
 
 
-def occupancy_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+def occupancy_by_zone(
+    spark: SparkSession, data_dir: str, years: Iterable[int] = YEARS, zone_column: str = ZONE
+) -> DataFrame:
     """Occupancy rate and persons per household inside and outside station areas."""
-    return transit.occupancy_by_zone(*read_parcel_tables(spark, data_dir))
+    return transit.occupancy_by_zone(**_inputs(spark, data_dir, years, zone_column))
 
 
-def cumulative_transit_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def cumulative_transit_share(
+    spark: SparkSession, data_dir: str, years: Iterable[int] = YEARS, zone_column: str = ZONE, decimals: int = 0
+) -> DataFrame:
     """The station areas' share of housing growth since the first year and over five years."""
-    return transit.cumulative_transit_share(*read_parcel_tables(spark, data_dir))
+    return transit.cumulative_transit_share(**_inputs(spark, data_dir, years, zone_column), decimals=decimals)
 
 
-def snapshot_zone_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_zone_transitions(
+    spark: SparkSession, data_dir: str, earlier: int = 2014, later: int = 2018, zone_column: str = ZONE
+) -> DataFrame:
     """How many parcels entered or left station areas, appeared or vanished between the snapshots."""
-    return boundaries.zone_transitions(read_table(spark, data_dir, "parcel_dim"))
+    return boundaries.zone_transitions(read_table(spark, data_dir, "parcel_dim"), earlier, later, Zone(zone_column))
 
 
-def constant_boundary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def constant_boundary_growth(
+    spark: SparkSession, data_dir: str, years: Iterable[int] = YEARS, zone_column: str = ZONE
+) -> DataFrame:
     """Station-area housing restated on the 2018 boundaries, which separates building from redrawing."""
-    return boundaries.constant_boundary_growth(*read_parcel_tables(spark, data_dir))
+    return boundaries.constant_boundary_growth(**_inputs(spark, data_dir, years, zone_column))
 
 
 def zone_definition_overlap(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
@@ -52,12 +82,14 @@ def zone_definition_overlap(spark: SparkSession, data_dir: str, year: int = 2023
     return boundaries.zone_definition_overlap(*read_parcel_tables(spark, data_dir), year)
 
 
-def tract_year_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tract_year_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, years: Iterable[int] = YEARS, decimals: int = 0
+) -> DataFrame:
     """Export dwellings per tract as CSV files with a column per year, and return what the files hold.
 
     ``output_dir`` must not exist yet. No file has more lines than a spreadsheet can open.
     """
-    matrix = transit.tract_year_matrix(*read_parcel_tables(spark, data_dir))
+    matrix = transit.tract_year_matrix(*read_parcel_tables(spark, data_dir), ALL_YEARS.only(years), decimals)
     folder = output_dir or new_folder(spark, "tract-year-matrix")
     matrix.write.option("maxRecordsPerFile", 1_000_000).csv(folder, header=True)
     return spark.read.csv(folder, matrix.schema, header=True)

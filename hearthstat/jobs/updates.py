@@ -5,7 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthstat.plans import incremental
+from hearthstat.functions.versions import ALL_YEARS, REPORT_YEARS
+from hearthstat.functions.zones import PLANNED_STATION_AREAS, Zone
+from hearthstat.plans import history, incremental
 from hearthstat.sources.stored import OutputFolder
 from hearthstat.sources.tables import read_parcel_tables, read_table
 
@@ -30,8 +32,38 @@ def latest_estimate_upsert(
     return table.read()
 
 
+def parcel_history_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    snapshots: Iterable[int] | None = None,
+    complete_snapshots: Iterable[int] = history.COMPLETE_SNAPSHOTS,
+) -> DataFrame:
+    """Keep a history of each parcel's county, tract, land use and transit zone, by merging snapshots into it.
+
+    A version is valid from the snapshot that brought it until one that lists the parcel otherwise,
+    or until a complete snapshot that lacks the parcel. The given ``snapshots`` are merged in the
+    given order, which makes no difference; by default all of them, oldest first.
+    """
+    parcels = read_table(spark, data_dir, "parcel_dim").where("parcel_id IS NOT NULL")
+    present, states = parcels.agg(F.collect_set("base_year")).first()[0], history.parcel_states(parcels)
+    output, complete = OutputFolder(spark, output_dir, "parcel-history"), set(complete_snapshots)
+    versions, merged = output.table("parcel_history"), output.table("parcel_states", ["base_year"])
+    for base_year in sorted(present) if snapshots is None else snapshots:
+        if base_year not in present:
+            raise ValueError(f"parcel_dim has no snapshot {base_year}")
+        history.merge_snapshot(versions, merged, states, base_year, complete)
+    return (versions if versions.exists() else versions.replace(history.no_versions(states))).read()
+
+
 def transit_backfill_restart(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, years_per_run: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    years_per_run: int = 7,
+    years: Iterable[int] = REPORT_YEARS.years,
+    zone_column: str = PLANNED_STATION_AREAS.column,
+    decimals: int = 0,
 ) -> DataFrame:
     """Backfill the transit report's yearly totals in runs that each stop after ``years_per_run`` years.
 
@@ -42,23 +74,33 @@ def transit_backfill_restart(
         raise ValueError("years_per_run must be at least 1")
     facts, parcels = read_parcel_tables(spark, data_dir)
     table = OutputFolder(spark, output_dir, "transit-backfill").table("yearly_totals", ["year"])
-    while incremental.unfinished_years(table):
-        incremental.backfill_yearly_totals(table, facts, parcels, max_years=years_per_run)
-    return table.read()
+    timeline = ALL_YEARS.only(years)
+    while True:
+        incremental.backfill_yearly_totals(table, facts, parcels, timeline, Zone(zone_column), decimals, years_per_run)
+        if not incremental.unfinished_years(table, timeline):
+            return table.read()
 
 
 def transit_report_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_build_before: str = "2024-01-01"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_build_before: str = "2024-01-01",
+    years: Iterable[int] | None = None,
+    zone_column: str = PLANNED_STATION_AREAS.column,
+    decimals: int = 0,
 ) -> DataFrame:
     """Add late facts and new years to stored county dwellings, and tell which rows that changed.
 
     Where nothing is stored yet, the table is first built as it stood on ``first_build_before``.
+    Sums are kept for every year; ``years`` chooses those that the report shows.
     """
     facts, parcels = read_parcel_tables(spark, data_dir)
     output = OutputFolder(spark, output_dir, "transit-refresh")
     totals = output.table("zone_dwellings")
     if not totals.exists():
         early = facts.where(F.col("loaded_at") < F.lit(first_build_before).cast("timestamp_ntz"))
-        incremental.refresh_zone_totals(totals, early, parcels)
-    incremental.refresh_zone_totals(totals, facts, parcels)
-    return output.table("county_dwellings").replace(incremental.refreshed_report(totals.read())).read()
+        incremental.refresh_zone_totals(totals, early, parcels, Zone(zone_column))
+    incremental.refresh_zone_totals(totals, facts, parcels, Zone(zone_column))
+    shown = totals.read() if years is None else totals.read().where(F.col("year").isin(list(years)))
+    return output.table("county_dwellings").replace(incremental.refreshed_report(shown, decimals)).read()

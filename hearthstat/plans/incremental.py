@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from hearthstat.functions.numeric import strict_sum
 from hearthstat.functions.versions import ALL_YEARS, REPORT_YEARS, Timeline
+from hearthstat.functions.zones import PLANNED_STATION_AREAS, Zone
 from hearthstat.operators.joins import null_safe_left_join
 from hearthstat.operators.merge import accumulate, newest_per_key, upsert
 from hearthstat.operators.trends import with_changes
 from hearthstat.plans import panel, releases, transit
 from hearthstat.plans.editions import ESTIMATE_KEY, PLACE_SERIES, place_estimates
 from hearthstat.sources import workbooks
-from hearthstat.sources.stored import StoredTable
+from hearthstat.sources.stored import BucketedTable, StoredTable
 
 
 def merge_releases(table: StoredTable, facts: DataFrame) -> None:
@@ -28,18 +29,25 @@ def merge_releases(table: StoredTable, facts: DataFrame) -> None:
     table.replace_partitions(upsert(stored, releases.parcel_estimates(facts), releases.PARCEL_YEAR, "ofm_vintage"))
 
 
-def merge_editions(table: StoredTable, files: DataFrame) -> None:
-    """Merge workbooks into a table of the current estimate per place, year and measure.
+def merge_editions(table: BucketedTable, blocks: DataFrame) -> None:
+    """Merge stored workbook blocks into the current estimates per place, year and measure, bucketed by region.
 
     The greatest edition wins, then the greatest workbook id, then the topmost and leftmost cell,
     so the order of arrival never matters. A winning cell without a number clears an older one.
     """
-    blocks = {series: workbooks.open_workbooks(files.where(F.col("series") == series)) for series in PLACE_SERIES}
-    offers = reduce(DataFrame.unionByName, (place_estimates(blocks[series], series) for series in PLACE_SERIES))
+    offers = reduce(DataFrame.unionByName, (place_estimates(blocks, series) for series in PLACE_SERIES))
     if table.exists():
-        offers = offers.unionByName(table.read(), allowMissingColumns=True)
+        touched = table.buckets_of(blocks.where(workbooks.is_usable()))
+        offers = offers.unionByName(table.read(touched), allowMissingColumns=True)
     precedence = ["edition_year", "workbook_id", -F.col("row_id"), -F.col("cell_no")]
-    table.replace(newest_per_key(offers, ESTIMATE_KEY, precedence).drop("row_id", "cell_no"))
+    table.replace_buckets(newest_per_key(offers, ESTIMATE_KEY, precedence).drop("row_id", "cell_no"))
+
+
+def _same_settings(table: StoredTable, **settings) -> dict:
+    """Refuse to add to totals that were taken in another way."""
+    if (stored := table.progress().get("settings", settings)) != settings:
+        raise ValueError(f"{table.path} was built with {stored}; use another output folder for {settings}")
+    return settings
 
 
 def unfinished_years(table: StoredTable, timeline: Timeline = REPORT_YEARS) -> list[int]:
@@ -53,6 +61,8 @@ def backfill_yearly_totals(
     facts: DataFrame,
     parcels: DataFrame,
     timeline: Timeline = REPORT_YEARS,
+    zone: Zone = PLANNED_STATION_AREAS,
+    decimals: int = 0,
     max_years: int | None = None,
 ) -> None:
     """Add the transit totals of the unfinished years, or of the first ``max_years``, to a table divided by ``year``.
@@ -61,13 +71,16 @@ def backfill_yearly_totals(
     skips them, and it disregards whatever a broken run left behind.
     """
     years = unfinished_years(table, timeline)[:max_years]
-    if years:
+    settings = _same_settings(table, zone_column=zone.column, decimals=decimals)
+    if years or not table.exists():
         finished = sorted([*table.progress().get("finished_years", []), *years])
-        totals = transit.yearly_totals(facts, parcels, timeline.only(years))
-        table.replace_partitions(totals, years, finished_years=finished)
+        totals = transit.yearly_totals(facts, parcels, timeline.only(years), zone, decimals)
+        table.replace_partitions(totals, years, finished_years=finished, settings=settings)
 
 
-def refresh_zone_totals(table: StoredTable, facts: DataFrame, parcels: DataFrame) -> None:
+def refresh_zone_totals(
+    table: StoredTable, facts: DataFrame, parcels: DataFrame, zone: Zone = PLANNED_STATION_AREAS
+) -> None:
     """Add the facts loaded since the last run to stored, unrounded dwellings per year, county and zone class.
 
     The first run builds the table; later ones also keep the sums they found, marked ``is_earlier``.
@@ -75,7 +88,7 @@ def refresh_zone_totals(table: StoredTable, facts: DataFrame, parcels: DataFrame
     fact is added twice, and repeating a refresh changes nothing. If a fact turns up with an older
     ``loaded_at``, its year's count gives it away, and that year alone is summed anew.
     """
-    progress = table.progress()
+    progress, settings = table.progress(), _same_settings(table, zone_column=zone.column)
     counted = dict(progress.get("facts_per_year", []))
     is_new = ~_loaded_by(progress.get("loaded_through"))
     years = (
@@ -92,28 +105,29 @@ def refresh_zone_totals(table: StoredTable, facts: DataFrame, parcels: DataFrame
 
     latest = max((loaded for *_, loaded in years), default=None)
     arrived = facts.where((is_new | F.col("estimate_year").isin(stale)) & _loaded_by(latest))
-    totals = panel.zone_class_totals(arrived, parcels, ALL_YEARS).select(
+    totals = panel.zone_class_totals(arrived, parcels, ALL_YEARS, zone).select(
         "year", "county", "zone_class", F.lit(False).alias("is_earlier"), "hu"
     )
     if table.exists():
         earlier = table.read().where("NOT is_earlier")
         merged = accumulate(earlier.where(~F.col("year").isin(stale)), totals, {"hu": strict_sum})
         totals = merged.unionByName(earlier.withColumn("is_earlier", F.lit(True)))
-    table.replace(totals, loaded_through=latest, facts_per_year=sorted(present.items()), refreshed=table.exists())
+    counts = sorted(present.items())
+    table.replace(totals, loaded_through=latest, facts_per_year=counts, refreshed=table.exists(), settings=settings)
 
 
 def _loaded_by(moment: str | None) -> Column:
     return F.col("loaded_at") <= F.lit(moment).cast("timestamp_ntz") if moment else F.lit(False)
 
 
-def refreshed_report(totals: DataFrame) -> DataFrame:
+def refreshed_report(totals: DataFrame, decimals: int = 0) -> DataFrame:
     """County dwellings and their changes from `refresh_zone_totals`, with what the last refresh did to each row.
 
     Changes are derived from the whole series, so a late fact also corrects the following year.
     """
     numbers = ["hu", "hu_in_hct", "hu_chg", "hu_in_hct_chg"]
-    sums = totals.groupBy("is_earlier", "year", "county").agg(*transit.zone_sums(["hu"], ["in"]))
-    reports = with_changes(sums, ["is_earlier", "county"], ["hu", "hu_in_hct"], 0)
+    sums = totals.groupBy("is_earlier", "year", "county").agg(*transit.zone_sums(["hu"], ["in"], decimals))
+    reports = with_changes(sums, ["is_earlier", "county"], ["hu", "hu_in_hct"], decimals)
     earlier = reports.where("is_earlier").select("year", "county", F.struct(*numbers).alias("earlier"))
     outcome = (
         F.when(F.col("earlier").isNull(), "inserted")

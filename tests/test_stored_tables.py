@@ -4,6 +4,7 @@ import logging
 from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,8 +15,8 @@ from hearthstat.plans import incremental
 from hearthstat.sources import workspace
 from hearthstat.sources.tables import read_parcel_tables, read_table
 from tests.support import awkward
-from tests.support.compare import assert_matches_sql, assert_rows, records
-from tests.support.faults import stopping_before_commit
+from tests.support.compare import assert_matches_sql, assert_rows, files_under, records
+from tests.support.faults import stopping_after_moves, stopping_before_commit
 
 
 def stored(spark, folder, name):
@@ -26,7 +27,7 @@ def files_outside(table, partition):
     return {path for path in table.inputFiles() if partition not in path}
 
 
-def test_partitions_are_replaced_emptied_and_appended_to(spark, tmp_path):
+def test_partitions_are_replaced_and_emptied(spark, tmp_path):
     def rows(*values):
         return spark.createDataFrame(values, "name string, year int")
 
@@ -36,29 +37,56 @@ def test_partitions_are_replaced_emptied_and_appended_to(spark, tmp_path):
         table.read()
     assert table.replace(rows()).read().dtypes == rows().dtypes
 
-    first_edition = table.replace(rows(("a", 1), ("b", 2), ("c", 3)), step=1).read()
-    table.replace_partitions(rows(("d", 2)), [3]).append(rows(("e", 1)), note="late")
-    assert_rows(table.read(), [("a", 1), ("e", 1), ("d", 2)])
-    assert_rows(table.read_last_write(), [("e", 1)])
-    assert_rows(first_edition, [("a", 1), ("b", 2), ("c", 3)])
+    table.replace(rows(("a", 1), ("b", 2), ("c", 3)), step=1).replace_partitions(rows(("d", 2)), [3], note="late")
+    for reading in (table.read(), spark.read.parquet(table.path)):
+        assert_rows(reading, [("a", 1), ("d", 2)])
     assert table.progress() == {"step": 1, "note": "late"}
 
 
-def test_a_large_cluster_gathers_partitions_before_writing(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("hearthstat.sources.stored.MAX_CORES_WITHOUT_REBALANCE", 0)
+def test_any_parquet_reader_sees_each_committed_row_once(spark, tmp_path):
+    table = StoredTable(spark, f"{tmp_path}/numbers").replace(spark.range(50)).replace(spark.range(2))
+    table.append(spark.range(2, 3))
+    with stopping_before_commit("numbers"):
+        table.replace(spark.range(100))
+    expected = [(0,), (1,), (2,)]
+    assert_rows(table.read(), expected)
+    assert_rows(spark.read.parquet(table.path), expected)
+    assert duckdb.sql(f"FROM '{table.path}/**/*.parquet' ORDER BY id").fetchall() == expected
+    leftovers = duckdb.read_parquet([str(path) for path in files_under(*table.unused_folders())])
+    assert len(leftovers) == 50 + 100
+
+
+@pytest.mark.parametrize("moves_done", range(5))
+def test_a_stop_between_renames_doubles_nothing_and_is_finished_later(spark, tmp_path, moves_done):
+    def edition(name):
+        return spark.range(1, 3).select(F.lit(name).alias("name"), F.col("id").cast("int").alias("year"))
+
+    table = StoredTable(spark, f"{tmp_path}/years", ["year"]).replace(edition("old"))
+    with stopping_after_moves(moves_done):
+        table.replace_partitions(edition("new"), step=2)
+    years = [row.year for row in spark.read.parquet(table.path).collect()]
+    assert len(years) == len(set(years))
+    assert table.progress() == {"step": 2}
+    assert_rows(spark.read.parquet(table.path), [("new", 1), ("new", 2)])
+
+
+def test_a_folder_of_other_files_is_not_taken_over(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/numbers")
+    with pytest.raises(FileExistsError):
+        StoredTable(spark, f"{tmp_path}/numbers").replace(spark.range(1))
+    assert spark.read.parquet(f"{tmp_path}/numbers").count() == 3
+
+
+def test_partitions_are_gathered_before_writing(spark, tmp_path):
     scattered = spark.range(0, 90, 1, 10).selectExpr("id", "id % 3 AS year")
-    table = StoredTable(spark, str(tmp_path), ["year"]).replace(scattered)
+    table = StoredTable(spark, f"{tmp_path}/numbers", ["year"]).replace(scattered)
     assert len(table.read().inputFiles()) == 3
     assert_rows(table.read(), scattered.collect())
 
 
-def test_a_stopped_write_is_never_visible(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path / "numbers")).replace(spark.range(2))
-    with stopping_before_commit("numbers"):
-        table.replace(spark.range(100))
-    assert_rows(table.read(), [(0,), (1,)])
-    (leftover,) = table.unused_folders()
-    assert spark.read.parquet(leftover).count() == 100
+def test_a_local_session_without_a_shared_folder_keeps_its_checkpoint_directory():
+    local = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None))
+    assert Path(workspace.shared_folder(local)).is_dir()
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -78,7 +106,22 @@ def test_publishing_again_after_a_stop_gives_whole_reports_once(spark, awkward_d
     assert not StoredTable(spark, f"{tmp_path}/transit_area_growth").exists()
     reports.trend_reports_publish(spark, awkward_dir, str(tmp_path))
     for job in (reports.population_trend, reports.housing_stock_trend, reports.transit_area_growth):
-        assert_matches_sql(stored(spark, tmp_path, job.__name__), specification_sql(job), awkward_dir)
+        assert_matches_sql(spark.read.parquet(f"{tmp_path}/{job.__name__}"), specification_sql(job), awkward_dir)
+
+
+def test_a_new_year_is_published_backfilled_and_refreshed_under_another_zone(spark, awkward_dir, tmp_path):
+    choice = {"years": [2023, 2024], "zone_column": "hct_frequent_bus_area", "decimals": 1}
+    expected = reports.transit_area_growth(spark, awkward_dir, **choice)
+    reports.trend_reports_publish(spark, awkward_dir, str(tmp_path), **choice)
+    assert_rows(spark.read.parquet(f"{tmp_path}/transit_area_growth"), expected.collect())
+
+    king = expected.where("geography = 'King'").select("year", "hu", "hu_in_hct").collect()
+    assert [row.year for row in king] == [2023, 2024]
+    for job in (updates.transit_backfill_restart, updates.transit_report_refresh):
+        result = job(spark, awkward_dir, str(tmp_path), **choice)
+        assert_rows(result.where("county = 'King'").select("year", "hu", "hu_in_hct"), king)
+        with pytest.raises(ValueError, match="was built with.*hct_frequent_bus_area"):
+            job(spark, awkward_dir, str(tmp_path))
 
 
 def test_nothing_is_published_from_incomplete_inputs(spark, sample_dir, tmp_path):
@@ -134,6 +177,23 @@ def test_reloading_a_release_replaces_only_that_release(spark, awkward_dir, tmp_
     assert all("/estimate_year=" in path for path in after.inputFiles())
 
 
+def test_a_stopped_load_changes_both_of_its_tables_or_neither(spark, tmp_path):
+    def load(first_id):
+        facts = [(first_id, 1, 2022, 2022, 1.0, 1.0, 1.0), (first_id + 1, None, 2022, 2022, 1.0, 1.0, 1.0)]
+        loads.parcel_facts_load(spark, awkward.write_tables(tmp_path, {"parcel_facts": facts}), f"{tmp_path}/output")
+
+    def stored_ids():
+        return [stored(spark, f"{tmp_path}/output", name).first()[0] for name in ("parcel_facts", "quarantined_facts")]
+
+    load(10)
+    with stopping_before_commit("parcel_facts"):
+        load(20)
+    assert stored_ids() == [10, 11]
+    with stopping_after_moves(0):
+        load(30)
+    assert stored_ids() == [30, 31]
+
+
 def test_loaded_facts_are_an_input_for_other_jobs(spark, awkward_dir, tmp_path):
     accepted = loads.parcel_facts_load(spark, awkward_dir, str(tmp_path)).where("status = 'accepted'")
     profile = quality.release_coverage(spark, str(tmp_path))
@@ -154,6 +214,15 @@ def test_releases_merge_to_the_same_table_in_any_order(spark, awkward_dir, tmp_p
     assert_matches_sql(table, specification_sql(updates.latest_estimate_upsert), awkward_dir)
 
 
+def test_snapshots_merge_to_the_same_history_in_any_order_and_across_a_stop(spark, awkward_dir, tmp_path):
+    updates.parcel_history_upsert(spark, awkward_dir, str(tmp_path), [2023])
+    with stopping_before_commit("parcel_history"):
+        updates.parcel_history_upsert(spark, awkward_dir, str(tmp_path), [2014])
+    for snapshots in ([2018], [2023, 2018]):
+        versions = updates.parcel_history_upsert(spark, awkward_dir, str(tmp_path), snapshots)
+        assert_matches_sql(versions, specification_sql(updates.parcel_history_upsert), awkward_dir)
+
+
 def test_a_restarted_backfill_keeps_finished_years_and_discards_half_written_ones(spark, awkward_dir, tmp_path):
     table = StoredTable(spark, f"{tmp_path}/yearly_totals", ["year"])
     inputs = read_parcel_tables(spark, awkward_dir)
