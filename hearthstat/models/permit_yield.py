@@ -4,7 +4,7 @@ The inputs have a row per area, with columns ``change_<year>`` for its change in
 ``permits_<year>`` for the net dwellings permitted in the twelve months up to that year's estimate.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
