@@ -4,6 +4,7 @@ import inspect
 import re
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -39,10 +40,15 @@ _MODULES = (
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job modules."""
+    """Every job on population and housing."""
+    return jobs_of(*_MODULES)
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the given modules."""
     return {
         name: member
-        for module in _MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 import typing
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from types import UnionType
 
 from pyspark.errors import AnalysisException
@@ -27,11 +27,11 @@ def _parsing_of(annotation: object) -> dict:
     return {"type": annotation}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     """A parser whose subcommands and options mirror the jobs and their parameters."""
-    parser = argparse.ArgumentParser(prog="hearthstat", description="Population and housing trends on Apache Spark.")
+    parser = argparse.ArgumentParser(prog="hearthstat", description="Run one job on Apache Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _, source, *options = inspect.signature(job).parameters.values()
@@ -46,8 +46,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run(job: str, save: str | None, save_format: str, show: int, **options) -> None:
-    result = all_jobs()[job](build_session(), **options)
+def _run(job: Callable, save: str | None, save_format: str, show: int, **options) -> None:
+    result = job(build_session(), **options)
     if save:
         keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
         result.write.save(save, save_format, header=True, **keep_spaces)
@@ -55,11 +55,12 @@ def _run(job: str, save: str | None, save_format: str, show: int, **options) ->
         result.show(show, truncate=False)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
     """Run one job, and save or print its result. Refused input ends the run with its reason and no traceback."""
-    options = vars(build_parser().parse_args(arguments))
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
-        _run(**options)
+        _run(jobs[options.pop("job")], **options)
     except (ValueError, AnalysisException) as refusal:
         raise SystemExit(f"hearthstat: error: {refusal}") from refusal
