@@ -25,7 +25,7 @@ from hearthstat.llm.texts import blocks, split_at, utf8_bytes
 from hearthstat.sources.workspace import ship_package
 
 DIMENSIONS = 48
-# The mean of the word vectors, the mean product of neighbouring ones, and the logarithm of their number.
+# The mean of the word vectors, the mean squared step from one to the next, and the logarithm of their number.
 FEATURES = 2 * DIMENSIONS + 1
 INDEX_SIGNS = (1, -1, 1, -1)
 BLOCK_BYTES = 1 << 20
@@ -107,7 +107,8 @@ def _pool(vectors: np.ndarray, words: np.ndarray) -> np.ndarray:
     for start in range(0, len(words), WORDS_AT_ONCE):
         some = vectors.take(words[start : start + WORDS_AT_ONCE + 1], axis=0)
         features[:DIMENSIONS] += np.einsum("wd->d", some[:WORDS_AT_ONCE])
-        features[DIMENSIONS:-1] += np.einsum("wd,wd->d", some[:-1], some[1:])
+        steps = some[1:] - some[:-1]
+        features[DIMENSIONS:-1] += np.einsum("wd,wd->d", steps, steps)
     features /= max(len(words), 1)
     features[-1] = np.log1p(len(words))
     return features

@@ -40,7 +40,7 @@ def test_pooling_covers_whole_texts(monkeypatch):
     vectors = np.random.default_rng(1).normal(size=(BUCKETS, quality.DIMENSIONS))
     for text, features in zip(TEXTS, quality.pooled_features(vectors, pa.array(TEXTS)), strict=True):
         own = vectors[plain_buckets(text)]
-        sums = np.append(own.sum(axis=0), (own[:-1] * own[1:]).sum(axis=0))
+        sums = np.append(own.sum(axis=0), (np.diff(own, axis=0) ** 2).sum(axis=0))
         assert features == pytest.approx(np.append(sums / max(len(own), 1), np.log1p(len(own))))
 
 
