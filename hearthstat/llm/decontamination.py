@@ -173,7 +173,10 @@ def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[Items]:
 
 
 def _matches_by_key(docs: DataFrame, benchmark: DataFrame, error_rate: float, block_chars: int) -> DataFrame:
-    """One (key, match) row per document and item in it. The texts are scanned once for each block of items."""
+    """The key and ``matches`` of each contaminated document. The texts are scanned once for each block of items.
+
+    The result is stored, so Spark can broadcast it if it is small, and split a much-repeated row's task if not.
+    """
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")
     spark = docs.sparkSession
@@ -193,7 +196,8 @@ def _matches_by_key(docs: DataFrame, benchmark: DataFrame, error_rate: float, bl
         shared.unpersist()
         return stored
 
-    return reduce(lambda one, other: one.union(other), map(scan, _item_blocks(benchmark, block_chars)))
+    found = reduce(DataFrame.unionByName, map(scan, _item_blocks(benchmark, block_chars)))
+    return materialize(found.groupBy("key").agg(F.sort_array(F.collect_set("match")).alias("matches")), "contaminated")
 
 
 def benchmark_overlap(
@@ -206,11 +210,9 @@ def benchmark_overlap(
     a repeated document is returned as often, ids may be null, and other columns are ignored.
     No more than ``block_chars`` of the benchmark are broadcast at a time.
     """
-    found = _matches_by_key(docs, benchmark, error_rate, block_chars)
-    per_document = found.groupBy("key").agg(F.sort_array(F.collect_set("match")).alias("matches"))
     return (
         docs.select(document_key().alias("key"))
-        .join(per_document, "key", "left")
+        .join(_matches_by_key(docs, benchmark, error_rate, block_chars), "key", "left")
         .select(
             "key.doc_id",
             F.col("matches").isNotNull().alias("contaminated"),
@@ -223,5 +225,5 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, block_chars: int = ITEM_BLOCK_CHARS
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, in which `benchmark_overlap` finds no item."""
-    contaminated = _matches_by_key(docs, benchmark, error_rate, block_chars).select("key").distinct()
+    contaminated = _matches_by_key(docs, benchmark, error_rate, block_chars).select("key")
     return with_keys(docs).join(contaminated, "key", "left_anti").select("row.*")
