@@ -1,9 +1,9 @@
-"""Each operator applied to a whole table of a data folder, with one row of findings per input row."""
+"""Each operator applied to a whole table of a data folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthstat.llm import decontamination, exact_dedup, language, packing, quality, sharding, simhash, tokens
+from hearthstat.llm import chat, decontamination, exact_dedup, language, packing, quality, sharding, simhash, tokens
 from hearthstat.llm.rows import or_empty
 from hearthstat.llm.warc import WebArchive
 from hearthstat.sources.tables import read_table, read_tables
@@ -23,11 +23,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "guess.*")
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str, turns_per_part: int | None = None) -> DataFrame:
+    """Every conversation as one training text, with the spans that count toward the loss."""
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"), turns_per_part=turns_per_part)
+
+
 def packed_documents(
     spark: SparkSession, data_dir: str, capacity: int = packing.CAPACITY, vocabulary: str | None = None
 ) -> DataFrame:
     """Where each piece of every tokenized document goes among training sequences, with a checksum of its ids."""
-    return packing.packing_manifest(read_table(spark, data_dir, "documents"), capacity, vocabulary)
+    pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), capacity, vocabulary)
+    return packing.pack_pieces(packing.with_checksums(pieces).drop("ids"), capacity)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str, shingle_words: int = 3, radius: int = 3) -> DataFrame:
@@ -50,12 +56,16 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 8, output_dir: str | None = None) -> DataFrame:
     """The manifest of the documents in contiguous shards of near-equal bytes, with a checksum of each text.
 
-    Cuts by bytes all move when a shard is added, so no ``grown_shard`` is promised.
+    The shards themselves are written to ``output_dir`` if it is given. Cuts by bytes all move when a
+    shard is added, so no ``grown_shard`` is promised.
     """
-    return sharding.assign_shards(read_table(spark, data_dir, "documents").select("doc_id", "text"), shards).select(
+    sharded = sharding.assign_shards(read_table(spark, data_dir, "documents"), shards)
+    if output_dir:
+        sharding.write_shards(sharded, output_dir)
+    return sharded.select(
         "doc_id",
         "size",
         F.crc32(or_empty("text")).alias("text_crc32"),

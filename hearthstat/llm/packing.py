@@ -94,7 +94,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     spark = pieces.sparkSession
     ship_package(spark)
-    fields = pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("row"))
+    identity = [F.xxhash64(F.struct("*")).alias("hash"), F.monotonically_increasing_id().alias("number")]
+    fields = pieces.drop("sequence_id", "offset").select("length", *identity, F.struct("*").alias("row"))
     stored = materialize(fields, "pieces")
     seats = spark.sparkContext.broadcast(_Seats.of(plan_layouts(_histogram(stored, capacity))))
 
@@ -102,10 +103,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     def find_seat(ranks: pa.Array) -> pa.Array:
         return seats.value.find(ranks.to_numpy())
 
-    ranked = sorted_parts(stored.withColumn("hash", F.xxhash64("row")), ["length", "hash"], "ranked-pieces")
+    ranked = sorted_parts(stored.drop("row"), ["length", "hash", "number"], "ranked-pieces")
     parts = ranked.groupBy("part").count().withColumn("first_rank", sum_before("count", Window.orderBy("part")))
     seat = find_seat(F.col("first_rank") + F.col("place"))
-    return ranked.join(F.broadcast(parts), "part").withColumn("seat", seat).select("row.*", "seat.*")
+    seated = ranked.join(F.broadcast(parts), "part").select("number", seat.alias("seat"))
+    return stored.join(seated, "number").select("row.*", "seat.*")
 
 
 def _histogram(pieces: DataFrame, capacity: int) -> np.ndarray:
@@ -118,10 +120,9 @@ def _histogram(pieces: DataFrame, capacity: int) -> np.ndarray:
     return histogram
 
 
-def packing_manifest(docs: DataFrame, capacity: int = CAPACITY, vocabulary: str | None = None) -> DataFrame:
-    """The packed `token_pieces` of ``docs``, with the checksum ``ids_crc32`` in place of the ids, which stay behind."""
-    pieces = token_pieces(docs, capacity, vocabulary)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Add ``ids_crc32`` to `token_pieces`, by which a piece can be verified without its ids."""
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

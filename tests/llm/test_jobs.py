@@ -1,20 +1,17 @@
 """The corpus jobs against their SQL, on empty tables, and in their plans."""
 
-import inspect
 import re
+import zlib
 
 import pyarrow.parquet as pq
 import pytest
 
-from hearthstat.catalog import specification_sql
+from hearthstat import cli
+from hearthstat.catalog import jobs_of, specification_sql
 from hearthstat.llm import jobs
-from tests.support.compare import assert_matches_sql, physical_plan
+from tests.support.compare import assert_matches_sql, assert_rows, physical_plan
 
-JOBS = {
-    name: job
-    for name, job in inspect.getmembers(jobs, inspect.isfunction)
-    if job.__module__ == jobs.__name__ and not name.startswith("_")
-}
+JOBS = jobs_of(jobs)
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if specification_sql(job)])
@@ -32,3 +29,11 @@ def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path, name):
 @pytest.mark.parametrize("job", [jobs.document_shards, jobs.duplicate_documents])
 def test_native_jobs_run_no_python_and_no_cross_join(spark, sample_dir, job):
     assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", physical_plan(job(spark, sample_dir)))
+
+
+def test_the_command_line_writes_shards_that_agree_with_their_manifest(spark, sample_dir, tmp_path):
+    options = ["--shards", "3", "--output-dir", f"{tmp_path}/shards", "--save", f"{tmp_path}/manifest"]
+    cli.main(["document_shards", sample_dir, *options], JOBS)
+    written = spark.read.parquet(f"{tmp_path}/shards").collect()
+    manifest = spark.read.parquet(f"{tmp_path}/manifest").select("doc_id", "text_crc32", "shard", "slot")
+    assert_rows(manifest, [(row.doc_id, zlib.crc32(row.text.encode()), row.shard, row.slot) for row in written])
