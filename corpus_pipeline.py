@@ -6,6 +6,7 @@ but the last return the rows that they keep, with their columns unchanged.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthstat import cli
 from hearthstat.llm import decontamination, exact_dedup, language, packing, simhash
 from hearthstat.sources.tables import read_table
 from hearthstat.sources.workspace import materialize
@@ -32,8 +33,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece its place in a sequence of 2048 tokens."""
-    return packing.packing_manifest(docs)
+    """Tokenize the documents, and return each piece's ids with its place in a sequence of 2048 tokens."""
+    return packing.pack_pieces(packing.with_checksums(packing.token_pieces(docs)))
 
 
 STAGES = [
@@ -51,3 +52,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(jobs={"run": run})
