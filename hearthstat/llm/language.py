@@ -29,6 +29,8 @@ LETTER = r"\p{L}"
 MAX_LANGUAGES = 2000
 # A node of a tree is a byte string, kept in 64 bits as a leading 1 and then its bytes.
 MAX_ORDER = 6
+# Counts are compared in so many steps per doubling, so a language has at most 504 levels.
+LEVELS_PER_DOUBLING = 8
 BLOCK_BYTES = 1 << 20
 _BEFORE_TEXT = bytes(7)
 _TEXT_START = 0x01_00_20
@@ -86,8 +88,15 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[
     return found, np.where(found, values[at], 0.0)
 
 
+def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``np.unique`` with the inverse, but only the distinct values are sorted."""
+    encoded = pa.array(grams).dictionary_encode()
+    distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, ranks.take(encoded.indices.to_numpy())
+
+
 def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every coded byte with its context as one number, a bounded stretch at a time, and how many each text has there."""
+    """Every coded byte with its context as one number, a stretch at a time, and how many each text has there."""
     coded = [b"%b %b " % (_BEFORE_TEXT, plain_words(text)) for text in texts.to_pylist()]
     data, ends = b"".join(coded), np.cumsum([len(text) - len(_BEFORE_TEXT) for text in coded])
     last_eight_bytes = np.ndarray(len(data) - 7, ">i8", data, strides=1)
@@ -114,8 +123,7 @@ class LanguageModel:
     def _code_block(self, texts: pa.Array) -> np.ndarray:
         bits = np.zeros((len(texts), len(self.trees)))
         for grams, sizes in _grams(texts, self.order):
-            encoded = pa.array(grams).dictionary_encode()
-            distinct, which = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+            distinct, which = _distinct(grams)
             starts = (np.cumsum(sizes) - sizes)[sizes > 0]
             for column, tree in enumerate(self.trees):
                 bits[sizes > 0, column] += np.add.reduceat(tree.code_lengths(distinct, self.order)[which], starts)
@@ -176,18 +184,18 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
         for language in batch["lang"].unique():
             for block in blocks(batch["text"].filter(pc.equal(batch["lang"], language)), BLOCK_BYTES):
                 for grams, _ in _grams(block, order):
-                    counts = pc.value_counts(grams)
-                    columns = [pa.repeat(language, len(counts)), *counts.flatten()]
-                    yield pa.record_batch(columns, ["lang", "gram", "count"])
+                    distinct, counts = np.unique(grams, return_counts=True)
+                    yield pa.record_batch({"lang": pa.repeat(language, len(counts)), "gram": distinct, "count": counts})
 
 
 def _most_frequent(nodes: DataFrame, per_language: int) -> DataFrame:
     """A cut by count keeps each node's suffixes, which are at least as frequent. It needs only a histogram."""
-    histogram = nodes.groupBy("lang", "count").agg(F.count("*").alias("nodes"))
-    at_or_above = F.sum("nodes").over(Window.partitionBy("lang").orderBy(F.desc("count")))
+    level = F.floor(F.log2("count") * LEVELS_PER_DOUBLING)
+    histogram = nodes.groupBy("lang", level.alias("level")).agg(F.count("*").alias("nodes"))
+    at_or_above = F.sum("nodes").over(Window.partitionBy("lang").orderBy(F.desc("level")))
     fitting = histogram.withColumn("nodes", at_or_above).where(F.col("nodes") <= per_language)
-    floors = fitting.groupBy("lang").agg(F.min("count").alias("floor"))
-    return nodes.join(F.broadcast(floors), "lang").where(F.col("count") >= F.col("floor")).drop("floor")
+    floors = fitting.groupBy("lang").agg(F.min("level").alias("floor"))
+    return nodes.join(F.broadcast(floors), "lang").where(level >= F.col("floor")).drop("floor")
 
 
 def predicted_language(spark: SparkSession, model: LanguageModel, text: Column | str = "text") -> Column:
