@@ -19,7 +19,7 @@ def _next_column(equal: Bits, up: Bits, down: Bits) -> tuple[Bits, Bits, Bits, B
 
 
 def best_match(pattern: str, text: str) -> tuple[int, int]:
-    """The least edit distance between a non-empty ``pattern`` and any stretch of ``text``, and where that first ends."""
+    """The least edit distance from a non-empty ``pattern`` to any stretch of ``text``, and where that first ends."""
     places: dict[str, int] = {}
     for at, character in enumerate(pattern):
         places[character] = places.get(character, 0) | 1 << at

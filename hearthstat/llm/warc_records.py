@@ -82,16 +82,16 @@ def parse_records(data: bytes) -> Iterator[Record]:
         is_intact = payload is None or _base32(hashlib.sha1(payload).digest()) == digest
         if not (is_intact and data.startswith(_BLANK_LINE, block_end)):
             raise ValueError(f"record {fields['warc-record-id']} is damaged")
-        page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("page-id", "refers-to-page-id"))
+        page_ids = {name: int(value) for name, value in fields.items() if name.endswith("page-id")}
         yield Record(
             record_id=fields["warc-record-id"].strip("<>"),
             record_type=fields["warc-type"],
-            page_id=page_id,
+            page_id=page_ids.get("page-id"),
             url=fields["warc-target-uri"],
             payload_bytes=int(http_fields["content-length"]) if payload is None else len(payload),
             payload_digest=digest,
             refers_to_record=fields.get("warc-refers-to", "").strip("<>") or None,
-            refers_to=refers_to,
+            refers_to=page_ids.get("refers-to-page-id"),
             payload=payload,
         )
         start = block_end + len(_BLANK_LINE)

@@ -6,7 +6,8 @@ import corpus_pipeline
 from tests.llm.corpus import frame, prose, with_clashing_columns
 
 ITEM = prose(99, 30)
-CLEAN = [(number, prose(number, 1500), "aa") for number in range(8)] + [(8, prose(8, 90_000), None), (None, "kalo", "aa")]
+CLEAN = [(number, prose(number, 1500), "aa") for number in range(8)]
+CLEAN += [(8, prose(8, 90_000), None), (None, "kalo", "aa")]
 CAUGHT = {
     "language_id": [(10, None, "aa"), (11, "", None), (12, "12 34 !", "aa")],
     "exact_dedup": [CLEAN[0], (20, CLEAN[1][1].replace(" ", ""), "aa")],

@@ -64,7 +64,8 @@ def test_distant_tiles_are_skipped_without_losing_a_pair(monkeypatch):
     values = wandering_fingerprints(640)
     everyone = np.arange(len(values))
     compared = list(simhash.close_pairs(values, everyone, everyone, 3))
-    found = {frozenset(values[[one, other]].tolist()) for tiles in compared for one, other in zip(*tiles) if one != other}
+    pairs = (pair for tiles in compared for pair in zip(*tiles))
+    found = {frozenset(values[[one, other]].tolist()) for one, other in pairs if one != other}
     assert found == set(map(frozenset, all_links(values.tolist(), 3)))
     assert len(compared) < 0.6 * 40 * 41 / 2
 
