@@ -24,7 +24,7 @@ def tract_features(
     attributes = {"tract_id": F.col("tract_id"), "inside": zone.is_inside()}
     timeline, is_last = panel.within_one_snapshot(first_year, last_year), F.col("year") == last_year
     sums = (
-        panel.parcel_years(facts, parcels, attributes, timeline, total=sum_or_zero)
+        panel.parcel_years(facts, parcels, attributes, timeline, strict=False)
         .where("tract_id IS NOT NULL")
         .groupBy("tract_id")
         .agg(

@@ -49,7 +49,7 @@ def zone_definition_overlap(facts: DataFrame, parcels: DataFrame, year: int = 20
     """For every two zone definitions, the residents that both cover and those that only one does."""
     flags = _inside_flags(zones_of(parcels))
     attributes = {flag: zone.is_inside() for zone, flag in flags.items()}
-    panel = parcel_years(facts, parcels, attributes, ALL_YEARS.only([year]), ["pop"], sum_or_zero)
+    panel = parcel_years(facts, parcels, attributes, ALL_YEARS.only([year]), ["pop"], strict=False)
 
     def residents(zone_a: Zone, zone_b: Zone) -> Column:
         in_a, in_b = F.col(flags[zone_a]), F.col(flags[zone_b])
@@ -107,7 +107,7 @@ def constant_boundary_growth(
         "restated": F.coalesce(F.when(~is_chosen, F.col("redrawn")), "reported"),
     }
     with_both_states = salted_join(listings, redrawn, ["parcel_id"], "left")
-    panel = parcel_years(facts, with_both_states, attributes, timeline, ["hu"], sum_or_zero)
+    panel = parcel_years(facts, with_both_states, attributes, timeline, ["hu"], strict=False)
     totals = panel.groupBy("year", "county").agg(
         *(sum_or_zero("hu", F.col(state)).alias(f"hu_{state}") for state in ("reported", "restated"))
     )

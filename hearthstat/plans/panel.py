@@ -7,7 +7,7 @@ shuffle, and each side is shuffled once.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
@@ -25,9 +25,6 @@ MEASURES = tuple(SHORT_NAMES.values())
 COUNTED = ("fact_rows", *MEASURES)
 LISTING_KEY = ["parcel_dim_id", "base_year"]
 
-# An aggregate of a column and an optional condition, such as `strict_sum`.
-Total = Callable[..., Column]
-
 
 def dated_facts(facts: DataFrame, timeline: Timeline = ALL_YEARS) -> DataFrame:
     """Facts under the names that reports use, with the ``base_year`` of the snapshot that lists them."""
@@ -51,27 +48,36 @@ def strict_sums(*names: str, decimals: int | None = None) -> list[Column]:
 
 
 def fold_years(
-    rows: DataFrame, keys: Sequence[str], timeline: Timeline, measures: Sequence[str], total: Total = strict_sum
+    rows: DataFrame, keys: Sequence[str], timeline: Timeline, measures: Sequence[str], strict: bool = True
 ) -> DataFrame:
-    """The ``total`` of ``measures`` per ``keys`` and year, packed into a column ``years`` for `unfold_years`.
+    """The sums of ``measures`` per ``keys`` and year, packed into a column ``years`` for `unfold_years`.
 
     Listed years are summed side by side in one row per key, so that a following join or window on
     the keys needs no second shuffle. A timeline without listed years gives a row per key and year.
+    Unless ``strict``, missing values are skipped instead of blanking their sum.
     """
     if not timeline.years:
-        sums = F.struct("year", *(total(name).alias(name) for name in measures))
+        sums = F.struct("year", *((strict_sum if strict else F.sum)(name).alias(name) for name in measures))
         return rows.groupBy(*keys, "year").agg(F.array(sums).alias("years")).drop("year")
 
     by_snapshot = defaultdict(list)
     for year in timeline.years:
         # The years of different snapshots never meet under a key that includes the snapshot, so they share places.
         by_snapshot["base_year" in keys and timeline.snapshots.version_of(year)].append(year)
-    places = []
-    for sharing in zip_longest(*by_snapshot.values()):
+    # To keep the rows narrow, one number per place holds its year and a bit for each measure that is missing.
+    missing = [F.when(F.isnull(name), 1 << bit).otherwise(0) for bit, name in enumerate(measures) if strict]
+    marked = rows.withColumn("mark", sum(missing, F.shiftleft(F.col("year").cast("long"), len(measures))))
+
+    def place(sharing: Sequence[int | None]) -> Column:
         belongs = F.col("year").isin([year for year in sharing if year is not None])
-        year = F.max(F.when(belongs, F.col("year"))).alias("year")
-        places.append(F.struct(year, *(total(name, belongs).alias(name) for name in measures)))
-    return rows.groupBy(*keys).agg(F.array(*places).alias("years"))
+        mark = F.bit_or(F.when(belongs, F.col("mark")))
+        sums = [
+            F.when(mark.bitwiseAND(1 << bit) == 0, F.sum(F.when(belongs, F.col(name)))).alias(name)
+            for bit, name in enumerate(measures)
+        ]
+        return F.struct(F.shiftright(mark, len(measures)).cast(rows.schema["year"].dataType).alias("year"), *sums)
+
+    return marked.groupBy(*keys).agg(F.array(*map(place, zip_longest(*by_snapshot.values()))).alias("years"))
 
 
 def unfold_years(folded: DataFrame) -> DataFrame:
@@ -117,11 +123,11 @@ def with_listings(totals: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def folded_facts(
-    facts: DataFrame, timeline: Timeline, measures: Sequence[str] = MEASURES, total: Total = strict_sum
+    facts: DataFrame, timeline: Timeline, measures: Sequence[str] = MEASURES, strict: bool = True
 ) -> DataFrame:
     """The prescribed facts, repeats included, folded per parcel key. ``measures`` are any of `COUNTED`."""
     counted = prescribed_facts(facts, timeline).withColumn("fact_rows", F.lit(1))
-    return fold_years(counted, LISTING_KEY, timeline, measures, total)
+    return fold_years(counted, LISTING_KEY, timeline, measures, strict)
 
 
 def parcel_years(
@@ -130,12 +136,12 @@ def parcel_years(
     attributes: Mapping[str, Column],
     timeline: Timeline = REPORT_YEARS,
     measures: Sequence[str] = MEASURES,
-    total: Total = strict_sum,
+    strict: bool = True,
 ) -> DataFrame:
     """Each parcel's ``measures`` per year under the ``attributes`` of its listings, ready to be summed."""
     described = _described(parcels.where(timeline.selects_listing()), attributes)
     listings = count_hot_repeats(described, LISTING_KEY, "listings")
-    return with_listings(folded_facts(facts, timeline, measures, total), listings)
+    return with_listings(folded_facts(facts, timeline, measures, strict), listings)
 
 
 def sum_by_zone_class(panel: DataFrame) -> DataFrame:
