@@ -7,7 +7,6 @@ from hearthstat.functions import headings
 from hearthstat.functions.columns import columns_containing
 from hearthstat.functions.numeric import number_or_zero, parse_number, strict_sum
 from hearthstat.functions.places import county_of, whole_place_name
-from hearthstat.operators import trends
 from hearthstat.operators.joins import salted_join
 from hearthstat.operators.reshape import explode_cells, pack_cells
 from hearthstat.operators.rollup import geography_label, with_region_total

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthstat.functions.places import HOME_REGION
@@ -145,13 +145,12 @@ def folder_reports_publish(
 
 
 def _long_form(report: DataFrame, measures: Sequence[str]) -> DataFrame:
-    suffixes = ("", "_chg", "_per")
-    rows = [
-        F.struct(F.lit(name).alias("measure"), *(F.col(name + suffix).alias("estimate" + suffix) for suffix in suffixes))
-        for name in measures
-    ]
+    def row(measure: str) -> Column:
+        figures = (F.col(measure + suffix).alias("estimate" + suffix) for suffix in ("", "_chg", "_per"))
+        return F.struct(F.lit(measure).alias("measure"), *figures)
+
     with_total_share = report.withColumn("total_per", F.lit(None).cast("double"))
-    return with_total_share.select("region_id", "year", "geography", F.inline(F.array(*rows)))
+    return with_total_share.select("region_id", "year", "geography", F.inline(F.array(*map(row, measures))))
 
 
 def workbook_edition_revisions(

@@ -84,7 +84,7 @@ def _stops(routes: DataFrame, amounts: DataFrame, growth: float) -> DataFrame:
 
 
 def _advance(routes: DataFrame, stops: DataFrame) -> DataFrame:
-    """The longer routes of the stops that are still reached, and each amount as a route from nowhere to its new place."""
+    """The longer routes of the stops that are still reached, and each amount as a route from nowhere."""
     forks, hubs = HotKeys(routes, STOP), HotKeys(routes, NEXT_STOP)
     leaving = salted_join(routes, stops.drop("limit"), STOP, hot_left=forks)
     limits = stops.select(*STOP, "limit").toDF(*NEXT_STOP, "limit")

@@ -9,7 +9,7 @@ from hearthstat.functions.zones import PLANNED_STATION_AREAS, Zone
 from hearthstat.operators import trends
 from hearthstat.operators.joins import HotKeys, salted_join
 from hearthstat.plans import panel, sheets
-from hearthstat.plans.panel import LISTING_KEY, MEASURES, strict_sums
+from hearthstat.plans.panel import LISTING_KEY, MEASURES
 from hearthstat.sources.workspace import materialize
 
 

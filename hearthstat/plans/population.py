@@ -38,7 +38,7 @@ def trend_with_total(
 
 
 def with_change_and_growth(estimates: DataFrame, by: Sequence[str] = (), decimals: int = 0) -> DataFrame:
-    """Add to each row of `sheets.spliced_population` its change from the county's row before, and its growth fraction."""
+    """Add to each row of `sheets.spliced_population` its change from the county's last row, and its growth."""
     lagged = trends.with_previous(
         estimates.withColumn("run", F.expr(f"row_id DIV {ROWS_PER_RUN}")),
         "population",

@@ -98,5 +98,6 @@ class Folder:
 
     def copy_in(self, path: str, name: str) -> None:
         """Copy the file at ``path``, which may be on another file system."""
-        source, settings = self._hadoop_path(path), self._settings
-        self._package.FileUtil.copy(source.getFileSystem(settings), source, self._files, self._at(name), False, settings)
+        source = self._hadoop_path(path)
+        source_files = source.getFileSystem(self._settings)
+        self._package.FileUtil.copy(source_files, source, self._files, self._at(name), False, self._settings)

@@ -106,7 +106,8 @@ def test_land_that_splits_and_merges_again_on_irregular_days_takes_few_passes(sp
     days = sorted(Random(1).sample(range(16_000, 17_500), 200))
     braid = [(n, n + ahead, day, 1.0) for n, day in enumerate(days) for ahead in (1, 2)]
     hub = [(1000 + n, 2000, 4, 1.0) for n in range(300)] + [(2000, 3000 + n, 5, 1.0) for n in range(300)]
-    passes, most_rows = carry_and_measure(spark, writes, braid + hub + [(4000 + n, 1000 + n, 2, 1.0) for n in range(300)])
+    hub += [(4000 + n, 1000 + n, 2, 1.0) for n in range(300)]
+    passes, most_rows = carry_and_measure(spark, writes, braid + hub)
     assert passes <= 20
     assert most_rows <= 3000
 
@@ -117,7 +118,8 @@ def test_a_missing_year_is_no_loss_and_negative_facts_count(spark, tmp_path):
     units = {10: 3.0, 11: 5.0, 12: -1.0, 20: 2.0, 21: 1.0, 30: None, 31: 1.0, 32: 0.0}
     facts = [(key, key, 2020, 2018 if key % 10 else 2017, 0.0, dwellings) for key, dwellings in units.items()]
     folder = awkward.write_tables(tmp_path, {"parcel_facts": facts, "parcel_dim": parcels, "parcel_links": splits})
-    assert_rows(lineage_family_change(spark, folder), [(10, 3, 3, 4, 1), (20, 3, 2, None, None), (30, 3, None, 1, None)])
+    expected = [(10, 3, 3, 4, 1), (20, 3, 2, None, None), (30, 3, None, 1, None)]
+    assert_rows(lineage_family_change(spark, folder), expected)
 
 
 def test_components_of_long_chains_and_stars_take_few_passes(spark, writes):

@@ -55,7 +55,9 @@ def test_the_population_report_reads_each_sheet_once(spark, sample_dir):
     assert len(lines(physical_plan(reports.population_trend(spark, sample_dir)), "Location")) == 2
 
 
-@pytest.mark.parametrize("job", [workbooks.population_trend_from_workbooks, workbooks.housing_stock_trend_from_workbooks])
+@pytest.mark.parametrize(
+    "job", [workbooks.population_trend_from_workbooks, workbooks.housing_stock_trend_from_workbooks]
+)
 def test_a_workbook_report_does_not_choose_editions_again(spark, sample_dir, without_broadcast, job):
     assert "max_by(workbook_id" not in physical_plan(job(spark, sample_dir))
 

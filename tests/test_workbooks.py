@@ -254,13 +254,12 @@ def test_reports_are_published_from_folders_and_every_file_is_accounted_for(spar
         expected += [(*row[:3], kind, *(*row, None)[3 * at : 3 * at + 3]) for at, kind in kinds]
 
     regions, output = {record["region_id"] for record in files}, f"{tmp_path}/output"
-    folders = [f"{tmp_path}/{region}" for region in regions]
-    result = jobs.folder_reports_publish(spark, folders, regions, f"{data_dir}/region_counties.parquet", output_dir=output)
-    assert_rows(result, expected)
+    folders, counties = [f"{tmp_path}/{region}" for region in regions], f"{data_dir}/region_counties.parquet"
+    assert_rows(jobs.folder_reports_publish(spark, folders, regions, counties, output_dir=output), expected)
 
-    listed = spark.read.parquet(f"{output}/downloaded_files").select("edition_year", "workbook_id", "series", "left_out")
-    in_series = [(*details, None if book in current.values() else "superseded") for *details, book in members]
-    assert_rows(listed.where("series IS NOT NULL"), in_series)
+    listed = spark.read.parquet(f"{output}/downloaded_files")
+    known = [(*details, None if book in current.values() else "superseded") for *details, book in members]
+    assert_rows(listed.where("series IS NOT NULL").select("edition_year", "workbook_id", "series", "left_out"), known)
     others = [record for record in files if record["workbook_id"] not in {member[1] for member in members}]
     assert listed.where("series IS NULL AND left_out IS NOT NULL").count() == len(others)
     quarantine = spark.read.parquet(f"{output}/unusable_workbooks").select("workbook_id", "xlsx_bytes")

@@ -33,7 +33,8 @@ PARCELS = [
     listing(13, 3, 2018, "Ashby", _, 3, _, OUT, OUT, OUT),
     listing(21, 1, 2023, "King", "X", 1, "mf", IN, IN, OUT),
 ]
-# Id, key, release, year, persons, dwellings and households. Fact 8 is delivered twice under a key of the other snapshot.
+# Id, key, release, year, persons, dwellings and households.
+# Fact 8 is delivered twice, under a key of the other snapshot.
 FACTS = [
     (1, 1, 2020, 2017, 4.0, 2.0, 2.0),
     (2, 2, 2020, 2017, 10.5, 6.0, 5.0),
@@ -76,7 +77,11 @@ EXAMPLES = {
     "parcel_county_reconciliation": (
         "*",
         "true",
-        [(2022, "King", 20, _, _, 12, _, _), (2023, "King", 24, 25, -1, 16, 20, -4), (2023, "Ashby", 6, _, _, 2.5, _, _)],
+        [
+            (2022, "King", 20, _, _, 12, _, _),
+            (2023, "King", 24, 25, -1, 16, 20, -4),
+            (2023, "Ashby", 6, _, _, 2.5, _, _),
+        ],
     ),
     "housing_type_reconciliation": ("*", "true", [(1, 2023, "King County", 20, 0, 20, 3)]),
     "place_county_reconciliation": (
@@ -120,7 +125,11 @@ EXAMPLES = {
     "vintage_revisions": (
         "*",
         "year = 2022",
-        [("King", 2022, 2022, _, 20, 12, _, _), ("King", 2022, 2023, 2022, 7, 3, -13, -9), (_, 2022, 2023, _, 5, 2, _, _)],
+        [
+            ("King", 2022, 2022, _, 20, 12, _, _),
+            ("King", 2022, 2023, 2022, 7, 3, -13, -9),
+            (_, 2022, 2023, _, 5, 2, _, _),
+        ],
     ),
     "parcel_release_diff": (
         "*",
@@ -210,7 +219,12 @@ EXAMPLES = {
     "snapshot_zone_transitions": (
         "*",
         "true",
-        [("King", "out", "in", 1), ("King", "in", "in", 1), ("King", "out", "absent", 1), ("Ashby", "absent", "unclear", 1)],
+        [
+            ("King", "out", "in", 1),
+            ("King", "in", "in", 1),
+            ("King", "out", "absent", 1),
+            ("Ashby", "absent", "unclear", 1),
+        ],
     ),
     "constant_boundary_growth": (
         "*",
