@@ -1 +1,5 @@
-"""Preparing text corpora for language-model training. The rest of the library does not depend on this package."""
+"""Preparing text corpora for language-model training. The rest of the library does not depend on this package.
+
+Operators that read characters take bytes that are not valid UTF-8 as U+FFFD. A Python task works
+on a few megabytes of text at a time, and needs up to twenty times the size of a text that is larger.
+"""

@@ -95,7 +95,7 @@ class PieceIndex:
 
     def _promising_hits(self, text: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The exact hits whose span also fits: where each ends, its item, and where that item would start."""
-        symbols = (np.frombuffer(text.encode("utf-32-le"), "<u4") % _SYMBOLS).astype(np.uint8)
+        symbols = np.frombuffer(text.encode("utf-32-le"), np.uint8)[::4] % _SYMBOLS
         for hit_ends, span, span_starts in self._exact_hits(text):
             length, allowed = self._length[span], self._allowed[span]
             steps = np.arange((length + 2 * allowed).max())[:, None]
@@ -148,7 +148,8 @@ def _places_of_symbols(text: str) -> list[int]:
 def _in_original(text: str, plain: str, matches: list[Match]) -> list[Match]:
     """Carry ranges from a text's plain words over to the same words in the text itself."""
     numbers = [(plain.count(" ", 0, match.start + 1), plain.count(" ", 0, match.end - 1)) for match in matches]
-    words = [word.span() for word in islice(WORD.finditer(text), max(map(max, numbers)) + 1)]
+    wanted = set(chain.from_iterable(numbers))
+    words = {at: word.span() for at, word in zip(range(max(wanted) + 1), WORD.finditer(text)) if at in wanted}
     return [
         match._replace(start=words[first][0], end=words[last][1]) for match, (first, last) in zip(matches, numbers)
     ]
@@ -191,8 +192,8 @@ def _matches_by_key(docs: DataFrame, benchmark: DataFrame, error_rate: float, bl
             found = [own for block in blocks(texts, TEXT_BLOCK_BYTES) for own in index.matches(block.to_pylist())]
             return pa.array(found, pa.list_(_MATCH))
 
-        found = docs.select(document_key().alias("key"), F.explode(find_items("text")).alias("match"))
-        stored = materialize(found, "benchmark-matches")
+        match = F.explode(find_items(F.make_valid_utf8("text")))
+        stored = materialize(docs.select(document_key().alias("key"), match.alias("match")), "benchmark-matches")
         shared.unpersist()
         return stored
 

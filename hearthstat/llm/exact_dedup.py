@@ -42,7 +42,9 @@ def frequent_winners(claims: DataFrame, counters: int) -> DataFrame:
     if not 2 <= counters <= MAX_COUNTERS:
         raise ValueError(f"counters must be from 2 to {MAX_COUNTERS}")
     # freqItems keeps a Misra-Gries summary per task and merges them. It misses no frequent digest but adds others.
-    summary = claims.freqItems(["text_sha256"], support=1 / counters)
+    # With a task per core, the number of summaries to merge doesn't grow with the input.
+    cores = claims.sparkSession.sparkContext.defaultParallelism
+    summary = claims.coalesce(cores).freqItems(["text_sha256"], support=1 / counters)
     candidates = summary.select(F.explode("text_sha256_freqItems").alias("text_sha256"))
     counted = (
         claims.join(F.broadcast(candidates), "text_sha256")

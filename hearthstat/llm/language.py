@@ -171,7 +171,8 @@ def train_language_model(docs: DataFrame, order: int = 4, max_nodes: int = 2_000
 def _node_counts(docs: DataFrame, order: int) -> DataFrame:
     """Tasks count only the longest strings. The shorter ones are summed from their totals."""
     ship_package(docs.sparkSession)
-    labelled = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
+    texts = docs.select("lang", F.make_valid_utf8("text").alias("text"))
+    labelled = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     counted = labelled.mapInArrow(partial(_count_grams, order=order), "lang string, gram long, count long")
     grams = counted.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     leads = [1 << 8 * length for length in range(1, order + 2)]
@@ -211,7 +212,7 @@ def predicted_language(spark: SparkSession, model: LanguageModel, text: Column |
     def predict_language(texts: pa.Array) -> pa.Array:
         return shared.value.predict(texts)
 
-    return predict_language(text)
+    return predict_language(F.make_valid_utf8(text))
 
 
 def keep_identified(

@@ -11,7 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from hearthstat.functions.columns import as_column
 from hearthstat.llm.patterns import Layout, plan_layouts
 from hearthstat.llm.rows import sorted_parts, sum_before
 from hearthstat.llm.texts import blocks, places_in_runs
@@ -42,7 +44,7 @@ def token_pieces(
                 yield _pieces(doc_ids, np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
                 doc_ids = doc_ids[len(texts) :]
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(cut_into_pieces, "doc_id long, piece int, start long, length long, ids binary")
 
 
@@ -89,14 +91,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """All rows and columns of ``pieces``, with the ``sequence_id`` and ``offset`` at which each one goes.
 
     Every ``length`` must be from 1 to ``capacity``. Sequences are numbered from 0 and have no gaps
-    inside. Pieces of equal length are dealt out by a hash of their row, repeated rows each get a
-    place, and no rows give no rows. Input columns named like the two new ones are replaced.
+    inside. Pieces of equal length are dealt out by a hash of their integer columns, repeated rows
+    each get a place, and no rows give no rows. Input columns named like the two new ones are replaced.
     """
     spark = pieces.sparkSession
     ship_package(spark)
-    identity = [F.xxhash64(F.struct("*")).alias("hash"), F.monotonically_increasing_id().alias("number")]
-    fields = pieces.drop("sequence_id", "offset").select("length", *identity, F.struct("*").alias("row"))
-    stored = materialize(fields, "pieces")
+    pieces = pieces.drop("sequence_id", "offset")
+    integers = [as_column(field.name) for field in pieces.schema if isinstance(field.dataType, IntegralType)]
+    identity = [F.xxhash64(*integers).alias("hash"), F.monotonically_increasing_id().alias("number")]
+    stored = materialize(pieces.select("length", *identity, F.struct("*").alias("row")), "pieces")
     seats = spark.sparkContext.broadcast(_Seats.of(plan_layouts(_histogram(stored, capacity))))
 
     @F.arrow_udf("sequence_id long, offset long")

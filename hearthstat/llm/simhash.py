@@ -10,7 +10,7 @@ therefore meet in a lane. A lane too large for one task is cut into slabs, again
 """
 
 from collections.abc import Iterator
-from itertools import islice, pairwise, repeat
+from itertools import chain, islice, pairwise, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from hearthstat.llm.rows import document_key, with_keys
+from hearthstat.llm.texts import word_lists
 from hearthstat.operators.components import connected_components
 from hearthstat.operators.joins import salted_join
 from hearthstat.sources.workspace import materialize, ship_package
@@ -32,14 +33,14 @@ SLAB_ROWS = 1 << 16
 
 def fingerprint_of(text: bytes, shingle_words: int) -> int:
     """The bits that over half of a text's shingle hashes have set, as a signed number."""
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(width))))
-    hashes = map(xxh64_intdigest, shingles, repeat(SEED))
-    votes, voters = np.zeros(64, np.int64), len(words) - width + 1 if words else 0
-    for _ in range(0, voters, SHINGLES_AT_ONCE):
-        some = np.fromiter(islice(hashes, SHINGLES_AT_ONCE), np.uint64)
+    words = chain.from_iterable(word_lists(text.lower()))
+    first = list(islice(words, shingle_words))
+    staggered = (islice(copy, skip, None) for skip, copy in enumerate(tee(chain(first, words), len(first))))
+    hashes = map(xxh64_intdigest, map(b" ".join, zip(*staggered)), repeat(SEED))
+    votes, voters = np.zeros(64, np.int64), 0
+    while len(some := np.fromiter(islice(hashes, SHINGLES_AT_ONCE), np.uint64)):
         votes += np.unpackbits(some.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        voters += len(some)
     return np.packbits(2 * votes > voters).view(np.int64).item()
 
 

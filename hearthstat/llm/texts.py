@@ -1,5 +1,6 @@
 """Small helpers for the batches of texts that Spark hands to a Python task."""
 
+import re
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -9,16 +10,22 @@ import pyarrow.compute as pc
 import regex
 
 WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
+_STRETCH = re.compile(rb"(?s).{1,1000000}\S*")
 _WIDE_SEPARATORS = regex.compile(r"[^\x00-\x7f\p{L}\p{M}\p{N}]+")
 _ASCII_SEPARATORS_AS_SPACES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
 
+def word_lists(text: bytes) -> Iterator[list[bytes]]:
+    """What ASCII white space separates, in non-empty lists that each cover about a megabyte."""
+    return filter(None, (stretch[0].split() for stretch in _STRETCH.finditer(text)))
+
+
 def plain_words(text: str | None) -> bytes:
     """The `WORD` matches of a text, case-folded and joined by single spaces, in UTF-8. Null is empty."""
     folded = (text or "").casefold()
     if not folded.isascii():
         folded = _WIDE_SEPARATORS.sub(" ", folded)
-    return b" ".join(folded.encode().translate(_ASCII_SEPARATORS_AS_SPACES).split())
+    return b" ".join(map(b" ".join, word_lists(folded.encode().translate(_ASCII_SEPARATORS_AS_SPACES))))
 
 
 def runs_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:

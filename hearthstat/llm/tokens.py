@@ -57,10 +57,9 @@ class Encoder:
     """A tokenizer that adds no special tokens and neither truncates nor pads."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        settings = json.loads(definition)
+        # A post-processor would only add special tokens and trim the offsets that splicing relies on.
+        settings = json.loads(definition) | dict.fromkeys(["post_processor", "truncation", "padding"])
+        self._tokenizer = Tokenizer.from_str(json.dumps(settings))
         self._longest_added_token = max((len(token["content"]) for token in settings["added_tokens"]), default=0)
         self._words_are_independent = _words_are_independent(settings)
         self._forget_words()
@@ -218,4 +217,4 @@ def token_count(
     def count_tokens(texts: pa.Array) -> pa.Array:
         return pa.array(encoder_of(definition.value).count(texts, chunk_chars, overlap))
 
-    return count_tokens(text)
+    return count_tokens(F.make_valid_utf8(text))

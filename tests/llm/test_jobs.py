@@ -9,6 +9,7 @@ import pytest
 from hearthstat import cli
 from hearthstat.catalog import jobs_of, specification_sql
 from hearthstat.llm import jobs
+from tests.llm.corpus import frame
 from tests.support.compare import assert_matches_sql, assert_rows, physical_plan
 
 JOBS = jobs_of(jobs)
@@ -37,3 +38,15 @@ def test_the_command_line_writes_shards_that_agree_with_their_manifest(spark, sa
     written = spark.read.parquet(f"{tmp_path}/shards").collect()
     manifest = spark.read.parquet(f"{tmp_path}/manifest").select("doc_id", "text_crc32", "shard", "slot")
     assert_rows(manifest, [(row.doc_id, zlib.crc32(row.text.encode()), row.shard, row.slot) for row in written])
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.document_languages, jobs.packed_documents, jobs.contaminated_documents, jobs.document_token_counts]
+)
+def test_bytes_that_are_not_utf8_count_as_the_replacement_character(spark, sample_dir, tmp_path, job):
+    # The first text is corrupted on purpose.
+    texts = frame(spark, [(1, b"caf\xff ok"), (2, "caf\ufffd ok".encode())], doc_id="int64", text="binary")
+    texts.selectExpr("doc_id", "string(text)", "'aa' AS lang").write.parquet(f"{tmp_path}/documents.parquet")
+    (tmp_path / "benchmark.parquet").symlink_to(f"{sample_dir}/benchmark.parquet")
+    broken, replaced = job(spark, str(tmp_path)).drop("doc_id", "held_out", "offset", "n_bytes").collect()
+    assert broken == replaced
