@@ -19,9 +19,11 @@ def or_empty(column: Column | str) -> Column:
 def document_key() -> Column:
     """A small key that is never null, and equal only for rows with the same doc_id and text.
 
-    It sorts by doc_id, with nulls last.
+    It sorts by doc_id, with nulls last. Its fields are nullable, as they are once stored; otherwise
+    a join with stored keys would cast it, and shuffle rows again that are already partitioned by it.
     """
-    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    no_id, text_hash = F.when(F.isnull("doc_id"), True), F.when(F.isnotnull("text"), F.xxhash64("text"))
+    return F.struct(no_id.alias("no_id"), "doc_id", text_hash.alias("text_hash"))
 
 
 def with_keys(docs: DataFrame) -> DataFrame:

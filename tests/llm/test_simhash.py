@@ -10,7 +10,7 @@ import xxhash
 
 from hearthstat.llm import jobs, simhash
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, frame, prose, with_clashing_columns
-from tests.support.compare import assert_rows, records
+from tests.support.compare import assert_rows, physical_plan, records
 
 
 def plain_fingerprint(text):
@@ -77,7 +77,9 @@ def test_odd_repeated_and_long_documents(spark, without_broadcast):
     docs, expected = with_clashing_columns(documents(spark, rows)), plain_groups(rows)
     assert_rows(simhash.near_duplicate_groups(docs), expected)
     leaders = {row for row, (doc_id, _, component) in zip(rows, expected) if doc_id == component}
-    assert_rows(simhash.drop_near_duplicates(docs), [(*row, *CLASHING) for row in leaders])
+    kept = simhash.drop_near_duplicates(docs)
+    assert len(re.findall(r"\) Exchange\n.*row#|\) Exchange\n.*first#", physical_plan(kept))) == 1
+    assert_rows(kept, [(*row, *CLASHING) for row in leaders])
 
 
 def test_groups_of_the_sample(spark, sample_dir):
