@@ -25,9 +25,9 @@ from hearthstat.sources.workspace import ship_package
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 LIBRARY_BYTES = 64 << 10
-MAX_REMEMBERED_BYTES = 48 << 20
+MAX_REMEMBERED_BYTES = 32 << 20
 
 
 def _white_space_endings() -> np.ndarray:
@@ -62,7 +62,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(json.dumps(settings))
         self._longest_added_token = max((len(token["content"]) for token in settings["added_tokens"]), default=0)
         self._words_are_independent = _words_are_independent(settings)
-        self._forget_words()
+        self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
 
     def count(self, texts: pa.Array, chunk_chars: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> np.ndarray:
         """The number of tokens in each text. Those longer than ``chunk_chars`` are encoded chunk by chunk."""
@@ -126,7 +126,11 @@ class Encoder:
 
     def _recall(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._word_ids.nbytes > MAX_REMEMBERED_BYTES:
-            self._forget_words()
+            # The words that turned up first tend to be the common ones.
+            half = len(self._words) // 2
+            self._words, self._word_ids = self._words[:half], self._word_ids[:half]
+        # Arrow would hold on to the memory of earlier blocks for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         numbered = words.dictionary_encode()
         # The known words are looked up among the block's, whose hash table is far smaller than theirs.
         in_block = pc.index_in(self._words, numbered.dictionary)
@@ -138,9 +142,6 @@ class Encoder:
         self._words = pa.concat_arrays([self._words, new])
         return self._word_ids.take(places[numbered.indices.to_numpy()])
 
-    def _forget_words(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
-
     def _ask_library(self, texts: pa.Array) -> pa.Array:
         encoded = []
         for block in blocks(texts, LIBRARY_BYTES):
