@@ -107,6 +107,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         return seats.value.find(ranks.to_numpy())
 
     ranked = sorted_parts(stored.drop("row"), ["length", "hash", "number"], "ranked-pieces")
+    # This window, and the broadcast below, hold one row per part.
     parts = ranked.groupBy("part").count().withColumn("first_rank", sum_before("count", Window.orderBy("part")))
     seat = find_seat(F.col("first_rank") + F.col("place"))
     seated = ranked.join(F.broadcast(parts), "part").select("number", seat.alias("seat"))

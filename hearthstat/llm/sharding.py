@@ -40,6 +40,7 @@ def assign_shards(
 def _slices(sizes: DataFrame, shards: int) -> DataFrame:
     """The range of places that each part gives to each shard, and the slot at which it starts there."""
     totals = sizes.groupBy("part").agg(F.sum("size").alias("size"))
+    # These windows, and the broadcast below, hold one row per part.
     offsets = totals.select(
         "part",
         sum_before("size", Window.orderBy("part")).alias("part_start"),
