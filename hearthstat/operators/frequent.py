@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # With this many counters a count is off by less than 0.05 percent of all rows.
 MIN_COUNTERS = 4096
+# With this many for each of n values, a count is off by less than a third of one row in n.
+COUNTERS_PER_VALUE = 8
 # The most that Spark's sketch takes.
 MAX_COUNTERS = 1_000_000
 # Every scan task yields a sketch. They are merged in two steps, so that no task receives all of them.
@@ -15,7 +17,7 @@ MERGE_LANES = 512
 
 def frequent_values(rows: DataFrame, value: str, how_many: int, by: Sequence[str] = ()) -> DataFrame:
     """Per group, the exact ``row_count`` and an array ``frequent`` of up to ``how_many`` (item, count)."""
-    counters = F.lit(min(max(MIN_COUNTERS, 20 * how_many), MAX_COUNTERS))
+    counters = F.lit(min(max(MIN_COUNTERS, COUNTERS_PER_VALUE * how_many), MAX_COUNTERS))
     lanes = rows.withColumn("_lane", F.spark_partition_id() % MERGE_LANES).groupBy(*by, "_lane")
     sketches = lanes.agg(
         F.count("*").alias("row_count"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 TASKS_PER_CORE = 8
-# Spark's estimate is an upper bound only through these steps. It ignores what explode and Python add.
+# Spark's estimate follows the size of the files only through these steps. It ignores what explode and Python add.
 _NEVER_GROWING = {"LogicalRelation", "LocalRelation", "Project", "Filter", "Aggregate", "Union"}
 
 

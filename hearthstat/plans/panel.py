@@ -69,13 +69,12 @@ def fold_years(
     marked = rows.withColumn("mark", sum(missing, F.shiftleft(F.col("year").cast("long"), len(measures))))
 
     def place(sharing: Sequence[int | None]) -> Column:
-        belongs = F.col("year").isin([year for year in sharing if year is not None])
-        mark = F.bit_or(F.when(belongs, F.col("mark")))
+        own_rows = f"FILTER (WHERE year IN ({', '.join(str(year) for year in sharing if year is not None)}))"
+        mark = f"bit_or(mark) {own_rows}"
         sums = [
-            F.when(mark.bitwiseAND(1 << bit) == 0, F.sum(F.when(belongs, F.col(name)))).alias(name)
-            for bit, name in enumerate(measures)
+            f"if({mark} & {1 << bit} = 0, sum({name}) {own_rows}, NULL) AS {name}" for bit, name in enumerate(measures)
         ]
-        return F.struct(F.shiftright(mark, len(measures)).cast(rows.schema["year"].dataType).alias("year"), *sums)
+        return F.expr(f"struct(int(shiftright({mark}, {len(measures)})) AS year, {', '.join(sums)})")
 
     return marked.groupBy(*keys).agg(F.array(*map(place, zip_longest(*by_snapshot.values()))).alias("years"))
 

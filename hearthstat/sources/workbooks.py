@@ -93,7 +93,9 @@ def best_status() -> Column:
 
 def unusable_files(blocks: DataFrame, files: DataFrame) -> DataFrame:
     """Those of ``files``, bytes and all, that could be read as no series, with their status."""
-    return files.join(blocks.groupBy(*FILE_KEY).agg(best_status()).where(~is_usable()), list(FILE_KEY))
+    # Stored, the list has a known size. If it is short, it is broadcast and no bytes are shuffled.
+    rejected = materialize(blocks.groupBy(*FILE_KEY).agg(best_status()).where(~is_usable()), "rejected-workbooks")
+    return files.join(rejected, list(FILE_KEY))
 
 
 def file_list(blocks: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Working folders that every executor can reach, and intermediate results kept in them."""
 
-import io
 import tempfile
 import uuid
 import zipfile
@@ -10,10 +9,9 @@ from importlib import resources
 from importlib.resources.abc import Traversable
 from weakref import WeakSet
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthstat.sources.filesystem import Folder
-
 _SUPPLIED_CONTEXTS = WeakSet()
 
 
@@ -57,13 +55,12 @@ def ship_package(spark: SparkSession) -> None:
     """Send this package's sources to the executors, once, so that it need not be installed there."""
     if spark.sparkContext in _SUPPLIED_CONTEXTS:
         return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
+    # Spark serves the files in this folder to every executor, including later ones, for as long as it runs.
+    path = f"{SparkFiles.getRootDirectory()}/hearthstat-{uuid.uuid4().hex}.zip"
+    with zipfile.ZipFile(path, "w") as archive:
         for name, source in _sources(resources.files("hearthstat"), "hearthstat"):
             archive.writestr(name, source)
-    folder, name = Folder(spark, new_folder(spark, "package")), f"hearthstat-{uuid.uuid4().hex}.zip"
-    folder.publish(name, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.uri()}/{name}")
+    spark.sparkContext.addPyFile(path)
     _SUPPLIED_CONTEXTS.add(spark.sparkContext)
 
 
