@@ -123,7 +123,8 @@ def format_conversations(
     more, and the job fails rather than return one that differs from its source.
 
     Null roles and texts are empty. Null turn numbers come last, ties go by role and then by text as
-    written, and repeated rows all stay. Rows without a conv_id form one conversation.
+    written, and repeated rows all stay. Rows without a conv_id form one conversation. Other columns
+    are ignored, and no rows give no rows.
 
     A formatted text is a single value, so it must fit a task. If conversations can be endless, set
     ``turns_per_part``: each range of that many turn numbers then becomes a ``part`` of its own.

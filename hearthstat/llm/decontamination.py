@@ -209,7 +209,8 @@ def benchmark_overlap(
     There is a `Match` for each item of ``benchmark`` (item_id, text) that the text holds, in order
     of item_id. Null and wordless texts match nothing on either side. A repeated item counts once,
     a repeated document is returned as often, ids may be null, and other columns are ignored.
-    No more than ``block_chars`` of the benchmark are broadcast at a time.
+    Against an empty benchmark all documents are clean, and no documents give no rows. No more
+    than ``block_chars`` of the benchmark are broadcast at a time.
     """
     return (
         docs.select(document_key().alias("key"))

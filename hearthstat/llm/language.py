@@ -149,6 +149,8 @@ def train_language_model(docs: DataFrame, order: int = 4, max_nodes: int = 2_000
     """Count contexts of up to ``order`` bytes over all of ``docs`` (text, lang).
 
     Rows with a null lang or without a letter teach nothing, and repeated rows count each time.
+    Other columns are ignored, and no rows give a model without languages.
+
     The languages share ``max_nodes`` equally, which bounds the model at 32 bytes a node. A tree
     that has more keeps its most frequent ones, and codes the rest by escaping to shorter contexts.
     """

@@ -129,7 +129,8 @@ def train_quality_model(
 
     The network learns from at most ``max_examples`` documents, chosen by a hash of their id. Null
     ids and labels, other values, and ids with both labels teach nothing. A repeated id counts once,
-    with its first text in sorting order. Without any example, all scores are one half.
+    with its first text in sorting order. Other columns are ignored. Without any example, as with
+    an empty table, all scores are one half.
     """
     vectors = word_vectors(context_sums(docs, buckets))
     shared = docs.sparkSession.sparkContext.broadcast(vectors)

@@ -20,7 +20,8 @@ def assign_shards(
     outgrow a shard; order by a digest to make them neighbours, or by a seeded hash to shuffle.
 
     Null keys come first, ties go by a hash of the text, and repeated rows each get a slot. Input
-    columns named like the three new ones are replaced. The texts are shuffled once.
+    columns named like the three new ones are replaced, and no rows give no rows. The texts are
+    shuffled once.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -67,7 +67,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 
     Fingerprints link if at most ``radius`` bits differ, and a component is named after the
     smallest doc_id that links lead to. Texts without words link like any other. Repeated rows are
-    returned as often, null ids name a component only if it has no other, and other columns are ignored.
+    returned as often, null ids name a component only if it has no other, other columns are
+    ignored, and no rows give no rows.
     """
     return _with_leaders(docs, shingle_words, radius).select(
         "key.doc_id",

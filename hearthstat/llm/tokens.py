@@ -208,7 +208,7 @@ def token_count(
     """The number of tokens in each whole text; 0 if it is null or empty. Nothing is shuffled.
 
     The string of a special token counts as that one token. ``chunk_chars`` and ``overlap`` bound
-    the memory used, and never change a count.
+    the memory used, and never change a count. A count depends on nothing but its own text.
     """
     if not 0 < overlap < chunk_chars:
         raise ValueError("overlap must be positive and shorter than a chunk")
