@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the input tables. All
-but the last return the rows that they keep, with their columns unchanged.
+but the last return the rows that they keep, with their columns unchanged, whatever these are named.
+All stages read whole texts of any length, take null and repeated ids, and turn no rows into no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,27 +14,43 @@ from hearthstat.sources.workspace import materialize
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents. Reject texts without letters or without a likely language."""
+    """Learn the languages from the labelled documents, and reject texts whose best one is less likely than not.
+
+    Null, empty and letterless texts go too. A null lang is no reason to go, and repeated rows share
+    their fate. If no document is labelled, every text with a letter stays.
+    """
     return language.keep_identified(docs, language.train_language_model(docs))
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep the longest, and of those the smallest doc_id."""
+    """Of texts that differ only in white space, keep the longest, and of those the smallest doc_id.
+
+    Null, empty and blank texts are equal. Null ids come last, and of repeated rows one stays.
+    """
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group whose fingerprints of three-word shingles link within three bits."""
+    """Keep the smallest doc_id of each group whose fingerprints of three-word shingles link within three bits.
+
+    Null, empty and blank texts have the fingerprint 0. Null ids come last, and of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reject documents that hold an item of the folder's ``benchmark`` table."""
+    """Reject documents that hold an item of the folder's ``benchmark`` table.
+
+    Null and empty texts stay, repeated rows share their fate, and an empty benchmark rejects nothing.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and return each piece's ids with its place in a sequence of 2048 tokens."""
+    """Tokenize the documents, and return each piece's ids with its place in a sequence of 2048 tokens.
+
+    A null or empty text is just the end token. Every row is packed, repeated ones too.
+    """
     return packing.pack_pieces(packing.with_checksums(packing.token_pieces(docs)))
 
 
