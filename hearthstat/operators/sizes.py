@@ -32,3 +32,10 @@ def tasks_per_stage(spark: SparkSession) -> int:
     """Over how many tasks work is spread. A key is hot if it holds more than one such task's share of the rows."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism * TASKS_PER_CORE)
+
+
+def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
+    """A task per core, and one more for each ``bytes_per_task`` of the files behind ``rows``, up to a full stage."""
+    spark, scans = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(scans.apply(at).stats().sizeInBytes()) for at in range(scans.size()))
+    return min(spark.sparkContext.defaultParallelism + size // bytes_per_task, tasks_per_stage(spark))

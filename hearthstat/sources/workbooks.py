@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hearthstat.functions import headings
 from hearthstat.operators.joins import salted_join
+from hearthstat.operators.sizes import tasks_for
 from hearthstat.sources import xlsx
 from hearthstat.sources.downloads import read_download_folders
 from hearthstat.sources.workspace import materialize
@@ -21,6 +22,7 @@ from hearthstat.sources.workspace import materialize
 # Send the decoder with each task, so that executors don't need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
+BYTES_PER_TASK = 16 << 20
 FILE_COLUMNS = ("workbook_id", "region_id", "series", "edition_year", "file_name", "received_at")
 FILE_KEY = ("workbook_id", "region_id")
 SHEET_KEY = [*FILE_KEY, "series"]
@@ -63,7 +65,7 @@ def open_workbooks(files: DataFrame) -> DataFrame:
     in its headings, or else the status ``no_years``.
     """
     # Decoding a file costs a hundred times more than moving it, so the files are first dealt out evenly.
-    dealt = files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), *FILE_KEY)
+    dealt = files.repartition(tasks_for(files, BYTES_PER_TASK), *FILE_KEY)
     to_try = F.when(F.col("series").isNull(), F.lit(list(LAYOUTS))).otherwise(F.array("series"))
     carried = [*FILE_COLUMNS, F.sha2("xlsx_bytes", 256).alias("digest")]
     requests = dealt.withColumn("series", F.explode(to_try)).select(
