@@ -5,12 +5,12 @@ with one exclusive-or and bit count, unless their population counts differ by mo
 radius, which rules out every link between them.
 
 Comparing all tiles with all would be a cross join, so fingerprints are first dealt into lanes,
-once by each of ``radius + 1`` blocks of their bits. Two that link agree on a whole block and
-therefore meet in a lane. A lane too large for one task is cut into slabs, again by population count.
+once by each of the `lane_masks`. Two that link agree under one of those and therefore meet in a
+lane. A lane too large for one task is cut into slabs, again by population count.
 """
 
 from collections.abc import Iterator
-from itertools import chain, islice, pairwise, repeat, tee
+from itertools import chain, combinations, islice, pairwise, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -93,7 +93,7 @@ def _with_leaders(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame
     copies = rows.groupBy("fingerprint").agg(F.min("key").alias("key"), F.count("*").alias("copies"))
     distinct = materialize(copies, "fingerprints")
 
-    links = materialize(spanning_links(distinct.select("fingerprint"), radius), "links")
+    links = materialize(spanning_links(distinct.select("fingerprint"), radius).distinct(), "links")
     components = connected_components(links, "fingerprint", "root").withColumnRenamed("node", "fingerprint")
     in_company = distinct.join(components, "fingerprint", "left").where("copies > 1 OR component IS NOT NULL")
     members = materialize(in_company.withColumn("component", F.coalesce("component", "fingerprint")), "members")
@@ -102,6 +102,19 @@ def _with_leaders(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame
     return salted_join(rows, led, ["fingerprint"], "left").withColumn("leader", F.coalesce("leader", "key"))
 
 
+def lane_masks(radius: int) -> list[int]:
+    """Signed masks, under at least one of which any two fingerprints within ``radius`` are equal.
+
+    Of ``radius + 2`` blocks of bits, two have no difference, so there is a mask for every two blocks.
+    At radius 3 each has 25 or 26 bits, which keeps lanes near `LANE_ROWS` for tens of billions of fingerprints.
+    """
+    if not 0 <= radius < 64:
+        raise ValueError("radius must be from 0 to 63")
+    edges = [64 * block // (radius + 2) for block in range(radius + 3)]
+    bit_blocks = [(1 << high) - (1 << low) for low, high in pairwise(edges)]
+    return np.array([one | other for one, other in combinations(bit_blocks, 2)], np.uint64).view(np.int64).tolist()
+
+
 def spanning_links(
     fingerprints: DataFrame, radius: int, lane_rows: int = LANE_ROWS, slab_rows: int = SLAB_ROWS
 ) -> DataFrame:
@@ -110,13 +123,10 @@ def spanning_links(
     A task compares one or two slabs and returns at most one link per fingerprint, never all pairs.
     The two sizes only spread the work.
     """
-    if not 0 <= radius < 64:
-        raise ValueError("radius must be from 0 to 63")
+    masked = [F.col("fingerprint").bitwiseAND(mask) for mask in lane_masks(radius)]
     ship_package(fingerprints.sparkSession)
     lanes = fingerprints.count() // lane_rows + 1
-    edges = [64 * block // (radius + 1) for block in range(radius + 2)]
-    bit_blocks = [F.shiftright(F.shiftleft("fingerprint", low), 64 - (high - low)) for low, high in pairwise(edges)]
-    own_lanes = [number * lanes + F.pmod(F.xxhash64(bits), lanes) for number, bits in enumerate(bit_blocks)]
+    own_lanes = [number * lanes + F.pmod(F.xxhash64(bits), lanes) for number, bits in enumerate(masked)]
     dealt = fingerprints.select(
         "fingerprint", F.bit_count("fingerprint").alias("ones"), F.explode(F.array(*own_lanes)).alias("lane")
     )

@@ -59,6 +59,19 @@ def test_links_connect_what_all_pairs_would(spark, without_broadcast, radius, la
     assert components(values, links) == components(values, all_links(values, radius))
 
 
+@pytest.mark.parametrize("radius", [0, 1, 2, 3])
+def test_every_difference_within_the_radius_spares_a_mask(radius):
+    masks = simhash.lane_masks(radius)
+    for bits in combinations(range(64), radius):
+        difference = sum(1 << bit for bit in bits)
+        assert any(difference & mask == 0 for mask in masks)
+
+
+def test_masks_are_wide_enough_for_a_hundred_billion_fingerprints():
+    narrowest = min((mask % 2**64).bit_count() for mask in simhash.lane_masks(3))
+    assert 2**narrowest * simhash.LANE_ROWS > 10**11
+
+
 def test_distant_tiles_are_skipped_without_losing_a_pair(monkeypatch):
     monkeypatch.setattr(simhash, "TILE_ROWS", 16)
     values = wandering_fingerprints(640)
