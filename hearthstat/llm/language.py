@@ -6,6 +6,9 @@ and exclusions (Moffat, 1990); its counts are frozen, so a text's score depends
 
 What is coded is a text's words, case-folded, with one space around each, so that markup and
 shouting don't outweigh the language. NUL bytes stand for the context before a text's start.
+
+A text may be in none of the languages. If no tree codes it in fewer than eight bits a byte, as with
+an unknown script, it scores 0, however far the nearest language is ahead of the others.
 """
 
 import logging
@@ -118,11 +121,15 @@ class LanguageModel:
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits that each whole text (rows) takes in each language (columns)."""
-        return np.vstack([np.zeros((0, len(self.trees))), *map(self._code_block, blocks(texts, BLOCK_BYTES))])
+        return self._coded_and_plain_bits(texts)[:, :-1]
+
+    def _coded_and_plain_bits(self, texts: pa.Array) -> np.ndarray:
+        return np.vstack([np.zeros((0, len(self.trees) + 1)), *map(self._code_block, blocks(texts, BLOCK_BYTES))])
 
     def _code_block(self, texts: pa.Array) -> np.ndarray:
-        bits = np.zeros((len(texts), len(self.trees)))
+        bits = np.zeros((len(texts), len(self.trees) + 1))
         for grams, sizes in _grams(texts, self.order):
+            bits[:, -1] += 8 * sizes
             distinct, which = _distinct(grams)
             starts = (np.cumsum(sizes) - sizes)[sizes > 0]
             for column, tree in enumerate(self.trees):
@@ -135,11 +142,12 @@ class LanguageModel:
         scores, best_bits = np.zeros(len(texts)), np.full(len(texts), np.nan)
         if self.languages:
             has_letter = pc.match_substring_regex(texts, LETTER).fill_null(False).to_numpy(zero_copy_only=False)
-            bits = self.code_lengths(texts)[has_letter]
+            bits = self._coded_and_plain_bits(texts)[has_letter]
+            bits, is_compressed = bits[:, :-1], bits[:, :-1].min(axis=1) < bits[:, -1]
             surprise = bits - np.log2(self.text_counts)
             best = surprise.argmin(axis=1)
             names[has_letter] = np.array(self.languages, object)[best]
-            scores[has_letter] = 1 / np.exp2(surprise.min(axis=1, keepdims=True) - surprise).sum(axis=1)
+            scores[has_letter] = is_compressed / np.exp2(surprise.min(axis=1, keepdims=True) - surprise).sum(axis=1)
             best_bits[has_letter] = bits[np.arange(len(best)), best]
         columns = [pa.array(names, pa.string()), pa.array(scores), pa.array(best_bits, from_pandas=True)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "code_bits"])
@@ -205,7 +213,8 @@ def predicted_language(spark: SparkSession, model: LanguageModel, text: Column |
     """A struct of ``lang_pred``, its posterior probability ``score``, and the text's ``code_bits`` in it.
 
     A text that is null or has no letter gets ``und``, 0 and null, as does every text under a model
-    without languages. Of languages that tie, the first by name wins. Nothing is shuffled.
+    without languages. One that no language compresses gets the nearest, with a score of 0. Of
+    languages that tie, the first by name wins. Nothing is shuffled.
     """
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)

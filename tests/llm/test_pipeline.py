@@ -9,7 +9,7 @@ ITEM = prose(99, 30)
 CLEAN = [(number, prose(number, 1500), "aa") for number in range(8)]
 CLEAN += [(8, prose(8, 90_000), None), (None, "kalo", "aa")]
 CAUGHT = {
-    "language_id": [(10, None, "aa"), (11, "", None), (12, "12 34 !", "aa")],
+    "language_id": [(10, None, "aa"), (11, "", None), (12, "12 34 !", "aa"), (13, "漢字のテキスト", None)],
     "exact_dedup": [CLEAN[0], (20, CLEAN[1][1].replace(" ", ""), "aa")],
     "simhash_near_dedup": [(30, CLEAN[2][1] + " end", "aa"), (31, CLEAN[3][1].upper(), "aa")],
     "benchmark_decontamination": [(40, f"{prose(40, 50)} {ITEM.title()}", "aa")],
