@@ -16,8 +16,8 @@ from hearthstat.sources.workspace import materialize
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and reject texts whose best one is less likely than not.
 
-    Null, empty and letterless texts go too. A null lang is no reason to go, and repeated rows share
-    their fate. If no document is labelled, every text with a letter stays.
+    Null, empty and letterless texts go too, as do those that no language compresses. A null lang is no reason
+    to go, and repeated rows share their fate. If no document is labelled, every text with a letter stays.
     """
     return language.keep_identified(docs, language.train_language_model(docs))
 
