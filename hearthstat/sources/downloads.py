@@ -55,13 +55,31 @@ def read_download_folders(spark: SparkSession, folders: Iterable[tuple[str, int]
     listing = spark.createDataFrame(pa.Table.from_pylist(rows, _LISTING))
     patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", root) for root in roots]
     contents = spark.read.format("binaryFile").load(patterns, recursiveFileLookup=True).select("path", "content")
+    return _as_workbooks(listing.join(contents, "path", "left"))
+
+
+def binary_files_as_workbooks(files: DataFrame, region_id: int) -> DataFrame:
+    """Rows of Spark's binary file source, which may be a stream, as `read_download_folders` gives them.
+
+    The ``workbook_id`` is always the hash of the path, since a file that is yet to come may repeat a number.
+    """
+    identity = {
+        "workbook_id": F.conv(F.substring(F.sha2("path", 256), 1, 16), 16, -10).cast("long"),
+        "region_id": F.lit(region_id).cast("long"),
+        "file_name": F.col("path"),
+        "changed_at": F.unix_millis("modificationTime"),
+    }
+    return _as_workbooks(files.withColumns(identity))
+
+
+def _as_workbooks(files: DataFrame) -> DataFrame:
     details = {
         "series": F.lit(None).cast("string"),
         "edition_year": F.lit(None).cast("int"),
         "received_at": F.timestamp_millis("changed_at").cast("timestamp_ntz"),
         "xlsx_bytes": F.coalesce("content", F.lit(b"")),
     }
-    return listing.join(contents, "path", "left").withColumns(details).select(*WORKBOOKS_SCHEMA.names)
+    return files.withColumns(details).select(*WORKBOOKS_SCHEMA.names)
 
 
 def _number_in(path: str) -> int | None:
@@ -70,4 +88,4 @@ def _number_in(path: str) -> int | None:
 
 
 def _hash_of(path: str) -> int:
-    return int.from_bytes(hashlib.blake2b(path.encode(), digest_size=8).digest(), signed=True)
+    return int.from_bytes(hashlib.sha256(path.encode()).digest()[:8], signed=True)

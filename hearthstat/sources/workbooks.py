@@ -9,7 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthstat.functions import headings
@@ -87,10 +87,13 @@ def is_usable() -> Column:
     return F.col("status") == "ok"
 
 
+def _progress() -> Column:
+    return F.array_position(F.lit(list(STATUSES)), F.col("status")).cast("int")
+
+
 def best_status() -> Column:
     """Aggregate over a file's blocks or inventory rows: how far it got as any series."""
-    statuses = F.lit(list(STATUSES))
-    return F.element_at(statuses, F.max(F.array_position(statuses, F.col("status"))).cast("int")).alias("status")
+    return F.element_at(F.lit(list(STATUSES)), F.max(_progress())).alias("status")
 
 
 def unusable_files(blocks: DataFrame, files: DataFrame) -> DataFrame:
@@ -121,6 +124,16 @@ def inventory(blocks: DataFrame) -> DataFrame:
     )
 
 
+def recognized_files(blocks: DataFrame) -> DataFrame:
+    """The `inventory` without wrong guesses: a file once per series it is usable as, or else once as it was given."""
+    tries = Window.partitionBy(*FILE_KEY)
+    ranked = inventory(blocks).withColumns(
+        {"tries": F.count("*").over(tries), "rank": F.row_number().over(tries.orderBy(_progress().desc(), "series"))}
+    )
+    series = F.when(is_usable() | (F.col("tries") == 1), F.col("series"))
+    return ranked.where(is_usable() | (F.col("rank") == 1)).withColumn("series", series).drop("tries", "rank")
+
+
 def _current_files(blocks: DataFrame) -> DataFrame:
     newest = F.max_by("workbook_id", F.struct("edition_year", "workbook_id"))
     return blocks.where(is_usable()).groupBy("region_id", "series").agg(newest.alias("workbook_id"))

@@ -13,14 +13,16 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from hearthstat.sources.downloads import binary_files_as_workbooks
 from hearthstat.sources.filesystem import Folder
 from hearthstat.sources.stored import OutputFolder, StoredTable
 from hearthstat.sources.workspace import materialize
 
 FACT_IDS_PER_RUN = 1 << 16
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 class Sink(Protocol):
@@ -33,19 +35,33 @@ class Sink(Protocol):
         """Take in one batch. Doing so again with the same number must change nothing."""
 
 
+def _file_reader(spark: SparkSession, schema: StructType | str, files_per_batch: int | None) -> DataStreamReader:
+    # By default Spark skips files that are a week older than the newest, as restored or copied ones can be.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def arriving_files(
     spark: SparkSession, location: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that are, or will be, at ``location``, which is a folder or a single file."""
-    # By default Spark skips files that are a week older than the newest, as restored or copied ones can be.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     parent, _, name = location.rpartition("/")
     if name and parent and Folder(spark, parent).has_file(name):
         # The file source takes a folder or a pattern, so name a single file by a pattern that matches only it.
         location = f"{parent}/{{{name}}}"
-    return reader.parquet(location)
+    return _file_reader(spark, schema, files_per_batch).parquet(location)
+
+
+def arriving_downloads(
+    spark: SparkSession, folder: str, region_id: int = 0, files_per_batch: int | None = None
+) -> DataFrame:
+    """The files that one region has downloaded, or will, anywhere under ``folder``, as rows of the workbooks table.
+
+    A path is taken in once, so a download should keep a hidden name until it is complete. Spark
+    passes over those and over empty files; the intake check lists both.
+    """
+    reader = _file_reader(spark, _BINARY_FILE, files_per_batch).format("binaryFile")
+    return binary_files_as_workbooks(reader.load(folder, recursiveFileLookup=True), region_id)
 
 
 def start(stream: DataFrame, sink: Sink, every: str | None = None) -> StreamingQuery:

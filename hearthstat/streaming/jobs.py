@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthstat.functions.numeric import rounded
 from hearthstat.functions.versions import ALL_YEARS
 from hearthstat.plans.panel import MEASURES
+from hearthstat.sources.filesystem import Folder
 from hearthstat.sources.stored import OutputFolder
 from hearthstat.sources.tables import FACTS_SCHEMA, WORKBOOKS_SCHEMA, read_table
 from hearthstat.streaming import sinks
-from hearthstat.streaming.arrivals import arriving_files, catch_up
+from hearthstat.streaming.arrivals import arriving_downloads, arriving_files, catch_up
 
 
 def _arriving_facts(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
@@ -45,8 +46,22 @@ def stream_parcel_revisions(
 
 
 def stream_workbook_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    region_id: int = 0,
 ) -> DataFrame:
-    """Store the cells of arriving workbooks, quarantine unusable ones, and track each series' current edition."""
-    files = arriving_files(spark, f"{data_dir}/workbooks.parquet", WORKBOOKS_SCHEMA, files_per_batch)
-    return catch_up(files, sinks.WorkbookIngest(OutputFolder(spark, output_dir, "workbook-ingest")))
+    """Store the cells of arriving workbooks, quarantine unusable ones, and track each series' current edition.
+
+    ``data_dir`` holds the table ``workbooks``, or else is itself the download folder of one region.
+    There, files that belong to no series are counted under a null one.
+    """
+    folder, output = Folder(spark, data_dir), OutputFolder(spark, output_dir, "workbook-ingest")
+    if "workbooks.parquet" in folder:
+        files = arriving_files(spark, f"{data_dir}/workbooks.parquet", WORKBOOKS_SCHEMA, files_per_batch)
+    elif f"{Folder(spark, output.path)}/".startswith(f"{str(folder).rstrip('/')}/"):
+        raise ValueError(f"{output.path} lies inside {data_dir}, so the stream would take in its own output")
+    else:
+        files = arriving_downloads(spark, data_dir, region_id, files_per_batch)
+    return catch_up(files, sinks.WorkbookIngest(output))

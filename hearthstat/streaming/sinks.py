@@ -94,16 +94,17 @@ class ParcelRevisions:
 
 
 class WorkbookIngest:
-    """The cells of usable workbooks, a quarantine for the others, and each series' current edition."""
+    """A list of all files, the cells of usable ones, a quarantine for the rest, and each series' current edition."""
 
     def __init__(self, output: OutputFolder):
         self.output = output
+        self.files = output.table("received_files")
         self.cells = output.table("workbook_cells")
         self.quarantine = output.table("unusable_workbooks")
         self.table = output.table("current_editions")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Decode a batch of files once and bring all three tables up to date."""
+        """Decode a batch of files once and bring all four tables up to date."""
         if holds(self.table, batch_id):
             return
         blocks = materialize(workbooks.open_workbooks(batch), "workbook-blocks")
@@ -111,7 +112,10 @@ class WorkbookIngest:
             self.cells.append(workbooks.filled_cells(blocks), batch_id=batch_id)
         if not holds(self.quarantine, batch_id):
             self.quarantine.append(workbooks.unusable_files(blocks, batch), batch_id=batch_id)
-        self.table.replace(self._editions_with(workbooks.inventory(blocks)), batch_id=batch_id)
+        files = materialize(workbooks.recognized_files(blocks), "inventory")
+        if not holds(self.files, batch_id):
+            self.files.append(files, batch_id=batch_id)
+        self.table.replace(self._editions_with(files), batch_id=batch_id)
 
     def _editions_with(self, files: DataFrame) -> DataFrame:
         usable = workbooks.is_usable()

@@ -15,6 +15,7 @@ from hearthstat import StoredTable
 from hearthstat.jobs import workbooks as jobs
 from hearthstat.plans.incremental import merge_editions
 from hearthstat.sources import workbooks, xlsx
+from hearthstat.sources.downloads import read_download_folders
 from hearthstat.sources.stored import BucketedTable
 from hearthstat.sources.tables import WORKBOOKS_SCHEMA, read_table
 from hearthstat.sources.workspace import materialize
@@ -334,3 +335,36 @@ def test_streamed_files_are_stored_exactly_once_across_a_stop(spark, data_dir, t
     assert_rows(result, expected)
     assert_rows(StoredTable(spark, f"{output}/workbook_cells").read(), all_cells(data_dir))
     assert_quarantined(spark, output, data_dir)
+
+
+def test_a_stream_follows_a_download_folder_across_a_stop(spark, tmp_path):
+    downloads, output = tmp_path / "my downloads", str(tmp_path / "output")
+    (downloads / "late").mkdir(parents=True)
+
+    def download(name, sheet, header_row, heading, figure):
+        rows = [["Line", "Filter", "County", "Jurisdiction", heading], [1, 1, "King", "King County", figure]]
+        (downloads / name).write_bytes(xlsx_files.workbook(sheet, header_row, rows))
+
+    def run():
+        return stream_workbook_ingest(spark, str(downloads), output, region_id=7).drop("workbook_id")
+
+    download("first.xlsx", "Population", 5, "2023 Population Estimate", 130)
+    (downloads / "notes.txt").write_text("not a workbook")
+    with stopping_before_commit("current_editions"):
+        run()
+    download("late/older edition", "Population", 5, "2021 Population Estimate", 125)
+    download("population.xlsx", "Housing Units", 4, "2020 Census Count of Total Housing Units", 40)
+
+    expected = [(7, "postcensal", 2, 0, 2023, 1, 5), (7, "housing", 1, 0, 2020, 1, 5), (7, None, 0, 1, *[None] * 3)]
+    assert_rows(run(), expected)
+    cells = spark.read.parquet(f"{output}/workbook_cells").where("column_no = 5")
+    assert_rows(cells.select("cell_text"), [("130",), ("125",), ("40",)])
+    assert_rows(spark.read.parquet(f"{output}/unusable_workbooks").select("xlsx_bytes"), [(b"not a workbook",)])
+    in_batch = read_download_folders(spark, [(str(downloads), 7)]).select("workbook_id", "file_name", "received_at")
+    received = spark.read.parquet(f"{output}/received_files").select(in_batch.columns)
+    assert sorted(received.collect()) == sorted(in_batch.collect())
+
+
+def test_a_stream_refuses_to_take_in_its_own_output(spark, tmp_path):
+    with pytest.raises(ValueError, match="its own output"):
+        stream_workbook_ingest(spark, str(tmp_path), f"{tmp_path}/output")
