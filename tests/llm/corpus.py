@@ -18,8 +18,21 @@ ODD_TEXTS = [
     "漢字のテキスト 🙂🙂 é",
     "nul\x00byte <|endoftext|> after",
 ]
+# Null, empty and zero vectors, components that are no numbers, and very large and very small ones.
+ODD_VECTORS = [
+    None,
+    [],
+    [0.0, -0.0, 0.0],
+    [1.0, None, 1.0],
+    [1.0, float("nan"), 1.0],
+    [1.0, float("-inf"), 1.0],
+    [1e30, 2e30, -1e29],
+    [1e6, 2e6, 3e6],
+    [1e-300, 0.0, 3e-300],
+]
 # Names that the operators use for columns of their own.
 CLASHING = ["row", "key", "winner", "rank", "part", "place", "fingerprint", "text_sha256", "score", "a.b"]
+CLASHING += ["digest", "node", "length", "scaled", "is_anchor", "group", "id", "root", "kept"]
 
 
 def prose(seed, words, syllables=("ka", "lo", "mi", "ren", "tu", "sa", "vi", "on")):
