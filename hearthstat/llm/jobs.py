@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthstat.llm import chat, decontamination, exact_dedup, language, packing, quality, sharding, simhash, tokens
+from hearthstat.llm.embedding_dedup import THRESHOLD, near_duplicate_vectors
+from hearthstat.llm.hard_negatives import mine_hard_negatives
+from hearthstat.llm.manifest import Manifest
 from hearthstat.llm.rows import or_empty
 from hearthstat.llm.warc import WebArchive
 from hearthstat.sources.tables import read_table, read_tables
@@ -100,3 +103,27 @@ def archived_pages(
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays among all whose texts differ only in white space."""
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def hard_negative_triplets(
+    spark: SparkSession, data_dir: str, anchor_every: int = 50, positives: int = 5, negatives: int = 3
+) -> DataFrame:
+    """Training triplets for the embeddings whose id is a multiple of ``anchor_every``, searched among all rows."""
+    is_anchor = F.col("vec_id") % anchor_every == 0
+    return mine_hard_negatives(read_table(spark, data_dir, "embeddings"), is_anchor, positives, negatives)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Every embedding's number of near duplicates by cosine, its group, and whether it is the one to keep."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold)
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle root of the documents, with each one's leaf and the witness that proves its membership."""
+    return Manifest(read_table(spark, data_dir, "documents")).proofs()
+
+
+def verified_documents(spark: SparkSession, data_dir: str, copy_dir: str | None = None) -> DataFrame:
+    """Which documents of the folder ``copy_dir`` still lead to the root of the originals; by default, themselves."""
+    manifest = Manifest(read_table(spark, data_dir, "documents"))
+    return manifest.verify(read_table(spark, copy_dir or data_dir, "documents"))

@@ -167,7 +167,8 @@ class _Tiers:
         def root_of(block: pa.Table) -> pa.Table:
             tree, position, width = (block[name][0].as_py() for name in ("tree", "block", "width"))
             digest, _ = self._append_all(block.sort_by("position"))
-            return pa.Table.from_pylist([dict(tree=tree, position=position, width=self.blocks_in(width), digest=digest)])
+            root = {"tree": tree, "position": position, "width": self.blocks_in(width), "digest": digest}
+            return pa.Table.from_pylist([root])
 
         blocks = self._blocks(nodes.select("tree", "position", "width", "digest"))
         return materialize(blocks.applyInArrow(root_of, _NODE), "block-roots")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from hearthstat.llm.forests import unite
 from hearthstat.llm.rows import document_key, with_keys
 from hearthstat.llm.texts import word_lists
 from hearthstat.operators.components import connected_components
@@ -164,7 +165,7 @@ def _compare_slabs(slabs: pa.Table, radius: int) -> pa.Table:
     values, side = slabs["fingerprint"].to_numpy(), slabs["side"].to_numpy()
     root = np.arange(len(values))
     for one, other in close_pairs(values.view(np.uint64), np.flatnonzero(side <= 0), np.flatnonzero(side >= 0), radius):
-        _unite(root, one, other)
+        unite(root, one, other)
     is_linked = root != np.arange(len(values))
     return pa.table({"fingerprint": values[is_linked], "root": values[root[is_linked]]})
 
@@ -187,12 +188,3 @@ def close_pairs(
             is_close = np.bitwise_count(values[one, None] ^ values[other]) <= radius
             rows, columns = np.divmod(np.flatnonzero(is_close), len(other))
             yield one[rows], other[columns]
-
-
-def _unite(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
-    """Merge the sets of each pair, in place. Every entry points straight at its root, before and after."""
-    while (is_apart := root[one] != root[other]).any():
-        one, other = root[one[is_apart]], root[other[is_apart]]
-        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-        while (root[root] != root).any():
-            root[:] = root[root]

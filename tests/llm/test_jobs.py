@@ -22,7 +22,7 @@ def test_job_matches_its_sql(spark, sample_dir, name):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path, name):
-    for table in ("documents", "benchmark", "labels", "pages", "conversations"):
+    for table in ("documents", "benchmark", "labels", "pages", "conversations", "embeddings"):
         pq.write_table(pq.read_schema(f"{sample_dir}/{table}.parquet").empty_table(), tmp_path / f"{table}.parquet")
     assert JOBS[name](spark, str(tmp_path)).collect() == []
 
