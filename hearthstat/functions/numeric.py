@@ -4,12 +4,17 @@ Spark's defaults would hide problems in published figures: ``sum`` skips missing
 ``round`` is biased upward, ``/`` raises on a year without change and ``cast`` accepts ``12f``.
 """
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hearthstat.functions.columns import ColumnOrName, as_column
 
 NUMERIC_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+CELL_COUNTS = ("cell_count", "blank_cells", "coerced_cells")
+# The states of a cell: it holds a number, no text at all, or text that is no number.
+NUMBER, BLANK, COERCED = range(3)
 
 
 def parse_number(text: ColumnOrName) -> Column:
@@ -18,6 +23,12 @@ def parse_number(text: ColumnOrName) -> Column:
     return F.when(text.rlike(NUMERIC_TEXT), text.try_cast("double"))
 
 
+def reading_error(number: ColumnOrName) -> Column:
+    """A bound on how far a parsed number lies from its numeral: a last binary digit, or 0 for a whole number."""
+    number = as_column(number)
+    return F.when(number != F.rint(number), F.abs(number) * sys.float_info.epsilon).otherwise(0.0)
+
+
 def parse_whole_count(text: ColumnOrName) -> Column:
     """A cell's number once its dots, the sheets' placeholder, are blanked.
 
@@ -32,6 +43,21 @@ def number_or_zero(text: ColumnOrName, *, keep_decimals: bool = False) -> Column
     return F.coalesce(parse(text), F.lit(0.0))
 
 
+def cell_state(text: ColumnOrName, number: ColumnOrName) -> Column:
+    """`NUMBER` if one was read from the text; else `BLANK` if that is null or only spaces; else `COERCED`."""
+    has_text = F.trim(as_column(text)) != ""
+    return F.when(as_column(number).isNotNull(), NUMBER).when(has_text, COERCED).otherwise(BLANK)
+
+
+def cell_counts(*states: Column) -> dict[str, Column]:
+    """The `CELL_COUNTS` of a row that stands for cells in the given states. A null state is no cell."""
+
+    def count(*wanted: int) -> Column:
+        return sum(state.isin(*wanted).eqNullSafe(True).cast("int") for state in states)
+
+    return dict(zip(CELL_COUNTS, (count(NUMBER, BLANK, COERCED), count(BLANK), count(COERCED))))
+
+
 def strict_sum(value: ColumnOrName, where: Column | None = None) -> Column:
     """Aggregate: the sum over the rows that meet ``where``; null without rows or with any null.
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hearthstat.operators import exact
 from hearthstat.operators.joins import salted_join
 from hearthstat.sources.workspace import materialize
 
@@ -12,26 +13,23 @@ from hearthstat.sources.workspace import materialize
 BANDS_PER_DOUBLING = 64
 
 
-def with_total_and_rank(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+def with_total_and_rank(rows: DataFrame, group: Sequence[str], value: str, error: str | None = None) -> DataFrame:
     """Add the group's ``total`` of ``value``, and ``rank``: one more than the rows with a greater value.
 
     Neither the group nor the value may be null. No group is brought together: equal values are
     counted once, ranked within their band of values, and offset by the number of rows in higher
-    bands. Fractions are summed as decimals of nine places, so that the total doesn't depend on the
-    order of the rows, and figures that cancel give exactly zero.
+    bands. The total is exact, so it doesn't depend on the order of the rows. If each value may be
+    off by its ``error``, a total that those errors can explain is 0.
     """
     whole_group = Window.partitionBy(*group)
     rows = materialize(rows, "ranked-rows")
     band = F.rint(F.signum(value) * F.log2(1 + F.abs(value)) * BANDS_PER_DOUBLING)
     ties = rows.groupBy(*group, value).agg(F.count("*").alias("size")).withColumn("band", band)
-    whole, size = F.rint(value), F.col("size")
-    fraction = (F.col(value) - whole).cast("decimal(9, 9)")
-    total = F.sum("whole").over(whole_group) + F.sum("fraction").over(whole_group)
-    bands = (
-        ties.groupBy(*group, "band")
-        .agg(F.sum(size).alias("size"), F.sum(whole * size).alias("whole"), F.sum(fraction * size).alias("fraction"))
-        .withColumns({"total": total, "offset": _rows_above(whole_group, "band")})
-    )
+    offsets = ties.groupBy(*group, "band").agg(F.sum("size").alias("size"))
+    addends = rows.select(*group, value, (F.col(error) if error else F.lit(0.0)).alias("error"))
+    sums = exact.totals(exact.merge(exact.split(addends, [value, "error"]), group).groupBy(*group), [value, "error"])
+    totals = sums.select(*group, F.when(F.abs(value) <= F.col("error"), 0.0).otherwise(F.col(value)).alias("total"))
+    bands = offsets.withColumn("offset", _rows_above(whole_group, "band")).join(totals, list(group))
     rank = (F.col("offset") + _rows_above(Window.partitionBy(*group, "band"), value) + 1).cast("int")
     ranks = ties.join(bands.drop("size"), [*group, "band"]).select(*group, value, "total", rank.alias("rank"))
     return salted_join(rows, ranks, [*group, value]).select(*rows.columns, "total", "rank")

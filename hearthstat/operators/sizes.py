@@ -28,10 +28,14 @@ def _never_grows(plan) -> bool:
     return plan.nodeName() in _NEVER_GROWING and all(_never_grows(inputs.apply(at)) for at in range(inputs.size()))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's tasks per shuffle. Asking for them by number keeps Spark from merging tasks that have few bytes."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def tasks_per_stage(spark: SparkSession) -> int:
     """Over how many tasks work is spread. A key is hot if it holds more than one such task's share of the rows."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism * TASKS_PER_CORE)
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism * TASKS_PER_CORE)
 
 
 def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
