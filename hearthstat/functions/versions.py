@@ -4,11 +4,10 @@ Neither rule is "latest wins": a year stays on its prescribed release after newe
 and the years before the first snapshot use that snapshot.
 """
 
-import operator
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
-from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +26,12 @@ class YearRule:
     before: Mapping[int, int]
     afterwards: int | None = None
 
+    @classmethod
+    def of(cls, versions: Mapping[int, int]) -> "YearRule":
+        """The shortest rule that gives each of the listed years its version."""
+        steps = pairwise([*sorted(versions), None])
+        return cls({year + 1: versions[year] for year, later in steps if versions[year] != versions.get(later)})
+
     def version_of(self, year: int) -> int:
         """The version of one year."""
         limits = [limit for limit in self.before if year < limit]
@@ -40,15 +45,18 @@ class YearRule:
         ranges = [F.when(year < limit, version) for limit, version in sorted(self.before.items())]
         return F.coalesce(*ranges, year if self.afterwards is None else F.lit(self.afterwards))
 
-    def holds(self, year: ColumnOrName, version: ColumnOrName) -> Column:
-        """Whether ``version`` is that of ``year``, as plain comparisons that prune partitions."""
-        year, version = as_column(year), as_column(version)
-        ranges, unclaimed = [], F.lit(True)
+    def condition(self, year: str, version: str) -> str:
+        """SQL for whether the column ``version`` is that of ``year``, as plain comparisons that prune partitions."""
+        ranges, unclaimed = [], ""
         for limit, wanted in sorted(self.before.items()):
-            ranges.append(unclaimed & (year < limit) & (version == wanted))
-            unclaimed = year >= limit
-        ranges.append(unclaimed & (version == (year if self.afterwards is None else self.afterwards)))
-        return reduce(operator.or_, ranges)
+            ranges.append(f"{unclaimed}{year} < {limit} AND {version} = {wanted}")
+            unclaimed = f"{year} >= {limit} AND "
+        ranges.append(f"{unclaimed}{version} = {year if self.afterwards is None else self.afterwards}")
+        return " OR ".join(ranges)
+
+    def holds(self, year: str, version: str) -> Column:
+        """The `condition` as a filter."""
+        return F.expr(self.condition(year, version))
 
 
 # The prescribed release and parcel snapshot of each estimate year.
@@ -68,32 +76,41 @@ class Timeline:
         """The same rules for a set of years, whose order and repeats don't matter."""
         return replace(self, years=tuple(sorted(set(years))))
 
-    def selects_fact(self) -> Column:
-        """Filter on facts: a covered year in its prescribed release.
+    def fact_condition(self, quote: str = "`") -> str:
+        """SQL for whether a fact is of a covered year and in its prescribed release.
 
         Listed years become literal (release, years) pairs, which Parquet and SQL sources
         evaluate themselves; comparing the release with a CASE on the year would not reach them.
         """
+        year, release = f"{quote}estimate_year{quote}", f"{quote}ofm_vintage{quote}"
         if self.years is None:
-            return self.releases.holds("estimate_year", "ofm_vintage")
+            return self.releases.condition(year, release)
         years_of = defaultdict(list)
-        for year in self.years:
-            years_of[self.releases.version_of(year)].append(year)
-        pairs = [
-            (F.col("ofm_vintage") == release) & F.col("estimate_year").isin(years)
-            for release, years in years_of.items()
-        ]
-        return reduce(operator.or_, pairs, F.lit(False))
+        for listed in self.years:
+            years_of[self.releases.version_of(listed)].append(listed)
+        return " OR ".join(f"{release} = {own} AND {_among(year, years)}" for own, years in years_of.items()) or "1 = 0"
 
-    def selects_listing(self) -> Column:
-        """Filter on parcels: a snapshot that some covered year uses."""
+    def listing_condition(self, quote: str = "`") -> str:
+        """SQL for whether a listing is in a snapshot that some covered year uses."""
         if self.years is not None:
             snapshots = {self.snapshots.version_of(year) for year in self.years}
         elif self.snapshots.afterwards is not None:
             snapshots = {*self.snapshots.before.values(), self.snapshots.afterwards}
         else:
-            return F.lit(True)
-        return F.col("base_year").isin(sorted(snapshots))
+            return "1 = 1"
+        return _among(f"{quote}base_year{quote}", sorted(snapshots))
+
+    def selects_fact(self) -> Column:
+        """The `fact_condition` as a filter."""
+        return F.expr(self.fact_condition())
+
+    def selects_listing(self) -> Column:
+        """The `listing_condition` as a filter."""
+        return F.expr(self.listing_condition())
+
+
+def _among(column: str, numbers: list[int]) -> str:
+    return f"{column} IN ({', '.join(f'{number:d}' for number in numbers)})" if numbers else "1 = 0"
 
 
 ALL_YEARS = Timeline()
