@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthstat.functions.columns import as_column, columns_containing, require_columns
-from hearthstat.functions.numeric import ratio, rounded
+from hearthstat.functions.numeric import ratio
 from hearthstat.functions.places import HOME_REGION
 from hearthstat.functions.versions import ALL_YEARS, RELEASES, REPORT_YEARS
 from hearthstat.functions.zones import PLANNED_STATION_AREAS
+from hearthstat.operators import exact
 from hearthstat.operators.joins import null_safe_left_join
-from hearthstat.operators.rollup import geography_label, with_region_total
+from hearthstat.operators.rollup import geography_label
 from hearthstat.plans import panel, transit
-from hearthstat.plans.panel import MEASURES, SHORT_NAMES, strict_sums
+from hearthstat.plans.panel import MEASURES, SHORT_NAMES
 from hearthstat.sources.tables import read_parcel_tables, read_table
 from hearthstat.sources.workspace import materialize
 
@@ -71,36 +72,36 @@ def snapshot_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each parcel contributes per year, under the county and zone class of that year's snapshot."""
     facts, parcels = read_parcel_tables(spark, data_dir)
     listings = panel.reduced_listings(parcels, panel.county_and_zone(parcels, PLANNED_STATION_AREAS))
-    listed = panel.with_listings(panel.folded_facts(facts, ALL_YEARS, panel.COUNTED), listings)
-    return listed.select("parcel_dim_id", "year", "base_year", "county", "zone_class", "fact_rows", *MEASURES)
+    keys = ["parcel_dim_id", "year", "base_year", "county", "zone_class"]
+    return panel.parcel_contributions(facts, listings).select(*keys, "fact_rows", *MEASURES)
 
 
 def zone_totals(spark: SparkSession, data_dir: str, decimals: int = 0) -> DataFrame:
     """Rounded totals per year and zone class, for each county and the Region."""
-    return _totals(panel.zone_class_totals(*read_parcel_tables(spark, data_dir)), ["year", "zone_class"], decimals)
+    return _totals(panel.zone_class_sums(*read_parcel_tables(spark, data_dir)), ["year", "zone_class"], decimals)
 
 
 def area_totals(spark: SparkSession, data_dir: str, decimals: int = 0) -> DataFrame:
     """Rounded totals per year over all zones, for each county and the Region."""
-    return _totals(panel.zone_class_totals(*read_parcel_tables(spark, data_dir)), ["year"], decimals)
+    return _totals(panel.zone_class_sums(*read_parcel_tables(spark, data_dir)), ["year"], decimals)
 
 
 def _totals(by_zone: DataFrame, keys: list[str], decimals: int = 0) -> DataFrame:
-    totals = with_region_total(by_zone, keys, "county", strict_sums(*MEASURES, decimals=decimals))
+    totals = exact.totals(panel.by_county_and_region(by_zone, keys), MEASURES, decimals)
     return totals.select(geography_label("county").alias("geography"), *keys, *MEASURES)
 
 
 def totals_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone class's totals beside those of its whole geography; facts without a county keep theirs too."""
-    by_zone = materialize(panel.zone_class_totals(*read_parcel_tables(spark, data_dir)), "zone-totals")
+    by_zone = materialize(panel.zone_class_sums(*read_parcel_tables(spark, data_dir)), "zone-totals")
     wholes = _totals(by_zone, ["year"]).withColumnsRenamed({name: f"all_{name}" for name in MEASURES})
     return null_safe_left_join(_totals(by_zone, ["year", "zone_class"]), wholes, ["geography", "year"])
 
 
 def pivot_multi_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unrounded county totals per year, with a column per measure and zone."""
-    by_zone = panel.zone_class_totals(*read_parcel_tables(spark, data_dir))
-    return by_zone.groupBy("year", "county").agg(*transit.zone_sums(decimals=None))
+    by_zone = panel.zone_class_sums(*read_parcel_tables(spark, data_dir))
+    return exact.totals(by_zone.groupBy("year", "county"), transit.zone_sums())
 
 
 def zone_growth_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,13 +112,12 @@ def zone_growth_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_half_even(spark: SparkSession, data_dir: str, decimals: int = 0) -> DataFrame:
     """Each parcel's yearly sums, rounded as reports round: ties go to the even digit."""
-    sums = panel.unfold_years(panel.folded_facts(read_table(spark, data_dir, "parcel_facts"), ALL_YEARS))
-    return sums.select("parcel_dim_id", "year", *(rounded(name, decimals).alias(name) for name in MEASURES))
+    return panel.parcel_totals(read_table(spark, data_dir, "parcel_facts"), decimals=decimals)
 
 
 def ieee_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parcel's yearly persons per dwelling: NaN on empty land, infinite where people have no dwelling."""
-    sums = panel.unfold_years(panel.folded_facts(read_table(spark, data_dir, "parcel_facts"), ALL_YEARS, ["pop", "hu"]))
+    sums = panel.parcel_totals(read_table(spark, data_dir, "parcel_facts"), ["pop", "hu"])
     return sums.select("parcel_dim_id", "year", "pop", "hu", ratio("pop", "hu").alias("persons_per_unit"))
 
 

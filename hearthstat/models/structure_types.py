@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.functions.headings import HOUSING_HEADINGS
-from hearthstat.functions.numeric import parse_number, strict_sum
+from hearthstat.functions.numeric import parse_number
 from hearthstat.functions.versions import ALL_YEARS
+from hearthstat.operators import exact
 from hearthstat.operators.raking import rake
 from hearthstat.operators.reshape import first_in_sheet, one_column_per, valid_cells
 from hearthstat.plans import panel, sheets
@@ -21,13 +22,11 @@ def rake_tract_types(
     """Start from the parcels' land use and rake toward the county's published mix, keeping tract totals."""
     residential = parcels.where(F.col("land_use").isin(*STRUCTURE_TYPES)).dropna(subset=["county_name", "tract_id"])
     attributes = {"county": F.col("county_name"), "tract_id": F.col("tract_id"), "land_use": F.col("land_use")}
-    tracts = materialize(
-        panel.parcel_years(facts.where("housing_units > 0"), residential, attributes, ALL_YEARS.only([year]), ["hu"])
-        .where("land_use IS NOT NULL")
-        .groupBy("county", "tract_id")
-        .agg(*one_column_per("land_use", STRUCTURE_TYPES, partial(strict_sum, "hu"))),
-        "tract-types",
-    )
+    built_on = facts.where("housing_units > 0")
+    sums = panel.attribute_sums(built_on, residential, attributes, ALL_YEARS.only([year]), ["hu"])
+    by_type = {kind: exact.Sum("hu", f"land_use = '{kind}'") for kind in STRUCTURE_TYPES}
+    per_tract = sums.where("land_use IS NOT NULL").groupBy("county", "tract_id")
+    tracts = materialize(exact.totals(per_tract, by_type), "tract-types")
     published_mix = (
         valid_cells(sheets.county_rows(housing), HOUSING_HEADINGS)
         .where(F.col("year") == year)

@@ -5,8 +5,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.functions.numeric import sum_or_zero
 from hearthstat.functions.zones import PLANNED_STATION_AREAS, Zone
+from hearthstat.operators import exact
 from hearthstat.plans import panel
 from hearthstat.sources.workspace import materialize
 
@@ -22,17 +22,13 @@ def tract_features(
 ) -> DataFrame:
     """The three features of every tract that has dwellings in both years and households in the last."""
     attributes = {"tract_id": F.col("tract_id"), "inside": zone.is_inside()}
-    timeline, is_last = panel.within_one_snapshot(first_year, last_year), F.col("year") == last_year
-    sums = (
-        panel.parcel_years(facts, parcels, attributes, timeline, strict=False)
-        .where("tract_id IS NOT NULL")
-        .groupBy("tract_id")
-        .agg(
-            sum_or_zero("hu", F.col("year") == first_year).alias("hu_before"),
-            sum_or_zero("hu", is_last & F.col("inside")).alias("hu_inside"),
-            *(sum_or_zero(name, is_last).alias(name) for name in panel.MEASURES),
-        )
-    )
+    timeline, is_last = panel.within_one_snapshot(first_year, last_year), f"year = {last_year}"
+    wanted = {name: exact.Sum(name, is_last) for name in panel.MEASURES} | {
+        "hu_before": exact.Sum("hu", f"year = {first_year}"),
+        "hu_inside": exact.Sum("hu", f"{is_last} AND inside"),
+    }
+    partials = panel.attribute_sums(facts, parcels, attributes, timeline, strict=False)
+    sums = exact.totals(partials.where("tract_id IS NOT NULL").groupBy("tract_id"), wanted).fillna(0)
     return sums.where("hu_before > 0 AND hu > 0 AND hh > 0").selectExpr(
         "tract_id", "hu / hu_before AS growth_ratio", "pop / hh AS household_size", "hu_inside / hu AS transit_share"
     )

@@ -17,16 +17,16 @@ from hearthstat.operators.sizes import is_known_small, is_underrated, tasks_per_
 class HotKeys:
     """The values of ``keys`` that hold more of ``rows`` than one task should get.
 
-    There are fewer of them than `tasks_per_stage`. They are found by a frequent-items sketch, in
-    one pass without a shuffle of rows, when first needed.
+    There are fewer of them than ``tasks``, by default `tasks_per_stage`. They are found by a
+    frequent-items sketch, in one pass without a shuffle of rows, when first needed.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._hashes = rows.select(F.xxhash64(*keys).alias("key"))
+    def __init__(self, rows: DataFrame, keys: Sequence[str], tasks: int | None = None):
+        self._hashes, self._tasks = rows.select(F.xxhash64(*keys).alias("key")), tasks
 
     @cached_property
     def _pieces(self) -> dict[int, int]:
-        tasks = tasks_per_stage(self._hashes.sparkSession)
+        tasks = self._tasks or tasks_per_stage(self._hashes.sparkSession)
         total, counts = frequent_values(self._hashes, "key", tasks).first() or (0, [])
         rows_per_piece = max(total / tasks, 1)
         return {key: math.ceil(count / rows_per_piece) for key, count in counts if count > rows_per_piece}
@@ -71,13 +71,13 @@ def salted_join(
 
     salts = []
     if hot_left:
-        left, right = _split(left, right, hot_left, keys, "_left_salt")
+        left, right = split_hot_keys(left, right, hot_left, keys, "_left_salt")
         right = right.drop("_pieces")
         salts.append("_left_salt")
     if not hot_right:
         return _shuffled_join(left, right, [*keys, *salts], how).drop(*salts)
 
-    right, left = _split(right.withColumn("_matched", F.lit(True)), left, hot_right, keys, "_right_salt")
+    right, left = split_hot_keys(right.withColumn("_matched", F.lit(True)), left, hot_right, keys, "_right_salt")
     joined = _shuffled_join(left, right, [*keys, *salts, "_right_salt"], how)
     # A key that is hot on the right has partners, so a copy that met an empty piece is no orphan.
     return joined.where("_matched OR _pieces = 1").drop(*salts, "_right_salt", "_matched", "_pieces")
@@ -88,10 +88,14 @@ def _shuffled_join(left: DataFrame, right: DataFrame, keys: list[str], how: str)
     return (left.hint("merge") if is_underrated(left) or is_underrated(right) else left).join(right, keys, how)
 
 
-def _split(
+def split_hot_keys(
     hot: DataFrame, partners: DataFrame, hot_keys: HotKeys, keys: Sequence[str], salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Salt by a row's ids and input partition. That separates identical rows too, and a retried task repeats it."""
+    """Give the rows of hot keys a ``salt``, and copy their ``partners`` for each, with the number of ``_pieces``.
+
+    The salt comes from a row's ids and input partition. That separates identical rows too, and a
+    retried task repeats it.
+    """
     ids = [field.name for field in hot.schema if isinstance(field.dataType, IntegralType)]
     hot, partners = (hot_keys.with_pieces(side, keys) for side in (hot, partners))
     return (
@@ -100,17 +104,16 @@ def _split(
     )
 
 
-def count_hot_repeats(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Make ``rows`` fit for a join on ``keys`` by merging the equal rows of hot keys; ``name`` counts the copies.
+def balanced_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join that splits the hot keys of ``left`` without reading either side twice.
 
-    All other rows are not shuffled, and count 1.
+    Spark's adaptive execution divides oversized partitions by their measured size, provided that
+    the next step shuffles by other keys or not at all. A session without it gets a `salted_join`.
     """
-    hot = not is_known_small(rows) and HotKeys(rows, keys)
-    if not hot:
-        return rows.withColumn(name, F.lit(1))
-    marked = hot.with_pieces(rows, keys)
-    merged = marked.where("_pieces > 1").groupBy(*rows.columns).agg(F.count("*").alias(name))
-    return merged.union(marked.where("_pieces = 1"))
+    settings = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    if all(left.sparkSession.conf.get(name).lower() == "true" for name in settings):
+        return left.join(right, list(keys), "left")
+    return salted_join(left, right, keys, "left")
 
 
 def null_safe_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

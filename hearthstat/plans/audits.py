@@ -8,6 +8,7 @@ from hearthstat.functions.numeric import NUMERIC_TEXT, parse_whole_count, sum_or
 from hearthstat.functions.places import CITY, COUNTY_TOTAL, UNINCORPORATED
 from hearthstat.functions.versions import ALL_YEARS, REPORT_YEARS, Timeline
 from hearthstat.functions.zones import PLANNED_STATION_AREAS, Zone
+from hearthstat.operators import exact
 from hearthstat.operators.joins import salted_join
 from hearthstat.operators.reshape import explode_cells, first_in_sheet, one_column_per, valid_cells
 from hearthstat.plans import panel, sheets
@@ -25,11 +26,9 @@ def parcels_against_counties(
 ) -> DataFrame:
     """Each county's parcel sums of persons and dwellings beside its published totals."""
     recent = facts.where(F.col("estimate_year") >= first_year)
+    sums = panel.attribute_sums(recent, parcels, {"county": F.col("county_name")}, ALL_YEARS, ["pop", "hu"])
     compared = (
-        panel.parcel_years(recent, parcels, {"county": F.col("county_name")}, ALL_YEARS, ["pop", "hu"])
-        .where("county IS NOT NULL")
-        .groupBy("county", "year")
-        .agg(*panel.strict_sums("pop", "hu"))
+        exact.totals(sums.where("county IS NOT NULL").groupBy("county", "year"), ["pop", "hu"])
         .join(sheets.published_population(postcensal), ["county", "year"], "left")
         .join(sheets.published_housing(housing), ["county", "year"], "left")
     )

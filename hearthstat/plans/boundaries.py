@@ -5,12 +5,13 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.functions.numeric import ratio, rounded, strict_sum, sum_or_zero
+from hearthstat.functions.numeric import ratio
 from hearthstat.functions.versions import ALL_YEARS, REPORT_YEARS, Timeline
 from hearthstat.functions.zones import PLANNED_STATION_AREAS, Zone, zones_of
+from hearthstat.operators import exact
 from hearthstat.operators.joins import salted_join
 from hearthstat.operators.trends import with_changes, with_shares
-from hearthstat.plans.panel import parcel_years
+from hearthstat.plans.panel import attribute_sums
 
 
 def _inside_flags(zones: list[Zone]) -> dict[Zone, str]:
@@ -19,7 +20,8 @@ def _inside_flags(zones: list[Zone]) -> dict[Zone, str]:
 
 def _rows(structs: list[Column], fields: str) -> Column:
     """Structs as an array with the given fields, which keeps its type when there are none."""
-    return F.array(*structs).cast(f"array<struct<{fields}>>").alias("rows")
+    kind = f"struct<{fields}>"
+    return F.array(*(struct.cast(kind) for struct in structs)).cast(f"array<{kind}>").alias("rows")
 
 
 def growth_by_zone_definition(
@@ -31,13 +33,12 @@ def growth_by_zone_definition(
     """
     flags = _inside_flags(zones_of(parcels))
     attributes = {"county": F.col("county_name"), **{flag: zone.is_inside() for zone, flag in flags.items()}}
-    inside = [
-        F.struct(F.lit(zone.column), rounded(strict_sum("hu", F.col(flag)), decimals)) for zone, flag in flags.items()
-    ]
+    sums = attribute_sums(facts, parcels, attributes, timeline, ["hu"])
+    wanted = {"hu": exact.Sum("hu")} | {f"hu_{flag}": exact.Sum("hu", flag) for flag in flags.values()}
+    inside = [F.struct(F.lit(zone.column), f"hu_{flag}") for zone, flag in flags.items()]
     totals = (
-        parcel_years(facts, parcels, attributes, timeline, ["hu"])
-        .groupBy("year", "county")
-        .agg(rounded(strict_sum("hu"), decimals).alias("hu"), _rows(inside, "zone_column: string, hu_in_hct: double"))
+        exact.totals(sums.groupBy("year", "county"), wanted, decimals)
+        .select("*", _rows(inside, "zone_column: string, hu_in_hct: double"))
         .select("year", "county", "hu", F.inline("rows"))
         .select("zone_column", "year", "county", "hu", "hu_in_hct")
     )
@@ -49,15 +50,16 @@ def zone_definition_overlap(facts: DataFrame, parcels: DataFrame, year: int = 20
     """For every two zone definitions, the residents that both cover and those that only one does."""
     flags = _inside_flags(zones_of(parcels))
     attributes = {flag: zone.is_inside() for zone, flag in flags.items()}
-    panel = parcel_years(facts, parcels, attributes, ALL_YEARS.only([year]), ["pop"], strict=False)
-
-    def residents(zone_a: Zone, zone_b: Zone) -> Column:
-        in_a, in_b = F.col(flags[zone_a]), F.col(flags[zone_b])
-        sums = (sum_or_zero("pop", area) for area in (in_a & in_b, in_a & ~in_b, in_b & ~in_a))
-        return F.struct(F.lit(zone_a.column), F.lit(zone_b.column), *sums)
+    panel = attribute_sums(facts, parcels, attributes, ALL_YEARS.only([year]), ["pop"], strict=False)
+    areas = {"pop_both": "{} AND {}", "pop_only_a": "{} AND NOT {}", "pop_only_b": "NOT {} AND {}"}
+    sums, rows = {"pop": exact.Sum("pop")}, []
+    for (zone_a, in_a), (zone_b, in_b) in combinations(flags.items(), 2):
+        own = {f"{name}_{len(rows)}": exact.Sum("pop", area.format(in_a, in_b)) for name, area in areas.items()}
+        rows.append(F.struct(F.lit(zone_a.column), F.lit(zone_b.column), *own))
+        sums |= own
 
     fields = "zone_a: string, zone_b: string, pop_both: double, pop_only_a: double, pop_only_b: double"
-    pairs = panel.agg(_rows([residents(*pair) for pair in combinations(flags, 2)], fields)).select(F.inline("rows"))
+    pairs = exact.totals(panel.groupBy(), sums).fillna(0).select(_rows(rows, fields)).select(F.inline("rows"))
     in_either = F.col("pop_both") + F.col("pop_only_a") + F.col("pop_only_b")
     return pairs.withColumn("overlap_share", ratio("pop_both", in_either, null_on_zero=True))
 
@@ -107,9 +109,8 @@ def constant_boundary_growth(
         "restated": F.coalesce(F.when(~is_chosen, F.col("redrawn")), "reported"),
     }
     with_both_states = salted_join(listings, redrawn, ["parcel_id"], "left")
-    panel = parcel_years(facts, with_both_states, attributes, timeline, ["hu"], strict=False)
-    totals = panel.groupBy("year", "county").agg(
-        *(sum_or_zero("hu", F.col(state)).alias(f"hu_{state}") for state in ("reported", "restated"))
-    )
+    panel = attribute_sums(facts, with_both_states, attributes, timeline, ["hu"], strict=False)
+    sums = {f"hu_{state}": exact.Sum("hu", state) for state in ("reported", "restated")}
+    totals = exact.totals(panel.groupBy("year", "county"), sums).fillna(0, list(sums))
     effect = totals.withColumn("boundary_effect", F.col("hu_restated") - F.col("hu_reported"))
     return with_changes(effect, ["county"], ["hu_restated"], None).withColumnRenamed("hu_restated_chg", "restated_chg")

@@ -5,17 +5,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.functions.numeric import strict_sum
 from hearthstat.functions.versions import ALL_YEARS, REPORT_YEARS, Timeline
 from hearthstat.functions.zones import PLANNED_STATION_AREAS, Zone
+from hearthstat.operators import exact
 from hearthstat.operators.joins import null_safe_left_join
-from hearthstat.operators.merge import accumulate, newest_per_key, upsert
+from hearthstat.operators.merge import newest_per_key, upsert
 from hearthstat.operators.trends import with_changes
 from hearthstat.plans import panel, releases, transit
 from hearthstat.plans.editions import ESTIMATE_KEY, PLACE_SERIES, place_estimates
 from hearthstat.sources import workbooks
 from hearthstat.sources.stored import BucketedTable, StoredTable
 
+_REFRESH_KEYS = ["year", "county", "zone_class", "is_earlier"]
+
 
 def merge_releases(table: StoredTable, facts: DataFrame) -> None:
     """Merge whole releases into a table, divided by ``estimate_year``, of each parcel's newest estimates.
@@ -105,13 +107,13 @@ def refresh_zone_totals(
 
     latest = max((loaded for *_, loaded in years), default=None)
     arrived = facts.where((is_new | F.col("estimate_year").isin(stale)) & _loaded_by(latest))
-    totals = panel.zone_class_totals(arrived, parcels, ALL_YEARS, zone).select(
-        "year", "county", "zone_class", F.lit(False).alias("is_earlier"), "hu"
-    )
+    sums = panel.attribute_sums(arrived, parcels, panel.county_and_zone(parcels, zone), ALL_YEARS, ["hu"])
+    sums = panel.unlisted_as_other(sums).drop(*panel.ROW_COUNTS).withColumn("is_earlier", F.lit(False))
     if table.exists():
-        earlier = table.read().where("NOT is_earlier")
-        merged = accumulate(earlier.where(~F.col("year").isin(stale)), totals, {"hu": strict_sum})
-        totals = merged.unionByName(earlier.withColumn("is_earlier", F.lit(True)))
+        earlier = exact.restored(table.read().where("NOT is_earlier"), _REFRESH_KEYS)
+        still_valid = earlier.where(~F.col("year").isin(stale))
+        sums = sums.unionByName(still_valid).unionByName(earlier.withColumn("is_earlier", F.lit(True)))
+    totals = exact.storable(sums, _REFRESH_KEYS, ["hu"])
     counts = sorted(present.items())
     table.replace(totals, loaded_through=latest, facts_per_year=counts, refreshed=table.exists(), settings=settings)
 
@@ -126,7 +128,8 @@ def refreshed_report(totals: DataFrame, decimals: int = 0) -> DataFrame:
     Changes are derived from the whole series, so a late fact also corrects the following year.
     """
     numbers = ["hu", "hu_in_hct", "hu_chg", "hu_in_hct_chg"]
-    sums = totals.groupBy("is_earlier", "year", "county").agg(*transit.zone_sums(["hu"], ["in"], decimals))
+    partials = exact.restored(totals, _REFRESH_KEYS)
+    sums = exact.totals(partials.groupBy("is_earlier", "year", "county"), transit.zone_sums(["hu"], ["in"]), decimals)
     reports = with_changes(sums, ["is_earlier", "county"], ["hu", "hu_in_hct"], decimals)
     earlier = reports.where("is_earlier").select("year", "county", F.struct(*numbers).alias("earlier"))
     outcome = (

@@ -1,28 +1,32 @@
 """Parcel facts matched with the parcel snapshots: the base of all parcel analyses.
 
 A catch-all parcel key can hold a large share of all facts, and a snapshot can list a key many
-times. Analyses that only need sums therefore reduce the facts to a row per key *before* the join,
-and multiply by the count of a hot key's listings instead of fanning out. That leaves no hot key to
-shuffle, and each side is shuffled once.
+times. So equal listings are counted before the join, a fact is multiplied by that count instead of
+fanning out, and the facts of a hot key are split over many tasks. Totals are `exact` sums, so
+neither that nor any other division of the work can change a published figure.
 """
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hearthstat.functions.columns import require_columns
 from hearthstat.functions.numeric import rounded, strict_sum
 from hearthstat.functions.versions import ALL_YEARS, REPORT_YEARS, Timeline
 from hearthstat.functions.zones import PLANNED_STATION_AREAS, Zone
-from hearthstat.operators.joins import count_hot_repeats, salted_join
+from hearthstat.operators import exact
+from hearthstat.operators.joins import balanced_left_join, salted_join
+from hearthstat.operators.rollup import with_region_total
+from hearthstat.sources.warehouse import BUCKET_KEY, COPIES, SALT
 
 # The fact columns for persons, dwellings and households, and their short names in reports.
 SHORT_NAMES = {"total_pop": "pop", "housing_units": "hu", "occupied_housing_units": "hh"}
 MEASURES = tuple(SHORT_NAMES.values())
-COUNTED = ("fact_rows", *MEASURES)
+# How many facts a sum counts, each once per listing, and how many of them have no listing.
+ROW_COUNTS = ("fact_rows", "unmatched_rows")
 LISTING_KEY = ["parcel_dim_id", "base_year"]
 
 
@@ -42,22 +46,19 @@ def once_per_fact(facts: DataFrame, *columns: str) -> DataFrame:
     return facts.select("fact_id", *columns).distinct()
 
 
-def strict_sums(*names: str, decimals: int | None = None) -> list[Column]:
+def strict_sums(*names: str) -> list[Column]:
     """Aggregates: the strict sum of each column under its own name."""
-    return [rounded(strict_sum(name), decimals).alias(name) for name in names]
+    return [strict_sum(name).alias(name) for name in names]
 
 
-def fold_years(
-    rows: DataFrame, keys: Sequence[str], timeline: Timeline, measures: Sequence[str], strict: bool = True
-) -> DataFrame:
-    """The sums of ``measures`` per ``keys`` and year, packed into a column ``years`` for `unfold_years`.
+def fold_years(rows: DataFrame, keys: Sequence[str], timeline: Timeline, measures: Sequence[str]) -> DataFrame:
+    """The strict sums of ``measures`` per ``keys`` and year, packed into a column ``years`` for `unfold_years`.
 
     Listed years are summed side by side in one row per key, so that a following join or window on
     the keys needs no second shuffle. A timeline without listed years gives a row per key and year.
-    Unless ``strict``, missing values are skipped instead of blanking their sum.
     """
     if not timeline.years:
-        sums = F.struct("year", *((strict_sum if strict else F.sum)(name).alias(name) for name in measures))
+        sums = F.struct("year", *strict_sums(*measures))
         return rows.groupBy(*keys, "year").agg(F.array(sums).alias("years")).drop("year")
 
     by_snapshot = defaultdict(list)
@@ -65,7 +66,7 @@ def fold_years(
         # The years of different snapshots never meet under a key that includes the snapshot, so they share places.
         by_snapshot["base_year" in keys and timeline.snapshots.version_of(year)].append(year)
     # To keep the rows narrow, one number per place holds its year and a bit for each measure that is missing.
-    missing = [F.when(F.isnull(name), 1 << bit).otherwise(0) for bit, name in enumerate(measures) if strict]
+    missing = [F.when(F.isnull(name), 1 << bit).otherwise(0) for bit, name in enumerate(measures)]
     marked = rows.withColumn("mark", sum(missing, F.shiftleft(F.col("year").cast("long"), len(measures))))
 
     def place(sharing: Sequence[int | None]) -> Column:
@@ -106,30 +107,37 @@ def _described(parcels: DataFrame, attributes: Mapping[str, Column]) -> DataFram
 
 
 def reduced_listings(parcels: DataFrame, attributes: Mapping[str, Column]) -> DataFrame:
-    """One row per key and ``attributes``, with the number of such ``listings``."""
-    return _described(parcels, attributes).groupBy(*LISTING_KEY, *attributes).agg(F.count("*").alias("listings"))
-
-
-def with_listings(totals: DataFrame, listings: DataFrame) -> DataFrame:
-    """Give per-parcel ``totals``, folded or not, the attributes of counted ``listings``, once per listing.
+    """One row per key and ``attributes``, with the number of such ``listings``. A warehouse's keep their salt."""
+    described = (value.alias(name) for name, value in attributes.items())
+    if SALT in parcels.columns:
+        return parcels.groupBy(*LISTING_KEY, SALT, *described).agg(F.sum(COPIES).alias("listings"))
+    return parcels.groupBy(*LISTING_KEY, *described).agg(F.count("*").alias("listings"))
+
+
+def _with_listings(facts: DataFrame, listings: DataFrame) -> DataFrame:
+    if SALT not in listings.columns:
+        return balanced_left_join(facts, listings, LISTING_KEY)
+    renamed = {name: f"listed_{name}" for name in (*BUCKET_KEY, "base_year")}
+    same_bucket = [F.col(name) == F.col(renamed[name]) for name in BUCKET_KEY]
+    # As an equality the snapshot would be a third join key, and Spark would shuffle both tables by all three.
+    snapshot = F.col(renamed["base_year"])
+    in_snapshot = F.col("base_year").between(snapshot, snapshot)
+    return facts.join(listings.withColumnsRenamed(renamed), [*same_bucket, in_snapshot], "left")
+
+
+def sum_under_listings(
+    facts: DataFrame, listings: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEASURES
+) -> DataFrame:
+    """Partial sums and `ROW_COUNTS` of dated ``facts`` per ``keys``, which may be attributes of `reduced_listings`.
 
-    A parcel that its snapshot doesn't list counts once, with null attributes.
+    A fact counts once per listing of its parcel, or once with null attributes if there is none.
     """
-    joined = totals.join(listings, LISTING_KEY, "left")
-    rows = unfold_years(joined) if "years" in totals.columns else joined
-    times = F.coalesce("listings", F.lit(1))
-    return rows.withColumns({name: F.col(name) * times for name in rows.columns if name in COUNTED}).drop("listings")
-
-
-def folded_facts(
-    facts: DataFrame, timeline: Timeline, measures: Sequence[str] = MEASURES, strict: bool = True
-) -> DataFrame:
-    """The prescribed facts, repeats included, folded per parcel key. ``measures`` are any of `COUNTED`."""
-    counted = prescribed_facts(facts, timeline).withColumn("fact_rows", F.lit(1))
-    return fold_years(counted, LISTING_KEY, timeline, measures, strict)
+    counts = dict(zip(ROW_COUNTS, (F.coalesce("listings", F.lit(1)), F.isnull("listings").cast("int"))))
+    listed = _with_listings(facts, listings).withColumns(counts).select(*keys, *measures, *counts)
+    return exact.merge(exact.multiplied(exact.split(listed, measures), F.col("fact_rows")), keys, ROW_COUNTS)
 
 
-def parcel_years(
+def attribute_sums(
     facts: DataFrame,
     parcels: DataFrame,
     attributes: Mapping[str, Column],
@@ -137,23 +145,56 @@ def parcel_years(
     measures: Sequence[str] = MEASURES,
     strict: bool = True,
 ) -> DataFrame:
-    """Each parcel's ``measures`` per year under the ``attributes`` of its listings, ready to be summed."""
-    described = _described(parcels.where(timeline.selects_listing()), attributes)
-    listings = count_hot_repeats(described, LISTING_KEY, "listings")
-    return with_listings(folded_facts(facts, timeline, measures, strict), listings)
+    """Partial sums of the prescribed facts, repeats included, per year and the ``attributes`` of their listings.
 
+    Unless ``strict``, missing values count as 0 instead of blanking their total.
+    """
+    chosen = prescribed_facts(facts, timeline)
+    listings = reduced_listings(parcels.where(timeline.selects_listing()), attributes)
+    known = chosen if strict else chosen.withColumns({name: F.zeroifnull(name) for name in measures})
+    return sum_under_listings(known, listings, ["year", *attributes], measures)
 
-def sum_by_zone_class(panel: DataFrame) -> DataFrame:
-    """Unrounded totals of `parcel_years` per year, county and zone class (``in``, ``out`` or ``other``)."""
-    sums = strict_sums(*(name for name in COUNTED if name in panel.columns))
-    return panel.fillna({"zone_class": "other"}).groupBy("year", "county", "zone_class").agg(*sums)
 
+def unlisted_as_other(sums: DataFrame) -> DataFrame:
+    """Put the facts without a listing into the zone class ``other``."""
+    return sums.fillna({"zone_class": "other"})
 
-def zone_class_totals(
+
+def zone_class_sums(
     facts: DataFrame, parcels: DataFrame, timeline: Timeline = REPORT_YEARS, zone: Zone = PLANNED_STATION_AREAS
 ) -> DataFrame:
-    """The `sum_by_zone_class` of all prescribed facts."""
-    return sum_by_zone_class(parcel_years(facts, parcels, county_and_zone(parcels, zone), timeline))
+    """The `attribute_sums` per year, county and zone class (``in``, ``out`` or ``other``)."""
+    return unlisted_as_other(attribute_sums(facts, parcels, county_and_zone(parcels, zone), timeline))
+
+
+def by_county_and_region(sums: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Sums by zone class grouped per ``keys`` and county, and per ``keys`` over all counties (``is_region``).
+
+    The groups are dealt out by geography, so that changes over the years need no further shuffle.
+    """
+    kept = list(dict.fromkeys([*keys, "zone_class", *exact.bands(sums)]))
+    both_levels = with_region_total(sums, kept, "county", [*exact.limb_sums(sums), *exact.count_sums(ROW_COUNTS)])
+    return both_levels.repartition("is_region", "county").groupBy(*keys, "is_region", "county")
+
+
+def parcel_totals(facts: DataFrame, measures: Sequence[str] = MEASURES, decimals: int | None = None) -> DataFrame:
+    """The totals of all prescribed facts, repeats included, per parcel key and year."""
+    keys = ["parcel_dim_id", "year"]
+    sums = exact.merge(exact.split(prescribed_facts(facts, ALL_YEARS).select(*keys, *measures), measures), keys)
+    return exact.totals(sums.groupBy(keys), measures, decimals)
+
+
+def parcel_contributions(facts: DataFrame, listings: DataFrame) -> DataFrame:
+    """The totals and ``fact_rows`` of all prescribed facts per parcel key, year and `reduced_listings` row.
+
+    The result keeps the parcel key, so a hot one is reduced before the join rather than split in it.
+    """
+    keys, times = [*LISTING_KEY, "year"], F.coalesce("listings", F.lit(1))
+    chosen = prescribed_facts(facts, ALL_YEARS).select(*keys, *MEASURES, F.lit(1).alias("fact_rows"))
+    listed = exact.merge(exact.split(chosen, MEASURES), keys, ["fact_rows"]).join(listings, LISTING_KEY, "left")
+    sums = exact.multiplied(listed, times)
+    described = sums.groupBy("year", *listings.drop("listings").columns)
+    return exact.totals(described, MEASURES, others=[F.sum(F.col("fact_rows") * times).alias("fact_rows")])
 
 
 def listed_facts(facts: DataFrame, parcels: DataFrame, attributes: Mapping[str, Column]) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthstat.functions.numeric import strict_sum
+from hearthstat.functions.numeric import rounded, strict_sum
 from hearthstat.functions.versions import ALL_YEARS, REPORT_YEARS, Timeline
+from hearthstat.operators import exact
 from hearthstat.plans import panel
-from hearthstat.plans.panel import LISTING_KEY, MEASURES, SHORT_NAMES, strict_sums
+from hearthstat.plans.panel import MEASURES, SHORT_NAMES, strict_sums
 from hearthstat.sources.tables import FACTS_SCHEMA
 
 RELEASE_YEAR = ["ofm_vintage", "estimate_year"]
@@ -85,10 +86,7 @@ def coverage(facts: DataFrame, timeline: Timeline = REPORT_YEARS) -> DataFrame:
 
 def county_revisions(facts: DataFrame, parcels: DataFrame) -> DataFrame:
     """Every release's county totals, and by how much they revise the release before for the same year."""
-    per_parcel = panel.dated_facts(facts).groupBy(*LISTING_KEY, "year", "ofm_vintage").agg(*strict_sums("pop", "hu"))
-    in_use = parcels.where(ALL_YEARS.selects_listing())
-    listed = panel.with_listings(per_parcel, panel.reduced_listings(in_use, {"county": F.col("county_name")}))
-    totals = listed.groupBy("county", "year", "ofm_vintage").agg(*strict_sums("pop", "hu", decimals=0))
+    totals = control_totals(facts, parcels).withColumns({name: rounded(name) for name in ("pop", "hu")})
     releases = Window.partitionBy("county", "year").orderBy("ofm_vintage")
     return totals.select(
         "county",
@@ -101,6 +99,14 @@ def county_revisions(facts: DataFrame, parcels: DataFrame) -> DataFrame:
     )
 
 
+def control_totals(facts: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Per release, year and county: the facts as reports count them, those without a listing, and their sums."""
+    listings = panel.reduced_listings(parcels.where(ALL_YEARS.selects_listing()), {"county": F.col("county_name")})
+    keys = ["ofm_vintage", "year", "county"]
+    sums = panel.sum_under_listings(panel.dated_facts(facts), listings, keys)
+    return exact.totals(sums.groupBy(keys), MEASURES, others=exact.count_sums(panel.ROW_COUNTS))
+
+
 def parcel_differences(facts: DataFrame, old: int = 2022, new: int = 2023, tolerance: float = 1e-6) -> DataFrame:
     """The parcel estimates ``added``, ``removed`` or ``changed`` between two releases, in the years both cover.
 

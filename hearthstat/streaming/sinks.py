@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hearthstat.functions.numeric import strict_sum
 from hearthstat.functions.versions import ALL_YEARS
 from hearthstat.functions.zones import PLANNED_STATION_AREAS, Zone
+from hearthstat.operators import exact
 from hearthstat.operators.merge import accumulate
 from hearthstat.plans import panel, releases
 from hearthstat.plans.releases import PARCEL_YEAR
@@ -21,6 +22,7 @@ class ZoneTotals:
     """Unrounded totals per year, county and zone class, against fixed parcel snapshots.
 
     The snapshots are reduced and stored once, and a batch reads only the buckets of its own parcels.
+    The exact sums are stored with the totals, so the sizes and the order of batches change no figure.
     """
 
     def __init__(self, output: OutputFolder, parcels: DataFrame, zone: Zone = PLANNED_STATION_AREAS):
@@ -38,10 +40,12 @@ class ZoneTotals:
             in_use = self.parcels.where(ALL_YEARS.selects_listing())
             reduced = panel.reduced_listings(in_use, panel.county_and_zone(in_use, self.zone))
             listings = self.listings.replace_buckets(reduced).read()
-        listed = panel.with_listings(panel.folded_facts(batch, ALL_YEARS, panel.COUNTED), listings)
-        combiners = dict.fromkeys(panel.COUNTED, strict_sum)
-        totals = accumulate(self.table.read_if_exists(), panel.sum_by_zone_class(listed), combiners)
-        self.table.replace(totals, batch_id=batch_id)
+        keys = ["year", "county", "zone_class"]
+        arrived = panel.sum_under_listings(panel.prescribed_facts(batch, ALL_YEARS), listings, keys)
+        sums = panel.unlisted_as_other(arrived).drop("unmatched_rows")
+        if self.table.exists():
+            sums = sums.unionByName(exact.restored(self.table.read(), keys))
+        self.table.replace(exact.storable(sums, keys, panel.MEASURES, ["fact_rows"]), batch_id=batch_id)
 
 
 class ReleaseProgress:

@@ -1,15 +1,17 @@
 """The properties of the plans that large inputs depend on."""
 
 import re
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from hearthstat import ALL_YEARS, transit_area_growth
 from hearthstat.jobs import parcels, reports, workbooks
 from hearthstat.sources.tables import read_parcel_tables
 from hearthstat.sources.workbooks import open_workbooks
 from tests.support.compare import physical_plan
+from tests.support.sessions import session_with
 
 
 def lines(plan, label):
@@ -42,8 +44,31 @@ def shuffles_by(plan, key):
     return [line for line in lines(plan, "Arguments: hashpartitioning") if re.search(key, line)]
 
 
-def test_the_transit_report_shuffles_each_parcel_table_once(spark, sample_dir, without_broadcast):
-    assert len(shuffles_by(physical_plan(reports.transit_area_growth(spark, sample_dir)), "parcel_dim_id")) == 2
+def test_the_transit_report_shuffles_facts_once_and_listings_only_as_counts(spark, sample_dir, without_broadcast):
+    plan = physical_plan(reports.transit_area_growth(spark, sample_dir))
+    by_parcel = re.findall(r"\) Exchange\n(.*)\nArguments: hashpartitioning\(parcel_dim_id", plan)
+    assert [re.search("pop#|count#|listings#", columns)[0] for columns in by_parcel] == ["pop#", "count#", "listings#"]
+
+
+def test_a_hot_listing_is_read_once_and_a_hot_parcel_is_split(spark, tmp_path):
+    skewed = spark.range(0, 90_000, numPartitions=9).withColumn("parcel_dim_id", F.expr("if(id % 3 = 0, 7, id)"))
+    measures = {name: F.rand(1) for name in ("total_pop", "housing_units", "occupied_housing_units")}
+    facts = skewed.withColumns(measures | dict.fromkeys(["ofm_vintage", "estimate_year"], F.lit(2023)))
+    facts.write.parquet(f"{tmp_path}/parcel_facts.parquet")
+    labels = "2018 AS base_year", "'King' AS county_name", "'unknown' AS hct_station_area_vision_2050"
+    skewed.selectExpr("parcel_dim_id", *labels).write.parquet(f"{tmp_path}/parcel_dim.parquet")
+
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    with patch("hearthstat.operators.joins.frequent_values") as sketch:
+        report = reports.transit_area_growth(session_with(spark, as_if_large), str(tmp_path))
+    assert not sketch.called and len(lines(physical_plan(report), "Location")) == 2
+    report.collect()
+    assert "skew=true" in physical_plan(report)
 
 
 def test_annual_change_shuffles_the_facts_three_times(spark, sample_dir, without_broadcast):
