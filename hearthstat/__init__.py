@@ -9,20 +9,24 @@ from hearthstat.plans.sheets import sheet_from_wide
 from hearthstat.plans.transit import transit_area_growth
 from hearthstat.session import build_session
 from hearthstat.sources.database import ParcelDatabase
+from hearthstat.sources.rules import choose_timeline
+from hearthstat.sources.sheet_source import read_sheet
 from hearthstat.sources.stored import StoredTable
-from hearthstat.sources.workbooks import read_sheet
+from hearthstat.sources.warehouse import ParcelWarehouse
 
 __all__ = [
     "ALL_YEARS",
     "HOME_REGION",
     "REPORT_YEARS",
     "ParcelDatabase",
+    "ParcelWarehouse",
     "Region",
     "StoredTable",
     "Timeline",
     "YearRule",
     "Zone",
     "build_session",
+    "choose_timeline",
     "housing_stock_trend",
     "population_trend",
     "read_sheet",

@@ -4,21 +4,25 @@
 files, under any names. Those are taken as the downloads of one region with the given ``counties``.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthstat.functions.places import HOME_REGION
+from hearthstat.functions.numeric import parse_number
+from hearthstat.functions.places import COUNTY_TOTAL, HOME_REGION
+from hearthstat.operators.reshape import valid_cells
 from hearthstat.plans import audits, editions, housing, incremental, population
 from hearthstat.sources import workbooks
 from hearthstat.sources.downloads import read_download_folders
 from hearthstat.sources.filesystem import Folder
+from hearthstat.sources.sheet_source import scan_sheets
 from hearthstat.sources.stored import OutputFolder
 from hearthstat.sources.tables import read_table
 from hearthstat.sources.workspace import materialize
+from hearthstat.sources.xlsx import Request
 
 REGIONS_PER_RUN = 16
 
@@ -34,9 +38,9 @@ def _files(spark: SparkSession, data_dir: str, region_id: int = 0, series: Seque
     return files.where(F.col("series").isin(*series)) if series else files
 
 
-def _decoded(files: DataFrame, output: OutputFolder) -> DataFrame:
+def _decoded(files: DataFrame, output: OutputFolder, requests: Mapping[str, Request] = workbooks.ALL_ROWS) -> DataFrame:
     """The stored blocks of all files, each decoded once. Unusable files are set aside with their bytes."""
-    blocks = materialize(workbooks.open_workbooks(files), "workbook-blocks")
+    blocks = materialize(workbooks.open_workbooks(files, requests), "workbook-blocks")
     output.set_aside("unusable_workbooks", workbooks.unusable_files(blocks, files))
     return blocks
 
@@ -96,7 +100,8 @@ def population_trend_from_workbooks(
 ) -> DataFrame:
     """The population report for every region, from the newest usable editions that it downloaded."""
     files = _files(spark, data_dir, region_id, ["intercensal", "postcensal"])
-    current = workbooks.current_editions(_decoded(files, OutputFolder(spark, output_dir, "workbook-reports")))
+    wanted = workbooks.county_totals(None if _has_table(spark, data_dir) else (counties := list(counties)))
+    current = workbooks.current_editions(_decoded(files, OutputFolder(spark, output_dir, "workbook-reports"), wanted))
     return _population_report(current, _members(spark, data_dir, region_id, counties), decimals)
 
 
@@ -110,7 +115,8 @@ def housing_stock_trend_from_workbooks(
 ) -> DataFrame:
     """The housing report for every region, from the newest usable edition that it downloaded."""
     files = _files(spark, data_dir, region_id, ["housing"])
-    current = workbooks.current_editions(_decoded(files, OutputFolder(spark, output_dir, "workbook-reports")))
+    wanted = workbooks.county_totals(None if _has_table(spark, data_dir) else (counties := list(counties)))
+    current = workbooks.current_editions(_decoded(files, OutputFolder(spark, output_dir, "workbook-reports"), wanted))
     return _housing_report(current, _members(spark, data_dir, region_id, counties), decimals)
 
 
@@ -129,14 +135,15 @@ def folder_reports_publish(
     table; without it every region has the same ``counties``. The table ``downloaded_files`` accounts
     for every file, with its series, its edition and why it was left out.
     """
-    folders = list(folders)
-    regions = [0] * len(folders) if regions is None else list(regions)
-    if len(regions) != len(folders):
-        raise ValueError(f"there are {len(folders)} folders but {len(regions)} regions")
-    members = spark.read.parquet(region_counties) if region_counties else _same_counties(spark, set(regions), counties)
+    sources, counties = _with_regions(folders, regions), list(counties)
+    if region_counties:
+        members, wanted = spark.read.parquet(region_counties), workbooks.county_totals()
+    else:
+        members = _same_counties(spark, {region_id for _, region_id in sources}, counties)
+        wanted = workbooks.county_totals(counties)
 
     output = OutputFolder(spark, output_dir, "folder-reports")
-    blocks = _decoded(read_download_folders(spark, zip(folders, regions)), output)
+    blocks = _decoded(read_download_folders(spark, sources), output, wanted)
     output.table("downloaded_files").replace(workbooks.file_list(blocks))
     current = workbooks.current_editions(blocks)
     persons = output.table("population_trend").replace(_population_report(current, members, decimals))
@@ -144,6 +151,40 @@ def folder_reports_publish(
     return _long_form(persons.read(), ["population"]).union(_long_form(dwellings.read(), housing.TYPES_AND_TOTAL))
 
 
+def _with_regions(folders: Iterable[str], regions: Iterable[int] | None) -> list[tuple[str, int]]:
+    folders = list(folders)
+    regions = [0] * len(folders) if regions is None else list(regions)
+    if len(regions) != len(folders):
+        raise ValueError(f"there are {len(folders)} folders but {len(regions)} regions")
+    return list(zip(folders, regions))
+
+
+def folder_sheet_extract(
+    spark: SparkSession,
+    folders: Iterable[str],
+    regions: Iterable[int] | None = None,
+    series: str = "postcensal",
+    summary_levels: Iterable[str] = (COUNTY_TOTAL,),
+    counties: Iterable[str] | None = None,
+    headings_with: str | None = None,
+) -> DataFrame:
+    """What every downloaded edition of a series published for chosen places, to compare a figure across editions.
+
+    Only rows of the ``summary_levels`` (the closed series has none) and the ``counties``, and only
+    columns whose heading contains ``headings_with``, are taken out of the files. Other files give no rows.
+    """
+    if series not in workbooks.LAYOUTS:
+        raise ValueError(f"the series must be one of {', '.join(workbooks.LAYOUTS)}")
+    layout, wanted = workbooks.LAYOUTS[series], F.col("series") == series
+    if "Filter" in layout.labels:
+        wanted &= F.col("filter_code").isin(list(summary_levels))
+    if counties is not None:
+        wanted &= F.col("county").isin(list(counties))
+    rows = scan_sheets(read_download_folders(spark, _with_regions(folders, regions)), wanted, headings_with)
+    labels = ["region_id", "workbook_id", "row_id", "county", "jurisdiction", "year", "measure"]
+    return valid_cells(rows, layout.forms).select(*labels, parse_number("cell_text").alias("estimate"))
+
+
 def _long_form(report: DataFrame, measures: Sequence[str]) -> DataFrame:
     def row(measure: str) -> Column:
         figures = (F.col(measure + suffix).alias("estimate" + suffix) for suffix in ("", "_chg", "_per"))

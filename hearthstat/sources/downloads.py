@@ -1,91 +1,121 @@
-"""Folders of downloaded files, as rows of the workbooks table."""
+"""Folders of downloaded files as a manifest, which executors list and whose files they open themselves."""
 
-import hashlib
-import re
-from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from hearthstat.sources.filesystem import HIDDEN, Folder
-from hearthstat.sources.tables import WORKBOOKS_SCHEMA
-from hearthstat.sources.workspace import new_folder
+from hearthstat.operators.joins import balanced_left_join
+from hearthstat.operators.sizes import tasks_per_stage
+from hearthstat.sources import task_files
+from hearthstat.sources.filesystem import Folder
+from hearthstat.sources.workspace import materialize, ship_package
+
+ENTRIES_PER_BATCH = 10_000
+FOLDERS_PER_TASK = 64
+# Opening a file takes about as long as decoding this many of its bytes.
+OPENING_COST = 4096
 
 _LISTING = pa.schema(
     {
-        "workbook_id": pa.int64(),
         "region_id": pa.int64(),
         "file_name": pa.string(),
+        "address": pa.string(),
+        "is_folder": pa.bool_(),
+        "size": pa.int64(),
         "changed_at": pa.int64(),
-        "path": pa.string(),
     }
 )
 
 
-def read_download_folders(spark: SparkSession, folders: Iterable[tuple[str, int]]) -> DataFrame:
-    """Every file under each (folder, region_id), whatever its name. ``file_name`` is its full path.
+def list_files(spark: SparkSession, folders: Iterable[tuple[str, int]]) -> DataFrame:
+    """Every file under each (folder, region_id), once: region_id, file_name, address, size and changed_at.
 
-    Series and edition are null, to be recognized when the file is opened. The ``workbook_id`` is the
-    file's name if that is a number which no other file of the region has, and else a hash of its path.
+    The folders of each level are dealt out among the tasks, and what they hold is stored, so no
+    listing passes through one machine and a retried task later sees the same files. ``file_name``
+    is the full path. A file in place of a folder stands for itself.
     """
-    visible_copies = Folder(spark, new_folder(spark, "hidden-downloads"))
-    visible_copies.create()
-    roots, found = {str(visible_copies)}, {}
+    roots = []
     for path, region_id in folders:
-        folder = Folder(spark, path)
-        if "." not in folder:
+        if "." not in (folder := Folder(spark, path)):
             raise ValueError(f"there is no folder {path}")
-        roots.add(root := str(folder))
-        for file in folder.files():
-            source = file.path
-            # Spark reads neither hidden files nor empty ones, but all have to be accounted for.
-            if any(name.startswith(HIDDEN) for name in [*source.removeprefix(root).split("/"), source.split("/")[-1]]):
-                visible_copies.copy_in(file.path, source := f"{visible_copies}/{_hash_of(file.path)}")
-            found[region_id, file] = source
-
-    uses = Counter((region_id, _number_in(file.path)) for region_id, file in found)
-    rows = []
-    for (region_id, file), source in found.items():
-        number = _number_in(file.path)
-        workbook_id = _hash_of(file.path) if number is None or uses[region_id, number] > 1 else number
-        rows.append(dict(zip(_LISTING.names, (workbook_id, region_id, file.path, file.changed_at, source))))
-
-    listing = spark.createDataFrame(pa.Table.from_pylist(rows, _LISTING))
-    patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", root) for root in roots]
-    contents = spark.read.format("binaryFile").load(patterns, recursiveFileLookup=True).select("path", "content")
-    return _as_workbooks(listing.join(contents, "path", "left"))
-
-
-def binary_files_as_workbooks(files: DataFrame, region_id: int) -> DataFrame:
-    """Rows of Spark's binary file source, which may be a stream, as `read_download_folders` gives them.
-
-    The ``workbook_id`` is always the hash of the path, since a file that is yet to come may repeat a number.
-    """
-    identity = {
-        "workbook_id": F.conv(F.substring(F.sha2("path", 256), 1, 16), 16, -10).cast("long"),
-        "region_id": F.lit(region_id).cast("long"),
-        "file_name": F.col("path"),
-        "changed_at": F.unix_millis("modificationTime"),
-    }
-    return _as_workbooks(files.withColumns(identity))
-
-
-def _as_workbooks(files: DataFrame) -> DataFrame:
-    details = {
-        "series": F.lit(None).cast("string"),
-        "edition_year": F.lit(None).cast("int"),
-        "received_at": F.timestamp_millis("changed_at").cast("timestamp_ntz"),
-        "xlsx_bytes": F.coalesce("content", F.lit(b"")),
-    }
-    return files.withColumns(details).select(*WORKBOOKS_SCHEMA.names)
+        roots.append({"region_id": region_id, "address": folder.address()})
+    ship_package(spark)
+
+    unlisted, count, levels = spark.createDataFrame(pa.Table.from_pylist(roots, _LISTING)), len(roots), []
+    while count or not levels:
+        tasks = min(count, spark.sparkContext.defaultParallelism + count // FOLDERS_PER_TASK, tasks_per_stage(spark))
+        dealt = unlisted.select("region_id", "address").repartition(max(tasks, 1), "address")
+        levels.append(materialize(dealt.mapInArrow(_entries_of, from_arrow_schema(_LISTING)), "listing"))
+        unlisted = levels[-1].where("is_folder")
+        count = unlisted.count()
+    files = reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
+    return files.dropDuplicates(["region_id", "address"])
+
+
+def _entries_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found = (
+        {"region_id": folder["region_id"], "file_name": task_files.readable_name(entry.address), **entry._asdict()}
+        for batch in batches
+        for folder in batch.to_pylist()
+        for entry in task_files.entries(folder["address"])
+    )
+    while some := list(islice(found, ENTRIES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, _LISTING)
 
 
-def _number_in(path: str) -> int | None:
-    match = re.search(r"/(-?[0-9]+)(\.[^./]*)?\Z", path)
-    return int(match[1]) if match and -(2**63) <= int(match[1]) < 2**63 else None
-
+def read_download_folders(spark: SparkSession, folders: Iterable[tuple[str, int]]) -> DataFrame:
+    """The `list_files` as a stored manifest: rows of the workbooks table with ``address`` and ``size`` for the bytes.
 
-def _hash_of(path: str) -> int:
-    return int.from_bytes(hashlib.sha256(path.encode()).digest()[:8], signed=True)
+    Series and edition are null, to be recognized when the file is opened. The ``workbook_id`` is the
+    file's name if that is a number which no other file of the region has, and else a hash of its path.
+    """
+    number = F.regexp_extract("file_name", r"/(-?[0-9]+)(\.[^./]*)?\z", 1).try_cast("long")
+    files, key = list_files(spark, folders).withColumn("number", number), ["region_id", "number"]
+    repeated = files.dropna(subset="number").groupBy(key).count().where("count > 1")
+    marked = balanced_left_join(files, repeated, key).withColumn("number", F.when(F.isnull("count"), F.col("number")))
+    return materialize(as_manifest(marked), "manifest")
+
+
+def as_manifest(files: DataFrame) -> DataFrame:
+    """Rows of `list_files` as those of a manifest. Their ids are a column ``number`` or, failing that, hashes."""
+    path_hash = F.conv(F.substring(F.sha2("file_name", 256), 1, 16), 16, -10).cast("long")
+    return files.select(
+        (F.coalesce("number", path_hash) if "number" in files.columns else path_hash).alias("workbook_id"),
+        "region_id",
+        F.lit(None).cast("string").alias("series"),
+        F.lit(None).cast("int").alias("edition_year"),
+        "file_name",
+        F.timestamp_millis("changed_at").cast("timestamp_ntz").alias("received_at"),
+        "address",
+        "size",
+    )
+
+
+def is_manifest(files: DataFrame) -> bool:
+    """Whether the rows name their files rather than hold them."""
+    return "address" in files.columns
+
+
+def dealt_by_size(manifest: DataFrame, bytes_per_task: int, *part: str) -> DataFrame:
+    """Listed files, or each ``part`` of them, over a task per core and one more for each ``bytes_per_task``."""
+    count, size = manifest.agg(F.count("*"), F.zeroifnull(F.sum(F.col("size") + OPENING_COST))).first()
+    tasks = manifest.sparkSession.sparkContext.defaultParallelism + size // bytes_per_task
+    return manifest.repartition(max(min(tasks, count), 1), "address", *part)
+
+
+def with_contents(manifest: DataFrame) -> DataFrame:
+    """Replace each address by the file's ``xlsx_bytes``, which are null if it cannot be read."""
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, address in enumerate(batch["address"].to_pylist()):
+                content = pa.array([task_files.content_of(address)], pa.binary())
+                yield batch.slice(at, 1).append_column("xlsx_bytes", content)
+
+    ship_package(manifest.sparkSession)
+    return manifest.mapInArrow(fetch, f"{manifest.schema.toDDL()}, xlsx_bytes binary").drop("address", "size")

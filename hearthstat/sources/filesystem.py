@@ -1,8 +1,8 @@
 """Small files, listings and moves on whatever file system Spark is configured for."""
 
+import re
 import uuid
-from collections.abc import Iterator
-from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -10,14 +10,6 @@ from pyspark.sql import SparkSession
 HIDDEN = ("_", ".")
 
 
-class File(NamedTuple):
-    """A file's full path, its bytes, and when it was last changed, in milliseconds since 1970."""
-
-    path: str
-    size: int
-    changed_at: int
-
-
 class Folder:
     """A folder reached through Hadoop's file system API, so local, HDFS and object store paths all work.
 
@@ -25,8 +17,7 @@ class Folder:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._package = spark._jvm.org.apache.hadoop.fs
-        self._hadoop_path = self._package.Path
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(path).getFileSystem(self._settings)
         self._path = self._files.makeQualified(self._hadoop_path(path))
@@ -44,6 +35,11 @@ class Folder:
         """The folder's full address, percent-encoded."""
         return self._path.toUri().toASCIIString()
 
+    def address(self) -> str:
+        """The folder as `task_files` names it. Unlike `uri`, this leaves the Unicode form of a name as it is."""
+        start, path = re.fullmatch(r"(?s)([^/]*(?://[^/]*)?)(.*)", str(self)).groups()
+        return start + quote(path)
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
@@ -59,15 +55,6 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._at(subfolder)))
         return sorted(name for name in names if not name.startswith(HIDDEN))
 
-    def files(self, subfolder: str = ".") -> Iterator[File]:
-        """Every file at any depth, hidden and empty ones included."""
-        for status in self._files.listStatus(self._at(subfolder)):
-            path = status.getPath().toString()
-            if status.isDirectory():
-                yield from self.files(path)
-            else:
-                yield File(path, status.getLen(), status.getModificationTime())
-
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._at(name))
@@ -95,9 +82,3 @@ class Folder:
             self._files.mkdirs(target.getParent())
             if not self._files.rename(self._at(name), target) and not self._files.exists(target):
                 raise OSError(f"{name} could not be moved to {target.toString()}")
-
-    def copy_in(self, path: str, name: str) -> None:
-        """Copy the file at ``path``, which may be on another file system."""
-        source = self._hadoop_path(path)
-        source_files = source.getFileSystem(self._settings)
-        self._package.FileUtil.copy(source_files, source, self._files, self._at(name), False, self._settings)

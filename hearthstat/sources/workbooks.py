@@ -3,21 +3,26 @@
 `open_workbooks` decodes each file on an executor into *blocks*: records with the file's
 columns, its status, its header and a bounded run of data rows. The other functions are views
 of those blocks, so a job that needs several views decodes once and stores the blocks.
+
+The files are rows of the workbooks table, which hold their bytes, or of a manifest, which name them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
+from operator import contains, methodcaller
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthstat.functions import headings
+from hearthstat.functions.places import COUNTY_SUFFIX, COUNTY_TOTAL
 from hearthstat.operators.joins import salted_join
 from hearthstat.operators.sizes import tasks_for
-from hearthstat.sources import xlsx
-from hearthstat.sources.downloads import read_download_folders
-from hearthstat.sources.workspace import materialize
+from hearthstat.sources import task_files, xlsx
+from hearthstat.sources.downloads import dealt_by_size, is_manifest, with_contents
+from hearthstat.sources.workspace import materialize, ship_package
 
 # Send the decoder with each task, so that executors don't need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -39,6 +44,11 @@ class Layout:
     labels: tuple[str, ...]
     forms: headings.HeadingForms
 
+    def request(self, headings_with: str | None = None, **row_tests: Callable[[str], bool]) -> xlsx.Request:
+        """What to ask of the decoder, with a test for the text under each label that is named."""
+        wanted = tuple(row_tests.items()), headings_with, tuple(LABEL_COLUMNS)
+        return xlsx.Request(self.sheet_name, self.header_row, self.labels, *wanted)
+
 
 # Sheet name, header row and required labels of each published series.
 LAYOUTS = {
@@ -46,6 +56,22 @@ LAYOUTS = {
     "postcensal": Layout("Population", 5, ("Filter", "County", "Jurisdiction"), headings.POSTCENSAL_HEADINGS),
     "housing": Layout("Housing Units", 4, ("Line", "Filter", "County", "Jurisdiction"), headings.HOUSING_HEADINGS),
 }
+ALL_ROWS = {series: layout.request() for series, layout in LAYOUTS.items()}
+NO_ROWS = {series: layout.request(County=partial(contains, ())) for series, layout in LAYOUTS.items()}
+
+
+def county_totals(counties: Iterable[str] | None = None) -> dict[str, xlsx.Request]:
+    """Requests for just the rows that the reports read, of the given counties or of all. No others leave Python."""
+    is_county, is_named_county = bool, methodcaller("endswith", COUNTY_SUFFIX)
+    if counties is not None:
+        names = frozenset(counties)
+        is_county, is_named_county = partial(contains, names), partial(contains, {own + COUNTY_SUFFIX for own in names})
+    return {
+        "intercensal": LAYOUTS["intercensal"].request("population", County=is_county),
+        "postcensal": LAYOUTS["postcensal"].request("population", County=is_county, Filter=COUNTY_TOTAL.__eq__),
+        # A footnote mark may stand anywhere in a housing heading, so no word is sure to be found in it.
+        "housing": LAYOUTS["housing"].request(Jurisdiction=is_named_county),
+    }
 
 
 def _by_series(choose: Callable[[Layout], object]) -> Column:
@@ -58,27 +84,25 @@ def _header_years() -> Column:
     return F.transform("header", lambda heading: _by_series(lambda layout: layout.forms.year(heading)))
 
 
-def open_workbooks(files: DataFrame) -> DataFrame:
+def open_workbooks(files: DataFrame, requests: Mapping[str, xlsx.Request] = ALL_ROWS) -> DataFrame:
     """Decode every file into blocks, with the first of `STATUSES` that applies. A damaged file stops nothing.
 
     A file without a series is opened as each of them. One without an edition gets the latest year
     in its headings, or else the status ``no_years``.
     """
-    # Decoding a file costs a hundred times more than moving it, so the files are first dealt out evenly.
-    dealt = files.repartition(tasks_for(files, BYTES_PER_TASK), *FILE_KEY)
-    to_try = F.when(F.col("series").isNull(), F.lit(list(LAYOUTS))).otherwise(F.array("series"))
-    carried = [*FILE_COLUMNS, F.sha2("xlsx_bytes", 256).alias("digest")]
-    requests = dealt.withColumn("series", F.explode(to_try)).select(
-        *carried,
-        "xlsx_bytes",
-        _by_series(lambda layout: layout.sheet_name).alias("sheet_name"),
-        _by_series(lambda layout: layout.header_row).alias("header_row"),
+    if is_manifest(files):
+        ship_package(files.sparkSession)
+        dealt, source, fetch = dealt_by_size(files, BYTES_PER_TASK), "address", task_files.content_of
+    else:
+        # Decoding a file costs a hundred times more than moving it, so the files are first dealt out evenly.
+        dealt, source, fetch = files.repartition(tasks_for(files, BYTES_PER_TASK), *FILE_KEY), "xlsx_bytes", None
+    carried = [name for name in FILE_COLUMNS if name != "series"]
+    blocks = dealt.select(*carried, "series", source).mapInArrow(
+        partial(xlsx.decode_batches, requests=requests, fetch=fetch),
+        f"{files.select(carried).schema.toDDL()}, {xlsx.BLOCK_COLUMNS}",
     )
-    blocks = requests.mapInArrow(xlsx.decode_batches, f"{files.select(*carried).schema.toDDL()}, {xlsx.BLOCK_COLUMNS}")
     dated = blocks.withColumn("edition_year", F.coalesce("edition_year", F.array_max(_header_years())))
-    missing_labels = F.array_except(_by_series(lambda layout: F.lit(list(layout.labels))), "header")
-    flaw = F.when(F.size(missing_labels) > 0, "bad_header").when(F.col("edition_year").isNull(), "no_years")
-    status = F.coalesce("problem", flaw, F.lit("ok"))
+    status = F.coalesce("problem", F.when(F.col("edition_year").isNull(), "no_years"), F.lit("ok"))
     return dated.select(*FILE_COLUMNS, "digest", status.alias("status"), "header", "header_columns", "rows")
 
 
@@ -100,7 +124,10 @@ def unusable_files(blocks: DataFrame, files: DataFrame) -> DataFrame:
     """Those of ``files``, bytes and all, that could be read as no series, with their status."""
     # Stored, the list has a known size. If it is short, it is broadcast and no bytes are shuffled.
     rejected = materialize(blocks.groupBy(*FILE_KEY).agg(best_status()).where(~is_usable()), "rejected-workbooks")
-    return files.join(rejected, list(FILE_KEY))
+    unusable = files.join(rejected, list(FILE_KEY))
+    if is_manifest(files):
+        unusable = with_contents(dealt_by_size(unusable, BYTES_PER_TASK))
+    return unusable.select(*FILE_COLUMNS, "xlsx_bytes", "status")
 
 
 def file_list(blocks: DataFrame) -> DataFrame:
@@ -109,7 +136,7 @@ def file_list(blocks: DataFrame) -> DataFrame:
     listed = blocks.groupBy(*FILE_KEY, "file_name").agg(best_status(), F.collect_set(edition).alias("editions"))
     in_series = listed.select(*FILE_KEY, "file_name", "status", F.inline_outer("editions"))
     reason = F.when(~is_usable(), F.col("status")).when(F.col("is_current").isNull(), "superseded")
-    marked = in_series.join(_current_files(blocks).withColumn("is_current", F.lit(True)), SHEET_KEY, "left")
+    marked = in_series.join(current_files(blocks).withColumn("is_current", F.lit(True)), SHEET_KEY, "left")
     return marked.select(*FILE_KEY, "file_name", "series", "edition_year", reason.alias("left_out"))
 
 
@@ -134,14 +161,15 @@ def recognized_files(blocks: DataFrame) -> DataFrame:
     return ranked.where(is_usable() | (F.col("rank") == 1)).withColumn("series", series).drop("tries", "rank")
 
 
-def _current_files(blocks: DataFrame) -> DataFrame:
+def current_files(blocks: DataFrame) -> DataFrame:
+    """The `SHEET_KEY` of the usable file with the greatest edition, then id, of each region and series."""
     newest = F.max_by("workbook_id", F.struct("edition_year", "workbook_id"))
     return blocks.where(is_usable()).groupBy("region_id", "series").agg(newest.alias("workbook_id"))
 
 
 def current_editions(blocks: DataFrame) -> DataFrame:
-    """The blocks of the usable file with the greatest edition, then id, of each region and series."""
-    return blocks_of(blocks, _current_files(blocks))
+    """The blocks of the `current_files`."""
+    return blocks_of(blocks, current_files(blocks))
 
 
 def blocks_of(blocks: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -178,13 +206,3 @@ def as_sheet(blocks: DataFrame, series: str) -> DataFrame:
     cells = F.arrays_zip(F.col("header").alias("heading"), F.col("texts").alias("cell_text"))
     rows = _data_rows(blocks.where(F.col("series") == series))
     return rows.select(*FILE_COLUMNS, F.col("row_no").cast("bigint").alias("row_id"), *labels, cells.alias("cells"))
-
-
-def read_sheet(spark: SparkSession, path: str, series: str) -> DataFrame:
-    """The sheet table of one XLSX file, or of the newest usable edition in a folder, for the reports to read."""
-    files = read_download_folders(spark, [(path, 0)]).withColumn("series", F.lit(series))
-    blocks = materialize(open_workbooks(files), "workbook-blocks")
-    statuses = blocks.agg(F.collect_set("status")).first()[0]
-    if "ok" not in statuses:
-        raise ValueError(f"no usable {series} workbook at {path}: {', '.join(sorted(statuses)) or 'no files'}")
-    return as_sheet(current_editions(blocks), series)

@@ -39,6 +39,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/hearthstat/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A `new_folder` for intermediate data. These lie under ``scratch/``, apart from results."""
+    return new_folder(spark, f"scratch/{purpose}")
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, and continue from the files.
 
@@ -46,7 +51,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     column by column, and the optimizer knows its true size.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
+    folder = scratch_folder(spark, purpose)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -1,15 +1,17 @@
-"""Unpacks the rows of one XLSX sheet inside a Spark task. All interpretation is left to Spark.
+"""Unpacks the rows of XLSX sheets inside a Spark task. All interpretation is left to Spark.
 
 This module imports nothing from the package, so that it can be sent along with the task.
 """
 
+import hashlib
 import io
 import lzma
 import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from typing import NamedTuple
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -21,10 +23,12 @@ LAST_COLUMN, LAST_ROW = 16_384, 1_048_576
 
 _TEXTS, _COLUMNS = pa.list_(pa.string()), pa.list_(pa.int32())
 _ROWS = pa.list_(pa.struct([("row_no", pa.int32()), ("texts", _TEXTS), ("other_columns", _COLUMNS)]))
-_BLOCK = pa.struct([("problem", pa.string()), ("header", _TEXTS), ("header_columns", _COLUMNS), ("rows", _ROWS)])
+_BLOCK = pa.struct(
+    {"series": pa.string(), "problem": pa.string(), "header": _TEXTS, "header_columns": _COLUMNS, "rows": _ROWS}
+)
 # A row has a text or null under each heading, followed by its texts in columns that have no heading.
 BLOCK_COLUMNS = (
-    "problem string, header array<string>, header_columns array<int>,"
+    "digest string, series string, problem string, header array<string>, header_columns array<int>,"
     " rows array<struct<row_no: int, texts: array<string>, other_columns: array<int>>>"
 )
 
@@ -44,65 +48,127 @@ _DAMAGE = (
 _ESCAPED_CHARACTER = re.compile(r"_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
 
 
-def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn (..., bytes, sheet name, header row) records into (..., problem, header, rows) records."""
+class Request(NamedTuple):
+    """Where a series has its header, which labels that must hold, and what is wanted from below it.
+
+    A row is wanted if each label of ``row_tests`` has a text that its test accepts. With
+    ``headings_with``, only the ``kept_labels`` and the headings that contain it in any case are.
+    """
+
+    sheet_name: str | None = None
+    header_row: int = 0
+    labels: tuple[str, ...] = ()
+    row_tests: tuple[tuple[str, Callable[[str], bool]], ...] = ()
+    headings_with: str | None = None
+    kept_labels: tuple[str, ...] = ()
+
+
+def decode_batches(
+    batches: Iterator[pa.RecordBatch], requests: Mapping[str, Request], fetch: Callable[[str], bytes | None] | None
+) -> Iterator[pa.RecordBatch]:
+    """Turn (..., series, file) records into (..., `BLOCK_COLUMNS`) records.
+
+    A file is its bytes, or what to ``fetch`` them by. One without a series is read for all ``requests`` at once.
+    """
     for batch in batches:
-        carried = batch.select(range(batch.num_columns - 3))
-        owners, blocks, size = [], [], 0
-        for index, request in enumerate(zip(*batch.columns[-3:])):
-            for block in _blocks(*(value.as_py() for value in request)):
-                owners.append(index)
-                blocks.append(block)
+        carried = batch.select(range(batch.num_columns - 2))
+        found, size = [], 0
+        for index, (series, file) in enumerate(zip(batch.columns[-2].to_pylist(), batch.columns[-1])):
+            content = fetch(file.as_py()) if fetch else file.as_py()
+            digest = None if content is None else hashlib.sha256(content).hexdigest()
+            own_requests = requests if series is None else {series: requests.get(series, Request())}
+            for block in read_blocks(content, own_requests):
+                found.append((index, digest, block))
                 size += block.nbytes
                 if size >= BYTES_PER_BATCH:
-                    yield _beside(carried.take(owners), blocks)
-                    owners, blocks, size = [], [], 0
-        if blocks:
-            yield _beside(carried.take(owners), blocks)
+                    yield _beside(carried, found)
+                    found, size = [], 0
+        if found:
+            yield _beside(carried, found)
+
 
+def _beside(carried: pa.RecordBatch, found: list[tuple[int, str | None, pa.Array]]) -> pa.RecordBatch:
+    owners, digests, blocks = map(list, zip(*found))
+    columns = [*carried.take(owners).columns, pa.array(digests, pa.string()), *pa.concat_arrays(blocks).flatten()]
+    return pa.RecordBatch.from_arrays(columns, [*carried.schema.names, "digest", *_BLOCK.names])
 
-def _beside(carried: pa.RecordBatch, blocks: list[pa.Array]) -> pa.RecordBatch:
-    columns = [*carried.columns, *pa.concat_arrays(blocks).flatten()]
-    return pa.RecordBatch.from_arrays(columns, [*carried.schema.names, *_BLOCK.names])
 
+def read_blocks(content: bytes | None, requests: Mapping[str, Request]) -> Iterator[pa.Array]:
+    """At least one block for each requested series. Series that share a sheet share one reading of it."""
+    for sheet_name in dict.fromkeys(request.sheet_name for request in requests.values()):
+        sharing = {series: request for series, request in requests.items() if request.sheet_name == sheet_name}
+        yield from _if_intact(content, sheet_name, sharing)
 
-def _blocks(content: bytes | None, sheet_name: str | None, header_row: int | None) -> Iterable[pa.Array]:
-    """At least one block per file. A file that breaks anywhere gives none of its rows.
 
-    So a sheet is read to its end first. One that is too large to keep meanwhile is then read again.
+def _if_intact(content: bytes | None, sheet_name: str | None, requests: Mapping[str, Request]) -> Iterable[pa.Array]:
+    """A sheet that breaks anywhere gives none of its rows.
+
+    So it is read to its end first. One that is too large to keep meanwhile is then read again.
     """
     kept, size = [], 0
     try:
-        for block in _read_blocks(content, sheet_name, header_row):
+        for block in _sheet_blocks(content, sheet_name, requests):
             size += block.nbytes
             if size <= BYTES_PER_BATCH:
                 kept.append(block)
     except _DAMAGE:
-        return [pa.array([{"problem": "unreadable"}], _BLOCK)]
-    return kept if size <= BYTES_PER_BATCH else _read_blocks(content, sheet_name, header_row)
+        return _failures(requests, "unreadable")
+    return kept if size <= BYTES_PER_BATCH else _sheet_blocks(content, sheet_name, requests)
+
 
+def _failures(requests: Mapping[str, Request], problem: str) -> list[pa.Array]:
+    return [pa.array([{"series": series, "problem": problem}], _BLOCK) for series in requests]
 
-def _read_blocks(content: bytes | None, sheet_name: str | None, header_row: int | None) -> Iterator[pa.Array]:
-    def block() -> pa.Array:
-        return pa.array([{"header": list(header.values()), "header_columns": list(header), "rows": rows}], _BLOCK)
 
+def _sheet_blocks(content: bytes | None, sheet_name: str | None, requests: Mapping[str, Request]) -> Iterator[pa.Array]:
     with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
         sheet_part, strings_part = _find_parts(archive, sheet_name)
         if sheet_part is None:
-            yield pa.array([{"problem": "no_sheet"}], _BLOCK)
+            yield from _failures(requests, "no_sheet")
             return
-        header, rows, cells = {}, [], 0
+        builders = [_BlockBuilder(series, request) for series, request in requests.items()]
         for row_no, texts in _sheet_rows(archive, sheet_part, strings_part):
-            if row_no == header_row:
-                header = dict(sorted(texts.items()))
-            elif row_no > header_row and texts:
-                under_headings = [texts.pop(column_no, None) for column_no in header]
-                rows.append((row_no, [*under_headings, *texts.values()], list(texts)))
-                cells += len(header) + len(texts)
-            if cells >= CELLS_PER_BLOCK:
-                yield block()
-                rows, cells = [], 0
-        yield block()
+            for builder in builders:
+                builder.offer(row_no, texts)
+                if builder.cells >= CELLS_PER_BLOCK:
+                    yield builder.take()
+        yield from (builder.take() for builder in builders)
+
+
+class _BlockBuilder:
+    """Gathers the rows and columns that one request wants. Under a header that lacks a label, it wants none."""
+
+    def __init__(self, series: str, request: Request):
+        self._series, self._request = series, request
+        self._problem, self._header, self._tests = "bad_header", {}, []
+        self._rows, self.cells = [], 0
+
+    def offer(self, row_no: int, texts: dict[int, str]) -> None:
+        """Consider a row's non-empty texts by column number."""
+        request = self._request
+        if row_no == request.header_row:
+            self._read_header(dict(sorted(texts.items())))
+        elif row_no > request.header_row and texts and not self._problem and self._passes_tests(texts):
+            is_whole = request.headings_with is None
+            others = {at: text for at, text in texts.items() if at not in self._header} if is_whole else {}
+            self._rows.append((row_no, [*map(texts.get, self._header), *others.values()], list(others)))
+            self.cells += len(self._header) + len(others)
+
+    def take(self) -> pa.Array:
+        """The block of the rows gathered since the last."""
+        block = (self._series, self._problem, list(self._header.values()), list(self._header), self._rows)
+        self._rows, self.cells = [], 0
+        return pa.array([block], _BLOCK)
+
+    def _read_header(self, header: dict[int, str]) -> None:
+        request, part = self._request, (self._request.headings_with or "").lower()
+        leftmost = {heading: at for at, heading in reversed(header.items())}
+        self._problem = None if leftmost.keys() >= set(request.labels) else "bad_header"
+        self._tests = [(leftmost.get(label), accepts) for label, accepts in request.row_tests]
+        self._header = {at: text for at, text in header.items() if part in text.lower() or text in request.kept_labels}
+
+    def _passes_tests(self, texts: dict[int, str]) -> bool:
+        return all(at in texts and accepts(texts[at]) for at, accepts in self._tests)
 
 
 def _find_parts(archive: zipfile.ZipFile, sheet_name: str | None) -> tuple[str | None, str | None]:

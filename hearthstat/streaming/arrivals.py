@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from hearthstat.sources.downloads import binary_files_as_workbooks
+from hearthstat.sources.downloads import as_manifest, list_files
 from hearthstat.sources.filesystem import Folder
 from hearthstat.sources.stored import OutputFolder, StoredTable
 from hearthstat.sources.workspace import materialize
 
 FACT_IDS_PER_RUN = 1 << 16
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 class Sink(Protocol):
@@ -52,16 +51,32 @@ def arriving_files(
     return _file_reader(spark, schema, files_per_batch).parquet(location)
 
 
-def arriving_downloads(
-    spark: SparkSession, folder: str, region_id: int = 0, files_per_batch: int | None = None
-) -> DataFrame:
-    """The files that one region has downloaded, or will, anywhere under ``folder``, as rows of the workbooks table.
+def announce_downloads(folder: str, region_id: int, output: OutputFolder, files_per_part: int | None = None) -> None:
+    """List a region's download folder, and add the files that are new to the manifest ``announced_files``.
 
-    A path is taken in once, so a download should keep a hidden name until it is complete. Spark
-    passes over those and over empty files; the intake check lists both.
+    Spark's own file source would pass over hidden and empty files, and fail on some names. A path is
+    taken in once, unless it was rejected and has changed since, as an unfinished download does.
     """
-    reader = _file_reader(spark, _BINARY_FILE, files_per_batch).format("binaryFile")
-    return binary_files_as_workbooks(reader.load(folder, recursiveFileLookup=True), region_id)
+    announced, quarantine = output.table("announced_files"), output.table("unusable_workbooks")
+    new = as_manifest(list_files(output.spark, [(folder, region_id)]))
+    if announced.exists():
+        tries = announced.read().select("workbook_id", F.lit(1).alias("pending"))
+        if quarantine.exists():
+            tries = tries.union(quarantine.read().select("workbook_id", F.lit(-1)))
+        not_rejected = tries.groupBy("workbook_id").agg(F.sum("pending").alias("pending")).where("pending > 0")
+        changed = new.join(announced.read(), ["workbook_id", "size", "received_at"], "left_anti")
+        new = changed.join(not_rejected, "workbook_id", "left_anti")
+    new = materialize(new, "new-downloads")
+    if (count := new.count()) and files_per_part:
+        new = new.repartitionByRange(-(-count // files_per_part), "received_at", "workbook_id")
+    if count or not announced.exists():
+        announced.append(new)
+
+
+def arriving_downloads(output: OutputFolder, parts_per_batch: int | None = None) -> DataFrame:
+    """The files that `announce_downloads` has added to a manifest in ``output``, or will."""
+    announced = output.table("announced_files")
+    return arriving_files(output.spark, announced.path, announced.read().schema, parts_per_batch)
 
 
 def start(stream: DataFrame, sink: Sink, every: str | None = None) -> StreamingQuery:

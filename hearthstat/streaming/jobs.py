@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.functions.numeric import rounded
 from hearthstat.functions.versions import ALL_YEARS
+from hearthstat.operators import exact
 from hearthstat.plans.panel import MEASURES
 from hearthstat.sources.filesystem import Folder
 from hearthstat.sources.stored import OutputFolder
 from hearthstat.sources.tables import FACTS_SCHEMA, WORKBOOKS_SCHEMA, read_table
 from hearthstat.streaming import sinks
-from hearthstat.streaming.arrivals import arriving_downloads, arriving_files, catch_up
+from hearthstat.streaming.arrivals import announce_downloads, arriving_downloads, arriving_files, catch_up
 
 
 def _arriving_facts(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
@@ -26,7 +27,7 @@ def stream_zone_totals(
     arriving = _arriving_facts(spark, data_dir, files_per_batch)
     facts = arriving.where(ALL_YEARS.selects_fact()).drop("fact_id", "loaded_at")
     sink = sinks.ZoneTotals(OutputFolder(spark, output_dir, "zone-totals"), read_table(spark, data_dir, "parcel_dim"))
-    return catch_up(facts, sink).withColumns({name: rounded(name) for name in MEASURES})
+    return catch_up(facts, sink).drop(exact.PACKED).withColumns({name: rounded(name) for name in MEASURES})
 
 
 def stream_release_progress(
@@ -63,5 +64,6 @@ def stream_workbook_ingest(
     elif f"{Folder(spark, output.path)}/".startswith(f"{str(folder).rstrip('/')}/"):
         raise ValueError(f"{output.path} lies inside {data_dir}, so the stream would take in its own output")
     else:
-        files = arriving_downloads(spark, data_dir, region_id, files_per_batch)
+        announce_downloads(data_dir, region_id, output, files_per_batch)
+        files = arriving_downloads(output, parts_per_batch=1 if files_per_batch else None)
     return catch_up(files, sinks.WorkbookIngest(output))

@@ -267,6 +267,19 @@ def test_reports_are_published_from_folders_and_every_file_is_accounted_for(spar
     assert_rows(quarantine, [(record["workbook_id"], record["xlsx_bytes"]) for record in others])
 
 
+@pytest.mark.parametrize("series, counties", [("postcensal", None), ("housing", ["King"]), ("intercensal", None)])
+def test_the_extract_holds_what_every_edition_published(spark, awkward_dir, tmp_path, series, counties):
+    expected = []
+    for record in records(awkward_dir, "workbooks"):
+        (tmp_path / str(record["workbook_id"])).write_bytes(record["xlsx_bytes"] or b"")
+        for labels, year, measure, text in figures(open_by_hand(record | {"series": series})):
+            if (series == "intercensal" or labels["Filter"] == "1") and (not counties or labels["County"] in counties):
+                expected.append((record["workbook_id"], labels["County"], year, measure, number(text)))
+    extract = jobs.folder_sheet_extract(spark, [str(tmp_path)], series=series, counties=counties)
+    assert expected
+    assert_rows(extract.drop("region_id", "row_id", "jurisdiction"), expected)
+
+
 def estimates_of(book):
     estimates = {}
     for labels, year, measure, text in figures(book) if book.series != "intercensal" else []:
