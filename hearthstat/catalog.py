@@ -62,9 +62,11 @@ def specification_sql(job: Callable[..., DataFrame]) -> str | None:
     """
     package = job.__module__.rpartition(".")[0]
     file = resources.files(package) / "sql" / f"{job.__name__}.sql"
-    if not file.is_file():
-        return None
-    statement = file.read_text(encoding="utf-8")
+    return with_shared_views(file.read_text(encoding="utf-8")) if file.is_file() else None
+
+
+def with_shared_views(statement: str) -> str:
+    """A statement preceded by the shared views that it reads."""
     views = ",\n".join(f"{name} AS (\n{text})" for name, text in _views_used_by(statement).items())
     return f"WITH {views}\nSELECT * FROM (\n{statement})" if views else statement
 

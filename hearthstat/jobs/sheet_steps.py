@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthstat.functions import headings
 from hearthstat.functions.columns import columns_containing
-from hearthstat.functions.numeric import number_or_zero, parse_number, strict_sum
+from hearthstat.functions.numeric import CELL_COUNTS, number_or_zero, parse_number, strict_sum
 from hearthstat.functions.places import county_of, whole_place_name
 from hearthstat.operators.joins import salted_join
 from hearthstat.operators.reshape import explode_cells, pack_cells
@@ -112,7 +112,7 @@ def period_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_splice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every county figure of the closed series, continued by the current one. Repeats stay, as in the report."""
-    return sheets.spliced_population(*read_population_sheets(spark, data_dir))
+    return sheets.spliced_population(*read_population_sheets(spark, data_dir)).drop(*CELL_COUNTS)
 
 
 def period_change(spark: SparkSession, data_dir: str, decimals: int = 0) -> DataFrame:

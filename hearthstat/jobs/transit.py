@@ -1,4 +1,7 @@
-"""Closer looks at growth near transit. Years, zone column and decimals default to those of the transit report."""
+"""Closer looks at growth near transit. Years, zone column and decimals default to those of the transit report.
+
+``rules`` names a file or table of release and snapshot rules to use instead of the prescribed ones.
+"""
 
 from collections.abc import Iterable
 
@@ -7,60 +10,120 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthstat.functions.columns import require_columns
 from hearthstat.functions.versions import ALL_YEARS, REPORT_YEARS
 from hearthstat.functions.zones import PLANNED_STATION_AREAS, Zone
-from hearthstat.plans import boundaries, transit
-from hearthstat.sources.tables import read_parcel_tables, read_table
-from hearthstat.sources.workspace import new_folder
+from hearthstat.plans import boundaries, permits, restatement, transit
+from hearthstat.sources import rules as rule_source
+from hearthstat.sources.rules import choose_timeline
+from hearthstat.sources.stored import OutputFolder, StoredTable
+from hearthstat.sources.tables import read_parcel_tables, read_report_tables, read_table, read_tables
+from hearthstat.sources.workspace import materialize, new_folder
 
 YEARS = REPORT_YEARS.years
 ZONE = PLANNED_STATION_AREAS.column
 
 
-def _inputs(spark: SparkSession, data_dir: str, years: Iterable[int], zone_column: str) -> dict:
-    facts, parcels = read_parcel_tables(spark, data_dir)
+def _inputs(spark: SparkSession, data_dir: str, years: Iterable[int], zone_column: str, rules: str | None) -> dict:
+    facts, parcels = read_report_tables(spark, data_dir)
     require_columns(parcels, [zone_column], "parcel_dim")
-    return {"facts": facts, "parcels": parcels, "timeline": ALL_YEARS.only(years), "zone": Zone(zone_column)}
+    timeline = choose_timeline(spark, years, rules)
+    return {"facts": facts, "parcels": parcels, "timeline": timeline, "zone": Zone(zone_column)}
 
 
 def transit_growth_by_tract(
-    spark: SparkSession, data_dir: str, years: Iterable[int] = YEARS, zone_column: str = ZONE, decimals: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    years: Iterable[int] = YEARS,
+    zone_column: str = ZONE,
+    decimals: int = 0,
+    rules: str | None = None,
 ) -> DataFrame:
     """The transit report's measures for every tract."""
-    return transit.growth_by_area(**_inputs(spark, data_dir, years, zone_column), decimals=decimals)
+    return transit.growth_by_area(**_inputs(spark, data_dir, years, zone_column, rules), decimals=decimals)
 
 
 def transit_growth_all_zone_definitions(
-    spark: SparkSession, data_dir: str, years: Iterable[int] = YEARS, decimals: int = 0
+    spark: SparkSession, data_dir: str, years: Iterable[int] = YEARS, decimals: int = 0, rules: str | None = None
 ) -> DataFrame:
     """The share of housing growth near transit under every zone definition that the parcel table offers."""
-    return boundaries.growth_by_zone_definition(*read_parcel_tables(spark, data_dir), ALL_YEARS.only(years), decimals)
+    timeline = choose_timeline(spark, years, rules)
+    return boundaries.growth_by_zone_definition(*read_report_tables(spark, data_dir), timeline, decimals)
 
 
 def zone_label_totals(
-    spark: SparkSession, data_dir: str, years: Iterable[int] = YEARS, zone_column: str = ZONE, decimals: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    years: Iterable[int] = YEARS,
+    zone_column: str = ZONE,
+    decimals: int = 0,
+    rules: str | None = None,
 ) -> DataFrame:
     """Totals for every zone label beside the county's, showing what falls into neither reported zone."""
-    return transit.zone_label_totals(**_inputs(spark, data_dir, years, zone_column), decimals=decimals)
+    return transit.zone_label_totals(**_inputs(spark, data_dir, years, zone_column, rules), decimals=decimals)
 
 
 def geography_rollup(
-    spark: SparkSession, data_dir: str, years: Iterable[int] = YEARS, zone_column: str = ZONE, decimals: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    years: Iterable[int] = YEARS,
+    zone_column: str = ZONE,
+    decimals: int = 0,
+    rules: str | None = None,
 ) -> DataFrame:
     """Yearly totals for the region, counties, cities and tracts in one table."""
-    return transit.geography_rollup(**_inputs(spark, data_dir, years, zone_column), decimals=decimals)
+    return transit.geography_rollup(**_inputs(spark, data_dir, years, zone_column, rules), decimals=decimals)
 
 
 def occupancy_by_zone(
-    spark: SparkSession, data_dir: str, years: Iterable[int] = YEARS, zone_column: str = ZONE
+    spark: SparkSession, data_dir: str, years: Iterable[int] = YEARS, zone_column: str = ZONE, rules: str | None = None
 ) -> DataFrame:
     """Occupancy rate and persons per household inside and outside station areas."""
-    return transit.occupancy_by_zone(**_inputs(spark, data_dir, years, zone_column))
+    return transit.occupancy_by_zone(**_inputs(spark, data_dir, years, zone_column, rules))
 
 
 def cumulative_transit_share(
-    spark: SparkSession, data_dir: str, years: Iterable[int] = YEARS, zone_column: str = ZONE, decimals: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    years: Iterable[int] = YEARS,
+    zone_column: str = ZONE,
+    decimals: int = 0,
+    rules: str | None = None,
 ) -> DataFrame:
     """The station areas' share of housing growth since the first year and over five years."""
-    return transit.cumulative_transit_share(**_inputs(spark, data_dir, years, zone_column), decimals=decimals)
+    return transit.cumulative_transit_share(**_inputs(spark, data_dir, years, zone_column, rules), decimals=decimals)
+
+
+def transit_rule_change_impact(
+    spark: SparkSession,
+    data_dir: str,
+    rules: str | None = None,
+    output_dir: str | None = None,
+    years: Iterable[int] = (*YEARS, 2024),
+    zone_column: str = ZONE,
+    decimals: int = 0,
+    old_rules: str | None = None,
+) -> DataFrame:
+    """Show how new release and snapshot rules would restate the transit report, and how many facts lose their parcel.
+
+    ``rules`` default to adopting release 2024 and snapshot 2023, and ``old_rules`` to the prescribed
+    ones. Rules that overlap or miss a year are refused before anything is written. The whole
+    report under the new rules is stored as ``transit_area_growth``, together with ``rules_used``.
+    """
+    years = list(years)
+    given = rule_source.read_rules(spark, rules) if rules else rule_source.rule_table(spark, rule_source.PROPOSED_RULES)
+    new_rules = rule_source.checked_rules(given)
+    timelines = {"old": choose_timeline(spark, years, old_rules), "new": rule_source.timeline_under(new_rules, years)}
+    both = restatement.growth_under_each(*read_report_tables(spark, data_dir), timelines, Zone(zone_column), decimals)
+    growth = materialize(both, "restated-growth")
+
+    output = OutputFolder(spark, output_dir, "rule-change")
+    report = transit.as_report(growth.where("side = 'new'"))
+    StoredTable.replace_together({output.table("transit_area_growth"): report, output.table("rules_used"): new_rules})
+    return restatement.side_by_side(growth)
+
+
+def permits_near_transit(spark: SparkSession, data_dir: str, zone_column: str = ZONE) -> DataFrame:
+    """Dwellings permitted each year, net of demolitions, with the station areas' share: an early sign of growth."""
+    issued, parcels = read_tables(spark, data_dir, "building_permits", "parcel_dim")
+    return permits.permits_near_transit(issued, parcels, Zone(zone_column))
 
 
 def snapshot_zone_transitions(
@@ -74,12 +137,14 @@ def constant_boundary_growth(
     spark: SparkSession, data_dir: str, years: Iterable[int] = YEARS, zone_column: str = ZONE
 ) -> DataFrame:
     """Station-area housing restated on the 2018 boundaries, which separates building from redrawing."""
-    return boundaries.constant_boundary_growth(**_inputs(spark, data_dir, years, zone_column))
+    facts, parcels = read_parcel_tables(spark, data_dir)
+    require_columns(parcels, [zone_column], "parcel_dim")
+    return boundaries.constant_boundary_growth(facts, parcels, timeline=ALL_YEARS.only(years), zone=Zone(zone_column))
 
 
 def zone_definition_overlap(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
     """How many residents each two zone definitions cover in common."""
-    return boundaries.zone_definition_overlap(*read_parcel_tables(spark, data_dir), year)
+    return boundaries.zone_definition_overlap(*read_report_tables(spark, data_dir), year)
 
 
 def tract_year_matrix(
@@ -89,7 +154,7 @@ def tract_year_matrix(
 
     ``output_dir`` must not exist yet. No file has more lines than a spreadsheet can open.
     """
-    matrix = transit.tract_year_matrix(*read_parcel_tables(spark, data_dir), ALL_YEARS.only(years), decimals)
+    matrix = transit.tract_year_matrix(*read_report_tables(spark, data_dir), ALL_YEARS.only(years), decimals)
     folder = output_dir or new_folder(spark, "tract-year-matrix")
     matrix.write.option("maxRecordsPerFile", 1_000_000).csv(folder, header=True)
     return spark.read.csv(folder, matrix.schema, header=True)

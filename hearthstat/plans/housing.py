@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthstat.functions.headings import HOUSING_HEADINGS
-from hearthstat.functions.numeric import number_or_zero
+from hearthstat.functions.headings import HOUSING_HEADINGS, dots_to_spaces
+from hearthstat.functions.numeric import cell_counts, cell_state, parse_number
 from hearthstat.functions.places import (
     CITY,
     COUNTY_SUFFIX,
@@ -32,14 +32,20 @@ PLACE = ["county", "jurisdiction"]
 def stock_by_type(housing: DataFrame, place: Sequence[str], *, keep_decimals: bool = False) -> DataFrame:
     """One row per ``place`` and year, with a column per type that is null if the sheet has no such cell.
 
-    Of repeated cells the first counts; ``<type>_cells`` says how many there were.
+    Of repeated cells the first counts; ``<type>_cells`` says how many there were. A cell without a
+    number is 0, and the row's `cell_counts` tell how many of those that count are such.
     """
-    cells = valid_cells(housing, HOUSING_HEADINGS).withColumn(
-        "units", number_or_zero("cell_text", keep_decimals=keep_decimals)
-    )
-    return cells.groupBy(*place, "year").agg(
-        *one_column_per("measure", TYPES_AND_TOTAL, partial(first_in_sheet, "units")),
-        *one_column_per("measure", TYPES_AND_TOTAL, F.count_if, "{}_cells"),
+    text = F.col("cell_text") if keep_decimals else dots_to_spaces("cell_text")
+    cells = valid_cells(housing, HOUSING_HEADINGS).withColumn("number", parse_number(text))
+    states = [first_in_sheet("state", F.col("measure") == kind) for kind in TYPES_AND_TOTAL]
+    return (
+        cells.withColumns({"units": F.zeroifnull("number"), "state": cell_state(text, "number")})
+        .groupBy(*place, "year")
+        .agg(
+            *one_column_per("measure", TYPES_AND_TOTAL, partial(first_in_sheet, "units")),
+            *one_column_per("measure", TYPES_AND_TOTAL, F.count_if, "{}_cells"),
+            *(count.alias(name) for name, count in cell_counts(*states).items()),
+        )
     )
 
 

@@ -1,10 +1,14 @@
-"""Building permits, followed into the parcel estimates."""
+"""Building permits: where they promise growth, and whether it reaches the parcel estimates."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthstat.functions.columns import require_columns
+from hearthstat.functions.numeric import ratio
 from hearthstat.functions.versions import ALL_YEARS, Timeline
+from hearthstat.functions.zones import PLANNED_STATION_AREAS, Zone
 from hearthstat.operators.joins import salted_join
+from hearthstat.operators.rollup import geography_label, with_region_total
 from hearthstat.plans.parcels import sums_by_parcel
 
 # Estimates are dated 1 April, which is so many months into their year.
@@ -36,3 +40,46 @@ def permit_outcomes(
         .withColumn("built_year", F.get(grown, 0)["year"])
         .select(*columns, "start_hu", "built_year", status.alias("status"))
     )
+
+
+def permits_near_transit(permits: DataFrame, parcels: DataFrame, zone: Zone = PLANNED_STATION_AREAS) -> DataFrame:
+    """Dwellings permitted and to be demolished per year of issue, county and Region, with the zone's share of the net.
+
+    A permit is placed by its parcel's listings in the snapshot of its year, or else in the other
+    one in use: in their least county, and inside if any of them is. Permits without a listing
+    count toward the Region and a null county. They are summed per parcel and year before they
+    meet the listings, so a catch-all parcel weighs no more than any other.
+    """
+    require_columns(parcels, [zone.column], "the parcel table")
+
+    def units(kind: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("permit_type") == kind, F.abs(F.col("dwellings").cast("long")))))
+
+    per_parcel = (
+        permits.where("issued_on IS NOT NULL AND permit_type IN ('new', 'demolition')")
+        .select("permit_id", "parcel_id", "permit_type", "dwellings", F.year("issued_on").alias("year"))
+        .distinct()
+        .groupBy("parcel_id", "year")
+        .agg(F.count("*").alias("permits"), units("new").alias("new"), units("demolition").alias("demolished"))
+    )
+    places = (
+        parcels.where(ALL_YEARS.selects_listing())
+        .groupBy("parcel_id", "base_year")
+        .agg(F.struct(F.min("county_name").alias("county"), F.bool_or(zone.is_inside()).alias("inside")).alias("place"))
+        .groupBy("parcel_id")
+        .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("base_year", "place")))).alias("places"))
+    )
+    place = F.coalesce(F.try_element_at("places", ALL_YEARS.snapshots.version("year")), F.map_values("places")[0])
+    placed = per_parcel.join(places, "parcel_id", "left").withColumn("place", place).select("*", "place.*")
+
+    net = F.col("new") - F.col("demolished")
+    sums = {
+        "permit_count": F.col("permits"),
+        "new_units": F.col("new"),
+        "demolished_units": F.col("demolished"),
+        "net_units": net,
+        "net_in_hct": F.when(F.col("inside"), net).otherwise(0),
+    }
+    totals = with_region_total(placed, ["year"], "county", [F.sum(value).alias(name) for name, value in sums.items()])
+    share = ratio("net_in_hct", "net_units").alias("in_hct_per")
+    return totals.select("year", geography_label("county").alias("geography"), *sums, share)

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.functions.numeric import ratio, rounded, strict_sum
+from hearthstat.functions.numeric import ratio, reading_error, rounded, strict_sum
 from hearthstat.functions.places import CITY, HOME_REGION, TOTAL_LABEL, Region, whole_place_name
 from hearthstat.operators import trends
 from hearthstat.operators.joins import salted_join
@@ -58,8 +58,19 @@ def population_trend(
     overlap_year: int = OVERLAP_YEAR,
 ) -> DataFrame:
     """The population report: both series spliced for a region's counties and their total, in report order."""
+    return report_from_estimates(estimates_of_region(intercensal, postcensal, region, overlap_year), decimals, region)
+
+
+def estimates_of_region(
+    intercensal: DataFrame, postcensal: DataFrame, region: Region = HOME_REGION, overlap_year: int = OVERLAP_YEAR
+) -> DataFrame:
+    """The `sheets.spliced_population` of a region's counties."""
     listed = F.col("county").isin(*region.counties)
-    estimates = sheets.spliced_population(intercensal.where(listed), postcensal.where(listed), overlap_year)
+    return sheets.spliced_population(intercensal.where(listed), postcensal.where(listed), overlap_year)
+
+
+def report_from_estimates(estimates: DataFrame, decimals: int = 0, region: Region = HOME_REGION) -> DataFrame:
+    """The population report from the `estimates_of_region`."""
     trend = trend_with_total(estimates, decimals=decimals, total_label=region.label)
     return trend.orderBy(*region.report_order(), "series", "row_id", "cell_no")
 
@@ -100,12 +111,19 @@ def city_trend(postcensal: DataFrame, decimals: int = 0) -> DataFrame:
 
 
 def share_of_regional_growth(intercensal: DataFrame, postcensal: DataFrame, region_counties: DataFrame) -> DataFrame:
-    """Each county's share of its region's change over one calendar year, and its rank; ties share a rank."""
+    """Each county's share of its region's change over one calendar year, and its rank; ties share a rank.
+
+    Changes that cancel in the published decimals add up to 0, although the nearest doubles may not.
+    """
+    own_error = reading_error("population")
     changes = sheets.county_population(intercensal, postcensal).select(
-        "county", "year", trends.change_over_one_year(["county"], "population").alias("population_chg")
+        "county",
+        "year",
+        trends.change_over_one_year(["county"], "population").alias("population_chg"),
+        (own_error + F.lag(own_error).over(trends.by_year("county"))).alias("error"),
     )
     members = salted_join(sheets.region_members(region_counties), changes.dropna(), ["county"])
-    return with_total_and_rank(members, ["region_id", "year"], "population_chg").select(
+    return with_total_and_rank(members, ["region_id", "year"], "population_chg", "error").select(
         "region_id",
         "county",
         "year",

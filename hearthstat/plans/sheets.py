@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hearthstat.functions import headings
 from hearthstat.functions.headings import HOUSING_HEADINGS, INTERCENSAL_HEADINGS, POSTCENSAL_HEADINGS
-from hearthstat.functions.numeric import number_or_zero, parse_number
+from hearthstat.functions.numeric import cell_counts, cell_state, number_or_zero, parse_number
 from hearthstat.functions.places import COUNTY_TOTAL, PART_SUFFIX, SUMMARY_LEVELS, whole_place_name
 from hearthstat.operators.reshape import as_text, explode_cells, first_in_sheet, pack_cells, valid_cells
 from hearthstat.sources.workbooks import LABEL_COLUMNS
@@ -32,6 +32,24 @@ def sheet_from_wide(wide: DataFrame) -> DataFrame:
     return packed.select("row_id", *texts, "cells")
 
 
+def merged_years(rows: DataFrame, years: Sequence[int]) -> DataFrame:
+    """Each row of a `WideFolder` with each of all ``years``: its ``population``, and the ``cell_state``.
+
+    That is ``number``, ``missing`` for any other cell, or ``absent`` if the row's file has no such
+    column. Files that repeat a row with its labels complete each other. Where they have the same
+    year, a number goes before a missing one, and then the greater.
+    """
+    labels = ["filter_code", "county", "jurisdiction"]
+    every_year = F.explode(F.lit(list(years)).cast("array<int>")).alias("year")
+    cells = rows.withColumn("cells", F.map_from_entries("cells")).select("*", every_year)
+    merged = cells.groupBy("row_id", "year", *labels).agg(
+        F.bool_or(F.map_contains_key("cells", F.col("year"))).alias("has_column"),
+        F.max(parse_number(F.try_element_at("cells", "year"))).alias("population"),
+    )
+    state = F.when(F.isnotnull("population"), "number").when(F.col("has_column"), "missing").otherwise("absent")
+    return merged.select("row_id", "year", *labels, state.alias("cell_state"), "population")
+
+
 def is_place(levels: Sequence[str] = SUMMARY_LEVELS) -> Column:
     """Filter on sheet rows: a place at one of the summary ``levels``, not a separator or footnote."""
     return F.col("filter_code").isin(*levels)
@@ -84,8 +102,9 @@ def housing_total_cells(housing: DataFrame) -> DataFrame:
 def spliced_population(
     intercensal: DataFrame, postcensal: DataFrame, overlap_year: int = OVERLAP_YEAR, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Both county series as one long table. Only the overlap year is resolved; other repeats stay."""
-    columns = [*keep, "row_id", "cell_no", "county", "year", "population"]
+    """Both county series as one long table, with `cell_counts`. Only the overlap year is resolved; repeats stay."""
+    counts = (count.alias(name) for name, count in cell_counts(cell_state("cell_text", "population")).items())
+    columns = [*keep, "row_id", "cell_no", "county", "year", "population", *counts]
     closed = intercensal_cells(intercensal)
     current = postcensal_cells(postcensal.where(is_place([COUNTY_TOTAL]))).where(F.col("year") != overlap_year)
     return closed.select(F.lit("intercensal").alias("series"), *columns).unionByName(

@@ -132,8 +132,8 @@ class StoredTable:
         return f"{self._history}/commit/{commit['version']:08d}.json"
 
     @staticmethod
-    def replace_partitions_together(new_rows: dict["StoredTable", DataFrame], values: Sequence[int]) -> None:
-        """`replace_partitions` for several tables of one folder, such that a stop leaves all replaced or none."""
+    def replace_together(new_rows: dict["StoredTable", DataFrame], values: Sequence[int] | None = None) -> None:
+        """Replace several tables of one folder, or their partitions ``values``; a stop leaves all replaced or none."""
         (first, commit), *others = [(table, table._stage(rows, {}, values)) for table, rows in new_rows.items()]
         for table, own in others:
             # The first table's commit starts by moving this one into place.

@@ -1,10 +1,15 @@
 """The input tables: one Parquet file or folder ``<name>.parquet`` each, under a data folder."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from hearthstat.functions.headings import POSTCENSAL_HEADINGS
 from hearthstat.sources.filesystem import Folder
 from hearthstat.sources.stored import StoredTable
+from hearthstat.sources.warehouse import ParcelWarehouse
+from hearthstat.sources.wide_files import WideFolder, year_of_column
 
 FACTS_SCHEMA = (
     T.StructType()
@@ -34,7 +39,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     stored = StoredTable(spark, f"{data_dir}/{name}")
     if stored.exists() and f"{name}.parquet" not in Folder(spark, data_dir):
         return stored.read()
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    if name not in ("intercensal_sheet", "postcensal_sheet"):
+        return spark.read.parquet(path)
+    sheet = _with_all_columns(spark, path)
+    is_wide = name == "postcensal_sheet" and "cells" not in sheet.columns and any(map(year_of_column, sheet.columns))
+    return WideFolder(spark, path).as_sheet(POSTCENSAL_HEADINGS) if is_wide else sheet
+
+
+def _with_all_columns(spark: SparkSession, path: str) -> DataFrame:
+    """A sheet gains a column every year, so the schemas of all its files are merged."""
+    try:
+        return spark.read.parquet(path, mergeSchema=True)
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" in str(error):
+            # Spark tells neither the column nor the files. Comparing the footers raises an error that does.
+            WideFolder(spark, path)
+        raise
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -47,6 +68,14 @@ def read_parcel_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "parcel_facts", "parcel_dim")
 
 
+def read_report_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The parcel tables for reports that only sum by place and zone. The folder may also be a `ParcelWarehouse`."""
+    warehouse = ParcelWarehouse(spark, data_dir)
+    if warehouse.exists() and "parcel_facts.parquet" not in Folder(spark, data_dir):
+        return warehouse.tables()
+    return read_parcel_tables(spark, data_dir)
+
+
 def read_population_sheets(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The closed and the current population sheet."""
     return read_tables(spark, data_dir, "intercensal_sheet", "postcensal_sheet")
