@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthstat import cli
 from hearthstat.llm import decontamination, exact_dedup, language, packing, simhash
 from hearthstat.sources.tables import read_table
-from hearthstat.sources.workspace import materialize
+from hearthstat.sources.workspace import materialize_alone
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,6 +41,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject documents that hold an item of the folder's ``benchmark`` table.
 
+    An item that is too short to be evidence only rejects texts that consist of nothing else.
     Null and empty texts stay, repeated rows share their fate, and an empty benchmark rejects nothing.
     """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
@@ -64,11 +65,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read by the next stage.
+
+    Once a result is stored, the one before it and the stage's intermediate data are released.
+    """
+
+    def result_after(stages: int) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        name, stage = STAGES[stages - 1]
+        return materialize_alone(spark, lambda: stage(spark, result_after(stages - 1), sf_dir), name)
+
+    return result_after(len(STAGES))
 
 
 if __name__ == "__main__":

@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 
 from hearthstat.catalog import all_jobs
 from hearthstat.session import build_session
+from hearthstat.sources.workspace import scratch_scope
 
 FORMATS = ("parquet", "csv", "json")
 
@@ -47,12 +48,14 @@ def build_parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
 
 
 def _run(job: Callable, save: str | None, save_format: str, show: int, **options) -> None:
-    result = job(build_session(), **options)
-    if save:
-        keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-        result.write.save(save, save_format, header=True, **keep_spaces)
-    else:
-        result.show(show, truncate=False)
+    spark = build_session()
+    with scratch_scope(spark):
+        result = job(spark, **options)
+        if save:
+            keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+            result.write.save(save, save_format, header=True, **keep_spaces)
+        else:
+            result.show(show, truncate=False)
 
 
 def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:

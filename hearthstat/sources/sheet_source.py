@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
 from pyspark.sql import functions as F
@@ -117,13 +116,10 @@ class SheetReader(api.DataSourceReader):
                 self._add_test(_LABEL_OF[pushed.attribute], accepts)
 
     def partitions(self) -> list[api.InputPartition]:
-        parts = (entry.address for entry in task_files.entries(self._manifest))
-        return [api.InputPartition(address) for address in parts if address.endswith(".parquet")]
+        return [api.InputPartition(address) for address in task_files.parquet_parts(self._manifest)]
 
     def read(self, partition: api.InputPartition) -> Iterator[pa.RecordBatch]:
-        with task_files.open_file(partition.value) as part:
-            files = pq.ParquetFile(part).read().to_pylist()
-        for file in files:
+        for file in task_files.read_part(partition.value).to_pylist():
             for blocks in xlsx.read_blocks(task_files.content_of(file["address"]), self._requests):
                 if rows := [row for block in blocks.to_pylist() for row in _sheet_rows(file, block)]:
                     yield pa.RecordBatch.from_pylist(rows, _SHEET)

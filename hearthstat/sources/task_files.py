@@ -13,6 +13,8 @@ from pathlib import Path
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote, unquote, unquote_to_bytes, urlsplit
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector, FileSystem, FileType
 
 # The most that one of Spark's binary values holds.
@@ -63,6 +65,20 @@ def content_of(address: str) -> bytes | None:
         return None
 
 
+def parquet_parts(folder: str) -> list[str]:
+    """The addresses of the files that Spark has written to a folder, which this machine must be able to see."""
+    found = list(entries(folder))
+    if len(found) == 1 and readable_name(found[0].address) == readable_name(folder):
+        raise FileNotFoundError(errno.ENOENT, "this executor sees no such folder", readable_name(folder))
+    return sorted(entry.address for entry in found if entry.address.endswith(".parquet"))
+
+
+def read_part(address: str) -> pa.Table:
+    """All rows of one Parquet file."""
+    with open_file(address) as file:
+        return pq.ParquetFile(file).read(use_threads=False)
+
+
 def readable_name(address: str) -> str:
     """The full path as people write it. Bytes that are not UTF-8 appear as escapes."""
     return unquote(address, errors="backslashreplace")

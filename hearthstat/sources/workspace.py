@@ -3,7 +3,9 @@
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
@@ -13,6 +15,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 _SUPPLIED_CONTEXTS = WeakSet()
+_SCRATCH_FOLDERS: ContextVar[list[str]] = ContextVar("scratch_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,8 +43,28 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A `new_folder` for intermediate data. These lie under ``scratch/``, apart from results."""
-    return new_folder(spark, f"scratch/{purpose}")
+    """A `new_folder` for intermediate data, apart from results, which belongs to the innermost `scratch_scope`."""
+    folder = new_folder(spark, f"scratch/{purpose}")
+    if (made := _SCRATCH_FOLDERS.get(None)) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that the enclosed code makes, and nothing else, when it ends.
+
+    DataFrames that were built inside can no longer be used then, so their results must be written first.
+    """
+    made = []
+    outer = _SCRATCH_FOLDERS.set(made)
+    try:
+        yield
+    finally:
+        _SCRATCH_FOLDERS.reset(outer)
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(settings).delete(path, True)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -50,10 +73,19 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     The result outlives any executor and has no lineage. Being Parquet, it can also be read
     column by column, and the optimizer knows its true size.
     """
-    spark = rows.sparkSession
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """`materialize` what ``build`` returns, and then release all intermediate data that it made on the way."""
     folder = scratch_folder(spark, purpose)
+    with scratch_scope(spark):
+        return _written(build(), folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from hearthstat.sources.downloads import as_manifest, list_files
 from hearthstat.sources.filesystem import Folder
 from hearthstat.sources.stored import OutputFolder, StoredTable
-from hearthstat.sources.workspace import materialize
+from hearthstat.sources.workspace import materialize, scratch_scope
 
 FACT_IDS_PER_RUN = 1 << 16
 
@@ -83,7 +83,12 @@ def start(stream: DataFrame, sink: Sink, every: str | None = None) -> StreamingQ
     """Feed ``sink`` from where its last run stopped: at an interval such as ``"5 minutes"``, or until caught up."""
     if sink.table.exists() and "checkpoint" not in Folder(stream.sparkSession, sink.output.path):
         raise RuntimeError(f"{sink.output.path} has tables but no checkpoint, so it is unknown which files they hold")
-    writer = stream.writeStream.foreachBatch(sink.merge).option("checkpointLocation", f"{sink.output.path}/checkpoint")
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            sink.merge(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(take_in).option("checkpointLocation", f"{sink.output.path}/checkpoint")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
