@@ -124,13 +124,13 @@ def format_conversations(
 
     Null roles and texts are empty. Null turn numbers come last, ties go by role and then by text as
     written, and repeated rows all stay. Rows without a conv_id form one conversation. Other columns
-    are ignored, and no rows give no rows.
+    are ignored, and no rows give no rows. Bytes that are not UTF-8 become the replacement character.
 
     A formatted text is a single value, so it must fit a task. If conversations can be endless, set
     ``turns_per_part``: each range of that many turn numbers then becomes a ``part`` of its own.
     """
     part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
-    source = _turn("role", "text", or_empty)
+    source = _turn("role", "text", lambda field: F.make_valid_utf8(or_empty(field)))
     escaped = turns.select(
         "conv_id",
         part.alias("part"),

@@ -27,7 +27,7 @@ def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path, name):
     assert JOBS[name](spark, str(tmp_path)).collect() == []
 
 
-@pytest.mark.parametrize("job", [jobs.document_shards, jobs.duplicate_documents])
+@pytest.mark.parametrize("job", [jobs.document_shards, jobs.duplicate_documents, jobs.formatted_conversations])
 def test_native_jobs_run_no_python_and_no_cross_join(spark, sample_dir, job):
     assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", physical_plan(job(spark, sample_dir)))
 
