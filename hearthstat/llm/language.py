@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hearthstat.llm.rows import sum_before
 from hearthstat.llm.texts import blocks, plain_words
 from hearthstat.sources.workspace import materialize, ship_package
 
@@ -29,14 +30,13 @@ log = logging.getLogger(__name__)
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
-MAX_LANGUAGES = 2000
+# More labels than there are languages in ISO 639-3 mean that the column holds something else.
+MAX_LANGUAGES = 10_000
+TRAINING_BYTES = 16 << 20
 # A node of a tree is a byte string, kept in 64 bits as a leading 1 and then its bytes.
 MAX_ORDER = 6
-# Counts are compared in so many steps per doubling, so a language has at most 504 levels.
-LEVELS_PER_DOUBLING = 8
 BLOCK_BYTES = 1 << 20
 _BEFORE_TEXT = bytes(7)
-_TEXT_START = 0x01_00_20
 _PREDICTION = "lang_pred string, score double, code_bits double"
 
 
@@ -153,37 +153,52 @@ class LanguageModel:
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "code_bits"])
 
 
-def train_language_model(docs: DataFrame, order: int = 4, max_nodes: int = 2_000_000) -> LanguageModel:
-    """Count contexts of up to ``order`` bytes over all of ``docs`` (text, lang).
+def train_language_model(docs: DataFrame, order: int = 4, training_bytes: int = TRAINING_BYTES) -> LanguageModel:
+    """Count all contexts of up to ``order`` bytes in a sample of whole texts from ``docs`` (text, lang).
 
-    Rows with a null lang or without a letter teach nothing, and repeated rows count each time.
-    Other columns are ignored, and no rows give a model without languages.
+    The sample bounds the model. The languages share ``training_bytes`` equally, except that one with
+    less text takes only what it has. Each draws its distinct texts by a hash until its share is full,
+    so it gets at least one. A drawn text counts as often as it occurs, and the languages' prior
+    probabilities come from all rows.
 
-    The languages share ``max_nodes`` equally, which bounds the model at 32 bytes a node. A tree
-    that has more keeps its most frequent ones, and codes the rest by escaping to shorter contexts.
+    Rows with a null lang or without a letter teach nothing. Other columns are ignored, and no rows
+    give a model without languages.
     """
-    if not 1 <= order <= MAX_ORDER:
-        raise ValueError(f"order must be from 1 to {MAX_ORDER}")
-    nodes = materialize(_node_counts(docs, order), "contexts")
-    starts = nodes.where(F.col("node") == _TEXT_START).select("lang", "count").limit(MAX_LANGUAGES + 1)
-    text_counts = dict(sorted(starts.collect()))
-    if len(text_counts) > MAX_LANGUAGES:
+    if not 1 <= order <= MAX_ORDER or training_bytes < 1:
+        raise ValueError(f"order must be from 1 to {MAX_ORDER}, and training_bytes at least 1")
+    texts = docs.select(*(F.make_valid_utf8(name).alias(name) for name in ("lang", "text")))
+    labelled = texts.where(F.isnotnull("lang") & F.col("text").rlike(LETTER)).withColumn("draw", F.xxhash64("text"))
+    draws = materialize(labelled.select("lang", "draw", F.octet_length("text").alias("size")), "draws")
+    totals = draws.groupBy("lang").agg(F.count("*"), F.sum("size"), F.min("draw"))
+    languages = totals.toDF("lang", "texts", "bytes", "first_draw").limit(MAX_LANGUAGES + 1).toArrow().sort_by("lang")
+    if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
 
-    kept = _most_frequent(nodes, max_nodes // max(len(text_counts), 1)).toArrow().sort_by("node")
-    own_nodes = [kept.filter(pc.field("lang") == language) for language in text_counts]
-    if not all(map(len, own_nodes)):
-        raise ValueError(f"max_nodes is too small for {len(text_counts)} languages")
-    trees = [ContextTree.from_counts(own["node"].to_numpy(), own["count"].to_numpy()) for own in own_nodes]
-    return LanguageModel(order, tuple(text_counts), tuple(trees), tuple(text_counts.values()))
-
-
-def _node_counts(docs: DataFrame, order: int) -> DataFrame:
-    """Tasks count only the longest strings. The shorter ones are summed from their totals."""
-    ship_package(docs.sparkSession)
-    texts = docs.select("lang", F.make_valid_utf8("text").alias("text"))
-    labelled = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
-    counted = labelled.mapInArrow(partial(_count_grams, order=order), "lang string, gram long, count long")
+    last_draws = F.broadcast(_last_draws(draws, languages, training_bytes))
+    drawn = labelled.join(last_draws, "lang").where("draw <= last_draw").groupBy("lang", "text").count()
+    nodes, names = _node_counts(drawn, order).toArrow().sort_by("node"), languages["lang"].to_pylist()
+    own_nodes = (nodes.filter(pc.field("lang") == name) for name in names)
+    trees = (ContextTree.from_counts(own["node"].to_numpy(), own["count"].to_numpy()) for own in own_nodes)
+    return LanguageModel(order, tuple(names), tuple(trees), tuple(languages["texts"].to_pylist()))
+
+
+def _last_draws(draws: DataFrame, languages: pa.Table, training_bytes: int) -> DataFrame:
+    """For each language, the draw of the text that fills its share."""
+    sizes = np.sort(languages["bytes"].to_numpy())
+    # If the smaller languages take all they have, the others divide the rest.
+    share = float(((training_bytes - (sizes.cumsum() - sizes)) / np.arange(len(sizes), 0, -1)).max(initial=1))
+    # Only the lowest draws can count, so about two shares of them are ranked.
+    likely = F.col("draw") / 2.0**64 + 0.5 <= 2 * share / F.col("bytes")
+    sized = draws.join(F.broadcast(draws.sparkSession.createDataFrame(languages)), "lang")
+    lowest = sized.where(likely | (F.col("draw") == F.col("first_draw"))).select(draws.columns).distinct()
+    ranked = lowest.withColumn("before", sum_before("size", Window.partitionBy("lang").orderBy("draw")))
+    return ranked.where(F.col("before") < share).groupBy("lang").agg(F.max("draw").alias("last_draw"))
+
+
+def _node_counts(texts: DataFrame, order: int) -> DataFrame:
+    """Tasks count only the longest strings of (lang, text, count). The shorter ones are summed from their totals."""
+    ship_package(texts.sparkSession)
+    counted = texts.mapInArrow(partial(_count_grams, order=order), "lang string, gram long, count long")
     grams = counted.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     leads = [1 << 8 * length for length in range(1, order + 2)]
     suffix = F.explode(F.array(*(F.col("gram") % lead + lead for lead in leads)))
@@ -192,21 +207,12 @@ def _node_counts(docs: DataFrame, order: int) -> DataFrame:
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for language in batch["lang"].unique():
-            for block in blocks(batch["text"].filter(pc.equal(batch["lang"], language)), BLOCK_BYTES):
+        for language, copies, texts in zip(*pa.table(batch).group_by(["lang", "count"]).aggregate([("text", "list")])):
+            for block in blocks(texts.values, BLOCK_BYTES):
                 for grams, _ in _grams(block, order):
                     distinct, counts = np.unique(grams, return_counts=True)
-                    yield pa.record_batch({"lang": pa.repeat(language, len(counts)), "gram": distinct, "count": counts})
-
-
-def _most_frequent(nodes: DataFrame, per_language: int) -> DataFrame:
-    """A cut by count keeps each node's suffixes, which are at least as frequent. It needs only a histogram."""
-    level = F.floor(F.log2("count") * LEVELS_PER_DOUBLING)
-    histogram = nodes.groupBy("lang", level.alias("level")).agg(F.count("*").alias("nodes"))
-    at_or_above = F.sum("nodes").over(Window.partitionBy("lang").orderBy(F.desc("level")))
-    fitting = histogram.withColumn("nodes", at_or_above).where(F.col("nodes") <= per_language)
-    floors = fitting.groupBy("lang").agg(F.min("level").alias("floor"))
-    return nodes.join(F.broadcast(floors), "lang").where(level >= F.col("floor")).drop("floor")
+                    columns = {"gram": distinct, "count": counts * copies.as_py()}
+                    yield pa.record_batch({"lang": pa.repeat(language, len(counts)), **columns})
 
 
 def predicted_language(spark: SparkSession, model: LanguageModel, text: Column | str = "text") -> Column:
@@ -214,7 +220,8 @@ def predicted_language(spark: SparkSession, model: LanguageModel, text: Column |
 
     A text that is null or has no letter gets ``und``, 0 and null, as does every text under a model
     without languages. One that no language compresses gets the nearest, with a score of 0. Of
-    languages that tie, the first by name wins. Nothing is shuffled.
+    languages that tie, the first by name wins. Only ``text`` is read, row by row, so other columns,
+    repeated rows and empty tables need no care, and nothing is shuffled.
     """
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
