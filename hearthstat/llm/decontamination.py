@@ -5,32 +5,49 @@ are searched for exact pieces, and only the text around a hit is compared by edi
 
 Items and documents are compared by their case-folded words, so case, spacing and punctuation
 cost nothing. An item's budget k is ``error_rate`` times its characters in that form, rounded down.
+Beginning or ending inside a word costs an edit, except in scripts that are written without spaces.
+
+Short phrases occur everywhere by chance. So an item of fewer than `MIN_ITEM_BYTES` is no evidence
+inside a text, and only matches one that has exactly its words and no others.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 from itertools import chain, islice, pairwise
 from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.llm.myers import best_match, least_distances
 from hearthstat.llm.rows import document_key, with_keys
 from hearthstat.llm.texts import WORD, blocks, places_in_runs, plain_words, runs_of
-from hearthstat.sources.workspace import materialize, ship_package
+from hearthstat.sources.filesystem import Folder
+from hearthstat.sources.task_files import parquet_parts, read_part
+from hearthstat.sources.workspace import materialize, scratch_folder, ship_package
+
+log = logging.getLogger(__name__)
 
 ERROR_RATE = 0.1
+# About seven words of English, or thirteen Chinese characters.
+MIN_ITEM_BYTES = 40
 ITEM_BLOCK_CHARS = 2_000_000
 TEXT_BLOCK_BYTES = 1 << 20
+# A task holds this much text while it goes through the blocks of items.
+TEXT_BYTES_HELD = 32 << 20
 HITS_AT_ONCE = 1 << 13
 PIECES_PER_SPAN = 3
 # Spans compare characters modulo this number. That can only lower a distance, so no match is lost.
 _SYMBOLS = 64
+_TEXT_START, _TEXT_END = "\x02 ", " \x03"
+# The scripts that put no spaces between words.
+_UNSPACED = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]")
 _MATCHES = "array<struct<item_id: long, distance: int, start: int, end: int>>"
 
 Items = tuple[tuple[int | None, str], ...]
@@ -56,11 +73,14 @@ class PieceIndex:
     than n edits, and then one of those pieces is exact.
     """
 
-    def __init__(self, items: Items, error_rate: float):
-        self._items = items
-        self._budgets = [int(len(text) * error_rate) for _, text in items]
+    def __init__(self, items: Items, error_rate: float, min_bytes: int = MIN_ITEM_BYTES):
+        self._items, self._budgets = [], []
+        for item_id, text in items:
+            is_short = len(text.encode()) < min_bytes
+            self._items.append((item_id, _as_whole_text(text) if is_short else _between_words(text)))
+            self._budgets.append(0 if is_short else int(len(text) * error_rate))
         spans, span_texts, uses = [], [], defaultdict(list)
-        for item, ((_, text), budget) in enumerate(zip(items, self._budgets)):
+        for item, ((_, text), budget) in enumerate(zip(self._items, self._budgets)):
             for cuts in _spans_of(len(text), budget + 1):
                 for start, end in pairwise(cuts):
                     uses[text[start:end]].append((len(spans), end - cuts[0]))
@@ -79,7 +99,7 @@ class PieceIndex:
 
     def matches(self, texts: list[str | None]) -> list[list[Match]]:
         """For each text, every item that occurs in it within its budget."""
-        plain = [plain_words(text).decode() for text in texts]
+        plain = [_as_whole_text(plain_words(text).decode()) for text in texts]
         starts = np.cumsum([0, *(len(text) + 1 for text in plain)])
         suspects = defaultdict(set)
         for hit_ends, items, item_starts in self._promising_hits("\n".join(plain)):
@@ -130,6 +150,15 @@ class PieceIndex:
         return Match(item_id, distance, end - length, end)
 
 
+def _as_whole_text(plain: str) -> str:
+    return plain and _TEXT_START + plain + _TEXT_END
+
+
+def _between_words(plain: str) -> str:
+    before, after = ("" if _UNSPACED.match(edge) else " " for edge in (plain[0], plain[-1]))
+    return before + plain + after
+
+
 def _spans_of(length: int, pieces: int) -> Iterator[list[int]]:
     """An item cut into even pieces, as the cuts of each span of them."""
     cuts = [length * piece // pieces for piece in range(pieces + 1)]
@@ -147,7 +176,11 @@ def _places_of_symbols(text: str) -> list[int]:
 
 def _in_original(text: str, plain: str, matches: list[Match]) -> list[Match]:
     """Carry ranges from a text's plain words over to the same words in the text itself."""
-    numbers = [(plain.count(" ", 0, match.start + 1), plain.count(" ", 0, match.end - 1)) for match in matches]
+
+    def word_at(place: int) -> int:
+        return plain.count(" ", len(_TEXT_START), min(place, len(plain) - len(_TEXT_END)))
+
+    numbers = [(word_at(match.start + 1), word_at(match.end - 1)) for match in matches]
     wanted = set(chain.from_iterable(numbers))
     words = {at: word.span() for at, word in zip(range(max(wanted) + 1), WORD.finditer(text)) if at in wanted}
     return [
@@ -155,66 +188,91 @@ def _in_original(text: str, plain: str, matches: list[Match]) -> list[Match]:
     ]
 
 
+def plain_items(benchmark: DataFrame, min_bytes: int = MIN_ITEM_BYTES) -> DataFrame:
+    """Each distinct item that has words: item_id, its ``plain`` words, and whether it ``is_short``."""
+    ship_package(benchmark.sparkSession)
+
+    def normalize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            plain = pa.array(map(plain_words, batch["text"].to_pylist()), pa.string())
+            yield pa.record_batch({"item_id": batch["item_id"], "plain": plain})
+
+    texts = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    items = texts.mapInArrow(normalize, "item_id long, plain string").where("plain != ''").distinct()
+    return items.withColumn("is_short", F.octet_length("plain") < min_bytes)
+
+
+def _stored_blocks(benchmark: DataFrame, block_chars: int, min_bytes: int) -> str:
+    """The address of a shared folder whose files each hold about ``block_chars`` of the `plain_items`."""
+    items = materialize(plain_items(benchmark, min_bytes), "benchmark-items")
+    chars, short = items.agg(F.zeroifnull(F.sum(F.length("plain"))), F.count_if("is_short")).first()
+    if short:
+        log.warning("%d benchmark items have fewer than %d bytes, and only match whole texts", short, min_bytes)
+    folder = scratch_folder(benchmark.sparkSession, "benchmark-blocks")
+    items.drop("is_short").repartition(chars // block_chars + 1).write.parquet(folder)
+    return Folder(benchmark.sparkSession, folder).address()
+
+
 @lru_cache(maxsize=1)
-def _index_of(items: Items, error_rate: float) -> PieceIndex:
-    return PieceIndex(items, error_rate)
+def _index_of(block: str, error_rate: float, min_bytes: int) -> PieceIndex:
+    return PieceIndex(tuple(zip(*read_part(block).to_pydict().values())), error_rate, min_bytes)
 
 
-def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[Items]:
-    """At least one block; each has up to ``block_chars`` characters, or a single item that is longer."""
-    block, size = [], 0
-    for item_id, text in benchmark.select("item_id", "text").distinct().toLocalIterator():
-        if plain := plain_words(text).decode():
-            if block and size + len(plain) > block_chars:
-                yield tuple(block)
-                block, size = [], 0
-            block.append((item_id, plain))
-            size += len(plain)
-    yield tuple(block)
+def _held_together(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(own.nbytes for own in held) >= TEXT_BYTES_HELD:
+            yield held
+            held.clear()
+    if held:
+        yield held
 
 
-def _matches_by_key(docs: DataFrame, benchmark: DataFrame, error_rate: float, block_chars: int) -> DataFrame:
-    """The key and ``matches`` of each contaminated document. The texts are scanned once for each block of items.
+def _matches_by_key(
+    docs: DataFrame, benchmark: DataFrame, error_rate: float, block_chars: int, min_bytes: int
+) -> DataFrame:
+    """The key and ``matches`` of each contaminated document, from one scan however large the benchmark is.
 
     The result is stored, so Spark can broadcast it if it is small, and split a much-repeated row's task if not.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")
-    spark = docs.sparkSession
-    ship_package(spark)
-
-    def scan(items: Items) -> DataFrame:
-        shared = spark.sparkContext.broadcast(items)
-
-        @F.arrow_udf(_MATCHES)
-        def find_items(texts: pa.Array) -> pa.Array:
-            index = _index_of(shared.value, error_rate)
-            found = [own for block in blocks(texts, TEXT_BLOCK_BYTES) for own in index.matches(block.to_pylist())]
-            return pa.array(found, pa.list_(_MATCH))
+    item_blocks = _stored_blocks(benchmark, block_chars, min_bytes)
 
-        match = F.explode(find_items(F.make_valid_utf8("text")))
-        stored = materialize(docs.select(document_key().alias("key"), match.alias("match")), "benchmark-matches")
-        shared.unpersist()
-        return stored
+    def find_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in _held_together(batches):
+            for item_block in parquet_parts(item_blocks):
+                index = _index_of(item_block, error_rate, min_bytes)
+                for batch in held:
+                    texts = (block.to_pylist() for block in blocks(batch["text"], TEXT_BLOCK_BYTES))
+                    found = pa.array(chain.from_iterable(map(index.matches, texts)), pa.list_(_MATCH))
+                    yield pa.record_batch({"key": batch["key"], "matches": found})
 
-    found = reduce(DataFrame.unionByName, map(scan, _item_blocks(benchmark, block_chars)))
-    return materialize(found.groupBy("key").agg(F.sort_array(F.collect_set("match")).alias("matches")), "contaminated")
+    keyed = docs.select(document_key().alias("key"), F.make_valid_utf8("text").alias("text"))
+    found = keyed.mapInArrow(find_items, f"{keyed.select('key').schema.toDDL()}, matches {_MATCHES}")
+    each = found.select("key", F.explode("matches").alias("match"))
+    return materialize(each.groupBy("key").agg(F.sort_array(F.collect_set("match")).alias("matches")), "contaminated")
 
 
 def benchmark_overlap(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, block_chars: int = ITEM_BLOCK_CHARS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float = ERROR_RATE,
+    block_chars: int = ITEM_BLOCK_CHARS,
+    min_bytes: int = MIN_ITEM_BYTES,
 ) -> DataFrame:
     """For every row of ``docs`` (doc_id, text): doc_id, whether it is ``contaminated``, and its ``matches``.
 
     There is a `Match` for each item of ``benchmark`` (item_id, text) that the text holds, in order
     of item_id. Null and wordless texts match nothing on either side. A repeated item counts once,
     a repeated document is returned as often, ids may be null, and other columns are ignored.
-    Against an empty benchmark all documents are clean, and no documents give no rows. No more
-    than ``block_chars`` of the benchmark are broadcast at a time.
+    Against an empty benchmark all documents are clean, and no documents give no rows. Items of
+    fewer than ``min_bytes`` only match whole texts. A task holds about ``block_chars`` of the benchmark at a time.
     """
     return (
         docs.select(document_key().alias("key"))
-        .join(_matches_by_key(docs, benchmark, error_rate, block_chars), "key", "left")
+        .join(_matches_by_key(docs, benchmark, error_rate, block_chars, min_bytes), "key", "left")
         .select(
             "key.doc_id",
             F.col("matches").isNotNull().alias("contaminated"),
@@ -224,8 +282,12 @@ def benchmark_overlap(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, block_chars: int = ITEM_BLOCK_CHARS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float = ERROR_RATE,
+    block_chars: int = ITEM_BLOCK_CHARS,
+    min_bytes: int = MIN_ITEM_BYTES,
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, in which `benchmark_overlap` finds no item."""
-    contaminated = _matches_by_key(docs, benchmark, error_rate, block_chars).select("key")
+    contaminated = _matches_by_key(docs, benchmark, error_rate, block_chars, min_bytes).select("key")
     return with_keys(docs).join(contaminated, "key", "left_anti").select("row.*")

@@ -37,8 +37,9 @@ def test_bit_parallel_distance(pattern, text):
     assert myers.best_match(pattern, text) == (row.min(), row.argmin())
 
 
+@pytest.mark.parametrize("min_bytes", [0, 40])
 @pytest.mark.parametrize("error_rate", [0, 0.02, 0.1, 0.3])
-def test_the_filters_lose_no_match_and_admit_none(error_rate, monkeypatch):
+def test_the_filters_lose_no_match_and_admit_none(error_rate, min_bytes, monkeypatch):
     monkeypatch.setattr(decontamination, "HITS_AT_ONCE", 500)
     random = Random(5)
     items = tuple((number, prose(number, words)) for number, words in enumerate([1, 2, 4, 7, 12, 25, 25]))
@@ -48,9 +49,12 @@ def test_the_filters_lose_no_match_and_admit_none(error_rate, monkeypatch):
         copy = garbled(random, item, random.randint(0, int(2 * error_rate * len(item)) + 1))
         texts.append(f"{prose(100 + seed, seed % 3 * 4)} {copy} {prose(300 + seed, seed % 2 * 4)}")
 
-    for text, matches in zip(texts, decontamination.PieceIndex(items, error_rate).matches(texts), strict=True):
-        distances = {number: last_row(item, plain_words(text).decode()).min() for number, item in items}
-        expected = {number: distances[number] for number, item in items if distances[number] <= len(item) * error_rate}
+    index = decontamination.PieceIndex(items, error_rate, min_bytes)
+    for text, matches in zip(texts, index.matches(texts), strict=True):
+        plain = plain_words(text).decode()
+        distances = {number: last_row(f" {item} ", f"^ {plain} $").min() for number, item in items}
+        eligible = [(number, item) for number, item in items if len(item) >= min_bytes or item == plain]
+        expected = {at: distances[at] for at, item in eligible if distances[at] <= len(item) * error_rate}
         assert {match.item_id: match.distance for match in matches} == expected
 
 
@@ -75,6 +79,34 @@ def test_odd_rows_and_disguised_items(spark, without_broadcast, block_chars):
     assert_rows(kept, [(*row, *CLASHING) for row in clean])
 
 
+def test_a_short_item_is_reported_and_only_matches_a_whole_text(spark, caplog):
+    unspaced = "東京から大阪まで新幹線で何時間かかりますか"
+    benchmark = frame(spark, [(1, "No."), (2, unspaced)], item_id="int64", text="string")
+    docs = documents(spark, list(enumerate(["another one", "no, thanks", " NO! ", f"質問です{unspaced}教えて"])))
+
+    def flagged(**options):
+        return decontamination.benchmark_overlap(docs, benchmark, **options).where("contaminated").select("doc_id")
+
+    assert_rows(flagged(), [(2,), (3,)])
+    assert "1 benchmark items have fewer than 40 bytes" in caplog.text
+    assert_rows(flagged(min_bytes=0), [(1,), (2,), (3,)])
+
+
+def test_the_corpus_is_scanned_once_however_many_blocks_the_benchmark_has(spark):
+    benchmark = frame(spark, [(number, prose(number, 12)) for number in range(40)], item_id="int64", text="string")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [(number, f"see {prose(number, 12)}") for number in range(20, 60)])
+    overlap = decontamination.benchmark_overlap(docs.mapInArrow(counted, docs.schema), benchmark, block_chars=300)
+    assert rows_read.value == 40
+    assert_rows(overlap.select("doc_id", "contaminated"), [(number, number < 40) for number in range(20, 60)])
+
+
 def test_an_empty_benchmark_leaves_every_document(spark):
     nothing, rows = frame(spark, [], item_id="int64", text="string"), list(enumerate(ODD_TEXTS))
     assert_rows(decontamination.drop_contaminated(documents(spark, rows), nothing), rows)
