@@ -18,10 +18,11 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_languages(spark: SparkSession, data_dir: str, training_bytes: int = language.TRAINING_BYTES) -> DataFrame:
     """Every document's predicted language. A quarter is held out of training, to measure the accuracy on."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 4)
-    guess = language.predicted_language(spark, language.train_language_model(docs.where(~held_out)))
+    model = language.train_language_model(docs.where(~held_out), training_bytes=training_bytes)
+    guess = language.predicted_language(spark, model)
     predicted = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
     return predicted.select("doc_id", "held_out", "guess.*")
 
@@ -51,6 +52,11 @@ def contaminated_documents(
     return decontamination.benchmark_overlap(*read_tables(spark, data_dir, "documents", "benchmark"), error_rate)
 
 
+def short_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that are too short to be evidence inside a text, and so only match whole ones."""
+    return decontamination.plain_items(read_table(spark, data_dir, "benchmark")).where("is_short").drop("is_short")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of good quality. A third of the labels is held out, to measure it against."""
     (docs, labels), held_out = read_tables(spark, data_dir, "documents", "labels"), _in_fold(1, 3)
@@ -62,16 +68,19 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 8, output_dir: str | None = None) -> DataFrame:
     """The manifest of the documents in contiguous shards of near-equal bytes, with a checksum of each text.
 
-    The shards themselves are written to ``output_dir`` if it is given. Cuts by bytes all move when a
-    shard is added, so no ``grown_shard`` is promised.
+    Equal texts share a shard, unless together they are larger than one. The shards themselves are
+    written to ``output_dir`` if it is given; otherwise no text is moved. Cuts by bytes all move when
+    a shard is added, so no ``grown_shard`` is promised.
     """
-    sharded = sharding.assign_shards(read_table(spark, data_dir, "documents"), shards)
+    docs, checksum = read_table(spark, data_dir, "documents"), F.crc32(or_empty("text")).alias("text_crc32")
+    carried = ["*"] if output_dir else ["doc_id", checksum]
+    sharded = sharding.assign_shards(docs, shards, keep_copies_together=True, columns=carried)
     if output_dir:
         sharding.write_shards(sharded, output_dir)
     return sharded.select(
         "doc_id",
         "size",
-        F.crc32(or_empty("text")).alias("text_crc32"),
+        checksum if output_dir else "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

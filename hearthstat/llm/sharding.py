@@ -9,30 +9,39 @@ from hearthstat.llm.rows import or_empty, sorted_parts, sum_before
 
 
 def assign_shards(
-    docs: DataFrame, shards: int, order_by: Sequence[Column | str] = ("doc_id",), text: str = "text"
+    docs: DataFrame,
+    shards: int,
+    order_by: Sequence[Column | str] = ("doc_id",),
+    text: str = "text",
+    *,
+    keep_copies_together: bool = False,
+    columns: Sequence[Column | str] = ("*",),
 ) -> DataFrame:
-    """All rows and columns of ``docs``, with each row's ``size``, ``shard`` and gapless ``slot`` in it.
+    """The ``columns`` of all rows of ``docs``, with each row's ``size``, ``shard`` and gapless ``slot`` in it.
 
     A row's size is the UTF-8 bytes of its text, none if null, plus 1. The rows are laid end to end
     in the order of ``order_by`` and cut at equal byte targets; each goes to the shard in which its
     middle falls. So a shard misses the mean by at most the largest row, and can only be empty if a
-    row is larger than the mean. Equal texts are not kept together, since one such group may
-    outgrow a shard; order by a digest to make them neighbours, or by a seeded hash to shuffle.
+    row is larger than the mean.
+
+    With ``keep_copies_together``, rows are first ordered by a digest of their text, in which null is
+    empty, and equal texts count as one large row. Only a group that exceeds the mean is still cut.
 
     Null keys come first, ties go by a hash of the text, and repeated rows each get a slot. Input
-    columns named like the three new ones are replaced, and no rows give no rows. The texts are
+    columns named like the three new ones are replaced, and no rows give no rows. The ``columns`` are
     shuffled once.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     fields = docs.select(
+        (F.unhex(F.sha2(or_empty(text), 256)) if keep_copies_together else F.lit(b"")).alias("group"),
         F.struct(*order_by, F.xxhash64(text)).alias("key"),
         (F.octet_length(or_empty(text)).cast("long") + 1).alias("size"),
-        F.struct("*").dropFields("size", "shard", "slot").alias("row"),
+        F.struct(*columns).dropFields("size", "shard", "slot").alias("row"),
     )
-    stored = sorted_parts(fields, ["key"], "sorted-documents")
+    stored = sorted_parts(fields, ["group", "key"], "sorted-documents")
     # There is at most one slice per part and one more per cut.
-    slices = F.broadcast(_slices(stored.select("part", "place", "size"), shards))
+    slices = F.broadcast(_slices(stored.select("part", "place", "size", "group"), shards))
     placed = stored.join(slices, "part").where(F.col("place").between(F.col("first_place"), F.col("last_place")))
     slot = F.col("first_slot") + F.col("place") - F.col("first_place")
     return placed.select("row.*", "size", "shard", slot.alias("slot"))
@@ -48,11 +57,19 @@ def _slices(sizes: DataFrame, shards: int) -> DataFrame:
         F.sum("size").over(Window.partitionBy()).alias("total"),
     )
     start = F.col("part_start") + sum_before("size", Window.partitionBy("part").orderBy("place"))
-    doubled_middle = (2 * start + F.col("size")).cast("decimal(20, 0)")
+    doubled_middle = (2 * F.col("start") + F.col("size")).cast("decimal(20, 0)")
     shard = F.call_function("div", doubled_middle * shards, 2 * F.col("total")).cast("int")
+    by_row = sizes.join(F.broadcast(offsets), "part").withColumn("start", start).withColumn("shard", shard)
+    # At most one group lies across each cut.
+    across_cuts = (
+        by_row.groupBy("group", "total")
+        .agg(F.min("start").alias("start"), F.sum("size").alias("size"), (F.min("shard") < F.max("shard")).alias("cut"))
+        .where(F.col("cut") & (F.col("size") <= F.col("total") / shards))
+        .select("group", shard.alias("common_shard"))
+    )
     return (
-        sizes.join(F.broadcast(offsets), "part")
-        .withColumn("shard", shard)
+        by_row.join(F.broadcast(across_cuts), "group", "left")
+        .withColumn("shard", F.coalesce("common_shard", "shard"))
         .groupBy("part", "shard")
         .agg(F.min("place").alias("first_place"), F.max("place").alias("last_place"), F.count("*").alias("rows"))
         .withColumn("first_slot", sum_before("rows", Window.partitionBy("shard").orderBy("part")))

@@ -1,7 +1,9 @@
 """Sharding: order, balance and slots."""
 
 from collections import defaultdict
+from hashlib import sha256
 from importlib import resources
+from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
@@ -46,6 +48,29 @@ def test_shards_are_contiguous_balanced_and_gapless(spark, many_parts, shards):
     assert all(abs(sum(sizes) - mean) <= largest for sizes in members.values())
 
 
+def test_equal_texts_share_a_shard_unless_they_outgrow_one(spark, many_parts):
+    rows = [(-1, None), *ROWS[1:], *((1000 + n, prose(n % 9, 6)) for n in range(600))]
+    rows += [(2000 + n, prose(9, 9)) for n in range(900)]
+
+    def digest(row):
+        return sha256((row[1] or "").encode()).digest()
+
+    def size(row):
+        return len((row[1] or "").encode()) + 1
+
+    total, start, members = sum(map(size, rows)), 0, defaultdict(list)
+    for _, (*group,) in groupby(sorted(rows, key=lambda row: (digest(row), row[0] is not None, row[0])), digest):
+        for unit in [group] if 8 * sum(map(size, group)) <= total else [[row] for row in group]:
+            members[(2 * start + sum(map(size, unit))) * 8 // (2 * total)] += unit
+            start += sum(map(size, unit))
+    sharded = sharding.assign_shards(documents(spark, rows), 8, keep_copies_together=True)
+    expected = [(*row, size(row), shard, slot) for shard, own in members.items() for slot, row in enumerate(own)]
+    assert_rows(sharded, expected)
+    divided = sharded.groupBy("text").agg(F.count_distinct("shard").alias("shards")).where("shards > 1")
+    assert_rows(divided.select("text"), [(prose(9, 9),)])
+    assert all(abs(sum(map(size, own)) / (total / 8) - 1) < 0.2 for own in members.values())
+
+
 def test_a_huge_text_goes_where_its_middle_falls(spark):
     sharded = sharding.assign_shards(documents(spark, [(1, "a"), (2, "b" * 3_000_000), (3, "c")]), 5)
     assert_rows(sharded.select("doc_id", "shard", "slot"), [(1, 0, 0), (2, 2, 0), (3, 4, 0)])
