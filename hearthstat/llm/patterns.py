@@ -6,13 +6,15 @@ and the plan are bounded by the sequence length, however many pieces there are.
 
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
-TRIPLES_PER_LENGTH = 24
 MAX_PIECES_PER_PATTERN = 8
-FIT_STEPS = 400
+# Fitting stops when the squared error falls by less than this share, or is too small to matter after rounding.
+TOLERANCE, NEGLIGIBLE_ERROR = 0.005, 0.01
+STEPS_PER_TEST = 50
 
 
 class Layout(NamedTuple):
@@ -23,18 +25,37 @@ class Layout(NamedTuple):
 
 
 def plan_layouts(histogram: np.ndarray) -> list[Layout]:
-    """Layouts with exactly ``histogram[n]`` places of each length n. The histogram's last index is the capacity."""
-    patterns = full_patterns(histogram)
-    fitted, residual = round_to_stock(patterns, fit_repeats(patterns, histogram), histogram)
-    return fitted + best_fit_decreasing(residual)
+    """Layouts with exactly ``histogram[n]`` places of each length n. The histogram's last index is the capacity.
+
+    Patterns of many pieces can use up the short ones that long residual pieces need beside them. So
+    those patterns are also tried unpacked, down to all of them, and best fit alone never does better.
+    """
+    patterns, repeats = fit_patterns(histogram)
+    sizes, plans = np.array([len(pattern) for pattern in patterns]), []
+    for most_pieces in (MAX_PIECES_PER_PATTERN, 3, 2, 0):
+        fitted, residual = round_to_stock(patterns, repeats * (sizes <= most_pieces), histogram)
+        plans.append(fitted + best_fit_decreasing(residual))
+    return min(plans, key=lambda plan: sum(layout.repeats for layout in plan))
 
 
-def full_patterns(histogram: np.ndarray) -> list[tuple[int, ...]]:
-    """Ways to fill a sequence exactly with a few of the lengths that occur.
+def fit_patterns(histogram: np.ndarray) -> tuple[list[tuple[int, ...]], np.ndarray]:
+    """Patterns that fill a sequence exactly, with the non-negative repeats that come closest to the histogram.
 
-    Each length is combined with equal pieces of one other, and with pairs of shorter ones that
-    are spread evenly over all such pairs.
+    Of the triples, which are too many to fit at once, those that would lower the error most are added
+    until none does. So the fit is that of all patterns, within `TOLERANCE`.
     """
+    fitted, error = dict.fromkeys(paired_patterns(histogram), 0.0), np.inf
+    while True:
+        patterns = sorted(fitted, reverse=True)
+        repeats, shortfall = fit_repeats(patterns, histogram, np.array([fitted[pattern] for pattern in patterns]))
+        helpful = _helpful_triples(histogram > 0, shortfall) - fitted.keys()
+        if not helpful or _has_settled(error, error := shortfall @ shortfall):
+            return patterns, repeats
+        fitted = dict(zip(patterns, repeats)) | dict.fromkeys(helpful, 0.0)
+
+
+def paired_patterns(histogram: np.ndarray) -> set[tuple[int, ...]]:
+    """The ways to fill a sequence exactly with one piece, or with one and a few equal others."""
     capacity, occurs = len(histogram) - 1, histogram > 0
     patterns = {(capacity,)} if occurs[capacity] else set()
     for first in np.flatnonzero(occurs[:capacity]).tolist():
@@ -42,31 +63,47 @@ def full_patterns(histogram: np.ndarray) -> list[tuple[int, ...]]:
         for copies in range(1, MAX_PIECES_PER_PATTERN):
             if rest % copies == 0 and occurs[rest // copies]:
                 patterns.add(tuple(sorted([first, *[rest // copies] * copies], reverse=True)))
-        seconds = np.arange((rest + 1) // 2, min(first, rest - 1) + 1)
-        seconds = seconds[occurs[seconds] & occurs[rest - seconds]]
-        stride = len(seconds) // TRIPLES_PER_LENGTH + 1
-        patterns.update((first, second, rest - second) for second in seconds[first % stride :: stride].tolist())
-    return sorted(patterns, reverse=True)
+    return patterns
+
+
+def _helpful_triples(occurs: np.ndarray, shortfall: np.ndarray) -> set[tuple[int, ...]]:
+    """For each length, of all triples that hold it the one along which the error falls fastest, if it falls."""
+    capacity, gain, triples = len(occurs) - 1, np.where(occurs, shortfall, -np.inf), set()
+    for first in np.flatnonzero(occurs).tolist():
+        rest = capacity - first
+        pair_gains = gain[: rest + 1] + gain[rest::-1]
+        if gain[first] + pair_gains[second := int(pair_gains.argmax())] > 0:
+            triples.add(tuple(sorted([first, second, rest - second], reverse=True)))
+    return triples
 
 
-def fit_repeats(patterns: list[tuple[int, ...]], histogram: np.ndarray) -> np.ndarray:
-    """Non-negative repeats of the patterns whose pieces come closest to the histogram, in least squares.
+def fit_repeats(
+    patterns: list[tuple[int, ...]], histogram: np.ndarray, start: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative least squares: the patterns' repeats, and by how many pieces of each length they fall short.
 
-    The solver is accelerated projected gradient descent. A length's error is weighted by one over
-    its number of slots, so those with few ways to be placed count most. That also bounds the
-    curvature along a pattern by its number of pieces, which gives a safe step.
+    The solver is accelerated projected gradient descent. The curvature along a pattern is at most
+    the number of slots that its lengths have in all patterns, which gives a safe step.
     """
-    sizes = np.array([len(pattern) for pattern in patterns], np.intp)
     lengths = np.array([length for pattern in patterns for length in pattern], np.intp)
-    owners = np.repeat(np.arange(len(patterns)), sizes)
-    weights = 1 / np.bincount(lengths, minlength=len(histogram)).clip(min=1)
-
-    repeats = ahead = np.zeros(len(patterns))
-    for step in range(FIT_STEPS):
-        excess = weights * (np.bincount(lengths, ahead[owners], len(histogram)) - histogram)
-        improved = (ahead - np.bincount(owners, excess[lengths], len(patterns)) / sizes).clip(min=0)
-        repeats, ahead = improved, improved + step / (step + 3) * (improved - repeats)
-    return repeats
+    owners = np.repeat(np.arange(len(patterns)), np.array([len(pattern) for pattern in patterns], np.intp))
+    curvature = np.bincount(owners, np.bincount(lengths)[lengths], len(patterns))
+
+    def shortfall_of(repeats: np.ndarray) -> np.ndarray:
+        return histogram - np.bincount(lengths, repeats[owners], len(histogram)).astype(float)
+
+    repeats, ahead, error = start, start, np.inf
+    for step in count(1):
+        improved = (ahead + np.bincount(owners, shortfall_of(ahead)[lengths], len(patterns)) / curvature).clip(min=0)
+        repeats, ahead = improved, improved + (step - 1) / (step + 2) * (improved - repeats)
+        if step % STEPS_PER_TEST == 0:
+            shortfall = shortfall_of(repeats)
+            if _has_settled(error, error := shortfall @ shortfall):
+                return repeats, shortfall
+
+
+def _has_settled(error_before: float, error: float) -> bool:
+    return error < NEGLIGIBLE_ERROR or error > (1 - TOLERANCE) * error_before
 
 
 def round_to_stock(
