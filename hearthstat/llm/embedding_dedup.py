@@ -20,6 +20,7 @@ from hearthstat.llm.subspaces import Subspaces
 from hearthstat.llm.vectors import as_matrix, by_length, is_finite
 from hearthstat.operators.components import connected_components
 from hearthstat.operators.joins import salted_join
+from hearthstat.operators.sizes import shuffle_partitions
 from hearthstat.sources.workspace import materialize, ship_package
 
 THRESHOLD = 0.9
@@ -104,7 +105,7 @@ def _linked_nodes(vectors: DataFrame, geometry: Callable[[int], Subspaces], slab
     placed = materialize(vectors.mapInArrow(place, schema).withColumn("length", length), "places")
     meetings = _meetings(placed.select("*", F.inline("places")).drop("places"), slab_values)
     # A meeting is much work for its bytes, so Spark must not merge tasks by size.
-    tasks, keys = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), [*_CELL, "slab", "other_slab"]
+    tasks, keys = shuffle_partitions(vectors.sparkSession), [*_CELL, "slab", "other_slab"]
     return meetings.repartition(tasks, *keys).groupBy(keys).applyInArrow(compare, "node long, links long, root long")
 
 

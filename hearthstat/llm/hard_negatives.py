@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hearthstat.llm.vectors import as_matrix, is_finite
 from hearthstat.llm.vertical_scan import ScoreWindow, VerticalBlock
+from hearthstat.operators.sizes import shuffle_partitions
 from hearthstat.sources.workspace import materialize, ship_package
 
 # A block has about this many vector components.
@@ -121,7 +122,7 @@ class _BlockSearch:
         }
         cell = ["length", "row_block", "anchor_block"]
         # A cell is much work for its bytes, so Spark must not merge tasks by size.
-        tasks = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(side.sparkSession)
         # Both sides come from one table, and a cogroup can only tell their columns apart if they are named anew.
         return side.toDF(*side.columns).withColumns(places).repartition(tasks, *cell).groupBy(*cell)
 

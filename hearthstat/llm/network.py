@@ -65,15 +65,7 @@ def _descend(
     moments = [(np.zeros_like(weight), np.zeros_like(weight)) for weight in weights]
     for step in range(1, STEPS + 1):
         batch = random.integers(len(labels), size=BATCH_ROWS)
-        hidden, logits = _forward(weights, inputs[batch])
-        error = (_sigmoid(logits) - labels[batch]) / BATCH_ROWS
-        hidden_error = np.outer(error, weights[2]) * (hidden > 0)
-        gradients = (
-            inputs[batch].T @ hidden_error + WEIGHT_DECAY * weights[0],
-            hidden_error.sum(axis=0),
-            hidden.T @ error + WEIGHT_DECAY * weights[2],
-            error.sum(),
-        )
+        gradients = loss_gradients(weights, inputs[batch], labels[batch])
         rate = LEARNING_RATE * (1 - step / STEPS) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         for weight, gradient, (mean, square) in zip(weights, gradients, moments):
             mean += 0.1 * (gradient - mean)
@@ -81,6 +73,19 @@ def _descend(
             weight -= rate * mean / (np.sqrt(square) + 1e-8)
 
 
+def loss_gradients(weights: tuple[np.ndarray, ...], inputs: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
+    """How the mean cross-entropy, with weight decay, changes with each of the ``weights``."""
+    hidden, logits = _forward(weights, inputs)
+    error = (_sigmoid(logits) - labels) / len(labels)
+    hidden_error = np.outer(error, weights[2]) * (hidden > 0)
+    return (
+        inputs.T @ hidden_error + WEIGHT_DECAY * weights[0],
+        hidden_error.sum(axis=0),
+        hidden.T @ error + WEIGHT_DECAY * weights[2],
+        error.sum(keepdims=True),
+    )
+
+
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The divisor of ``logits`` with the least cross-entropy; 1 without examples.
 

@@ -205,7 +205,10 @@ def token_count(
     chunk_chars: int = CHUNK_CHARS,
     overlap: int = OVERLAP_CHARS,
 ) -> Column:
-    """The number of tokens in each whole text; 0 if it is null or empty. Nothing is shuffled.
+    """The number of tokens in each whole text; 0 if it is null or empty.
+
+    Only ``text`` is read, row by row, so other columns, repeated rows and empty tables need no care,
+    and nothing is shuffled.
 
     The string of a special token counts as that one token. ``chunk_chars`` and ``overlap`` bound
     the memory used, and never change a count. A count depends on nothing but its own text.

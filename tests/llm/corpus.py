@@ -32,7 +32,7 @@ ODD_VECTORS = [
 ]
 # Names that the operators use for columns of their own.
 CLASHING = ["row", "key", "winner", "rank", "part", "place", "fingerprint", "text_sha256", "score", "a.b"]
-CLASHING += ["digest", "node", "length", "scaled", "is_anchor", "group", "id", "root", "kept"]
+CLASHING += ["digest", "node", "copies", "scaled", "is_anchor", "group", "id", "root", "kept"]
 
 
 def prose(seed, words, syllables=("ka", "lo", "mi", "ren", "tu", "sa", "vi", "on")):

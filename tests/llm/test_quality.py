@@ -1,5 +1,6 @@
 """The quality score: word vectors against plain counting, calibration, and held-out labels."""
 
+import math
 import re
 from itertools import pairwise
 
@@ -44,6 +45,44 @@ def test_pooling_covers_whole_texts(monkeypatch):
         assert features == pytest.approx(np.append(sums / max(len(own), 1), np.log1p(len(own))))
 
 
+def plain_logit(weights, inputs):
+    to_hidden, hidden_bias, to_output, (output_bias,) = weights
+    units = (max(bias + math.sumprod(inputs, column), 0) for column, bias in zip(to_hidden.T, hidden_bias))
+    return output_bias + math.sumprod(units, to_output)
+
+
+def random_weights(random, inputs):
+    return tuple(random.normal(0, 0.3, shape) for shape in [(inputs, 5), 5, 5, 1])
+
+
+def test_scores_equal_a_plain_forward_pass(spark):
+    random = np.random.default_rng(4)
+    vectors = random.normal(size=(BUCKETS, quality.DIMENSIONS))
+    mean, spread = random.random((2, quality.FEATURES)) + 1
+    model = quality.QualityModel(vectors, network.Network(mean, spread, random_weights(random, quality.FEATURES), 2.5))
+    inputs = (quality.pooled_features(vectors, pa.array(TEXTS)) - mean) / spread
+    expected = [1 / (1 + math.exp(-plain_logit(model.network.weights, own) / 2.5)) for own in inputs]
+    scored = documents(spark, list(enumerate(TEXTS))).select("doc_id", quality.quality_score(spark, model))
+    assert [score for _, score in sorted(scored.collect())] == pytest.approx(expected)
+
+
+def test_gradients_equal_finite_differences():
+    random = np.random.default_rng(5)
+    weights, inputs, outcomes = random_weights(random, 3), random.normal(size=(9, 3)), random.integers(0, 2, 9)
+
+    def loss_after(weight, place, change):
+        weight[place] += change
+        logits = np.array([plain_logit(weights, own) for own in inputs])
+        decay = network.WEIGHT_DECAY / 2 * ((weights[0] ** 2).sum() + (weights[2] ** 2).sum())
+        weight[place] -= change
+        return np.mean(np.logaddexp(0, logits) - outcomes * logits) + decay
+
+    for weight, gradient in zip(weights, network.loss_gradients(weights, inputs, outcomes)):
+        for place in np.ndindex(weight.shape):
+            slope = (loss_after(weight, place, 1e-6) - loss_after(weight, place, -1e-6)) / 2e-6
+            assert gradient[place] == pytest.approx(slope, abs=1e-7)
+
+
 def test_the_temperature_undoes_overconfidence():
     random = np.random.default_rng(2)
     logits = random.normal(0, 2, 5000)

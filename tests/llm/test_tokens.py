@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from hearthstat.llm import jobs, tokens
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support.compare import assert_rows, records
 
 # Whatever a cut can break: contractions, runs of white space, special tokens, and characters of several tokens.
@@ -59,7 +59,7 @@ def test_forgetting_words_changes_nothing(encoders, monkeypatch):
 
 def test_counts_of_odd_repeated_and_huge_texts(spark, library_ids):
     rows = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS), (None, prose(3, 60_000)), (20, "=" * 70_000)]
-    counts = documents(spark, rows).select("doc_id", tokens.token_count(spark))
+    counts = with_clashing_columns(documents(spark, rows)).select("doc_id", tokens.token_count(spark))
     assert_rows(counts, [(doc_id, len(library_ids(text))) for doc_id, text in rows])
 
 

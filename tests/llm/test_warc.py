@@ -2,12 +2,15 @@
 
 import io
 import struct
+from base64 import b32encode
 from datetime import UTC, datetime
+from hashlib import sha1
 from pathlib import Path
 
 import pytest
 import zstandard
 
+from hearthstat.llm import jobs
 from hearthstat.llm.seekable import BundleReader, BundleWriter
 from hearthstat.llm.warc import WebArchive
 from hearthstat.llm.warc_records import Capture, format_record, parse_records
@@ -52,6 +55,19 @@ def test_pages_come_back(spark, without_broadcast, tmp_path):
     assert_rows(write(spark, tmp_path).pages(), expected)
 
 
+@pytest.mark.parametrize("min_bytes", [0, 4])
+def test_the_listed_records_equal_a_plain_pass_over_the_pages(spark, tmp_path, min_bytes):
+    first_with, expected = {}, []
+    for page_id, _, html in sorted(PAGES, key=lambda page: (page[0] is None, page[0])):
+        payload = (html or "").encode()
+        is_revisit = payload in first_with and len(payload) >= min_bytes
+        kind = ("revisit", first_with[payload]) if is_revisit else ("response", None)
+        expected.append((page_id, len(payload), b32encode(sha1(payload).digest()).decode(), *kind))
+        first_with.setdefault(payload, page_id)
+    pages(spark, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    assert_rows(jobs.archived_pages(spark, str(tmp_path), revisit_min_bytes=min_bytes), expected)
+
+
 def test_each_payload_is_stored_once_under_its_smallest_id(archive):
     records = archive.records()
     expected = [(2, 1, 0), (3, 3, 4), (None, 3, 4), *((page_id, 100, 3) for page_id in range(103, 250, 3))]
