@@ -48,7 +48,7 @@ def parcel_history_upsert(
     parcels = read_table(spark, data_dir, "parcel_dim").where("parcel_id IS NOT NULL")
     present, states = parcels.agg(F.collect_set("base_year")).first()[0], history.parcel_states(parcels)
     output, complete = OutputFolder(spark, output_dir, "parcel-history"), set(complete_snapshots)
-    versions, merged = output.table("parcel_history"), output.table("parcel_states", ["base_year"])
+    versions, merged = output.table("parcel_history", ["valid_to"]), output.table("parcel_states", ["base_year"])
     for base_year in sorted(present) if snapshots is None else snapshots:
         if base_year not in present:
             raise ValueError(f"parcel_dim has no snapshot {base_year}")

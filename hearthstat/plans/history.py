@@ -27,7 +27,9 @@ def merge_snapshot(
     base_year: int,
     complete: Collection[int] = COMPLETE_SNAPSHOTS,
 ) -> None:
-    """Merge the `parcel_states` of one snapshot into ``history``.
+    """Merge the `parcel_states` of one snapshot into ``history``, a table divided by ``valid_to``.
+
+    Versions that ended before the snapshot are neither read nor rewritten.
 
     The states are also kept in ``snapshots``, a table divided by ``base_year``. So a snapshot that
     comes late or again can be put in its place: the history is wound back to before it, and the
@@ -40,10 +42,10 @@ def merge_snapshot(
     # A run that stopped here may have left a snapshot that the history has yet to see.
     first = base_year if history.progress().get("revision", 0) == revision - 1 else merged[0]
 
-    versions = _as_before(history.read(), first) if history.exists() else no_versions(states)
-    for year in merged[merged.index(first) :]:
+    versions = _open_before(history.read(), first) if history.exists() else no_versions(states)
+    for year in (replayed := merged[merged.index(first) :]):
         versions = _advance(versions, snapshots.read().where(F.col("base_year") == year), year, year in complete)
-    history.replace(versions, revision=revision)
+    history.replace_partitions(versions, [None, *replayed], revision=revision)
 
 
 def no_versions(states: DataFrame) -> DataFrame:
@@ -52,9 +54,10 @@ def no_versions(states: DataFrame) -> DataFrame:
     return states.where("false").select(version.alias("version")).select("version.*")
 
 
-def _as_before(versions: DataFrame, year: int) -> DataFrame:
-    reopened = {name: F.when(F.col("valid_to") < year, F.col(name)) for name in ("valid_to", "end_reason")}
-    return versions.where(F.col("valid_from") < year).withColumns(reopened)
+def _open_before(versions: DataFrame, year: int) -> DataFrame:
+    reopened = {name: F.lit(None).cast(versions.schema[name].dataType) for name in ("valid_to", "end_reason")}
+    was_open = (F.isnull("valid_to") | (F.col("valid_to") >= year)) & (F.col("valid_from") < year)
+    return versions.where(was_open).withColumns(reopened)
 
 
 def _version(parcel_id: Column, year: Column, state: Column) -> Column:

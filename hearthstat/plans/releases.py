@@ -12,6 +12,7 @@ from hearthstat.sources.tables import FACTS_SCHEMA
 
 RELEASE_YEAR = ["ofm_vintage", "estimate_year"]
 PARCEL_YEAR = ["parcel_dim_id", "estimate_year"]
+_STOCK_KEY = [*PARCEL_YEAR, "ofm_vintage"]
 
 
 def lacks_key() -> Column:
@@ -160,14 +161,19 @@ def daily_progress(distinct_records: DataFrame) -> DataFrame:
 
 
 def release_stocks(distinct_facts: DataFrame) -> DataFrame:
-    """Each release's dwellings ``hu`` per parcel and year."""
-    return distinct_facts.groupBy(*PARCEL_YEAR, "ofm_vintage").agg(strict_sum("housing_units").alias("hu"))
+    """Partial sums of each release's dwellings ``hu`` per parcel and year."""
+    return merged_stocks(exact.split(distinct_facts.select(*_STOCK_KEY, F.col("housing_units").alias("hu")), ["hu"]))
+
+
+def merged_stocks(stocks: DataFrame) -> DataFrame:
+    """The `release_stocks` of several batches in as few rows as possible."""
+    return exact.merge(stocks, _STOCK_KEY)
 
 
 def latest_revisions(stocks: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The parcels and years whose two newest `release_stocks` differ by at least ``threshold`` dwellings."""
     releases = Window.partitionBy(*PARCEL_YEAR).orderBy("ofm_vintage")
-    compared = stocks.select(
+    compared = exact.totals(stocks.repartition(*PARCEL_YEAR).groupBy(_STOCK_KEY), ["hu"]).select(
         *PARCEL_YEAR,
         "ofm_vintage",
         F.lag("ofm_vintage").over(releases).alias("previous_vintage"),

@@ -15,7 +15,7 @@ deleted here. A table has one writer at a time.
 import json
 import logging
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +26,13 @@ from hearthstat.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
+# Added rows are merged into their buckets once that rewrites at most this many stored rows for each of them.
+REWRITES_PER_ROW = 8
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class StoredTable:
-    """A table at ``path``. Its first ``partition_by`` column, an integer, is the unit of replacement.
+    """A table at ``path``. Its first ``partition_by`` column, an integer or null, is the unit of replacement.
 
     Each write takes keyword ``progress`` values, such as the last batch merged. They are committed
     together with the rows, so a restarted job knows exactly what the table already holds.
@@ -71,7 +75,7 @@ class StoredTable:
             raise ValueError("partitions are replaced, not appended to")
         return self._commit(self._stage(rows, progress, emptied=[]))
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[int] = (), **progress) -> "StoredTable":
+    def replace_partitions(self, rows: DataFrame, values: Iterable[int | None] = (), **progress) -> "StoredTable":
         """Replace the partitions ``values``, and any other that ``rows`` fills. The rest keep their files."""
         return self._commit(self._stage(rows, progress, emptied=values))
 
@@ -80,11 +84,13 @@ class StoredTable:
         in_use = ("commit", self._latest()["write"])
         return [f"{self._parent}/{self._history}/{n}" for n in self._parent.names(self._history) if n not in in_use]
 
-    def _stage(self, rows: DataFrame, progress: dict, emptied: Iterable[int] | None = None) -> dict:
+    def _stage(self, rows: DataFrame, progress: dict, emptied: Iterable[int | None] | None = None) -> dict:
         """Write the files of a commit and return it. Without ``emptied``, it exchanges the table's whole folder."""
         latest, write = self._latest(), f"write-{uuid.uuid4().hex}"
         if not latest["version"] and self._parent.names(self._name):
             raise FileExistsError(f"{self.path} holds files that are not those of a stored table")
+        if self.partition_by and emptied is not None and any("=" not in own for own in self._parent.names(self._name)):
+            raise ValueError(f"{self.path} is not divided by {self.partition_by[0]}; use another output folder")
         new, old = (f"{self._history}/{write}/{age}" for age in ("new", "old"))
         # Otherwise every task would write a small file into each partition.
         gathered = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
@@ -94,7 +100,8 @@ class StoredTable:
             moves = [(self._name, old)] * (self._name in self._parent) + [(new, self._name)]
         else:
             added, moves = set(self._parent.names(new)), []
-            for name in sorted(added.union(f"{self.partition_by[0]}={value}" for value in emptied)):
+            values = (_NULL_PARTITION if value is None else value for value in emptied)
+            for name in sorted(added.union(f"{self.partition_by[0]}={value}" for value in values)):
                 if (live := f"{self._name}/{name}") in self._parent:
                     moves.append((live, f"{old}/{name}"))
                 if name in added:
@@ -150,6 +157,7 @@ class BucketedTable(StoredTable):
 
     Runs of ``keys_per_run`` neighbouring keys are dealt to the ``buckets`` in turn, so a delivery
     of neighbours touches few. A table keeps the two numbers with which it was first written.
+    Scattered rows would touch all, so `add` lets them wait in buckets with negative numbers.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, keys_per_run: int, buckets: int = 4096):
@@ -163,12 +171,11 @@ class BucketedTable(StoredTable):
 
     def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
         """The committed rows of the given buckets, or of all."""
-        rows = super().read()
-        return (rows if buckets is None else rows.where(F.col("bucket").isin(buckets))).drop("bucket")
+        return (super().read() if buckets is None else self._read_with_waiting(buckets)).drop("bucket")
 
-    def read_if_exists(self, buckets: Sequence[int] | None = None) -> DataFrame | None:
-        """The committed rows of the given buckets, or None before the first write."""
-        return self.read(buckets) if self.exists() else None
+    def _read_with_waiting(self, buckets: Sequence[int]) -> DataFrame:
+        folders = F.col("bucket").isin(buckets) | (F.col("bucket") < 0)
+        return super().read().where(folders & self._bucket().isin(buckets))
 
     def buckets_of(self, rows: DataFrame) -> list[int]:
         """The buckets that hold, or would hold, the keys of ``rows``."""
@@ -179,6 +186,27 @@ class BucketedTable(StoredTable):
         self.replace_partitions(rows.withColumn("bucket", self._bucket()), buckets, dealing=self._dealing, **progress)
         return self
 
+    def add(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows, **progress) -> None:
+        """Add rows, writing in proportion to them over time. When buckets are rewritten, ``combine`` reduces theirs."""
+        waiting_in = range(-self.progress().get("waiting", 0), 0)
+        if self.exists():
+            stored = super().read()
+            unmerged = rows.unionByName(stored.where("bucket < 0").drop("bucket"))
+            merged = stored.where(F.col("bucket").isin(self.buckets_of(unmerged))).drop("bucket")
+            if merged.count() > REWRITES_PER_ROW * unmerged.count():
+                waiting = len(waiting_in) + 1
+                self.replace_partitions(rows.withColumn("bucket", F.lit(-waiting)), waiting=waiting, **progress)
+                return
+            rows = combine(unmerged.unionByName(merged))
+        self.replace_buckets(rows, waiting_in, waiting=0, **progress)
+
+    def remove(self, unwanted: DataFrame) -> None:
+        """Take out the rows that agree with an ``unwanted`` one in its columns, rewriting only where there are any."""
+        found = self._read_with_waiting(self.buckets_of(unwanted)).join(unwanted, unwanted.columns, "left_semi")
+        if holding := found.agg(F.collect_set("bucket")).first()[0]:
+            rows = super().read().where(F.col("bucket").isin(holding))
+            self.replace_partitions(rows.join(unwanted, unwanted.columns, "left_anti").select(rows.columns), holding)
+
 
 class OutputFolder:
     """Where one job keeps its tables: ``path``, or a fresh folder under ``spark.checkpoint.dir``."""

@@ -106,7 +106,7 @@ def holds(table: StoredTable, batch_id: int) -> bool:
 
 
 class Ledger:
-    """The ids of all facts taken in so far. A batch reads and rewrites only the buckets of its own ids.
+    """The ids of all facts taken in so far. A batch reads only the buckets of its own ids.
 
     `record` must be the last step of a batch. Until then, a replay finds the same facts to be new.
     """
@@ -124,8 +124,5 @@ class Ledger:
         return materialize(fresh, "first-deliveries")
 
     def record(self, fresh: DataFrame, batch_id: int) -> None:
-        """Add the `first_deliveries` of a batch. Their buckets are written whole, which keeps the files few."""
-        ids = fresh.select("fact_id")
-        if self.table.exists():
-            ids = ids.union(self.table.read(self.table.buckets_of(ids)))
-        self.table.replace_buckets(ids, batch_id=batch_id)
+        """Add the `first_deliveries` of a batch."""
+        self.table.add(fresh.select("fact_id"), batch_id=batch_id)

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.functions.numeric import strict_sum
 from hearthstat.functions.versions import ALL_YEARS
 from hearthstat.functions.zones import PLANNED_STATION_AREAS, Zone
 from hearthstat.operators import exact
@@ -75,7 +74,11 @@ class ReleaseProgress:
 
 
 class ParcelRevisions:
-    """The parcels and years whose newest release moved their dwellings by half a unit or more."""
+    """The parcels and years whose newest release moved their dwellings by half a unit or more.
+
+    Stocks are kept as exact partial sums, which a batch only adds to. The list is added to as well,
+    and rewritten only in the buckets where a row has to be withdrawn.
+    """
 
     def __init__(self, output: OutputFolder):
         self.output = output
@@ -84,18 +87,29 @@ class ParcelRevisions:
         self.table = output.bucketed_table("parcel_revisions", "parcel_dim_id", PARCEL_KEYS_PER_RUN)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Add the new facts of a batch to the stocks of their buckets, and list the revisions in those buckets anew."""
+        """Add the new facts of a batch to the stocks, and list the revisions of their parcels and years anew."""
         if holds(self.ledger.table, batch_id):
             return
         keyed = batch.where(~releases.lacks_key()).select("fact_id", *PARCEL_YEAR, "ofm_vintage", "housing_units")
         fresh = self.ledger.first_deliveries(keyed)
-        touched = self.stocks.buckets_of(fresh)
         if not holds(self.stocks, batch_id):
-            stocks = accumulate(self.stocks.read_if_exists(touched), releases.release_stocks(fresh), {"hu": strict_sum})
-            self.stocks.replace_buckets(stocks, batch_id=batch_id)
-        self.table.replace_buckets(releases.latest_revisions(self.stocks.read(touched)), touched, batch_id=batch_id)
+            self.stocks.add(releases.release_stocks(fresh), releases.merged_stocks, batch_id=batch_id)
+        self._list_anew(fresh.select(PARCEL_YEAR).distinct())
         self.ledger.record(fresh, batch_id)
 
+    def _list_anew(self, keys: DataFrame) -> None:
+        """Write only the differences, so that doing it again changes nothing."""
+        if not self.table.exists():
+            self.table.add(releases.latest_revisions(self.stocks.read()))
+            return
+        touched = self.stocks.buckets_of(keys)
+        stocks, listed = (own.read(touched).join(keys, PARCEL_YEAR, "left_semi") for own in (self.stocks, self.table))
+        current = releases.latest_revisions(stocks).withColumn("step", F.lit(1))
+        steps = current.unionByName(listed.withColumn("step", F.lit(-1))).groupBy(listed.columns)
+        changes = materialize(steps.agg(F.sum("step").alias("step")).where("step != 0"), "changed-revisions")
+        self.table.remove(changes.where("step < 0").select(PARCEL_YEAR))
+        self.table.add(changes.where("step > 0").drop("step"))
+
 
 class WorkbookIngest:
     """A list of all files, the cells of usable ones, a quarantine for the rest, and each series' current edition."""

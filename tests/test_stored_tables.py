@@ -13,6 +13,7 @@ from hearthstat.catalog import specification_sql
 from hearthstat.jobs import loads, quality, reports, transit, updates
 from hearthstat.plans import incremental
 from hearthstat.sources import workspace
+from hearthstat.sources.stored import BucketedTable, OutputFolder
 from hearthstat.sources.tables import read_parcel_tables, read_table
 from tests.support import awkward
 from tests.support.compare import assert_matches_sql, assert_rows, files_under, records
@@ -84,6 +85,44 @@ def test_partitions_are_gathered_before_writing(spark, tmp_path):
     assert_rows(table.read(), scattered.collect())
 
 
+def test_a_new_snapshot_leaves_the_files_of_closed_versions_alone(spark, awkward_dir, tmp_path):
+    updates.parcel_history_upsert(spark, awkward_dir, str(tmp_path), [2014, 2018])
+    closed = files_under(tmp_path / "parcel_history" / "valid_to=2018")
+    updates.parcel_history_upsert(spark, awkward_dir, str(tmp_path), [2023])
+    assert closed and closed == files_under(tmp_path / "parcel_history" / "valid_to=2018")
+
+
+def test_partitions_are_not_mixed_into_an_undivided_table(spark, tmp_path):
+    rows = spark.range(3).withColumn("year", F.col("id"))
+    StoredTable(spark, f"{tmp_path}/table").replace(rows)
+    with pytest.raises(ValueError, match="not divided by year"):
+        StoredTable(spark, f"{tmp_path}/table", ["year"]).replace_partitions(rows)
+
+
+def test_scattered_rows_wait_until_merging_them_is_worth_a_rewrite(spark, tmp_path):
+    table = BucketedTable(spark, f"{tmp_path}/ids", "id", keys_per_run=1, buckets=4)
+    table.add(spark.range(160))
+    first_files = files_under(table.path)
+    for start in (160, 168):
+        table.add(spark.range(start, start + 8))
+        assert first_files < files_under(table.path)
+    table.remove(spark.range(161, 162))
+    assert first_files < files_under(table.path)
+    assert_rows(table.read([1]), [(number,) for number in range(1, 176, 4) if number != 161])
+    table.add(spark.range(176, 184))
+    assert sorted(path.parent.name for path in files_under(table.path)) == [f"bucket={number}" for number in range(4)]
+    assert_rows(table.read(), [(number,) for number in range(184) if number != 161])
+
+
+def test_a_scope_removes_its_own_scratch_data_and_nothing_else(spark):
+    earlier = workspace.materialize(spark.range(3), "earlier")
+    with workspace.scratch_scope(spark):
+        result = OutputFolder(spark, None, "job").table("result").replace(earlier)
+        (own,) = workspace.materialize(spark.range(3, numPartitions=1), "own").inputFiles()
+    assert not Path(own.removeprefix("file://")).parent.exists()
+    assert earlier.count() == result.read().count() == 3
+
+
 def test_a_local_session_without_a_shared_folder_keeps_its_checkpoint_directory():
     local = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None))
     assert Path(workspace.shared_folder(local)).is_dir()

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from hearthstat import StoredTable
@@ -72,6 +73,23 @@ def test_a_batch_about_one_parcel_rewrites_one_bucket(spark, tmp_path, job, tabl
         assert (len(after), len(after & before[table])) == (5, 4)
 
 
+def test_a_scattered_batch_writes_in_proportion_to_itself(spark, tmp_path):
+    def run(batch, parcels, release, dwellings):
+        facts = [(key * 4 + batch, key, release, 2020, 1.0, dwellings, 1.0, datetime(2025, 1, 1)) for key in parcels]
+        awkward.write_table(tmp_path / "parcel_facts.parquet" / f"{batch}.parquet", "parcel_facts", facts)
+        before = files_under(*tables)
+        result = jobs.stream_parcel_revisions(spark, str(tmp_path), f"{tmp_path}/output")
+        assert_matches_sql(result, specification_sql(jobs.stream_parcel_revisions), tmp_path)
+        return sum(pq.read_metadata(path).num_rows for path in files_under(*tables) - before)
+
+    tables = [tmp_path / "output" / name for name in ("delivered_facts", "release_stocks", "parcel_revisions")]
+    (tmp_path / "parcel_facts.parquet").mkdir()
+    everywhere = range(0, 20_000, 500)
+    assert run(0, range(20_000), 2020, 1.0) == 2 * 20_000
+    assert run(1, everywhere, 2021, 3.0) == 3 * len(everywhere)
+    assert run(2, everywhere[:30], 2021, -2.0) <= 3 * 30
+
+
 def test_listings_are_reduced_once_per_stream(spark, tmp_path, deliver):
     deliver(0, 1000)
     jobs.stream_zone_totals(spark, str(tmp_path), f"{tmp_path}/output")
