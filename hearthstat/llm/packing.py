@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from hearthstat.functions.columns import as_column
+from hearthstat.llm.addresses import addressed, stored_note
 from hearthstat.llm.patterns import Layout, plan_layouts
 from hearthstat.llm.rows import sorted_parts, sum_before
 from hearthstat.llm.texts import blocks, places_in_runs
 from hearthstat.llm.tokens import BLOCK_BYTES, encoder_of, share_vocabulary
-from hearthstat.sources.workspace import materialize, ship_package
+from hearthstat.sources.workspace import ship_package
 
 CAPACITY = 2048
 _ID = np.dtype("<u4")
@@ -93,25 +93,27 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Every ``length`` must be from 1 to ``capacity``. Sequences are numbered from 0 and have no gaps
     inside. Pieces of equal length are dealt out by a hash of their integer columns, repeated rows
     each get a place, and no rows give no rows. Input columns named like the two new ones are replaced.
+    Only lengths are shuffled, so the ids first move when `assemble_sequences` brings them together.
     """
     spark = pieces.sparkSession
     ship_package(spark)
     pieces = pieces.drop("sequence_id", "offset")
-    integers = [as_column(field.name) for field in pieces.schema if isinstance(field.dataType, IntegralType)]
-    identity = [F.xxhash64(*integers).alias("hash"), F.monotonically_increasing_id().alias("number")]
-    stored = materialize(pieces.select("length", *identity, F.struct("*").alias("row")), "pieces")
-    seats = spark.sparkContext.broadcast(_Seats.of(plan_layouts(_histogram(stored, capacity))))
+    stored, row = addressed(pieces), F.col("row")
+    integers = [row[field.name] for field in pieces.schema if isinstance(field.dataType, IntegralType)]
+    keys = stored.select("row.length", F.xxhash64(*integers).alias("hash"), "address")
+    histogram = _histogram(keys, capacity)
+    seats = spark.sparkContext.broadcast(_Seats.of(plan_layouts(histogram)))
 
     @F.arrow_udf("sequence_id long, offset long")
     def find_seat(ranks: pa.Array) -> pa.Array:
         return seats.value.find(ranks.to_numpy())
 
-    ranked = sorted_parts(stored.drop("row"), ["length", "hash", "number"], "ranked-pieces")
+    ranked = sorted_parts(keys, keys.columns, "ranked-pieces")
     # This window, and the broadcast below, hold one row per part.
     parts = ranked.groupBy("part").count().withColumn("first_rank", sum_before("count", Window.orderBy("part")))
-    seat = find_seat(F.col("first_rank") + F.col("place"))
-    seated = ranked.join(F.broadcast(parts), "part").select("number", seat.alias("seat"))
-    return stored.join(seated, "number").select("row.*", "seat.*")
+    ranks = ranked.join(F.broadcast(parts), "part").withColumn("note", F.col("first_rank") + F.col("place"))
+    seat = find_seat(stored_note(ranks, int(histogram.sum())))
+    return stored.withColumn("seat", seat).select("row.*", "seat.*")
 
 
 def _histogram(pieces: DataFrame, capacity: int) -> np.ndarray:

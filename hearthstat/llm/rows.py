@@ -16,14 +16,14 @@ def or_empty(column: Column | str) -> Column:
     return F.coalesce(column, F.lit(""))
 
 
-def document_key() -> Column:
-    """A small key that is never null, and equal only for rows with the same doc_id and text.
+def document_key(*tie_breakers: str) -> Column:
+    """A small key that is never null, and equal only for rows with the same doc_id, text and ``tie_breakers``.
 
     It sorts by doc_id, with nulls last. Its fields are nullable, as they are once stored; otherwise
     a join with stored keys would cast it, and shuffle rows again that are already partitioned by it.
     """
     no_id, text_hash = F.when(F.isnull("doc_id"), True), F.when(F.isnotnull("text"), F.xxhash64("text"))
-    return F.struct(no_id.alias("no_id"), "doc_id", text_hash.alias("text_hash"))
+    return F.struct(no_id.alias("no_id"), "doc_id", text_hash.alias("text_hash"), *tie_breakers)
 
 
 def with_keys(docs: DataFrame) -> DataFrame:

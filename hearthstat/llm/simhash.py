@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from hearthstat.llm.addresses import addressed, stored_note
 from hearthstat.llm.forests import unite
-from hearthstat.llm.rows import document_key, with_keys
+from hearthstat.llm.rows import document_key
 from hearthstat.llm.texts import word_lists
 from hearthstat.operators.components import connected_components
 from hearthstat.operators.joins import salted_join
@@ -81,16 +82,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """One unchanged row of ``docs`` from each of `near_duplicate_groups`: the one with the smallest doc_id.
 
-    If several have it, a hash of the text decides, and of repeated rows one stays.
+    If several have it, a hash of the text decides, and of repeated rows one stays. No text is shuffled.
     """
-    leaders = _with_leaders(docs, shingle_words, radius).where(F.col("key") == F.col("leader")).select("key")
-    return with_keys(docs).dropDuplicates(["key"]).join(leaders.distinct(), "key", "left_semi").select("row.*")
+    rows = addressed(docs)
+    led = _with_leaders(rows.select("address", "row.doc_id", "row.text"), shingle_words, radius, "address")
+    followers = led.where(F.col("key.address") != F.col("leader.address")).select("key.address", F.lit(1).alias("note"))
+    dropped = materialize(followers, "followers")
+    return rows.where(F.isnull(stored_note(dropped, dropped.count()))).select("row.*")
 
 
-def _with_leaders(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+def _with_leaders(docs: DataFrame, shingle_words: int, radius: int, *tie_breakers: str) -> DataFrame:
     """Each row's key and fingerprint, with the smallest key of its component."""
-    fingerprint = simhash(docs.sparkSession, "text", shingle_words)
-    rows = materialize(docs.select(document_key().alias("key"), fingerprint.alias("fingerprint")), "fingerprints")
+    key, fingerprint = document_key(*tie_breakers), simhash(docs.sparkSession, "text", shingle_words)
+    rows = materialize(docs.select(key.alias("key"), fingerprint.alias("fingerprint")), "fingerprints")
     copies = rows.groupBy("fingerprint").agg(F.min("key").alias("key"), F.count("*").alias("copies"))
     distinct = materialize(copies, "fingerprints")
 

@@ -2,7 +2,7 @@
 
 import zlib
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import combinations, combinations_with_replacement, pairwise
 
 import numpy as np
 import pytest
@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from hearthstat.llm import jobs, packing, patterns
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, with_clashing_columns
-from tests.support.compare import assert_rows, records
+from tests.support.compare import assert_rows, physical_plan, records
 
 
 def pieces_of(ids, capacity):
@@ -47,6 +47,46 @@ def test_least_squares_finds_a_perfect_packing_that_best_fit_misses():
     assert sum(layout.repeats for layout in patterns.plan_layouts(histogram)) == 900
 
 
+def sequences_in(plan):
+    return sum(layout.repeats for layout in plan)
+
+
+def fewest_sequences(lengths, capacity):
+    """Every way to put each piece into an open sequence or a new one."""
+    ways = {()}
+    for length in lengths:
+        grown = ((*way[:at], own + length, *way[at + 1 :]) for way in ways for at, own in enumerate((*way, 0)))
+        ways = {tuple(sorted(way)) for way in grown if max(way) <= capacity}
+    return min(map(len, ways))
+
+
+def test_small_plans_against_the_exhaustive_optimum():
+    random, excess = np.random.default_rng(1), Counter()
+    for lengths in random.integers(2, 14, (200, 9)).tolist():
+        plan = patterns.plan_layouts(np.bincount(lengths, minlength=21))
+        excess[sequences_in(plan) - fewest_sequences(lengths, 20)] += 1
+    assert set(excess) <= {0, 1} and excess[0] >= 195
+
+
+def test_the_fit_reaches_the_least_squares_optimum_over_all_triples():
+    for histogram in np.random.default_rng(2).integers(1, 90, (8, 10)) * (np.arange(10) > 1):
+        triples = [own[::-1] for own in combinations_with_replacement(range(2, 10), 3) if sum(own) == 9]
+        columns = [np.bincount(own, minlength=10) for own in {*patterns.paired_patterns(histogram), *triples}]
+        supports = (np.transpose(own) for size in range(len(columns)) for own in combinations(columns, size + 1))
+        least = min(np.sum((own @ np.linalg.lstsq(own, histogram)[0].clip(0) - histogram) ** 2) for own in supports)
+        fitted = sum(times * np.bincount(own, minlength=10) for own, times in zip(*patterns.fit_patterns(histogram)))
+        assert np.sum((fitted - histogram) ** 2) == pytest.approx(least, rel=patterns.TOLERANCE, abs=0.01)
+
+
+def test_best_fit_alone_never_needs_fewer_sequences():
+    histogram = np.bincount(np.random.default_rng(0).integers(1, 2049, 10**6))
+    assert sequences_in(patterns.plan_layouts(histogram)) <= sequences_in(patterns.best_fit_decreasing(histogram))
+
+
+def test_no_id_is_shuffled_to_find_its_place(spark):
+    assert "Exchange" not in physical_plan(packing.pack_pieces(packing.token_pieces(documents(spark, [(1, "a b")]))))
+
+
 def test_odd_repeated_and_long_documents_round_trip_through_sequences(spark, library_ids):
     rows = [*enumerate(ODD_TEXTS), *[(50, prose(1, 9))] * 60, (None, prose(2, 20_000))]
     rows += [(100 + n, prose(n, n)) for n in range(80)] + [(200 + n, " a" * n) for n in (62, 63, 64, 127, 128)]

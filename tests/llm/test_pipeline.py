@@ -1,9 +1,14 @@
 """The corpus pipeline on made-up documents, each of which one stage has to catch or leave alone."""
 
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
+from hearthstat.sources.tables import read_table
 from tests.llm.corpus import frame, prose, with_clashing_columns
+from tests.llm.test_packing import pieces_of, sequence_lengths
+from tests.support.compare import assert_rows
 
 ITEM = prose(99, 30)
 CLEAN = [(number, prose(number, 1500), "aa") for number in range(8)]
@@ -31,9 +36,38 @@ def test_a_stage_removes_its_cases_and_nothing_else(spark, tmp_path, name):
     assert sorted((row[:3] for row in kept.collect()), key=repr) == sorted(CLEAN, key=repr)
 
 
+ODD_ROWS = [(1, None, None), (2, "", "aa"), (3, " \n", "aa")]
+ODD_ROWS += [(4, "kalo mi", "aa")] * 2 + [(None, "ren tu", None)] * 2
+
+
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("language_id", [3, 4, 5, 6]),
+        ("exact_dedup", [2, 3, 5]),
+        ("simhash_near_dedup", [0, 3, 5]),
+        ("benchmark_decontamination", range(7)),
+    ],
+)
+def test_null_empty_and_repeated_rows_have_a_defined_fate(spark, tmp_path, name, kept):
+    corpus(spark, tmp_path, [*ODD_ROWS, CLEAN[0]])
+    result = dict(corpus_pipeline.STAGES)[name](spark, read_table(spark, tmp_path, "documents"), str(tmp_path))
+    assert_rows(result.select("doc_id", "text", "lang"), [*(ODD_ROWS[at] for at in kept), CLEAN[0]])
+
+
+def test_null_empty_and_repeated_rows_are_all_packed(spark, tmp_path, library_ids):
+    packed = corpus_pipeline.pack_sequences(spark, corpus(spark, tmp_path, ODD_ROWS + CLEAN), str(tmp_path))
+    expected = [(row[0], *piece) for row in ODD_ROWS + CLEAN for piece in pieces_of(library_ids(row[1]), 2048)]
+    assert_rows(packed.select("doc_id", "piece", "start", "length", "ids"), expected)
+    sequence_lengths(packed, 2048)
+
+
 def test_the_clean_documents_end_up_packed(spark, tmp_path, library_ids):
     corpus(spark, tmp_path, CLEAN + [row for rows in CAUGHT.values() for row in rows])
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"), "hearthstat", "scratch")
+    before = set(scratch.glob("*"))
     packed = corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").sum("length")
+    assert len(set(scratch.glob("*")) - before) == 1
     assert dict(packed.collect()) == {doc_id: len(library_ids(text)) + 1 for doc_id, text, _ in CLEAN}
 
 
