@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hearthstat.functions.numeric import parse_number
 from hearthstat.functions.places import COUNTY_TOTAL, HOME_REGION
 from hearthstat.operators.reshape import valid_cells
-from hearthstat.plans import audits, editions, housing, incremental, population
+from hearthstat.plans import audits, coercion, editions, housing, incremental, population
 from hearthstat.sources import workbooks
 from hearthstat.sources.downloads import read_download_folders
 from hearthstat.sources.filesystem import Folder
@@ -56,14 +56,13 @@ def _members(spark: SparkSession, data_dir: str, region_id: int, counties: Itera
     return _same_counties(spark, [region_id], counties)
 
 
-def _population_report(current: DataFrame, members: DataFrame, decimals: int) -> DataFrame:
+def _estimates(current: DataFrame, members: DataFrame) -> DataFrame:
     intercensal, postcensal = (workbooks.as_sheet(current, series) for series in ("intercensal", "postcensal"))
-    return population.trend_from_regional_sheets(intercensal, postcensal, members, decimals)
+    return population.estimates_of_own_sheets(intercensal, postcensal, members)
 
 
-def _housing_report(current: DataFrame, members: DataFrame, decimals: int) -> DataFrame:
-    stock = housing.stock_by_region(workbooks.as_sheet(current, "housing"), members)
-    return housing.trend_with_total(stock, ["region_id"], decimals)
+def _stock(current: DataFrame, members: DataFrame) -> DataFrame:
+    return housing.stock_by_region(workbooks.as_sheet(current, "housing"), members)
 
 
 def workbook_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -102,7 +101,8 @@ def population_trend_from_workbooks(
     files = _files(spark, data_dir, region_id, ["intercensal", "postcensal"])
     wanted = workbooks.county_totals(None if _has_table(spark, data_dir) else (counties := list(counties)))
     current = workbooks.current_editions(_decoded(files, OutputFolder(spark, output_dir, "workbook-reports"), wanted))
-    return _population_report(current, _members(spark, data_dir, region_id, counties), decimals)
+    estimates = _estimates(current, _members(spark, data_dir, region_id, counties))
+    return population.trend_with_total(estimates, ["region_id"], decimals)
 
 
 def housing_stock_trend_from_workbooks(
@@ -117,7 +117,8 @@ def housing_stock_trend_from_workbooks(
     files = _files(spark, data_dir, region_id, ["housing"])
     wanted = workbooks.county_totals(None if _has_table(spark, data_dir) else (counties := list(counties)))
     current = workbooks.current_editions(_decoded(files, OutputFolder(spark, output_dir, "workbook-reports"), wanted))
-    return _housing_report(current, _members(spark, data_dir, region_id, counties), decimals)
+    stock = _stock(current, _members(spark, data_dir, region_id, counties))
+    return housing.trend_with_total(stock, ["region_id"], decimals)
 
 
 def folder_reports_publish(
@@ -128,14 +129,17 @@ def folder_reports_publish(
     counties: Iterable[str] = HOME_REGION.counties,
     decimals: int = 0,
     output_dir: str | None = None,
+    max_coerced_share: float = 1.0,
 ) -> DataFrame:
     """Publish the population and housing reports from folders of downloaded files, and return both in long form.
 
     ``regions`` gives each folder's region, 0 by default. ``region_counties`` is the path of that
     table; without it every region has the same ``counties``. The table ``downloaded_files`` accounts
-    for every file, with its series, its edition and why it was left out.
+    for every file, with its series, its edition and why it was left out. Neither report is published
+    if the text of more than ``max_coerced_share`` of one's cells is no number; ``cell_counts`` records them.
     """
     sources, counties = _with_regions(folders, regions), list(counties)
+    share = coercion.allowed_share(max_coerced_share)
     if region_counties:
         members, wanted = spark.read.parquet(region_counties), workbooks.county_totals()
     else:
@@ -146,8 +150,15 @@ def folder_reports_publish(
     blocks = _decoded(read_download_folders(spark, sources), output, wanted)
     output.table("downloaded_files").replace(workbooks.file_list(blocks))
     current = workbooks.current_editions(blocks)
-    persons = output.table("population_trend").replace(_population_report(current, members, decimals))
-    dwellings = output.table("housing_stock_trend").replace(_housing_report(current, members, decimals))
+    estimates, population_cells = coercion.store_counting_cells(_estimates(current, members), "population")
+    stock, housing_cells = coercion.store_counting_cells(_stock(current, members), "housing")
+    cell_counts = {"population": population_cells, "housing": housing_cells}
+    coercion.refuse_above(share, cell_counts)
+
+    persons, dwellings = output.table("population_trend"), output.table("housing_stock_trend")
+    persons.replace(population.trend_with_total(estimates, ["region_id"], decimals))
+    dwellings.replace(housing.trend_with_total(stock, ["region_id"], decimals))
+    output.table("cell_counts").replace(coercion.as_table(spark, cell_counts))
     return _long_form(persons.read(), ["population"]).union(_long_form(dwellings.read(), housing.TYPES_AND_TOTAL))
 
 

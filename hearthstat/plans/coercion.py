@@ -52,11 +52,12 @@ def allowed_share(share: float) -> Fraction:
     return Fraction(share).limit_denominator(10**9)
 
 
-def refuse_above(share: Fraction, counts: CellCounts, report: str) -> None:
-    """Raise a ``ValueError`` if more than that share of a report's cells was coerced."""
-    if counts.coerced_cells > share * counts.cell_count:
-        found = f"{counts.coerced_cells} of its {counts.cell_count} cells are no numbers"
-        raise ValueError(f"the {report} report is refused: {found}, and {float(share):.4g} of them may be")
+def refuse_above(share: Fraction, counts: Mapping[str, CellCounts]) -> None:
+    """Raise a ``ValueError`` if more than that share of any named report's cells was coerced."""
+    for report, (cells, _, coerced) in counts.items():
+        if coerced > share * cells:
+            found = f"{coerced} of its {cells} cells are no numbers"
+            raise ValueError(f"the {report} report is refused: {found}, but the allowed share is {float(share):g}")
 
 
 def decisions(rows: DataFrame, by: Sequence[str], share: Fraction) -> DataFrame:

@@ -88,13 +88,11 @@ def trend_for_all_regions(
     return trend_with_total(population_by_region(intercensal, postcensal, region_counties), ["region_id"], decimals)
 
 
-def trend_from_regional_sheets(
-    intercensal: DataFrame, postcensal: DataFrame, region_counties: DataFrame, decimals: int = 0
-) -> DataFrame:
-    """The population report of every region, from sheet rows that each belong to one ``region_id``."""
+def estimates_of_own_sheets(intercensal: DataFrame, postcensal: DataFrame, region_counties: DataFrame) -> DataFrame:
+    """The spliced series of every region's counties, from sheet rows that each belong to one ``region_id``."""
     members = sheets.region_members(region_counties)
     own_rows = (salted_join(sheet, members, members.columns, "left_semi") for sheet in (intercensal, postcensal))
-    return trend_with_total(sheets.spliced_population(*own_rows, keep=["region_id"]), ["region_id"], decimals)
+    return sheets.spliced_population(*own_rows, keep=["region_id"])
 
 
 def city_trend(postcensal: DataFrame, decimals: int = 0) -> DataFrame:

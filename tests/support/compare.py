@@ -1,10 +1,13 @@
 """Comparing results with expected rows and with DuckDB."""
 
 import math
+from collections.abc import Callable
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, DataFrameWriter
 
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
@@ -72,3 +75,16 @@ def physical_plan(result) -> str:
     return result._jdf.queryExecution().explainString(
         result.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     )
+
+
+def all_plans(job: Callable[[], DataFrame]) -> str:
+    """The plans of everything that a job writes on its way, followed by that of its result."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def recorded(writer, *arguments):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments)
+
+    with patch.object(DataFrameWriter, "parquet", recorded):
+        result = job()
+    return "\n".join([*plans, physical_plan(result)])

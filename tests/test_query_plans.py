@@ -10,7 +10,7 @@ from hearthstat import ALL_YEARS, transit_area_growth
 from hearthstat.jobs import parcels, reports, workbooks
 from hearthstat.sources.tables import read_parcel_tables
 from hearthstat.sources.workbooks import open_workbooks
-from tests.support.compare import physical_plan
+from tests.support.compare import all_plans, physical_plan
 from tests.support.sessions import session_with
 
 
@@ -36,7 +36,7 @@ def test_the_release_rule_prunes_partitions(spark, awkward_dir, tmp_path, timeli
 
 
 def test_the_county_filter_reaches_both_population_sheets(spark, sample_dir):
-    filters = lines(physical_plan(reports.population_trend(spark, sample_dir)), "PushedFilters")
+    filters = lines(all_plans(lambda: reports.population_trend(spark, sample_dir)), "PushedFilters")
     assert filters and all("In(county, [King,Kitsap,Pierce,Snohomish])" in pushed for pushed in filters)
 
 
@@ -77,7 +77,7 @@ def test_annual_change_shuffles_the_facts_three_times(spark, sample_dir, without
 
 
 def test_the_population_report_reads_each_sheet_once(spark, sample_dir):
-    assert len(lines(physical_plan(reports.population_trend(spark, sample_dir)), "Location")) == 2
+    assert len(lines(all_plans(lambda: reports.population_trend(spark, sample_dir)), "Location.*_sheet")) == 2
 
 
 @pytest.mark.parametrize(
