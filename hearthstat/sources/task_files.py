@@ -7,6 +7,7 @@ Shared mounts are read directly, and HDFS, S3, GCS and Azure through Arrow's fil
 
 import errno
 import os
+import stat
 from collections.abc import Iterator
 from functools import cache
 from pathlib import Path
@@ -101,11 +102,16 @@ def _local_entries(address: str) -> Iterator[Entry]:
     folder = _local_path(address)
     for path in folder.iterdir() if folder.is_dir() else [folder]:
         own_address = f"file:{quote(os.fsencode(path))}"
-        if not os.path.exists(path):
-            yield Entry(own_address)
-        elif not (path.is_symlink() and any(map(path.samefile, path.parents))):
+        try:
             status = path.stat()
-            yield Entry(own_address, path.is_dir(), status.st_size, status.st_mtime_ns // 10**6)
+        except OSError as error:
+            # A broken link, or a download that was renamed just now, must not end the listing.
+            _raise_unless_lasting(error)
+            yield Entry(own_address)
+            continue
+        leads_back = path.is_symlink() and any(os.path.samestat(status, parent.stat()) for parent in path.parents)
+        if not leads_back:
+            yield Entry(own_address, stat.S_ISDIR(status.st_mode), status.st_size, status.st_mtime_ns // 10**6)
 
 
 def _remote_entries(address: str) -> Iterator[Entry]:
