@@ -32,6 +32,11 @@ def formatted_conversations(spark: SparkSession, data_dir: str, turns_per_part:
     return chat.format_conversations(read_table(spark, data_dir, "conversations"), turns_per_part=turns_per_part)
 
 
+def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What can be read back from every formatted conversation, as counts and digests to check against its source."""
+    return chat.read_back(formatted_conversations(spark, data_dir))
+
+
 def packed_documents(
     spark: SparkSession, data_dir: str, capacity: int = packing.CAPACITY, vocabulary: str | None = None
 ) -> DataFrame:

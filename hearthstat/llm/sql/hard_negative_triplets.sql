@@ -1,3 +1,4 @@
+-- The hardest negatives for each positive of every fiftieth row, from the scores of all pairs.
 WITH vectors AS (
     SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS components
     FROM embeddings

@@ -1,3 +1,4 @@
+-- Each embedding's links and group, from the cosines of all pairs.
 WITH RECURSIVE vectors AS (
     SELECT vec_id, embedding::DOUBLE[] AS components
     FROM embeddings

@@ -47,8 +47,8 @@ def test_pooling_covers_whole_texts(monkeypatch):
 
 def plain_logit(weights, inputs):
     to_hidden, hidden_bias, to_output, (output_bias,) = weights
-    units = (max(bias + math.sumprod(inputs, column), 0) for column, bias in zip(to_hidden.T, hidden_bias))
-    return output_bias + math.sumprod(units, to_output)
+    units = [max(bias + math.fsum(inputs * column), 0) for column, bias in zip(to_hidden.T, hidden_bias)]
+    return output_bias + math.fsum(units * to_output)
 
 
 def random_weights(random, inputs):
