@@ -44,11 +44,6 @@ _FROM_DIGITS = f"""
             'digits', lpad(hex((number.carry + limb) & {_BASE - 1}), {LIMB_BITS // 4}, '0') || number.digits),
         number -> CASE WHEN number.carry = 0 THEN 0D + sign * double(
             '0x' || number.digits || 'p' || string({LIMB_BITS} * (int(array_min(parts.band)) - {LIMBS - 1}))) END)))"""
-
-
-def total_or_zero(measure: str, where: str | None = None) -> Column:
-    """Aggregate: the `total` of values that are never null; 0 without rows."""
-    return F.coalesce(total(measure, where), F.lit(0.0))
 # Small groups can be very many. Both halves of their sum are exact as doubles, so one addition rounds it.
 _NEAREST_DOUBLE = f"""
     CASE WHEN size(parts) = 0 THEN NULL
@@ -91,8 +86,19 @@ def split(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def multiplied(partials: DataFrame, times: Column) -> DataFrame:
-    """Partial sums that count each row an integer number of ``times``."""
-    return partials.withColumns({name: times * F.col(name) for name in _limbs_in(partials)})
+    """Partial sums that count each row an integer number of ``times``.
+
+    Where the product would be large, as for a key that is hot on both sides of a join, a row is
+    first cut into one for each digit of its limbs, a band apart. So no product overflows.
+    """
+    limbs = _limbs_in(partials)
+    is_large = (times > 1) & (F.expr(f"greatest({', '.join(f'abs({name})' for name in limbs)})") > _BASE**2 / times)
+    rows = partials.withColumn("_digit", F.explode_outer(F.when(is_large, F.lit(list(range(LIMBS))))))
+    # The top digit keeps the sign.
+    mask = f"if(_digit < {LIMBS - 1}, {_BASE - 1}, -1)"
+    digits = {name: times * F.expr(f"shiftright({name}, {LIMB_BITS} * nvl(_digit, 0)) & {mask}") for name in limbs}
+    raised = {name: F.expr(f"{name} + nvl(_digit, 0)") for name in bands(partials)}
+    return rows.withColumns(digits | raised).drop("_digit")
 
 
 def bands(partials: DataFrame) -> list[str]:

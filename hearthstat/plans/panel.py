@@ -1,7 +1,7 @@
 """Parcel facts matched with the parcel snapshots: the base of all parcel analyses.
 
 A catch-all parcel key can hold a large share of all facts, and a snapshot can list a key many
-times. So equal listings are counted before the join, a fact is multiplied by that count instead of
+times. So equal listings are counted before the join, sums are multiplied by that count instead of
 fanning out, and the facts of a hot key are split over many tasks. Totals are `exact` sums, so
 neither that nor any other division of the work can change a published figure.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hearthstat.functions.columns import require_columns
-from hearthstat.functions.numeric import rounded, strict_sum
+from hearthstat.functions.numeric import strict_sum
 from hearthstat.functions.versions import ALL_YEARS, REPORT_YEARS, Timeline
 from hearthstat.functions.zones import PLANNED_STATION_AREAS, Zone
 from hearthstat.operators import exact
@@ -132,9 +132,14 @@ def sum_under_listings(
 
     A fact counts once per listing of its parcel, or once with null attributes if there is none.
     """
-    counts = dict(zip(ROW_COUNTS, (F.coalesce("listings", F.lit(1)), F.isnull("listings").cast("int"))))
-    listed = _with_listings(facts, listings).withColumns(counts).select(*keys, *measures, *counts)
-    return exact.merge(exact.multiplied(exact.split(listed, measures), F.col("fact_rows")), keys, ROW_COUNTS)
+    counts = dict(zip(ROW_COUNTS, (F.lit(1), F.isnull("listings").cast("int"))))
+    listed = _with_listings(facts, listings).withColumns(counts).select(*keys, "listings", *measures, *counts)
+    return _once_per_listing(exact.merge(exact.split(listed, measures), [*keys, "listings"], ROW_COUNTS))
+
+
+def _once_per_listing(sums: DataFrame) -> DataFrame:
+    times = F.coalesce("listings", F.lit(1))
+    return exact.multiplied(sums, times).withColumn("fact_rows", F.col("fact_rows") * times).drop("listings")
 
 
 def attribute_sums(
@@ -189,12 +194,11 @@ def parcel_contributions(facts: DataFrame, listings: DataFrame) -> DataFrame:
 
     The result keeps the parcel key, so a hot one is reduced before the join rather than split in it.
     """
-    keys, times = [*LISTING_KEY, "year"], F.coalesce("listings", F.lit(1))
+    keys = [*LISTING_KEY, "year"]
     chosen = prescribed_facts(facts, ALL_YEARS).select(*keys, *MEASURES, F.lit(1).alias("fact_rows"))
     listed = exact.merge(exact.split(chosen, MEASURES), keys, ["fact_rows"]).join(listings, LISTING_KEY, "left")
-    sums = exact.multiplied(listed, times)
-    described = sums.groupBy("year", *listings.drop("listings").columns)
-    return exact.totals(described, MEASURES, others=[F.sum(F.col("fact_rows") * times).alias("fact_rows")])
+    groups = _once_per_listing(listed).groupBy("year", *listings.drop("listings").columns)
+    return exact.totals(groups, MEASURES, others=exact.count_sums(["fact_rows"]))
 
 
 def listed_facts(facts: DataFrame, parcels: DataFrame, attributes: Mapping[str, Column]) -> DataFrame:

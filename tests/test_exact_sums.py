@@ -84,9 +84,11 @@ def test_any_doubles(spark, groups):
     assert_exact(spark, groups)
 
 
-def test_a_count_of_trillions_multiplies_exactly(spark):
-    partials = exact.multiplied(exact.split(spark.sql("SELECT -999999.9D AS x"), ["x"]), F.lit(8 * 10**12))
-    assert exact.totals(partials.groupBy(), ["x"]).first().x == float(Fraction(-999999.9) * 8 * 10**12)
+@pytest.mark.parametrize("listings", [1, 3, 10**12])
+def test_a_trillion_facts_times_any_number_of_listings_overflow_nothing(spark, listings):
+    facts = exact.multiplied(exact.split(spark.sql("SELECT -999999.9D AS x"), ["x"]), F.lit(10**12))
+    partials = exact.multiplied(exact.merge(facts, []), F.lit(listings))
+    assert exact.totals(partials.groupBy(), ["x"]).first().x == float(Fraction(-999999.9) * 10**12 * listings)
 
 
 def test_ranked_totals_keep_tiny_and_infinite_changes(spark):
