@@ -31,8 +31,7 @@ def store_counting_cells(rows: DataFrame, report: str) -> tuple[DataFrame, CellC
     """Store rows that carry `CELL_COUNTS`, and total those in the same pass. Coerced cells are logged as a warning."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *_count_sums()), f"{report}-cells")
-    # Spark drops an observation together with a plan that it finds to be empty.
-    counts = CellCounts(0, 0, 0) if stored.isEmpty() else CellCounts(**observation.get)
+    counts = CellCounts(**observation.get)
     if counts.coerced_cells:
         message = "%s report: the text of %d of %d cells is no number, and became null or 0"
         log.warning(message, report, counts.coerced_cells, counts.cell_count)
@@ -68,4 +67,4 @@ def decisions(rows: DataFrame, by: Sequence[str], share: Fraction) -> DataFrame:
 
 
 def _count_sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in CELL_COUNTS]
+    return [F.zeroifnull(F.sum(name)).alias(name) for name in CELL_COUNTS]
