@@ -19,7 +19,7 @@ from hearthstat.sources.workspace import materialize, ship_package
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 ARITY = 8
-BLOCK_LEVELS = 4
+BLOCK_LEVELS = 3
 
 # A node is the ``position``-th of the ``width`` nodes that its ``tree`` has on one tier.
 _NODE = "tree long, position long, width long, digest string"
