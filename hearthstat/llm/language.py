@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthstat.llm.rows import sum_before
-from hearthstat.llm.texts import blocks, plain_words
+from hearthstat.llm.texts import blocks, plain_words, release_memory
 from hearthstat.sources.workspace import materialize, ship_package
 
 log = logging.getLogger(__name__)
@@ -228,7 +228,9 @@ def predicted_language(spark: SparkSession, model: LanguageModel, text: Column |
 
     @F.arrow_udf(_PREDICTION)
     def predict_language(texts: pa.Array) -> pa.Array:
-        return shared.value.predict(texts)
+        predictions = shared.value.predict(texts)
+        release_memory()
+        return predictions
 
     return predict_language(F.make_valid_utf8(text))
 

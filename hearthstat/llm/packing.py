@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegralType
 from hearthstat.llm.addresses import addressed, stored_note
 from hearthstat.llm.patterns import Layout, plan_layouts
 from hearthstat.llm.rows import sorted_parts, sum_before
-from hearthstat.llm.texts import blocks, places_in_runs
+from hearthstat.llm.texts import blocks, places_in_runs, release_memory
 from hearthstat.llm.tokens import BLOCK_BYTES, encoder_of, share_vocabulary
 from hearthstat.sources.workspace import ship_package
 
@@ -38,11 +38,13 @@ def token_pieces(
 
     def cut_into_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            release_memory()
             doc_ids = batch["doc_id"]
             for texts in blocks(batch["text"], BLOCK_BYTES):
                 ids, bounds = encoder_of(definition.value).encode(texts)
                 yield _pieces(doc_ids, np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
                 doc_ids = doc_ids[len(texts) :]
+        release_memory()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(cut_into_pieces, "doc_id long, piece int, start long, length long, ids binary")

@@ -1,5 +1,7 @@
 """Small helpers for the batches of texts that Spark hands to a Python task."""
 
+import ctypes
+import os
 import re
 from collections.abc import Iterator
 from itertools import pairwise
@@ -57,3 +59,10 @@ def split_at(data: np.ndarray, starts: np.ndarray) -> pa.Array:
 def places_in_runs(lengths: np.ndarray) -> np.ndarray:
     """0, 1, ... within each run: lengths 2, 3 give 0, 1, 0, 1, 2."""
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Arrow and the GNU C library would keep it for the worker's whole life."""
+    pa.default_memory_pool().release_unused()
+    if os.name == "posix" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
