@@ -3,12 +3,14 @@
 Every stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the input tables. All
 but the last return the rows that they keep, with their columns unchanged, whatever these are named.
 All stages read whole texts of any length, take null and repeated ids, and turn no rows into no rows.
+Those that run Python make the session send it small batches, unless their size is already set.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat import cli
 from hearthstat.llm import decontamination, exact_dedup, language, packing, simhash
+from hearthstat.session import SMALL_PYTHON_BATCHES, set_unless_given
 from hearthstat.sources.tables import read_table
 from hearthstat.sources.workspace import materialize_alone
 
@@ -19,6 +21,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Null, empty and letterless texts go too, as do those that no language compresses. A null lang is no reason
     to go, and repeated rows share their fate. If no document is labelled, every text with a letter stays.
     """
+    set_unless_given(spark, SMALL_PYTHON_BATCHES)
     return language.keep_identified(docs, language.train_language_model(docs))
 
 
@@ -35,6 +38,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null, empty and blank texts have the fingerprint 0. Null ids come last, and of repeated rows one stays.
     """
+    set_unless_given(spark, SMALL_PYTHON_BATCHES)
     return simhash.drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
@@ -44,6 +48,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     An item that is too short to be evidence only rejects texts that consist of nothing else.
     Null and empty texts stay, repeated rows share their fate, and an empty benchmark rejects nothing.
     """
+    set_unless_given(spark, SMALL_PYTHON_BATCHES)
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -52,6 +57,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is just the end token. Every row is packed, repeated ones too.
     """
+    set_unless_given(spark, SMALL_PYTHON_BATCHES)
     return packing.pack_pieces(packing.with_checksums(packing.token_pieces(docs)))
 
 

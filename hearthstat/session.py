@@ -20,12 +20,19 @@ DEFAULT_SETTINGS = {
     # Workbooks and sheets are small, dense files; the default of 4 MB per file leaves cores idle.
     "spark.sql.files.openCostInBytes": "256k",
 }
+# A batch is held several times over on its way to Python, all outside the executor's heap.
+SMALL_PYTHON_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, that of ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("hearthstat").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name in DEFAULT_SETTINGS.keys() - spark.conf.getAll.keys():
-        spark.conf.set(name, DEFAULT_SETTINGS[name])
+    set_unless_given(spark, DEFAULT_SETTINGS)
     return spark
+
+
+def set_unless_given(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of ``settings`` for which the session has no value of its own."""
+    for name in settings.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, settings[name])
