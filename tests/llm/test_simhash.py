@@ -91,7 +91,7 @@ def test_odd_repeated_and_long_documents(spark, without_broadcast):
     assert_rows(simhash.near_duplicate_groups(docs), expected)
     leaders = {row for row, (doc_id, _, component) in zip(rows, expected) if doc_id == component}
     kept = simhash.drop_near_duplicates(docs)
-    assert len(re.findall(r"\) Exchange\n.*row#|\) Exchange\n.*first#", physical_plan(kept))) == 1
+    assert "Exchange" not in physical_plan(kept)
     assert_rows(kept, [(*row, *CLASHING) for row in leaders])
 
 
