@@ -2,8 +2,9 @@
 
 A Misra-Gries summary names the digests that may be frequent, and an exact count verifies them
 and picks their winners. Those few winners are broadcast, so the copies of a frequent text are
-settled where they are read. Only the other rows are shuffled, and none of their groups holds more
-than one in ``counters`` of all rows. All steps are Spark's own operations.
+settled where they are read. Only the other rows are shuffled. One of their groups may still hold one
+in ``counters`` of all rows, so its winner is chosen in stages and no task has to gather it. All
+steps are Spark's own operations.
 
 Texts are equal if they are identical without their ASCII white space; null counts as empty. The
 winner has the most code points, then the smallest doc_id, with null ids last. Of rows that tie
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthstat.llm.rows import or_empty
+from hearthstat.operators.joins import balanced_left_join
 from hearthstat.sources.workspace import materialize
 
 WHITE_SPACE = " \t\n\v\f\r"
@@ -34,6 +36,10 @@ def _precedence(*tie_breakers: Column) -> Column:
     return F.struct(shortness.alias("shortness"), F.col("doc_id").isNull().alias("no_id"), "doc_id", *tie_breakers)
 
 
+def _winners(claims: DataFrame) -> DataFrame:
+    return claims.groupBy("text_sha256").agg(F.min("precedence").alias("winner"), F.count("*").alias("group_size"))
+
+
 def frequent_winners(claims: DataFrame, counters: int) -> DataFrame:
     """The ``winner`` and ``group_size`` of each digest that has over one in ``counters`` of ``claims``.
 
@@ -46,11 +52,7 @@ def frequent_winners(claims: DataFrame, counters: int) -> DataFrame:
     cores = claims.sparkSession.sparkContext.defaultParallelism
     summary = claims.coalesce(cores).freqItems(["text_sha256"], support=1 / counters)
     candidates = summary.select(F.explode("text_sha256_freqItems").alias("text_sha256"))
-    counted = (
-        claims.join(F.broadcast(candidates), "text_sha256")
-        .groupBy("text_sha256")
-        .agg(F.min("precedence").alias("winner"), F.count("*").alias("group_size"))
-    )
+    counted = _winners(claims.join(F.broadcast(candidates), "text_sha256"))
     return materialize(counted.where(F.col("group_size") > max(claims.count() // counters, 1)), "frequent-texts")
 
 
@@ -63,10 +65,11 @@ def exact_duplicates(docs: DataFrame, counters: int = 4096) -> DataFrame:
     claims = materialize(docs.select(text_digest().alias("text_sha256"), precedence.alias("precedence")), "digests")
     marked = claims.join(F.broadcast(frequent_winners(claims, counters)), "text_sha256", "left")
 
-    group = Window.partitionBy("text_sha256")
     settled = marked.where("winner IS NOT NULL")
-    shuffled = marked.where("winner IS NULL").withColumns(
-        {"winner": F.min("precedence").over(group), "group_size": F.count("*").over(group)}
+    remaining = marked.where("winner IS NULL").select(claims.columns)
+    repeated = materialize(_winners(remaining).where("group_size > 1"), "repeated-texts")
+    shuffled = balanced_left_join(remaining, repeated, ["text_sha256"]).withColumns(
+        {"winner": F.coalesce("winner", "precedence"), "group_size": F.coalesce("group_size", F.lit(1))}
     )
     return settled.unionByName(shuffled).select(
         "precedence.doc_id",

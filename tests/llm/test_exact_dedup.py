@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from hearthstat.llm import exact_dedup
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, physical_plan
+from tests.support.sessions import session_with
 
 LONG_TEXT = prose(0, 200_000)
 ROWS = [
@@ -48,6 +49,23 @@ def test_decisions_do_not_depend_on_which_texts_count_as_frequent(spark, counter
     assert_rows(kept, [(*group[0], *CLASHING) for group in groups().values()])
 
 
+def test_a_large_group_that_is_not_frequent_is_split_over_tasks(spark):
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    ids = session_with(spark, as_if_large).range(0, 90_000, 1, 9)
+    docs = ids.selectExpr("id AS doc_id", "string(if(id % 3 = 0, -1, id)) AS text")
+    decisions = exact_dedup.exact_duplicates(docs, counters=2)
+    expected = [(n, n, 1, True) if n % 3 else (n, 0, 30_000, n == 0) for n in range(90_000)]
+    assert sorted(row[:4] for row in decisions.collect()) == expected
+    plan = physical_plan(decisions)
+    assert "skew=true" in plan and "Window" not in plan
+
+
 def test_only_verified_frequent_digests_are_broadcast(spark):
     digest = F.expr("string(CASE WHEN id % 3 = 0 THEN -1 WHEN id >= 4500 THEN -2 WHEN id % 20 = 1 THEN -3 ELSE id END)")
     claims = spark.range(0, 6000, 1, 12).select(digest.alias("text_sha256"), F.col("id").alias("precedence"))
