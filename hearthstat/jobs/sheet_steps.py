@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from hearthstat.functions import headings
 from hearthstat.functions.columns import columns_containing
-from hearthstat.functions.numeric import CELL_COUNTS, number_or_zero, parse_number, strict_sum
+from hearthstat.functions.numeric import CELL_COUNTS, number_or_zero, parse_number
 from hearthstat.functions.places import county_of, whole_place_name
+from hearthstat.operators import summaries
 from hearthstat.operators.joins import salted_join
 from hearthstat.operators.reshape import explode_cells, pack_cells
-from hearthstat.operators.rollup import geography_label, with_region_total
+from hearthstat.operators.rollup import also_in_region, geography_label
 from hearthstat.plans import housing, population, sheets
 from hearthstat.sources.tables import read_population_sheets, read_table
 
@@ -127,15 +128,15 @@ def growth_fraction(spark: SparkSession, data_dir: str, decimals: int = 0) -> Da
 
 def period_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's population per series and year; null if any county's figure is missing."""
-    total = strict_sum("population").alias("population")
-    return _regional_population(spark, data_dir).groupBy("region_id", "series", "year").agg(total)
+    total = {"population": summaries.total("population")}
+    return summaries.summarize(_regional_population(spark, data_dir), ["region_id", "series", "year"], total)
 
 
 def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each county's rows add to its region's population, beside the Region total."""
     keys = ["region_id", "series", "year"]
-    total = strict_sum("population").alias("population")
-    totals = with_region_total(_regional_population(spark, data_dir), keys, "county", [total])
+    rows = also_in_region(_regional_population(spark, data_dir), ["county"])
+    totals = summaries.summarize(rows, [*keys, "is_region", "county"], {"population": summaries.total("population")})
     return totals.select(*keys, geography_label("county").alias("geography"), "population")
 
 
@@ -156,4 +157,4 @@ def period_category_total(spark: SparkSession, data_dir: str) -> DataFrame:
     regions = read_table(spark, data_dir, "region_counties")
     stock = housing.stock_by_region(read_table(spark, data_dir, "housing_sheet"), regions)
     types = stock.unpivot(["region_id", "year"], list(housing.TYPES_AND_TOTAL), "variable", "estimate").dropna()
-    return types.groupBy("region_id", "year", "variable").agg(F.sum("estimate").alias("estimate"))
+    return summaries.summarize(types, ["region_id", "year", "variable"], {"estimate": summaries.total("estimate")})

@@ -1,11 +1,12 @@
 """Totals over nested geographies, in one aggregation."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.functions.places import TOTAL_LABEL
+from hearthstat.operators import summaries
 
 
 def with_region_total(rows: DataFrame, keys: Sequence[str], member: str, aggregates: Sequence[Column]) -> DataFrame:
@@ -17,6 +18,31 @@ def with_region_total(rows: DataFrame, keys: Sequence[str], member: str, aggrega
     return grouped.agg((F.grouping(member) == 1).alias("is_region"), *aggregates)
 
 
+def also_in_region(rows: DataFrame, members: Sequence[str]) -> DataFrame:
+    """Every row, and a copy of it that is marked ``is_region`` and has nulls in the columns ``members``."""
+    doubled = rows.withColumn("is_region", F.explode(F.lit([False, True])))
+    return doubled.withColumns({name: F.when(~F.col("is_region"), F.col(name)) for name in members})
+
+
+def with_exact_region_total(
+    rows: DataFrame,
+    keys: Sequence[str],
+    members: Sequence[str],
+    measures: Sequence[str],
+    add: Callable[[str, Column], summaries.Total] = summaries.total,
+    dealt_by: Sequence[str] = (),
+) -> DataFrame:
+    """``rows``, which are unique by ``keys`` and ``members``, and per ``keys`` one marked ``is_region`` with totals.
+
+    The input is read once. Only the totals are rounded; the members' ``measures`` pass through.
+    """
+    is_region = F.col("is_region")
+    own = {name: summaries.greatest(F.when(~is_region, F.col(name) + 0.0)) for name in measures}
+    totals = {f"region_{name}": add(name, is_region) for name in measures}
+    both = summaries.summarize(also_in_region(rows, members), [*keys, "is_region", *members], own | totals, dealt_by)
+    return both.withColumns({name: F.coalesce(name, f"region_{name}") for name in measures}).drop(*totals)
+
+
 def geography_label(member: str, total_label: str = TOTAL_LABEL) -> Column:
     """The member's name, or ``total_label`` on the totals of `with_region_total`."""
     return F.when(F.col("is_region"), total_label).otherwise(F.col(member))

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.functions.headings import HOUSING_HEADINGS, POSTCENSAL_HEADINGS, HeadingForms
-from hearthstat.functions.numeric import NUMERIC_TEXT, parse_whole_count, sum_or_zero
+from hearthstat.functions.numeric import NUMERIC_TEXT, parse_whole_count
 from hearthstat.functions.places import CITY, COUNTY_TOTAL, UNINCORPORATED
 from hearthstat.functions.versions import ALL_YEARS, REPORT_YEARS, Timeline
 from hearthstat.functions.zones import PLANNED_STATION_AREAS, Zone
-from hearthstat.operators import exact
+from hearthstat.operators import exact, summaries
 from hearthstat.operators.joins import salted_join
 from hearthstat.operators.reshape import explode_cells, first_in_sheet, one_column_per, valid_cells
 from hearthstat.plans import panel, sheets
@@ -66,15 +66,13 @@ def places_against_county(postcensal: DataFrame) -> DataFrame:
     """
     rows = postcensal.where(sheets.is_place([COUNTY_TOTAL, UNINCORPORATED, CITY]) & F.col("county").isNotNull())
     is_total = sheets.is_place([COUNTY_TOTAL])
-    sums = (
-        sheets.postcensal_cells(rows)
-        .groupBy("county", "year")
-        .agg(
-            first_in_sheet("population", is_total).alias("county_pop"),
-            sum_or_zero("population", ~is_total).alias("place_pop"),
-            F.count_if(~is_total & F.col("population").isNull()).alias("missing_cells"),
-        )
-    )
+    figures = {
+        "first_total": summaries.least(F.when(is_total, F.struct("row_id", "cell_no", "population"))),
+        "place_pop": summaries.total_or_zero("population", ~is_total),
+        "missing_cells": summaries.count(~is_total & F.col("population").isNull()),
+    }
+    per_county = summaries.summarize(sheets.postcensal_cells(rows), ["county", "year"], figures)
+    sums = per_county.withColumn("county_pop", F.col("first_total.population"))
     gap = F.col("county_pop") - F.col("place_pop")
     status = F.when(gap.isNull(), "no_total").when(F.abs(gap) < SMALLEST_GAP, "ok").otherwise("mismatch")
     return sums.select(
@@ -130,23 +128,19 @@ def _headings_of(sheet: DataFrame, series: str, forms: HeadingForms) -> DataFram
 
 def orphan_keys(facts: DataFrame, parcels: DataFrame, timeline: Timeline = REPORT_YEARS) -> DataFrame:
     """The parcel keys that their snapshot doesn't list, and why. Their facts reach the region but no county."""
-    keys = (
-        panel.prescribed_facts(facts, timeline)
-        .groupBy(*LISTING_KEY)
-        .agg(
-            F.count("*").alias("fact_rows"),
-            F.min("year").alias("first_year"),
-            F.max("year").alias("last_year"),
-            F.sum("hu").alias("housing_units"),
-        )
-    )
+    figures = {
+        "fact_rows": summaries.count(),
+        "first_year": summaries.least("year"),
+        "last_year": summaries.greatest("year"),
+        "housing_units": summaries.known_total("hu"),
+    }
+    keys = summaries.summarize(panel.prescribed_facts(facts, timeline), LISTING_KEY, figures, ["parcel_dim_id"])
     snapshots = parcels.groupBy("parcel_dim_id").agg(F.collect_set("base_year").alias("listed_in"))
     reason = (
         F.when(F.col("parcel_dim_id").isNull(), "null_key")
         .when(F.col("listed_in").isNull(), "unknown_key")
         .when(~F.array_contains("listed_in", F.col("base_year")), "other_snapshot")
     )
-    figures = [name for name in keys.columns if name not in LISTING_KEY]
     explained = keys.join(snapshots, "parcel_dim_id", "left").select(*LISTING_KEY, reason.alias("reason"), *figures)
     return explained.where("reason IS NOT NULL")
 
@@ -172,11 +166,8 @@ def repeated_listings(
     """The keys that a snapshot lists more than once, with the dwellings that the transit report overcounts."""
     variants = F.count_distinct(F.struct("county_name", zone.label())).alias("variants")
     repeated = parcels.groupBy(*LISTING_KEY).agg(F.count("*").alias("listings"), variants).where("listings > 1")
-    used = (
-        panel.prescribed_facts(facts, timeline)
-        .groupBy(*LISTING_KEY)
-        .agg(F.count("*").alias("fact_rows"), F.sum("hu").alias("hu"))
-    )
+    figures = {"fact_rows": summaries.count(), "hu": summaries.known_total("hu")}
+    used = summaries.summarize(panel.prescribed_facts(facts, timeline), LISTING_KEY, figures)
     return repeated.join(used, LISTING_KEY, "left").select(
         *repeated.columns,
         F.zeroifnull("fact_rows").alias("fact_rows"),

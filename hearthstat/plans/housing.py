@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthstat.functions.headings import HOUSING_HEADINGS, dots_to_spaces
@@ -17,10 +17,10 @@ from hearthstat.functions.places import (
     county_of,
     whole_place_name,
 )
-from hearthstat.operators import trends
+from hearthstat.operators import summaries, trends
 from hearthstat.operators.joins import salted_join
 from hearthstat.operators.reshape import first_in_sheet, one_column_per, valid_cells
-from hearthstat.operators.rollup import geography_label, with_region_total
+from hearthstat.operators.rollup import geography_label, with_exact_region_total
 from hearthstat.plans import sheets
 
 STRUCTURE_TYPES = ("sf", "mf", "mh")
@@ -78,10 +78,6 @@ def repeated_cells(stock: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return stock.unpivot(keys, counts, "housing_type", "cell_count").where("cell_count > 1")
 
 
-def _type_sums() -> list[Column]:
-    return [F.sum(kind).alias(kind) for kind in TYPES_AND_TOTAL]
-
-
 def with_type_shares(stock: DataFrame, series: Sequence[str], decimals: int = 0) -> DataFrame:
     """Add each type's change and its share of the change in the total, which is read and never derived."""
     changes = trends.with_changes(stock, series, TYPES_AND_TOTAL, decimals)
@@ -92,8 +88,9 @@ def trend_with_total(
     stock: DataFrame, by: Sequence[str] = (), decimals: int = 0, total_label: str = TOTAL_LABEL
 ) -> DataFrame:
     """Changes and shares for the counties of a `county_stock` and for their total."""
-    totals = with_region_total(stock, [*by, "year"], "county", _type_sums())
-    shares = with_type_shares(totals, [*by, "is_region", "county"], decimals)
+    series = [*by, "is_region", "county"]
+    totals = with_exact_region_total(stock, [*by, "year"], ["county"], TYPES_AND_TOTAL, summaries.known_total, series)
+    shares = with_type_shares(totals, series, decimals)
     return shares.select(*by, "year", geography_label("county", total_label).alias("geography"), *TREND_COLUMNS)
 
 
@@ -113,7 +110,9 @@ def housing_stock_trend(housing: DataFrame, decimals: int = 0, region: Region =
 def city_trend(housing: DataFrame, decimals: int = 0) -> DataFrame:
     """Dwellings by type per city, its pieces in several counties put together; decimal cells are kept."""
     pieces = stock_by_type(housing.where(sheets.is_named_place([CITY])), PLACE, keep_decimals=True)
-    cities = pieces.groupBy(whole_place_name("jurisdiction").alias("city"), "year").agg(*_type_sums())
+    figures = {kind: summaries.known_total(kind) for kind in TYPES_AND_TOTAL}
+    named = pieces.withColumn("city", whole_place_name("jurisdiction"))
+    cities = summaries.summarize(named, ["city", "year"], figures, dealt_by=["city"])
     return with_type_shares(cities, ["city"], decimals).select("city", "year", *TREND_COLUMNS)
 
 

@@ -17,7 +17,7 @@ from hearthstat.functions.columns import require_columns
 from hearthstat.functions.numeric import strict_sum
 from hearthstat.functions.versions import ALL_YEARS, REPORT_YEARS, Timeline
 from hearthstat.functions.zones import PLANNED_STATION_AREAS, Zone
-from hearthstat.operators import exact
+from hearthstat.operators import exact, summaries
 from hearthstat.operators.joins import balanced_left_join, salted_join
 from hearthstat.operators.rollup import with_region_total
 from hearthstat.sources.warehouse import BUCKET_KEY, COPIES, SALT
@@ -235,7 +235,10 @@ def within_one_snapshot(*years: int) -> Timeline:
 
 
 def parcel_stocks(facts: DataFrame, timeline: Timeline) -> DataFrame:
-    """Each parcel's dwellings in every listed year, as columns ``hu_<year>``; null without facts."""
+    """Each parcel's dwellings in every listed year, as columns ``hu_<year>``; null without facts.
+
+    The sums are exact, so the same figures in another order never look like growth.
+    """
     counted = once_per_fact(prescribed_facts(facts, timeline), *LISTING_KEY, "year", "hu")
-    stocks = [strict_sum("hu", F.col("year") == year).alias(f"hu_{year}") for year in timeline.years]
-    return counted.groupBy(*LISTING_KEY).agg(*stocks)
+    stocks = {f"hu_{year}": summaries.total("hu", F.col("year") == year) for year in timeline.years}
+    return summaries.summarize(counted, LISTING_KEY, stocks)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearthstat.functions.numeric import ratio, sum_or_zero
 from hearthstat.functions.versions import ALL_YEARS, REPORT_YEARS, Timeline
 from hearthstat.functions.zones import PLANNED_STATION_AREAS, Zone
-from hearthstat.operators import trends
+from hearthstat.operators import summaries, trends
 from hearthstat.operators.joins import HotKeys, salted_join
 from hearthstat.plans import panel, sheets
 from hearthstat.plans.panel import LISTING_KEY, MEASURES
@@ -79,17 +79,15 @@ def scale_to_controls(facts: DataFrame, parcels: DataFrame, postcensal: DataFram
     """Parcel populations, scaled so that each county's add up to its published total for the year."""
     recent = panel.prescribed_facts(facts, ALL_YEARS).where(F.col("year") >= first_year)
     in_use = parcels.where(F.col("base_year") >= ALL_YEARS.snapshots.version_of(first_year))
+    counted = panel.once_per_fact(recent, *LISTING_KEY, "year", "pop")
     populations = materialize(
-        panel.once_per_fact(recent, *LISTING_KEY, "year", "pop")
-        .groupBy(*LISTING_KEY, "year")
-        .agg(sum_or_zero("pop").alias("pop"))
+        summaries.summarize(counted, [*LISTING_KEY, "year"], {"pop": summaries.total_or_zero("pop")}, LISTING_KEY)
         .join(panel.parcel_profiles(in_use, ALL_YEARS).where("county IS NOT NULL"), LISTING_KEY)
         .select("parcel_dim_id", "year", "county", "pop"),
         "parcel-populations",
     )
     factors = materialize(
-        populations.groupBy("county", "year")
-        .agg(F.sum("pop").alias("parcel_sum"))
+        summaries.summarize(populations, ["county", "year"], {"parcel_sum": summaries.total("pop")})
         .join(sheets.published_population(postcensal), ["county", "year"])
         .select("county", "year", ratio("population", "parcel_sum", null_on_zero=True).alias("factor")),
         "control-factors",

@@ -5,18 +5,19 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.functions.numeric import ratio, reading_error, rounded, strict_sum
+from hearthstat.functions.numeric import ratio, reading_error, rounded
 from hearthstat.functions.places import CITY, HOME_REGION, TOTAL_LABEL, Region, whole_place_name
-from hearthstat.operators import trends
+from hearthstat.operators import summaries, trends
 from hearthstat.operators.joins import salted_join
 from hearthstat.operators.ranking import with_total_and_rank
 from hearthstat.operators.reshape import first_in_sheet
-from hearthstat.operators.rollup import geography_label
+from hearthstat.operators.rollup import geography_label, with_exact_region_total
 from hearthstat.plans import sheets
 from hearthstat.plans.sheets import OVERLAP_YEAR
 
 # A county that is listed very many times is sorted in runs of this many sheet rows.
 ROWS_PER_RUN = 1 << 20
+_RUN_KEY = ["year", "series", "run"]
 
 
 def trend_with_total(
@@ -26,26 +27,27 @@ def trend_with_total(
 
     Repeated listings stay as rows of their own, in sheet order, and all count toward the total.
     """
-    yearly = [*by, "series", "year"]
-    cell = [*yearly, "county", "row_id", "cell_no"]
-    rows = estimates.groupingSets([cell, yearly], *cell).agg(
-        (F.grouping("county") == 1).alias("is_region"), strict_sum("population").alias("population")
+    cell, series = ["county", "run", "row_id", "cell_no"], [*by, "is_region", "county"]
+    rows = with_exact_region_total(
+        _in_runs(estimates), [*by, "series", "year"], cell, ["population"], dealt_by=[*series, *_RUN_KEY]
     )
-    labelled = rows.withColumn("county", geography_label("county", total_label))
-    return with_change_and_growth(labelled, by, decimals).select(
-        *by, "year", F.col("county").alias("geography"), "population", "population_chg", "population_per"
+    geography = geography_label("county", total_label).alias("geography")
+    return _changes_across_runs(rows, series, decimals).select(
+        *by, "year", geography, "population", "population_chg", "population_per"
     )
 
 
 def with_change_and_growth(estimates: DataFrame, by: Sequence[str] = (), decimals: int = 0) -> DataFrame:
     """Add to each row of `sheets.spliced_population` its change from the county's last row, and its growth."""
-    lagged = trends.with_previous(
-        estimates.withColumn("run", F.expr(f"row_id DIV {ROWS_PER_RUN}")),
-        "population",
-        series=[*by, "county"],
-        block=["year", "series", "run"],
-        order=["row_id", "cell_no"],
-    )
+    return _changes_across_runs(_in_runs(estimates), [*by, "county"], decimals)
+
+
+def _in_runs(estimates: DataFrame) -> DataFrame:
+    return estimates.withColumn("run", F.expr(f"row_id DIV {ROWS_PER_RUN}"))
+
+
+def _changes_across_runs(rows: DataFrame, series: Sequence[str], decimals: int) -> DataFrame:
+    lagged = trends.with_previous(rows, "population", series, block=_RUN_KEY, order=["row_id", "cell_no"])
     changes = lagged.withColumn("population_chg", rounded(F.col("population") - F.col("previous"), decimals))
     return trends.with_growth_fraction(changes.drop("run", "previous"), "population")
 
@@ -102,9 +104,9 @@ def city_trend(postcensal: DataFrame, decimals: int = 0) -> DataFrame:
         .groupBy("county", "jurisdiction", "year")
         .agg(first_in_sheet("population").alias("population"))
     )
-    cities = pieces.groupBy(whole_place_name("jurisdiction").alias("city"), "year").agg(
-        F.count("*").alias("pieces"), strict_sum("population").alias("population")
-    )
+    figures = {"pieces": summaries.count(), "population": summaries.total("population")}
+    named = pieces.withColumn("city", whole_place_name("jurisdiction"))
+    cities = summaries.summarize(named, ["city", "year"], figures, dealt_by=["city"])
     return trends.with_growth_fraction(trends.with_changes(cities, ["city"], ["population"], decimals), "population")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthstat.functions.numeric import rounded, strict_sum
 from hearthstat.functions.versions import ALL_YEARS, REPORT_YEARS, Timeline
-from hearthstat.operators import exact
+from hearthstat.operators import exact, summaries
 from hearthstat.plans import panel
 from hearthstat.plans.panel import MEASURES, SHORT_NAMES, strict_sums
 from hearthstat.sources.tables import FACTS_SCHEMA
@@ -47,11 +47,12 @@ def validated(facts: DataFrame) -> DataFrame:
 
 def load_summary(validated_facts: DataFrame) -> DataFrame:
     """Facts, dropped copies and dwellings per release, year and status. It accounts for every delivered row."""
-    return validated_facts.groupBy(*RELEASE_YEAR, "status").agg(
-        F.count("*").alias("fact_count"),
-        F.sum(F.col("deliveries") - 1).alias("repeat_count"),
-        F.sum("housing_units").alias("housing_units"),
-    )
+    figures = {
+        "fact_count": summaries.count(),
+        "repeat_count": summaries.integer_total(F.col("deliveries") - 1),
+        "housing_units": summaries.known_total("housing_units"),
+    }
+    return summaries.summarize(validated_facts, [*RELEASE_YEAR, "status"], figures)
 
 
 def parcel_estimates(facts: DataFrame) -> DataFrame:
