@@ -108,7 +108,9 @@ def balanced_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -
     """A left join that splits the hot keys of ``left`` without reading either side twice.
 
     Spark's adaptive execution divides oversized partitions by their measured size, provided that
-    the next step shuffles by other keys or not at all. A session without it gets a `salted_join`.
+    the next step shuffles by other keys or not at all, and that both sides are shuffled for this join.
+    So a side that was just grouped by ``keys`` must be stored first. A session without adaptive
+    execution gets a `salted_join`.
     """
     settings = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
     if all(left.sparkSession.conf.get(name).lower() == "true" for name in settings):

@@ -76,9 +76,12 @@ def read_download_folders(spark: SparkSession, folders: Iterable[tuple[str, int]
     """
     number = F.regexp_extract("file_name", r"/(-?[0-9]+)(\.[^./]*)?\z", 1).try_cast("long")
     files, key = list_files(spark, folders).withColumn("number", number), ["region_id", "number"]
-    repeated = files.dropna(subset="number").groupBy(key).count().where("count > 1")
-    marked = balanced_left_join(files, repeated, key).withColumn("number", F.when(F.isnull("count"), F.col("number")))
-    return materialize(as_manifest(marked), "manifest")
+    numbered = files.dropna(subset="number")
+    repeated = materialize(numbered.groupBy(key).count().where("count > 1"), "repeated-numbers")
+    own_number = F.when(F.isnull("count"), F.col("number"))
+    marked = balanced_left_join(numbered, repeated, key).withColumn("number", own_number)
+    # Most names are no numbers. In the join, all such files of a region would share one key.
+    return materialize(as_manifest(marked).union(as_manifest(files.where("number IS NULL"))), "manifest")
 
 
 def as_manifest(files: DataFrame) -> DataFrame:
