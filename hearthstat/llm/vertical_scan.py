@@ -8,8 +8,10 @@ from collections.abc import Sequence
 import numpy as np
 
 PRUNING_STEPS = 8
-# Doubles hold every integer up to four times this, which leaves room for sums of scores and bounds.
-_EXACT_IN_DOUBLES = 2**51
+# Picking a value out of a column costs about as much as reading this many in sequence.
+PICKING_COST = 4
+# Floats hold every integer up to four times these, which leaves room for sums of scores and bounds.
+_EXACT_IN_SINGLES, _EXACT_IN_DOUBLES = 2**22, 2**51
 
 ScoreWindow = tuple[int, int]
 
@@ -25,6 +27,8 @@ class VerticalBlock:
         self._reach = rows.shape[1] * largest_row * largest_anchor + 1
         if self._reach > _EXACT_IN_DOUBLES:
             rows, anchors = map(np.frompyfunc(int, 1, 1), (rows, anchors))
+        elif self._reach <= _EXACT_IN_SINGLES:
+            rows, anchors = rows.astype(np.float32), anchors.astype(np.float32)
         self._anchors, self._columns = anchors, np.ascontiguousarray(rows.T)
         self._extremes = np.stack([rows.min(axis=0), rows.max(axis=0)])
         self.values_read = 0
@@ -49,21 +53,39 @@ class VerticalBlock:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The rows that no bound rules out, with their scores. The anchor's largest dimensions are read first."""
         order = np.argsort(-np.abs(anchor))[: np.count_nonzero(anchor)]
-        contributions = np.sort(self._extremes * anchor, axis=0)
-        unread = contributions.sum(axis=1)
+        contributions = np.sort(self._extremes * anchor, axis=0).T[order]
+        unread_after = contributions.sum(axis=0) - contributions.cumsum(axis=0)
         partial = np.zeros(len(rows), self._columns.dtype)
         stride = len(order) // PRUNING_STEPS or 1
         for start in range(0, len(order), stride):
             if not len(rows):
                 break
             dimensions = order[start : start + stride]
-            partial += anchor[dimensions] @ np.array([self._columns[dimension].take(rows) for dimension in dimensions])
-            self.values_read += len(dimensions) * len(rows)
-            unread -= contributions[:, dimensions].sum(axis=1)
-            is_candidate = _candidates(partial, *unread, lowest, highest, count)
-            rows, partial = rows[is_candidate], partial[is_candidate]
+            partial += self._products(anchor, dimensions, rows)
+            unread = unread_after[start + len(dimensions) - 1]
+            if not _all_stay(partial, *unread, lowest, highest):
+                staying = np.flatnonzero(_candidates(partial, *unread, lowest, highest, count))
+                rows, partial = rows[staying], partial[staying]
         return rows, partial
 
+    def _products(self, anchor: np.ndarray, dimensions: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """What ``dimensions`` add to the score of each of ``rows``. While these are many, whole columns are read."""
+        height = self._columns.shape[1]
+        if len(rows) * PICKING_COST > height:
+            self.values_read += len(dimensions) * height
+            return (anchor[dimensions] @ self._columns[dimensions]).take(rows)
+        self.values_read += len(dimensions) * len(rows)
+        return anchor[dimensions] @ self._columns.take(dimensions[:, None] * height + rows)
+
+
+def _all_stay(
+    partial: np.ndarray, least_unread: int, most_unread: int, lowest: np.ndarray, highest: np.ndarray
+) -> bool:
+    """Whether the bounds are still so wide that some window rules no row out, which is seen without sorting."""
+    worst, best = partial.min(), partial.max()
+    reachable_by_all, assured_to_best = worst + most_unread, best + least_unread
+    return reachable_by_all >= assured_to_best and ((lowest <= reachable_by_all) & (assured_to_best <= highest)).any()
+
 
 def _candidates(
     partial: np.ndarray, least_unread: int, most_unread: int, lowest: np.ndarray, highest: np.ndarray, count: int

@@ -40,7 +40,7 @@ def by_brute_force(rows, anchor_every, positives=5, negatives=3):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.integers(0, 10**6), st.integers(0, 20), st.sampled_from([1, 3, 100, 2**40]), st.integers(1, 4))
+@given(st.integers(0, 10**6), st.integers(0, 20), st.sampled_from([1, 3, 100, 457, 5000, 2**40]), st.integers(1, 4))
 def test_the_scan_finds_the_first_rows_of_every_window(seed, dimensions, largest, count):
     random = np.random.default_rng(seed)
     rows, anchors = (random.integers(-largest, largest + 1, (size, dimensions)) for size in (60, 1))
@@ -53,6 +53,16 @@ def test_the_scan_finds_the_first_rows_of_every_window(seed, dimensions, largest
     assert VerticalBlock(rows.astype(float), anchors.astype(float)).best(0, eligible, windows, count) == expected
 
 
+@pytest.mark.parametrize("largest", [2**10, 2**10 - 1, 2**13, 2**24, 2**25])
+@pytest.mark.parametrize("eligible_every", [1, 9])
+def test_scores_one_apart_stay_apart_in_every_number_type(largest, eligible_every):
+    rows = np.array([[largest, largest, -largest, last] for last in range(-45, 45)], float)
+    block = VerticalBlock(rows, np.array([[largest, largest, -largest, 1]], float))
+    eligible, middle = np.arange(90) % eligible_every == 0, 3 * largest**2
+    expected = [(45 - step * eligible_every, middle - step * eligible_every) for step in range(3)]
+    assert block.best(0, eligible, [(middle - 40, middle)], 3) == [expected]
+
+
 def test_the_scan_stops_reading_rows_that_cannot_win():
     random = np.random.default_rng(1)
     rows = np.floor(random.normal(size=(5000, 64)) * 256 * 0.9 ** random.permutation(64))
