@@ -20,7 +20,7 @@ from hearthstat.functions.places import (
 from hearthstat.operators import summaries, trends
 from hearthstat.operators.joins import salted_join
 from hearthstat.operators.reshape import first_in_sheet, one_column_per, valid_cells
-from hearthstat.operators.rollup import geography_label, with_exact_region_total
+from hearthstat.operators.rollup import geography_label, with_region_total
 from hearthstat.plans import sheets
 
 STRUCTURE_TYPES = ("sf", "mf", "mh")
@@ -88,9 +88,8 @@ def trend_with_total(
     stock: DataFrame, by: Sequence[str] = (), decimals: int = 0, total_label: str = TOTAL_LABEL
 ) -> DataFrame:
     """Changes and shares for the counties of a `county_stock` and for their total."""
-    series = [*by, "is_region", "county"]
-    totals = with_exact_region_total(stock, [*by, "year"], ["county"], TYPES_AND_TOTAL, summaries.known_total, series)
-    shares = with_type_shares(totals, series, decimals)
+    totals = with_region_total(stock, [*by, "year"], "county", [F.sum(kind).alias(kind) for kind in TYPES_AND_TOTAL])
+    shares = with_type_shares(totals, [*by, "is_region", "county"], decimals)
     return shares.select(*by, "year", geography_label("county", total_label).alias("geography"), *TREND_COLUMNS)
 
 

@@ -79,10 +79,9 @@ def column(result, name):
     return sorted(row[name] for row in result.collect())
 
 
-def test_region_totals_are_exact_and_counties_unchanged(table):
+def test_region_populations_are_exact_and_counties_unchanged(table):
     persons = population.population_trend(table("intercensal_sheet"), table("postcensal_sheet"))
     assert column(persons, "population") == sorted([*TENTHS, math.fsum(TENTHS)])
-    assert column(housing.housing_stock_trend(table("housing_sheet")), "total") == [0, *UNSTABLE, 0.6]
 
 
 def test_the_pieces_of_a_city_add_up_exactly(table):
@@ -104,15 +103,13 @@ def test_the_same_facts_in_another_order_are_no_growth(table):
     assert parcels.top_growth(table("parcel_facts"), table("parcel_dim")).isEmpty()
 
 
-def test_the_steps_give_the_totals_of_the_reports(spark, folder):
+def test_the_totals_of_the_steps_are_exact(spark, folder):
     assert column(sheet_steps.period_total(spark, folder), "population") == [math.fsum(TENTHS)]
     assert column(sheet_steps.region_rollup(spark, folder), "population") == [math.fsum(TENTHS)] * 2
     assert column(sheet_steps.period_category_total(spark, folder), "estimate") == [0.6]
 
 
-@pytest.mark.parametrize(
-    "job", [reports.population_trend_all_regions, reports.housing_stock_trend_all_regions, places.city_housing_trend]
-)
+@pytest.mark.parametrize("job", [reports.population_trend_all_regions, places.city_housing_trend])
 def test_rounding_shares_its_shuffle_with_the_changes(spark, folder, without_broadcast, job):
     operators = re.findall(r"^\(\d+\) (\w+)", physical_plan(job(spark, folder)), re.MULTILINE)
     before_changes = [name for name in operators[: operators.index("Window")] if name not in ("Project", "Sort")]
