@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 TASKS_PER_CORE = 8
 # Spark's estimate follows the size of the files only through these steps. It ignores what explode and Python add.
-_NEVER_GROWING = {"LogicalRelation", "LocalRelation", "Project", "Filter", "Aggregate", "Union"}
+_NEVER_GROWING = {
+    "LogicalRelation",
+    "LocalRelation",
+    "Project",
+    "Filter",
+    "Aggregate",
+    "Union",
+    "RepartitionByExpression",
+}
 
 
 def is_known_small(rows: DataFrame) -> bool:

@@ -18,6 +18,7 @@ from hearthstat.functions.numeric import strict_sum
 from hearthstat.functions.versions import ALL_YEARS, REPORT_YEARS, Timeline
 from hearthstat.functions.zones import PLANNED_STATION_AREAS, Zone
 from hearthstat.operators import exact, summaries
+from hearthstat.operators.dealing import Dealing
 from hearthstat.operators.joins import balanced_left_join, salted_join
 from hearthstat.operators.rollup import with_region_total
 from hearthstat.sources.warehouse import BUCKET_KEY, COPIES, SALT
@@ -185,7 +186,8 @@ def by_county_and_region(sums: DataFrame, keys: Sequence[str]) -> GroupedData:
 def parcel_totals(facts: DataFrame, measures: Sequence[str] = MEASURES, decimals: int | None = None) -> DataFrame:
     """The totals of all prescribed facts, repeats included, per parcel key and year."""
     keys = ["parcel_dim_id", "year"]
-    sums = exact.merge(exact.split(prescribed_facts(facts, ALL_YEARS).select(*keys, *measures), measures), keys)
+    chosen = prescribed_facts(facts, ALL_YEARS).select(*keys, *measures)
+    sums = Dealing.of(chosen, keys).partial_sums(chosen, keys, measures)
     return exact.totals(sums.groupBy(keys), measures, decimals)
 
 
