@@ -82,3 +82,12 @@ class Dealing:
             return exact.merge(partials, [*dealt_by, *finer], counts)
 
         return self.reduce(rows, keys, lambda own, dealt_by: merged(exact.split(own, measures), dealt_by), merged)
+
+    def counted(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        """The distinct ``rows``, dealt by ``keys``, with the number of times that each occurs as ``name``."""
+        return self.reduce(
+            rows,
+            keys,
+            lambda own, _: own.groupBy(own.columns).agg(F.count("*").alias(name)),
+            lambda pieces, _: pieces.groupBy(rows.columns).agg(F.sum(name).alias(name)),
+        )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from hearthstat.operators.dealing import Dealing
 from hearthstat.operators.frequent import frequent_values
 from hearthstat.operators.sizes import is_known_small, is_underrated, tasks_per_stage
 
@@ -50,17 +51,20 @@ def salted_join(
     *,
     hot_left: HotKeys | None = None,
     right_repeats: bool = False,
+    dealing: Dealing | None = None,
 ) -> DataFrame:
     """``left.join(right, keys, how)``, with every hot key of ``left`` split over many tasks.
 
     A side whose files are small enough is broadcast. Otherwise the rows of hot keys get a salt and
     only their partners are copied, so all other keys are shuffled once, as in a plain join.
     ``hot_left`` lets several joins share one sketch. ``right_repeats`` splits the hot keys of
-    ``right`` too, in an inner or left join.
+    ``right`` too, in an inner or left join. A ``dealing`` of several tasks sets the join's tasks
+    and rules out a broadcast, since small files can hold very many rows.
     """
-    if is_known_small(right):
+    tasks = dealing.tasks if dealing else 1
+    if tasks == 1 and is_known_small(right):
         return left.join(F.broadcast(right), list(keys), how)
-    if not right_repeats and is_known_small(left):
+    if tasks == 1 and not right_repeats and is_known_small(left):
         return left.hint("broadcast" if how == "inner" else "merge").join(right, list(keys), how)
 
     hot_left = HotKeys(left, keys) if hot_left is None else hot_left
@@ -75,16 +79,18 @@ def salted_join(
         right = right.drop("_pieces")
         salts.append("_left_salt")
     if not hot_right:
-        return _shuffled_join(left, right, [*keys, *salts], how).drop(*salts)
+        return _shuffled_join(left, right, [*keys, *salts], how, tasks).drop(*salts)
 
     right, left = split_hot_keys(right.withColumn("_matched", F.lit(True)), left, hot_right, keys, "_right_salt")
-    joined = _shuffled_join(left, right, [*keys, *salts, "_right_salt"], how)
+    joined = _shuffled_join(left, right, [*keys, *salts, "_right_salt"], how, tasks)
     # A key that is hot on the right has partners, so a copy that met an empty piece is no orphan.
     return joined.where("_matched OR _pieces = 1").drop(*salts, "_right_salt", "_matched", "_pieces")
 
 
-def _shuffled_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _shuffled_join(left: DataFrame, right: DataFrame, keys: list[str], how: str, tasks: int) -> DataFrame:
     """Keep Spark from broadcasting a side on an estimate that may be far too low."""
+    if tasks > 1:
+        return left.repartition(tasks, *keys).hint("merge").join(right, keys, how)
     return (left.hint("merge") if is_underrated(left) or is_underrated(right) else left).join(right, keys, how)
 
 

@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hearthstat.operators import exact
+from hearthstat.operators.dealing import Dealing
 from hearthstat.operators.joins import salted_join
 from hearthstat.sources.workspace import materialize
 
 # Values are grouped into bands about this many to each doubling, on either side of zero.
 BANDS_PER_DOUBLING = 64
+# The bands of all finite doubles lie below this one, which takes infinity and NaN.
+_LAST_BAND = 1025 * BANDS_PER_DOUBLING
 
 
 def with_total_and_rank(rows: DataFrame, group: Sequence[str], value: str, error: str | None = None) -> DataFrame:
@@ -21,18 +24,24 @@ def with_total_and_rank(rows: DataFrame, group: Sequence[str], value: str, error
     bands. The total is exact, so it doesn't depend on the order of the rows. If each value may be
     off by its ``error``, a total that those errors can explain is 0.
     """
-    whole_group = Window.partitionBy(*group)
+    whole_group, in_band = Window.partitionBy(*group), [*group, "band"]
     rows = materialize(rows, "ranked-rows")
-    band = F.rint(F.signum(value) * F.log2(1 + F.abs(value)) * BANDS_PER_DOUBLING)
-    ties = rows.groupBy(*group, value).agg(F.count("*").alias("size")).withColumn("band", band)
-    offsets = ties.groupBy(*group, "band").agg(F.sum("size").alias("size"))
+    dealing = Dealing.of(rows, group)
+    # Spark shuffles anew, to its fixed number of tasks, for a join or window on a double. So no key is one.
+    position = F.rint(F.signum(value) * F.log2(1 + F.abs(value)) * BANDS_PER_DOUBLING)
+    band = F.greatest(F.least(position, F.lit(_LAST_BAND)), F.lit(-_LAST_BAND)).cast("int").alias("band")
+    numeral = (F.col(value) + 0).cast("string").alias("_numeral")
+
+    ties = dealing.counted(rows.select(*group, band, value), in_band, "size")
+    offsets = dealing.by(ties.groupBy(in_band).agg(F.sum("size").alias("size")), *group)
     addends = rows.select(*group, value, (F.col(error) if error else F.lit(0.0)).alias("error"))
-    sums = exact.totals(exact.merge(exact.split(addends, [value, "error"]), group).groupBy(*group), [value, "error"])
+    sums = exact.totals(dealing.partial_sums(addends, group, [value, "error"]).groupBy(*group), [value, "error"])
     totals = sums.select(*group, F.when(F.abs(value) <= F.col("error"), 0.0).otherwise(F.col(value)).alias("total"))
-    bands = offsets.withColumn("offset", _rows_above(whole_group, "band")).join(totals, list(group))
-    rank = (F.col("offset") + _rows_above(Window.partitionBy(*group, "band"), value) + 1).cast("int")
-    ranks = ties.join(bands.drop("size"), [*group, "band"]).select(*group, value, "total", rank.alias("rank"))
-    return salted_join(rows, ranks, [*group, value]).select(*rows.columns, "total", "rank")
+    bands = offsets.withColumn("offset", _rows_above(whole_group, "band")).join(totals.hint("merge"), list(group))
+    rank = (F.col("offset") + _rows_above(Window.partitionBy(*in_band), value) + 1).cast("int")
+    ranks = ties.hint("merge").join(bands.drop("size"), in_band).select(*group, numeral, "total", rank.alias("rank"))
+    ranked = salted_join(rows.select("*", numeral), ranks, [*group, "_numeral"], dealing=dealing)
+    return ranked.select(*rows.columns, "total", "rank")
 
 
 def _rows_above(partition: WindowSpec, key: str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hearthstat.functions.numeric import ratio, reading_error, rounded
 from hearthstat.functions.places import CITY, HOME_REGION, TOTAL_LABEL, Region, whole_place_name
 from hearthstat.operators import summaries, trends
+from hearthstat.operators.dealing import Dealing
 from hearthstat.operators.joins import salted_join
 from hearthstat.operators.ranking import with_total_and_rank
 from hearthstat.operators.reshape import first_in_sheet
@@ -116,13 +117,14 @@ def share_of_regional_growth(intercensal: DataFrame, postcensal: DataFrame, regi
     Changes that cancel in the published decimals add up to 0, although the nearest doubles may not.
     """
     own_error = reading_error("population")
-    changes = sheets.county_population(intercensal, postcensal).select(
+    dealing = Dealing.of(sheets.spliced_population(intercensal, postcensal), ["county"]) | Dealing.of(region_counties)
+    changes = sheets.county_population(intercensal, postcensal, dealing=dealing, dealt_by=["county"]).select(
         "county",
         "year",
         trends.change_over_one_year(["county"], "population").alias("population_chg"),
         (own_error + F.lag(own_error).over(trends.by_year("county"))).alias("error"),
     )
-    members = salted_join(sheets.region_members(region_counties), changes.dropna(), ["county"])
+    members = salted_join(sheets.region_members(region_counties), changes.dropna(), ["county"], dealing=dealing)
     return with_total_and_rank(members, ["region_id", "year"], "population_chg", "error").select(
         "region_id",
         "county",

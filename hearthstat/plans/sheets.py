@@ -10,6 +10,7 @@ from hearthstat.functions import headings
 from hearthstat.functions.headings import HOUSING_HEADINGS, INTERCENSAL_HEADINGS, POSTCENSAL_HEADINGS
 from hearthstat.functions.numeric import cell_counts, cell_state, number_or_zero, parse_number
 from hearthstat.functions.places import COUNTY_TOTAL, PART_SUFFIX, SUMMARY_LEVELS, whole_place_name
+from hearthstat.operators.dealing import Dealing
 from hearthstat.operators.reshape import as_text, explode_cells, first_in_sheet, pack_cells, valid_cells
 from hearthstat.sources.workbooks import LABEL_COLUMNS
 
@@ -112,13 +113,27 @@ def spliced_population(
     )
 
 
-def county_population(intercensal: DataFrame, postcensal: DataFrame, overlap_year: int = OVERLAP_YEAR) -> DataFrame:
-    """One ``population`` per county and year: the closed series, then the current one; the first listing counts."""
+def county_population(
+    intercensal: DataFrame,
+    postcensal: DataFrame,
+    overlap_year: int = OVERLAP_YEAR,
+    dealing: Dealing | None = None,
+    dealt_by: Sequence[str] = ("county", "year"),
+) -> DataFrame:
+    """One ``population`` per county and year: the closed series, then the current one; the first listing counts.
+
+    ``dealt_by`` names those of the two keys on which a window or join follows, which then needs no shuffle.
+    """
     estimates = spliced_population(intercensal, postcensal, overlap_year).where(
         F.col("county").isNotNull() & ((F.col("series") == "intercensal") | (F.col("year") > overlap_year))
     )
-    first = F.min_by("population", F.struct("series", "row_id", "cell_no"))
-    return estimates.groupBy("county", "year").agg(first.alias("population"))
+    cells = estimates.select("county", "year", "population", F.struct("series", "row_id", "cell_no").alias("position"))
+
+    def first_listed(rows: DataFrame, keys: list[str]) -> DataFrame:
+        groups = rows.groupBy(*dict.fromkeys(["county", "year", *keys]))
+        return groups.agg(F.min_by("population", "position").alias("population"), F.min("position").alias("position"))
+
+    return (dealing or Dealing.of(cells, dealt_by)).reduce(cells, dealt_by, first_listed).drop("position")
 
 
 def published_population(postcensal: DataFrame) -> DataFrame:

@@ -2,12 +2,15 @@
 
 import re
 from functools import cache
+from math import inf, nan
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hearthstat.catalog import all_jobs, specification_sql
 from hearthstat.operators.dealing import Dealing
+from hearthstat.operators.ranking import with_total_and_rank
 from hearthstat.plans import panel
 from tests.support.compare import all_plans, assert_matches_sql, assert_rows
 from tests.support.sessions import session_with
@@ -56,3 +59,14 @@ def test_a_hot_key_is_reduced_in_pieces_before_it_meets_in_one_task(small_tasks)
 
 def test_rounded_parcel_totals_are_dealt(small_tasks, awkward_dir):
     assert_dealt(small_tasks, "round_half_even", awkward_dir, ["parcel_dim_id"])
+
+
+def test_county_series_and_their_ranks_are_dealt(small_tasks, awkward_dir):
+    assert_dealt(small_tasks, "county_share_of_regional_growth", awkward_dir, ["year"])
+
+
+def test_dealt_ranks_tell_neighbouring_and_extreme_values_apart(small_tasks):
+    values = [nan, inf, -inf, 1.7e308, -1.7e308, 0.0, -0.0, 5e-324, 0.3, 0.1 + 0.2]
+    rows = small_tasks.range(30).select((F.col("id") % 2).alias("region"), F.explode(F.lit(values)).alias("change"))
+    plain = rows.select("*", F.rank().over(Window.partitionBy("region").orderBy(F.desc("change"))))
+    assert_rows(with_total_and_rank(rows, ["region"], "change").drop("total"), plain.collect())
