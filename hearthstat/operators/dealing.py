@@ -91,3 +91,7 @@ class Dealing:
             lambda own, _: own.groupBy(own.columns).agg(F.count("*").alias(name)),
             lambda pieces, _: pieces.groupBy(rows.columns).agg(F.sum(name).alias(name)),
         )
+
+    def distinct(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """The distinct ``rows``, dealt by ``keys`` or else by all columns."""
+        return self.reduce(rows, keys or rows.columns, lambda own, _: own.distinct())

@@ -5,6 +5,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthstat.operators.dealing import Dealing
+
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[Column | str]) -> DataFrame:
     """The row with the greatest ``recency`` of each key. Each task reduces its rows before the shuffle."""
@@ -13,18 +15,21 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[Colum
     return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
 
 
-def upsert(stored: DataFrame | None, incoming: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+def upsert(
+    stored: DataFrame | None, incoming: DataFrame, keys: Sequence[str], version: str, dealing: Dealing | None = None
+) -> DataFrame:
     """``stored`` with new keys inserted, and others replaced unless their stored ``version`` is greater.
 
     ``incoming`` has one row per key and integer version. The outcome is the same in whatever
     order, and however often, batches are merged. A plain number as the precedence, unlike the
-    struct of `newest_per_key`, lets Spark aggregate by hashing instead of sorting.
+    struct of `newest_per_key`, lets Spark aggregate by hashing instead of sorting. Large tables need
+    a ``dealing`` that suits both, to keep those hash tables small.
     """
     candidates = incoming.withColumn("_precedence", F.col(version) + 0.5)
     if stored is not None:
         candidates = candidates.unionByName(stored.withColumn("_precedence", F.col(version)))
     newest = [F.max_by(name, "_precedence").alias(name) for name in incoming.columns if name not in keys]
-    return candidates.groupBy(*keys).agg(*newest)
+    return (dealing.by(candidates, *keys) if dealing else candidates).groupBy(*keys).agg(*newest)
 
 
 def accumulate(

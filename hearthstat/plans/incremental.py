@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hearthstat.functions.versions import ALL_YEARS, REPORT_YEARS, Timeline
 from hearthstat.functions.zones import PLANNED_STATION_AREAS, Zone
 from hearthstat.operators import exact
+from hearthstat.operators.dealing import Dealing
 from hearthstat.operators.joins import null_safe_left_join
 from hearthstat.operators.merge import newest_per_key, upsert
 from hearthstat.operators.trends import with_changes
@@ -24,11 +25,13 @@ def merge_releases(table: StoredTable, facts: DataFrame) -> None:
 
     Only the years that the releases cover are read and rewritten.
     """
-    stored = None
+    stored, dealing = None, Dealing.of(facts, ["fact_id"])
     if table.exists():
         years = facts.agg(F.collect_set("estimate_year")).first()[0]
         stored = table.read().where(F.col("estimate_year").isin(years))
-    table.replace_partitions(upsert(stored, releases.parcel_estimates(facts), releases.PARCEL_YEAR, "ofm_vintage"))
+        dealing |= Dealing.of(stored)
+    newest = upsert(stored, releases.parcel_estimates(facts, dealing), releases.PARCEL_YEAR, "ofm_vintage", dealing)
+    table.replace_partitions(newest, tasks=dealing.tasks)
 
 
 def merge_editions(table: BucketedTable, blocks: DataFrame) -> None:

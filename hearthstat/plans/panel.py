@@ -42,9 +42,11 @@ def prescribed_facts(facts: DataFrame, timeline: Timeline) -> DataFrame:
     return dated_facts(facts.where(timeline.selects_fact()), timeline)
 
 
-def once_per_fact(facts: DataFrame, *columns: str) -> DataFrame:
+def once_per_fact(
+    facts: DataFrame, *columns: str, dealing: Dealing | None = None, dealt_by: Sequence[str] = ("fact_id",)
+) -> DataFrame:
     """``fact_id`` and ``columns`` without repeated deliveries, which are exact copies."""
-    return facts.select("fact_id", *columns).distinct()
+    return (dealing or Dealing.of(facts, dealt_by)).distinct(facts.select("fact_id", *columns), dealt_by)
 
 
 def strict_sums(*names: str) -> list[Column]:
@@ -52,6 +54,17 @@ def strict_sums(*names: str) -> list[Column]:
     return [strict_sum(name).alias(name) for name in names]
 
 
+def sums_in_pieces(facts: DataFrame, keys: Sequence[str], measures: Sequence[str], dealing: Dealing) -> DataFrame:
+    """The ``fact_count`` and strict sums of the distinct facts per ``keys``, in pieces that have yet to be added.
+
+    A fact's id decides its piece. So one shuffle brings its copies together and spreads a catch-all key.
+    """
+    pieces = facts.withColumn("piece", F.pmod(F.xxhash64("fact_id"), F.lit(dealing.tasks)))
+    in_piece = [*keys, "piece"]
+    counted = once_per_fact(pieces, *in_piece, *measures, dealing=dealing, dealt_by=in_piece)
+    return counted.groupBy(in_piece).agg(F.count("*").alias("fact_count"), *strict_sums(*measures)).drop("piece")
+
+
 def fold_years(rows: DataFrame, keys: Sequence[str], timeline: Timeline, measures: Sequence[str]) -> DataFrame:
     """The strict sums of ``measures`` per ``keys`` and year, packed into a column ``years`` for `unfold_years`.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hearthstat.functions.numeric import rounded, strict_sum
 from hearthstat.functions.versions import ALL_YEARS, REPORT_YEARS, Timeline
 from hearthstat.operators import exact, summaries
+from hearthstat.operators.dealing import Dealing
 from hearthstat.plans import panel
 from hearthstat.plans.panel import MEASURES, SHORT_NAMES, strict_sums
 from hearthstat.sources.tables import FACTS_SCHEMA
@@ -55,12 +56,12 @@ def load_summary(validated_facts: DataFrame) -> DataFrame:
     return summaries.summarize(validated_facts, [*RELEASE_YEAR, "status"], figures)
 
 
-def parcel_estimates(facts: DataFrame) -> DataFrame:
+def parcel_estimates(facts: DataFrame, dealing: Dealing | None = None) -> DataFrame:
     """Each release's estimate per parcel and year: the number of distinct facts and their sums."""
-    counted = panel.once_per_fact(facts.where(~lacks_key()), *PARCEL_YEAR, "ofm_vintage", *SHORT_NAMES)
-    return counted.groupBy(*PARCEL_YEAR, "ofm_vintage").agg(
-        F.count("*").alias("fact_count"), *strict_sums(*SHORT_NAMES)
-    )
+    dealing = dealing or Dealing.of(facts, ["fact_id"])
+    pieces = panel.sums_in_pieces(facts.where(~lacks_key()), _STOCK_KEY, list(SHORT_NAMES), dealing)
+    estimates = dealing.by(pieces, *PARCEL_YEAR).groupBy(_STOCK_KEY)
+    return estimates.agg(F.sum("fact_count").alias("fact_count"), *strict_sums(*SHORT_NAMES))
 
 
 def coverage(facts: DataFrame, timeline: Timeline = REPORT_YEARS) -> DataFrame:

@@ -36,6 +36,9 @@ class StoredTable:
 
     Each write takes keyword ``progress`` values, such as the last batch merged. They are committed
     together with the rows, so a restarted job knows exactly what the table already holds.
+
+    A task sorts all the rows that it writes into partitions. Spark sizes those tasks by compressed
+    bytes, which can be millions of rows. A write that is given several ``tasks`` shares its rows evenly among them.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
@@ -75,16 +78,26 @@ class StoredTable:
             raise ValueError("partitions are replaced, not appended to")
         return self._commit(self._stage(rows, progress, emptied=[]))
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[int | None] = (), **progress) -> "StoredTable":
+    def replace_partitions(
+        self, rows: DataFrame, values: Iterable[int | None] = (), *, tasks: int = 1, **progress
+    ) -> "StoredTable":
         """Replace the partitions ``values``, and any other that ``rows`` fills. The rest keep their files."""
-        return self._commit(self._stage(rows, progress, emptied=values))
+        return self._commit(self._stage(rows, progress, emptied=values, tasks=tasks))
 
     def unused_folders(self) -> list[str]:
         """The folders of superseded and half-written files, which a retention policy may clear between runs."""
         in_use = ("commit", self._latest()["write"])
         return [f"{self._parent}/{self._history}/{n}" for n in self._parent.names(self._history) if n not in in_use]
 
-    def _stage(self, rows: DataFrame, progress: dict, emptied: Iterable[int | None] | None = None) -> dict:
+    def _gathered(self, rows: DataFrame, tasks: int) -> DataFrame:
+        """Bring each partition's rows together. Otherwise every task would write a small file into each."""
+        if tasks > 1:
+            return rows.repartitionByRange(tasks, *self.partition_by, F.xxhash64(*rows.columns))
+        return rows.hint("rebalance", *self.partition_by)
+
+    def _stage(
+        self, rows: DataFrame, progress: dict, emptied: Iterable[int | None] | None = None, tasks: int = 1
+    ) -> dict:
         """Write the files of a commit and return it. Without ``emptied``, it exchanges the table's whole folder."""
         latest, write = self._latest(), f"write-{uuid.uuid4().hex}"
         if not latest["version"] and self._parent.names(self._name):
@@ -92,8 +105,7 @@ class StoredTable:
         if self.partition_by and emptied is not None and any("=" not in own for own in self._parent.names(self._name)):
             raise ValueError(f"{self.path} is not divided by {self.partition_by[0]}; use another output folder")
         new, old = (f"{self._history}/{write}/{age}" for age in ("new", "old"))
-        # Otherwise every task would write a small file into each partition.
-        gathered = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        gathered = self._gathered(rows, tasks) if self.partition_by else rows
         gathered.write.partitionBy(*self.partition_by).parquet(f"{self._parent}/{new}")
 
         if emptied is None or not latest["version"]:

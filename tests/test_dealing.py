@@ -70,3 +70,7 @@ def test_dealt_ranks_tell_neighbouring_and_extreme_values_apart(small_tasks):
     rows = small_tasks.range(30).select((F.col("id") % 2).alias("region"), F.explode(F.lit(values)).alias("change"))
     plain = rows.select("*", F.rank().over(Window.partitionBy("region").orderBy(F.desc("change"))))
     assert_rows(with_total_and_rank(rows, ["region"], "change").drop("total"), plain.collect())
+
+
+def test_estimates_and_their_merge_are_dealt(small_tasks, awkward_dir):
+    assert_dealt(small_tasks, "latest_estimate_upsert", awkward_dir, ["parcel_dim_id"])
