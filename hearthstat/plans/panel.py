@@ -99,10 +99,14 @@ def unfold_years(folded: DataFrame) -> DataFrame:
     return folded.select("*", F.inline("years")).drop("years").where("year IS NOT NULL")
 
 
-def folded_distinct_facts(facts: DataFrame, timeline: Timeline, *measures: str) -> DataFrame:
-    """The strict sums of the prescribed facts, each counted once, folded per parcel key."""
-    counted = once_per_fact(prescribed_facts(facts, timeline), *LISTING_KEY, "year", *measures)
-    return fold_years(counted, LISTING_KEY, timeline, measures)
+def folded_distinct_facts(
+    facts: DataFrame, timeline: Timeline, *measures: str, dealing: Dealing | None = None
+) -> DataFrame:
+    """The strict sums of the prescribed facts, each counted once, folded per parcel key and dealt by it."""
+    chosen = prescribed_facts(facts, timeline)
+    dealing = dealing or Dealing.of(chosen, ["fact_id"])
+    pieces = sums_in_pieces(chosen, [*LISTING_KEY, "year"], measures, dealing)
+    return fold_years(dealing.by(pieces, *LISTING_KEY), LISTING_KEY, timeline, measures)
 
 
 def yearly_sums(facts: DataFrame, timeline: Timeline, *measures: str) -> DataFrame:

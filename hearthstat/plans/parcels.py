@@ -7,6 +7,7 @@ from hearthstat.functions.numeric import ratio, sum_or_zero
 from hearthstat.functions.versions import ALL_YEARS, REPORT_YEARS, Timeline
 from hearthstat.functions.zones import PLANNED_STATION_AREAS, Zone
 from hearthstat.operators import summaries, trends
+from hearthstat.operators.dealing import Dealing
 from hearthstat.operators.joins import HotKeys, salted_join
 from hearthstat.plans import panel, sheets
 from hearthstat.plans.panel import LISTING_KEY, MEASURES
@@ -16,9 +17,15 @@ from hearthstat.sources.workspace import materialize
 def sums_by_parcel(facts: DataFrame, parcels: DataFrame, timeline: Timeline, *measures: str) -> DataFrame:
     """The strict sums of ``measures`` per ``parcel_id`` and year. A fact counts once for each id that its key has."""
     identities = parcels.where(timeline.selects_listing()).select(*LISTING_KEY, "parcel_id").dropna()
-    per_key = panel.folded_distinct_facts(facts, timeline, *measures)
-    identified = salted_join(identities.distinct(), per_key, LISTING_KEY, hot_left=HotKeys(identities, LISTING_KEY))
-    return panel.unfold_years(panel.fold_years(panel.unfold_years(identified), ["parcel_id"], timeline, measures))
+    dealing = Dealing.of(facts.where(timeline.selects_fact()), ["fact_id"]) | Dealing.of(identities, ["parcel_id"])
+    per_key = panel.folded_distinct_facts(facts, timeline, *measures, dealing=dealing)
+    hot_keys = HotKeys(identities, LISTING_KEY)
+    identified = salted_join(dealing.distinct(identities), per_key, LISTING_KEY, hot_left=hot_keys, dealing=dealing)
+
+    def per_year(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return panel.unfold_years(panel.fold_years(rows, keys, timeline, measures))
+
+    return dealing.reduce(panel.unfold_years(identified), ["parcel_id"], per_year)
 
 
 def annual_change(facts: DataFrame, parcels: DataFrame, timeline: Timeline = REPORT_YEARS) -> DataFrame:

@@ -7,6 +7,7 @@ from hearthstat.functions.columns import require_columns
 from hearthstat.functions.numeric import ratio
 from hearthstat.functions.versions import ALL_YEARS, Timeline
 from hearthstat.functions.zones import PLANNED_STATION_AREAS, Zone
+from hearthstat.operators.dealing import Dealing
 from hearthstat.operators.joins import salted_join
 from hearthstat.operators.rollup import geography_label, with_region_total
 from hearthstat.plans.parcels import sums_by_parcel
@@ -27,7 +28,8 @@ def permit_outcomes(
     stocks = sums_by_parcel(facts, parcels, timeline, "hu").where("hu IS NOT NULL")
     series = stocks.groupBy("parcel_id").agg(F.sort_array(F.collect_list(F.struct("year", "hu"))).alias("stocks"))
     columns = ["permit_id", "parcel_id", "issued_on", "dwellings"]
-    new = permits.where("permit_type = 'new' AND dwellings > 0").select(*columns).distinct()
+    new = permits.where("permit_type = 'new' AND dwellings > 0").select(*columns)
+    dealing = Dealing.of(new, ["permit_id"]) | Dealing.of(parcels)
 
     last_estimate = F.year(F.add_months("issued_on", -ESTIMATE_MONTHS))
     start = F.try_element_at(F.filter("stocks", lambda stock: stock["year"] <= last_estimate), F.lit(-1))
@@ -35,7 +37,7 @@ def permit_outcomes(
     grown = F.filter(later, lambda stock: stock["hu"] - F.col("start_hu") >= min_share * F.col("dwellings"))
     status = F.when(F.isnull("start_hu"), "no_baseline").when(F.isnull("built_year"), "not_seen").otherwise("built")
     return (
-        salted_join(new, series, ["parcel_id"], "left")
+        salted_join(dealing.distinct(new), series, ["parcel_id"], "left", dealing=dealing)
         .withColumn("start_hu", start["hu"])
         .withColumn("built_year", F.get(grown, 0)["year"])
         .select(*columns, "start_hu", "built_year", status.alias("status"))

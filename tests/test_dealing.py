@@ -74,3 +74,7 @@ def test_dealt_ranks_tell_neighbouring_and_extreme_values_apart(small_tasks):
 
 def test_estimates_and_their_merge_are_dealt(small_tasks, awkward_dir):
     assert_dealt(small_tasks, "latest_estimate_upsert", awkward_dir, ["parcel_dim_id"])
+
+
+def test_permits_and_the_stocks_that_they_meet_are_dealt(small_tasks, awkward_dir):
+    assert_dealt(small_tasks, "permit_estimate_reconciliation", awkward_dir, ["parcel_dim_id", "parcel_id"])
