@@ -78,3 +78,7 @@ def test_estimates_and_their_merge_are_dealt(small_tasks, awkward_dir):
 
 def test_permits_and_the_stocks_that_they_meet_are_dealt(small_tasks, awkward_dir):
     assert_dealt(small_tasks, "permit_estimate_reconciliation", awkward_dir, ["parcel_dim_id", "parcel_id"])
+
+
+def test_persons_per_dwelling_are_dealt(small_tasks, awkward_dir):
+    assert_dealt(small_tasks, "ieee_ratio", awkward_dir, ["parcel_dim_id"])
