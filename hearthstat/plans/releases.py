@@ -28,7 +28,7 @@ def lacks_measure() -> Column:
 
 def with_deliveries(facts: DataFrame) -> DataFrame:
     """Each fact once, with the number of its ``deliveries``."""
-    return facts.groupBy(*FACTS_SCHEMA.names).agg(F.count("*").alias("deliveries"))
+    return Dealing.of(facts, ["fact_id"]).counted(facts.select(*FACTS_SCHEMA.names), ["fact_id"], "deliveries")
 
 
 def validated(facts: DataFrame) -> DataFrame:

@@ -82,3 +82,7 @@ def test_permits_and_the_stocks_that_they_meet_are_dealt(small_tasks, awkward_di
 
 def test_persons_per_dwelling_are_dealt(small_tasks, awkward_dir):
     assert_dealt(small_tasks, "ieee_ratio", awkward_dir, ["parcel_dim_id"])
+
+
+def test_the_deliveries_of_loaded_facts_are_dealt(small_tasks, awkward_dir):
+    assert_dealt(small_tasks, "parcel_facts_load", awkward_dir, ["fact_id"])
