@@ -164,18 +164,20 @@ def daily_progress(distinct_records: DataFrame) -> DataFrame:
 
 def release_stocks(distinct_facts: DataFrame) -> DataFrame:
     """Partial sums of each release's dwellings ``hu`` per parcel and year."""
-    return merged_stocks(exact.split(distinct_facts.select(*_STOCK_KEY, F.col("housing_units").alias("hu")), ["hu"]))
+    dwellings = distinct_facts.select(*_STOCK_KEY, F.col("housing_units").alias("hu"))
+    return Dealing.of(dwellings, _STOCK_KEY).partial_sums(dwellings, _STOCK_KEY, ["hu"])
 
 
 def merged_stocks(stocks: DataFrame) -> DataFrame:
     """The `release_stocks` of several batches in as few rows as possible."""
-    return exact.merge(stocks, _STOCK_KEY)
+    return Dealing.of(stocks).reduce(stocks, _STOCK_KEY, exact.merge)
 
 
-def latest_revisions(stocks: DataFrame, threshold: float = 0.5) -> DataFrame:
+def latest_revisions(stocks: DataFrame, threshold: float = 0.5, dealing: Dealing | None = None) -> DataFrame:
     """The parcels and years whose two newest `release_stocks` differ by at least ``threshold`` dwellings."""
     releases = Window.partitionBy(*PARCEL_YEAR).orderBy("ofm_vintage")
-    compared = exact.totals(stocks.repartition(*PARCEL_YEAR).groupBy(_STOCK_KEY), ["hu"]).select(
+    dealt = (dealing or Dealing.of(stocks)).by(stocks, *PARCEL_YEAR)
+    compared = exact.totals(dealt.groupBy(_STOCK_KEY), ["hu"]).select(
         *PARCEL_YEAR,
         "ofm_vintage",
         F.lag("ofm_vintage").over(releases).alias("previous_vintage"),

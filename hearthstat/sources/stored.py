@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hearthstat.operators.dealing import tasks_to_hold
 from hearthstat.sources.filesystem import Folder
 from hearthstat.sources.workspace import new_folder
 
@@ -196,24 +197,37 @@ class BucketedTable(StoredTable):
         """The buckets that hold, or would hold, the keys of ``rows``."""
         return rows.agg(F.collect_set(self._bucket())).first()[0]
 
-    def replace_buckets(self, rows: DataFrame, buckets: Sequence[int] = (), **progress) -> "BucketedTable":
+    def replace_buckets(
+        self, rows: DataFrame, buckets: Sequence[int] = (), *, tasks: int = 1, **progress
+    ) -> "BucketedTable":
         """Replace the given buckets, and any other that ``rows`` fills."""
-        self.replace_partitions(rows.withColumn("bucket", self._bucket()), buckets, dealing=self._dealing, **progress)
+        in_buckets = rows.withColumn("bucket", self._bucket())
+        self.replace_partitions(in_buckets, buckets, tasks=tasks, dealing=self._dealing, **progress)
         return self
 
-    def add(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows, **progress) -> None:
+    def add(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        *,
+        tasks: int = 1,
+        **progress,
+    ) -> None:
         """Add rows, writing in proportion to them over time. When buckets are rewritten, ``combine`` reduces theirs."""
         waiting_in = range(-self.progress().get("waiting", 0), 0)
         if self.exists():
             stored = super().read()
             unmerged = rows.unionByName(stored.where("bucket < 0").drop("bucket"))
             merged = stored.where(F.col("bucket").isin(self.buckets_of(unmerged))).drop("bucket")
-            if merged.count() > REWRITES_PER_ROW * unmerged.count():
+            merged_count, unmerged_count = merged.count(), unmerged.count()
+            if merged_count > REWRITES_PER_ROW * unmerged_count:
                 waiting = len(waiting_in) + 1
-                self.replace_partitions(rows.withColumn("bucket", F.lit(-waiting)), waiting=waiting, **progress)
+                set_back = rows.withColumn("bucket", F.lit(-waiting))
+                self.replace_partitions(set_back, tasks=tasks, waiting=waiting, **progress)
                 return
             rows = combine(unmerged.unionByName(merged))
-        self.replace_buckets(rows, waiting_in, waiting=0, **progress)
+            tasks = tasks_to_hold(self.spark, merged_count + unmerged_count)
+        self.replace_buckets(rows, waiting_in, tasks=tasks, waiting=0, **progress)
 
     def remove(self, unwanted: DataFrame) -> None:
         """Take out the rows that agree with an ``unwanted`` one in its columns, rewriting only where there are any."""

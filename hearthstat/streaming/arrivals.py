@@ -5,7 +5,7 @@ number of the last batch together with its rows. A batch that is replayed after
 therefore skipped by the tables that already hold it and completed for the others.
 
 There are no watermarks: a release is corrected months later, so no row may be dropped as late.
-Batches are merged with the batch operators, which aggregate before they shuffle; a stream-static
+Batches are merged with the batch operators, which reduce a hot key in pieces; a stream-static
 join or ``dropDuplicates`` on the stream would send all rows of a hot key to one task.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from hearthstat.operators.dealing import Dealing
 from hearthstat.sources.downloads import as_manifest, list_files
 from hearthstat.sources.filesystem import Folder
 from hearthstat.sources.stored import OutputFolder, StoredTable
@@ -116,13 +117,16 @@ class Ledger:
 
     def first_deliveries(self, batch: DataFrame) -> DataFrame:
         """The facts of ``batch`` that never came before, once each."""
-        fresh = batch.dropDuplicates(["fact_id"])
+        known, dealing = None, Dealing.of(batch, ["fact_id"])
         if self.table.exists():
-            # Spark would move an anti join below the deduplication, and shuffle every copy of a fact to one task.
             known = self.table.read(self.table.buckets_of(batch)).withColumn("known", F.lit(True))
+            dealing |= Dealing.of(known)
+        fresh = dealing.reduce(batch, ["fact_id"], lambda facts, keys: facts.dropDuplicates(keys))
+        if known is not None:
+            # Spark would move an anti join below the deduplication, and shuffle every copy of a fact to one task.
             fresh = fresh.join(known, "fact_id", "left").where("known IS NULL").drop("known")
         return materialize(fresh, "first-deliveries")
 
     def record(self, fresh: DataFrame, batch_id: int) -> None:
         """Add the `first_deliveries` of a batch."""
-        self.table.add(fresh.select("fact_id"), batch_id=batch_id)
+        self.table.add(fresh.select("fact_id"), tasks=Dealing.of(fresh).tasks, batch_id=batch_id)

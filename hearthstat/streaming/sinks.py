@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hearthstat.functions.versions import ALL_YEARS
 from hearthstat.functions.zones import PLANNED_STATION_AREAS, Zone
 from hearthstat.operators import exact
+from hearthstat.operators.dealing import Dealing
 from hearthstat.operators.merge import accumulate
 from hearthstat.plans import panel, releases
 from hearthstat.plans.releases import PARCEL_YEAR
@@ -93,8 +94,9 @@ class ParcelRevisions:
         keyed = batch.where(~releases.lacks_key()).select("fact_id", *PARCEL_YEAR, "ofm_vintage", "housing_units")
         fresh = self.ledger.first_deliveries(keyed)
         if not holds(self.stocks, batch_id):
-            self.stocks.add(releases.release_stocks(fresh), releases.merged_stocks, batch_id=batch_id)
-        self._list_anew(fresh.select(PARCEL_YEAR).distinct())
+            tasks = Dealing.of(fresh).tasks
+            self.stocks.add(releases.release_stocks(fresh), releases.merged_stocks, tasks=tasks, batch_id=batch_id)
+        self._list_anew(fresh.select(PARCEL_YEAR))
         self.ledger.record(fresh, batch_id)
 
     def _list_anew(self, keys: DataFrame) -> None:
@@ -103,9 +105,12 @@ class ParcelRevisions:
             self.table.add(releases.latest_revisions(self.stocks.read()))
             return
         touched = self.stocks.buckets_of(keys)
+        dealing = Dealing.of(keys, PARCEL_YEAR) | Dealing.of(self.stocks.read(touched))
+        keys = dealing.distinct(keys)
         stocks, listed = (own.read(touched).join(keys, PARCEL_YEAR, "left_semi") for own in (self.stocks, self.table))
-        current = releases.latest_revisions(stocks).withColumn("step", F.lit(1))
-        steps = current.unionByName(listed.withColumn("step", F.lit(-1))).groupBy(listed.columns)
+        current = releases.latest_revisions(stocks, dealing=dealing).withColumn("step", F.lit(1))
+        both = current.unionByName(listed.withColumn("step", F.lit(-1)))
+        steps = dealing.by(both, *PARCEL_YEAR).groupBy(listed.columns)
         changes = materialize(steps.agg(F.sum("step").alias("step")).where("step != 0"), "changed-revisions")
         self.table.remove(changes.where("step < 0").select(PARCEL_YEAR))
         self.table.add(changes.where("step > 0").drop("step"))

@@ -12,7 +12,8 @@ from hearthstat.catalog import all_jobs, specification_sql
 from hearthstat.operators.dealing import Dealing
 from hearthstat.operators.ranking import with_total_and_rank
 from hearthstat.plans import panel
-from tests.support.compare import all_plans, assert_matches_sql, assert_rows
+from tests.support import awkward
+from tests.support.compare import all_plans, assert_matches_sql, assert_rows, records
 from tests.support.sessions import session_with
 
 ROWS_PER_TASK, SHUFFLE_PARTITIONS = 200, 2
@@ -24,10 +25,10 @@ def small_tasks(spark):
     return session_with(spark, settings)
 
 
-def assert_dealt(session, name, data_dir, columns):
+def assert_dealt(session, name, data_dir, columns, **options):
     """The job is right, and groups rows with one of ``columns`` neither in scan tasks nor in a fixed number."""
     job = all_jobs()[name]
-    result = cache(lambda: job(session, data_dir))
+    result = cache(lambda: job(session, data_dir, **options))
     is_scanning, task_counts = False, []
     for step, details in re.findall(r"^\(\d+\) (\w+).*\n((?:.+\n)*)", all_plans(result), re.MULTILINE):
         is_scanning = step == "Scan" or (is_scanning and step != "Exchange")
@@ -86,3 +87,12 @@ def test_persons_per_dwelling_are_dealt(small_tasks, awkward_dir):
 
 def test_the_deliveries_of_loaded_facts_are_dealt(small_tasks, awkward_dir):
     assert_dealt(small_tasks, "parcel_facts_load", awkward_dir, ["fact_id"])
+
+
+def test_first_and_later_batches_of_revisions_are_dealt(small_tasks, awkward_dir, tmp_path):
+    facts, arriving = records(awkward_dir, "parcel_facts"), tmp_path / "parcel_facts.parquet"
+    arriving.mkdir()
+    columns = ["fact_id", "hu_band", "step"]
+    for batch in range(2):
+        awkward.write_table(arriving / f"{batch}.parquet", "parcel_facts", facts[batch::2])
+        assert_dealt(small_tasks, "stream_parcel_revisions", str(tmp_path), columns, output_dir=f"{tmp_path}/output")
