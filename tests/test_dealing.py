@@ -96,3 +96,7 @@ def test_first_and_later_batches_of_revisions_are_dealt(small_tasks, awkward_dir
     for batch in range(2):
         awkward.write_table(arriving / f"{batch}.parquet", "parcel_facts", facts[batch::2])
         assert_dealt(small_tasks, "stream_parcel_revisions", str(tmp_path), columns, output_dir=f"{tmp_path}/output")
+
+
+def test_annual_changes_are_dealt(small_tasks, awkward_dir):
+    assert_dealt(small_tasks, "parcel_annual_change", awkward_dir, ["parcel_dim_id", "parcel_id"])
