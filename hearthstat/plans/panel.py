@@ -215,7 +215,10 @@ def parcel_contributions(facts: DataFrame, listings: DataFrame) -> DataFrame:
     """
     keys = [*LISTING_KEY, "year"]
     chosen = prescribed_facts(facts, ALL_YEARS).select(*keys, *MEASURES, F.lit(1).alias("fact_rows"))
-    listed = exact.merge(exact.split(chosen, MEASURES), keys, ["fact_rows"]).join(listings, LISTING_KEY, "left")
+    dealing = Dealing.of(chosen, LISTING_KEY) | Dealing.of(listings)
+    sums = dealing.partial_sums(chosen, LISTING_KEY, MEASURES, ["fact_rows"])
+    # The sums are already dealt by these keys, and a broadcast would put all listings into every task.
+    listed = sums.hint("merge").join(listings, LISTING_KEY, "left")
     groups = _once_per_listing(listed).groupBy("year", *listings.drop("listings").columns)
     return exact.totals(groups, MEASURES, others=exact.count_sums(["fact_rows"]))
 

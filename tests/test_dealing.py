@@ -100,3 +100,7 @@ def test_first_and_later_batches_of_revisions_are_dealt(small_tasks, awkward_dir
 
 def test_annual_changes_are_dealt(small_tasks, awkward_dir):
     assert_dealt(small_tasks, "parcel_annual_change", awkward_dir, ["parcel_dim_id", "parcel_id"])
+
+
+def test_the_contributions_of_parcels_are_dealt(small_tasks, awkward_dir):
+    assert_dealt(small_tasks, "snapshot_join", awkward_dir, ["year"])
